@@ -5,62 +5,59 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tipforge.functions.sql_text import literal, quoted
+from tipforge.functions.sql_text import ddl, literal, quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _DECIMAL_TEXT = literal(r"\A-?[0-9]+(\.[0-9]+)?\z")
 _WHOLE_TEXT = literal(r"\A-?[0-9]+(\.0+)?\z")
+_LIKE_OTHER_JSON = literal(r'\A([-0-9"{\[]|true|false)')
 
 
-def parse_sealed(text: str, keys: Iterable[str]) -> Column:
-    """A text column parsed as the first element of the JSON array ``[text, seal]``.
+def parse_sealed(document: str, keys: Iterable[str]) -> Column:
+    """A text column parsed as the first element of the JSON array ``[document, seal]``.
 
     Spark's parser stops after one value and ignores what follows. The seal, a digest that the
-    text cannot contain, is only reached in second place if the text is exactly one value. The
-    listed keys are kept as variants and all others are skipped; see ``is_one_object``.
+    document cannot contain, is only found in second place if the document is exactly one value;
+    see ``is_one_object``. The values of the listed keys are kept as text, all others are skipped.
     """
-    body = quoted(text)
-    fields = ", ".join(f"{quoted(key)}: variant" for key in keys)
-    schema = literal(f"array<struct<{fields}, _seal: string>>")
+    body = quoted(document)
+    schema = literal(f"array<struct<{ddl(dict.fromkeys([*keys, '_seal'], 'string'))}>>")
     sealed = f"""concat('[', {body}, ',{{"_seal":"', md5({body}), '"}}]')"""
     return F.expr(f"from_json({sealed}, {schema}, {_STRICT})")
 
 
-def is_one_object(parsed: str, text: str) -> str:
-    """SQL that tells from the result of ``parse_sealed`` whether the text was one JSON object."""
+def is_one_object(parsed: str, document: str) -> str:
+    """SQL that tells from the result of ``parse_sealed`` whether it was given one JSON object."""
     return (
         f"coalesce(size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL"
-        f" AND get({parsed}, 1)._seal = md5({quoted(text)}), false)"
+        f" AND get({parsed}, 1)._seal = md5({quoted(document)}), false)"
     )
 
 
-def is_given(variant: str) -> str:
-    """SQL that is true unless the key is absent or holds a JSON null."""
-    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"
+def typed_value(text: str, kind: str, document: str, key: str) -> str:
+    """SQL for the parsed ``text`` of a key as ``string``, ``double`` or ``bigint``, else null.
 
-
-def typed_value(variant: str, kind: str) -> str:
-    """SQL for a variant as ``string``, ``double`` or ``bigint``; null if it doesn't fit.
-
-    Numbers may be sent as booleans or as plain decimal text. A ``bigint`` must be whole.
+    Numbers may also be sent as booleans or as strings of plain decimals, and a ``bigint`` must be
+    whole. The text alone doesn't tell ``true`` from ``"true"``; only in such rare cases is the
+    document parsed again to see whether the value was a string.
     """
-    sent_as = f"schema_of_variant({variant})"
-    text = f"try_cast({variant} AS string)"
-    number = f"try_cast({variant} AS double)"
-    is_other_number = f"{sent_as} IN ('BOOLEAN', 'DOUBLE')"
+    as_sent = f"from_json({quoted(document)}, {literal(ddl({key: 'variant'}))}).{quoted(key)}"
+    was_string = f"to_json({as_sent}) <=> to_json(CAST({text} AS variant))"
     if kind == "string":
-        return f"if({sent_as} = 'STRING', {text}, NULL)"
+        return f"if(({text} RLIKE {_LIKE_OTHER_JSON}) IS NOT TRUE OR {was_string}, {text}, NULL)"
+
+    parsed = f"try_cast({text} AS double)"
+    number = f"CASE {text} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {parsed} END"
     if kind == "double":
-        value = (
-            f"CASE WHEN {text} RLIKE {_DECIMAL_TEXT} OR {is_other_number} THEN {number} END"
+        return (
+            f"CASE WHEN {text} IS NULL OR abs({parsed}) = double('inf') THEN NULL"
+            f" WHEN {text} RLIKE {_DECIMAL_TEXT} OR NOT {was_string} THEN {number} END"
         )
-        return f"if(abs({number}) < double('inf'), {value}, NULL)"
     if kind == "bigint":
-        in_range = f"{number} >= {literal(-(2.0**63))} AND {number} < {literal(2.0**63)}"
+        is_whole = f"{number} % 1 = 0 AND abs({number}) < {literal(2.0**63)}"
         return (
-            f"CASE WHEN {text} RLIKE {_WHOLE_TEXT}"
+            f"CASE WHEN {text} IS NULL OR {text} RLIKE {_WHOLE_TEXT}"
             f" THEN try_cast(substring_index({text}, '.', 1) AS bigint)"
-            f" WHEN {is_other_number} AND {number} = rint({number}) AND {in_range}"
-            f" THEN bigint({number}) END"
+            f" WHEN {is_whole} AND NOT {was_string} THEN bigint({number}) END"
         )
     raise ValueError(f"JSON values cannot be read as {kind}.")

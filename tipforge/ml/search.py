@@ -61,7 +61,7 @@ def search(
         raise ValueError("A search needs at least one trial.")
     sign = loss_sign(metric, settings.direction)
     sampler = Sampler(settings.sampler, settings.random_state)
-    space = _Space(eligible_candidates(candidates))
+    space = _Space(eligible_candidates(candidates), sampler)
     parent = Run(dataclasses.asdict(settings), tags={"stage": "search", "metric": metric})
     log.record(parent)
 
@@ -71,7 +71,7 @@ def search(
     trials: list[Trial] = []
     batch = settings.parallelism if sampler.is_adaptive else settings.n_trials
     while len(trials) < settings.n_trials:
-        draws = [space.draw(sampler) for _ in range(min(batch, settings.n_trials - len(trials)))]
+        draws = [space.draw() for _ in range(min(batch, settings.n_trials - len(trials)))]
         named = [(name, candidate) for name, candidate, _ in draws]
         fits = evaluate_all(named, data, validation, settings.parallelism, metric == "median_ae")
         runs = []
@@ -92,19 +92,23 @@ def search(
 class _Space:
     """First a candidate, then the parameters in its own search space."""
 
-    def __init__(self, candidates: Mapping[str, Candidate]):
-        self.candidates = candidates
+    def __init__(self, candidates: Mapping[str, Candidate], sampler: Sampler):
+        self.candidates, self.sampler = candidates, sampler
         self.names = Dimension("categorical", choices=list(candidates))
         self.dimensions = {
             name: {key: Dimension(**entry) for key, entry in candidate.search_space.items()}
             for name, candidate in candidates.items()
         }
+        # A candidate with nothing to tune has shown all it can after one trial.
+        self.exhausted: set[str] = set()
 
-    def draw(self, sampler: Sampler) -> tuple[str, Candidate, dict[tuple, float]]:
-        positions = {(): sampler.draw((), self.names)}
+    def draw(self) -> tuple[str, Candidate, dict[tuple, float]]:
+        positions = {(): self.sampler.draw((), self.names, avoid=self.exhausted)}
         name = self.names.value(positions[()])
         params = dict(self.candidates[name].params)
         for key, dimension in self.dimensions[name].items():
-            positions[name, key] = sampler.draw((name, key), dimension)
+            positions[name, key] = self.sampler.draw((name, key), dimension)
             params[key] = dimension.value(positions[name, key])
+        if not self.dimensions[name]:
+            self.exhausted.add(name)
         return name, Candidate(self.candidates[name].type, params), positions

@@ -29,6 +29,7 @@ class Grid(NamedTuple):
     edges: np.ndarray
     label_low: float
     label_step: float
+    label_mean: float
 
     @property
     def widths(self) -> np.ndarray:
@@ -41,7 +42,6 @@ class BinnedRows(NamedTuple):
     grid: Grid
     count: int
     partitions: int
-    label_mean: float
 
 
 class Block(NamedTuple):
@@ -97,7 +97,7 @@ def bin_rows(
     for feature, values in enumerate(map(np.unique, quantiles)):
         midpoints = values[:-1] / 2 + values[1:] / 2
         edges[feature, : len(midpoints)] = midpoints
-    grid = Grid(edges, low, (high - low) / _LABEL_STEPS or 1.0)
+    grid = Grid(edges, low, (high - low) / _LABEL_STEPS or 1.0, mean)
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,4 +119,4 @@ def bin_rows(
         .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
     binned.count()
-    return BinnedRows(binned, grid, count, partitions, mean)
+    return BinnedRows(binned, grid, count, partitions)

@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tipforge.cluster.scratch import discard, materialize
 from tipforge.cluster.tasks import reduce_batches
@@ -79,7 +78,7 @@ class GradientBoosting:
     def fit(self, data: TrainingSet) -> TreeEnsemble:
         binned = data.binned(self.max_bins)
         grid = binned.grid
-        start = round((binned.label_mean - grid.label_low) / grid.label_step)
+        start = round((grid.label_mean - grid.label_low) / grid.label_step)
         with _Residuals(binned, start) as residuals:
             trees = self._boost(residuals)
         tables = [node_table(t.nodes, grid.edges, t.steps * grid.label_step) for t in trees]

@@ -131,8 +131,9 @@ class _Rules(NamedTuple):
         return split_nodes(nodes, cells, self.forest.min_samples_leaf, cut_draws=cuts)
 
     def stored(self, nodes: np.ndarray) -> pa.Table:
-        means = nodes["total"] / np.maximum(nodes["weight"], 1)
-        return node_table(nodes, self.grid.edges, self.grid.label_low + self.grid.label_step * means)
+        grid = self.grid
+        means = grid.label_low + grid.label_step * nodes["total"] / np.maximum(nodes["weight"], 1)
+        return node_table(nodes, grid.edges, np.where(nodes["weight"] > 0, means, grid.label_mean))
 
     def _draws(self, purpose: int, nodes: np.ndarray, feature: np.ndarray) -> np.ndarray:
         return draws(self.forest.random_state, purpose, nodes["tree_no"], nodes["node_id"], feature)
@@ -170,7 +171,8 @@ def _grow(binned: BinnedRows, rules: _Rules, trees: np.ndarray) -> DataFrame:
         is_child = decided["depth"] > large["depth"][0]
         is_open = is_child & rules.can_split(decided)
         is_large = decided["rows"] > rules.forest.task_rows
-        settled = np.concatenate([settled, decided[~is_open]])
+        drew_no_rows = large[~np.isin(large["tree_no"], decided["tree_no"])]
+        settled = np.concatenate([settled, drew_no_rows, decided[~is_open]])
         small = np.concatenate([small, decided[is_open & ~is_large]])
         large = decided[is_open & is_large]
 

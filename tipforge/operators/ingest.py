@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.bounded import broadcast_if_small
+from tipforge.cluster.scratch import materialize
 from tipforge.functions.sql_text import literal, literals
 from tipforge.schema import BOROUGHS, HOLDOUT, MODELING, ZONE_IDS
 
@@ -60,7 +61,9 @@ def current_zones(lines: DataFrame) -> DataFrame:
 
 def add_boroughs(trips: DataFrame, zone_lines: DataFrame) -> DataFrame:
     """Look up the pickup and dropoff borough. No trip is added or dropped."""
-    zones = broadcast_if_small(current_zones(zone_lines.select("line_no", "locationid", "borough")))
+    zones = current_zones(zone_lines.select("line_no", "locationid", "borough"))
+    # A stream would otherwise read and reduce the lookup again for every batch.
+    zones = broadcast_if_small(materialize(zones) if trips.isStreaming else zones)
     for zone_id, borough in zip(ZONE_IDS, BOROUGHS, strict=True):
         trips = trips.join(zones, F.expr(f"{zone_id} = locationid"), "left").selectExpr(
             "* EXCEPT (locationid, borough)",

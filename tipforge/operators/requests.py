@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tipforge.functions.json_fields import is_given, is_one_object, parse_sealed, typed_value
+from tipforge.functions.json_fields import is_one_object, parse_sealed, typed_value
 from tipforge.functions.sql_text import quoted
 from tipforge.schema import REQUEST_FIELDS
 
@@ -26,17 +26,11 @@ def parse_bodies(
     parsed = requests.withColumn("_parsed", parse_sealed(body, fields))
     # Behind a generator, later filters and projections cannot copy the parser into every field.
     verdict = f"struct({is_one_object('_parsed', body)} AS _is_object, get(_parsed, 0) AS _sent)"
-    typed = parsed.selectExpr(*kept, f"inline(array({verdict}))").selectExpr(
-        "*",
-        *(
-            f"{typed_value(f'_sent.{quoted(key)}', kind)} AS {columns[key]}"
-            for key, kind in fields.items()
-        ),
-    )
-    misfits = " OR ".join(
-        f"({column} IS NULL AND {is_given(f'_sent.{quoted(key)}')})"
-        for key, column in columns.items()
-    )
+    sent = {key: f"_sent.{quoted(key)}" for key in fields}
+    values = (f"{typed_value(sent[k], kind, body, k)} AS {columns[k]}" for k, kind in fields.items())
+    split = parsed.selectExpr(*kept, quoted(body), f"inline(array({verdict}))")
+    typed = split.selectExpr("*", *values)
+    misfits = " OR ".join(f"({columns[key]} IS NULL AND {sent[key]} IS NOT NULL)" for key in fields)
     return typed.selectExpr("*", f"_is_object AND NOT ({misfits}) AS _ok").selectExpr(
         *kept,
         f"if(_ok, '{OK}', '{INVALID}') AS status",

@@ -42,15 +42,13 @@ def quality_of(dataset: str) -> str:
 
 def ingest_trips(workspace: Workspace, settings: Settings) -> None:
     """Stage each dataset's monthly files, with lineage and boroughs."""
-    if not settings.raw_folder or not settings.zone_file:
-        raise ValueError("Ingestion needs the settings raw_folder and zone_file.")
-    spark = workspace.spark
-    listed = files_of_years(list_monthly_files(spark, settings.raw_folder), settings.years)
-    zones = read_zone_lines(spark, settings.zone_file)
+    spark, raw_folder = workspace.spark, settings.required("raw_folder")
+    listed = files_of_years(list_monthly_files(spark, raw_folder), settings.years)
+    zones = read_zone_lines(spark, settings.required("zone_file"))
 
     def stage(dataset: str) -> None:
         chosen = files_of_years(listed, {dataset: settings.years[dataset]})
-        delivered = read_monthly_files(spark, settings.raw_folder, chosen)
+        delivered = read_monthly_files(spark, raw_folder, chosen)
         workspace.write_table(staged(dataset), add_boroughs(add_lineage(delivered), zones))
 
     map_concurrently(spark, stage, settings.years)

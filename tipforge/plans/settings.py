@@ -117,6 +117,13 @@ class Settings:
     experiments: ExperimentSettings = field(default_factory=ExperimentSettings)
     drift: DriftSettings = DriftSettings()
 
+    def required(self, name: str) -> str:
+        """A path that has no default."""
+        path = getattr(self, name)
+        if not path:
+            raise ValueError(f"This job needs the setting '{name}'.")
+        return str(path).rstrip("/")
+
     def updated(self, **changes: Any) -> "Settings":
         """A copy with some values changed. Sections are given as mappings and change key by key."""
         return _updated(self, changes)

@@ -4,9 +4,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tipforge.sources.monthly_files import own_file_path
+from tipforge.sources.tables import SCHEMAS
 from tipforge.sources.workspace import Workspace
 
 # Remembered keys grow with the stream, so they live on the executors' disks and not in the heap.
@@ -28,11 +31,20 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
+def arriving_trips(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of delivered trips. A row that names no ``file_path`` takes its own file's."""
+    trips = arriving_files(spark, inbox, SCHEMAS["trips"])
+    return trips.withColumn("file_path", F.coalesce("file_path", own_file_path(spark, inbox)))
+
+
 class StreamFolder:
-    """The checkpoint and the output of one streaming job. Starting it again resumes it."""
+    """The checkpoint and the output of one streaming job. Starting it again resumes it.
+
+    With ``catch_up`` the job ends by itself once it has handled the files that were waiting.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, catch_up: bool = False):
+        self.spark, self.catch_up = spark, catch_up
         self.root = str(root).rstrip("/")
         self.outputs = Workspace(spark, f"{self.root}/outputs")
 
@@ -65,6 +77,8 @@ class StreamFolder:
         return self._start(stream.writeStream.foreachBatch(handle))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.catch_up:
+            writer = writer.trigger(availableNow=True)
         with _unless_configured(self.spark, STATE_STORE):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 

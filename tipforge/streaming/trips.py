@@ -100,6 +100,10 @@ class DriftBaseline(NamedTuple):
         folder.outputs.write_table("alert_limits", self.limits)
         folder.outputs.write_json("inputs", {"bins": self.bins, "categorical": self.categorical})
 
+    @staticmethod
+    def is_saved(folder: StreamFolder) -> bool:
+        return folder.outputs.has("inputs")
+
     @classmethod
     def load(cls, folder: StreamFolder) -> "DriftBaseline":
         inputs = folder.outputs.read_json("inputs")
@@ -118,7 +122,7 @@ def start_drift_alerts(
     """
     baseline, chunker = DriftBaseline.load(folder), _calendar(settings)
 
-    def judge(counts: DataFrame) -> DataFrame:
+    def compare(counts: DataFrame) -> DataFrame:
         distances = cell_distances(counts, baseline.cells, _METHODS)
         series = univariate_series(distances, _METHODS, keep=["row_count"])
         return with_alerts(series, baseline.limits, settings.min_alert_rows).select(
@@ -126,7 +130,7 @@ def start_drift_alerts(
         )
 
     chunked = chunker.assign(trips).withColumn("period", F.lit(CURRENT))
-    return folder.keep_report(count_cells(chunked, baseline.bins, baseline.categorical), judge)
+    return folder.keep_report(count_cells(chunked, baseline.bins, baseline.categorical), compare)
 
 
 def _calendar(settings: DriftSettings) -> CalendarChunker:
