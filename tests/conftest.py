@@ -1,9 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import made_up
+from tipforge.cluster.session import session_builder
 from tipforge.sources.workspace import Workspace
 
 
@@ -11,7 +11,8 @@ from tipforge.sources.workspace import Workspace
 def spark(tmp_path_factory):
     """A session in a zone with clock changes, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

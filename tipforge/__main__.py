@@ -4,8 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
+from tipforge.cluster.session import session_builder
 from tipforge.plans.jobs import DEFAULT_JOB, JOBS, run_job
 from tipforge.plans.services import STREAMS, answer_requests, start_stream
 from tipforge.plans.settings import Settings
@@ -22,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tipforge").setLevel(logging.INFO)
     settings = _settings(options)
-    workspace = Workspace(SparkSession.builder.appName("tipforge").getOrCreate(), options.workspace)
+    workspace = Workspace(session_builder().getOrCreate(), options.workspace)
     if options.command == "run":
         run_job(workspace, settings, options.job, options.resume, options.from_stage)
     elif options.command == "where":

@@ -1,0 +1,17 @@
+"""The Spark settings that suit these jobs. Any other session gives the same results."""
+
+from pyspark.sql import SparkSession
+
+SESSION_SETTINGS = {
+    # Tree fits run hundreds of short Python stages, and local sockets halve their fixed cost.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Stages repeat the same wide projections; keeping their compiled code keeps it optimised too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of each column expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with those settings. Master, memory and partitions are left to ``spark-submit``."""
+    return SparkSession.builder.appName("tipforge").config(map=SESSION_SETTINGS)

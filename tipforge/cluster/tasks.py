@@ -100,6 +100,14 @@ def reduce_batches(
     return functools.reduce(merge, summaries) if summaries else None
 
 
+def spread_evenly(frame: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, ahead of work that costs far more per row than a shuffle does.
+
+    Spark sizes partitions by bytes, which leaves such work to a few long tasks.
+    """
+    return frame.repartition(_likely_partitions(frame))
+
+
 def _likely_partitions(frame: DataFrame) -> int:
     """Asking Spark for the exact number would run every shuffle below the frame."""
     spark = frame.sparkSession

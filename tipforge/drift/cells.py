@@ -9,43 +9,36 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.bounded import collect_bounded
 from tipforge.functions.sql_text import literal, literals, quoted
-from tipforge.operators.columns import long_values
+from tipforge.operators.columns import name_columns, numbered_values
 
 # Rows and chunks belong to one of two periods: the baseline or the one being monitored.
 BASELINE = "reference"
 CURRENT = "analysis"
 CHUNK = ("period", "chunk")
 
+# Bin numbers for values without a bin. Null keys would take the aggregate off its fast path.
+_OUTSIDE = -1
+_MISSING = -2
+
 
 class Bins(NamedTuple):
-    """Equal-width bins over a baseline's range. All values outside it share the bin -1."""
+    """Equal-width bins over a baseline's range. All values outside it share one more bin."""
 
     low: float | None = None
     high: float | None = None
     count: int = 1
 
-    def sql(self, column: str) -> str:
-        value = f"nanvl(double({quoted(column)}), NULL)"
-        low, high = literal(self.low), literal(self.high)
-        inside = "0"
-        if self.count > 1:
-            position = f"floor(({value} - {low}) * {self.count} / ({high} - {low}))"
-            inside = f"int(least({position}, {self.count - 1}))"
-        return (
-            f"CASE WHEN {value} >= {low} AND {value} <= {high} THEN {inside}"
-            f" WHEN {value} IS NOT NULL THEN -1 END"
-        )
-
 
 def fit_bins(baseline: DataFrame, columns: Sequence[str]) -> dict[str, Bins]:
     """Bins for each numeric column, as many as Doane's rule (1976) gives."""
     if not columns:
         return {}
     figures = [F.expr(f"{kind}(value)") for kind in ("count", "min", "max", "skewness")]
-    shapes = long_values(baseline, columns).groupBy("column_name").agg(*figures)
+    shapes = numbered_values(baseline, columns).groupBy("column_no").agg(*figures)
     bins = dict.fromkeys(columns, Bins())
-    for name, size, low, high, skewness in collect_bounded(shapes, "monitored columns"):
-        bins[name] = Bins(low, high, 1 if size < 3 or low == high else _doane(size, skewness))
+    for number, size, low, high, skewness in collect_bounded(shapes, "monitored columns"):
+        count = 1 if size < 3 or low == high else _doane(size, skewness)
+        bins[columns[number]] = Bins(low, high, count)
     return bins
 
 
@@ -62,20 +55,29 @@ def count_cells(
     All columns are counted in one aggregate, on a batch or a stream. Each task sums its own rows
     first, so what is shuffled depends on the number of cells and not on the number of rows.
     """
-    cells = [f"{bins[name].sql(name)}, string(NULL)" for name in bins]
-    cells += [f"int(NULL), string({quoted(name)})" for name in categorical]
-    stacked = ", ".join(f"{number}, {cell}" for number, cell in enumerate(cells))
-    values = chunked.selectExpr(*CHUNK, f"stack({len(cells)}, {stacked}) AS (number, bin, category)")
-    return (
-        values.groupBy(*values.columns)
-        .count()
-        .selectExpr(
-            *CHUNK,
-            f"array({literals([*bins, *categorical])})[number] AS column_name",
-            "coalesce(category, string(bin)) AS cell",
-            "count AS rows",
-        )
+    texts = {f"_text_{number}": name for number, name in enumerate(categorical, len(bins))}
+    # A category passes for a number in a single bin, and its text is picked up beside that bin.
+    numbers = chunked.selectExpr(
+        *CHUNK,
+        *map(quoted, bins),
+        *(f"if({name} IS NULL, NULL, 0) AS {name}" for name in map(quoted, categorical)),
+        *(f"string({quoted(name)}) AS {text}" for text, name in texts.items()),
+    )
+    all_bins = {**bins, **dict.fromkeys(categorical, Bins(0.0, 0.0))}
+    by_field = zip(Bins._fields, zip(*all_bins.values(), strict=True), strict=True)
+    values = numbered_values(numbers, list(all_bins), [*CHUNK, *texts]).selectExpr(
+        "*", *(f"array({literals(listed)})[column_no] AS {field}" for field, listed in by_field)
+    )
+    position = "if(value = low, 0, floor((value - low) * count / (high - low)))"
+    bin_no = (
+        f"CASE WHEN value >= low AND value <= high THEN least({position}, count - 1)"
+        f" WHEN value IS NULL THEN {_MISSING} ELSE {_OUTSIDE} END AS bin"
     )
+    options = [f"if(column_no = {n}, {text}, NULL)" for n, text in enumerate(texts, len(bins))]
+    category = f"coalesce({', '.join([*options, literal('')])}) AS category"
+    counts = values.groupBy(*CHUNK, "column_no", F.expr(bin_no), F.expr(category)).count()
+    cell = f"if(bin = {_MISSING}, NULL, if(column_no < {len(bins)}, string(bin), category)) AS cell"
+    return name_columns(counts.selectExpr(*CHUNK, "column_no", cell, "count AS rows"), list(all_bins))
 
 
 def baseline_cells(counts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tipforge.cluster.scratch import materialize
 from tipforge.drift.cells import BASELINE, CHUNK, CURRENT
 from tipforge.functions.sql_text import literal, literals, quoted
-from tipforge.operators.columns import long_values, union_by_name
+from tipforge.operators.columns import union_by_name, value_counts
 from tipforge.operators.ordering import with_running_totals
 
 CUMULATIVE_METHODS = ("kolmogorov_smirnov", "wasserstein")
@@ -26,8 +26,7 @@ def cumulative_distances(
     chunked: DataFrame, columns: Sequence[str], periods: Sequence[str] = (BASELINE, CURRENT)
 ) -> DataFrame:
     """Both exact distances, for each chunk of ``periods`` and column with values on both sides."""
-    values = long_values(chunked, columns, CHUNK).where("value IS NOT NULL")
-    counts = materialize(values.groupBy(*_GROUP, "value").agg(F.expr("count(*) AS rows")))
+    counts = materialize(value_counts(chunked, columns, CHUNK).where("value IS NOT NULL"))
     # The whole baseline, with a zero count at values that only later chunks have; its period is null.
     whole = counts.groupBy("column_name", "value").agg(
         F.expr(f"sum(if({_IS_BASELINE}, rows, 0)) AS rows")

@@ -8,14 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tipforge.cluster import files
 from tipforge.cluster.bounded import collect_bounded
 from tipforge.cluster.threads import run_concurrently
 from tipforge.functions.sql_text import array_of, literal, quoted, safe_name
-from tipforge.operators.columns import long_values, numeric_columns, require_columns
-from tipforge.operators.quantiles import exact_quantiles
+from tipforge.operators.columns import numeric_columns, require_columns
+from tipforge.operators.profiling import describe
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -35,18 +34,22 @@ def feature_columns(features: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class InputProfile:
-    """What the training rows say about one input. An input without any value is ``dropped``."""
+    """What the training rows say about one input."""
 
     name: str
     role: str
-    null_count: int
-    dropped: bool
+    null_count: int = 0
     fill_number: float | None = None
     center: float | None = None
     spread: float | None = None
     fill_text: str | None = None
     categories: Sequence[str] = ()
 
+    @property
+    def dropped(self) -> bool:
+        """An input without any value gives no feature."""
+        return self.fill_number is None and self.fill_text is None
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -190,37 +193,21 @@ def profile_inputs(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile
 
 
 def _numeric_profiles(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile]:
-    values = long_values(train, inputs)
-    summary = values.groupBy("column_name").agg(
-        F.expr("count(value) AS present"),
-        F.expr("count_if(value IS NULL) AS missing"),
-        F.expr("avg(value) AS mean"),
-        F.expr("var_pop(value) AS variance"),
-        F.expr("min(value) = max(value) AS is_constant"),
-    )
-    rows, medians = run_concurrently(
-        train.sparkSession,
-        lambda: {row.column_name: row for row in collect_bounded(summary, "numeric inputs")},
-        lambda: exact_quantiles(values, "value", [0.5], ["column_name"]),
-    )
-    return [
-        _filled_profile(rows[name], medians[name,][0])
-        if (name,) in medians
-        else InputProfile(name, NUMERIC, rows[name].missing if rows else 0, dropped=True)
-        for name in inputs
-    ]
+    described = collect_bounded(describe(train, inputs), "numeric inputs")
+    return list(map(_filled_profile, described)) or [InputProfile(n, NUMERIC) for n in inputs]
 
 
-def _filled_profile(observed: Row, median: float) -> InputProfile:
+def _filled_profile(observed: Row) -> InputProfile:
     """The moments after filling follow from those before, which saves a pass over the rows."""
-    center, spread = median, 1.0
-    if not observed.is_constant:
-        filled = observed.missing / (observed.missing + observed.present)
-        gap = median - observed.mean
-        center = observed.mean + filled * gap
-        spread = math.sqrt((1 - filled) * (observed.variance + filled * gap * gap)) or 1.0
-    name, missing = observed.column_name, observed.missing
-    return InputProfile(name, NUMERIC, missing, False, median, center, spread)
+    name, missing, present = observed.column_name, observed.null_count, observed.value_count
+    if present == 0:
+        return InputProfile(name, NUMERIC, missing)
+    center, spread = observed.p50, 1.0
+    if observed.min_value < observed.max_value:
+        gap, filled = observed.p50 - observed.mean_value, missing / (missing + present)
+        squares = (present - 1) * observed.std_value**2 + present * filled * gap**2
+        center, spread = observed.mean_value + filled * gap, math.sqrt(squares / (missing + present))
+    return InputProfile(name, NUMERIC, missing, observed.p50, center, spread or 1.0)
 
 
 def _categorical_profiles(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile]:
@@ -234,9 +221,6 @@ def _categorical_profiles(train: DataFrame, inputs: Sequence[str]) -> list[Input
         missing = counts[name].pop(None, 0)
         values = sorted(counts[name])
         commonest = max(values, key=counts[name].get, default=None)
-        profiles.append(
-            InputProfile(
-                name, CATEGORICAL, missing, not values, fill_text=commonest, categories=values
-            )
-        )
+        profile = InputProfile(name, CATEGORICAL, missing, fill_text=commonest, categories=values)
+        profiles.append(profile)
     return profiles

@@ -6,19 +6,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipforge.cluster.bounded import collect_bounded
 from tipforge.cluster.tasks import as_matrix, ship_package
-from tipforge.cluster.threads import run_concurrently
-from tipforge.functions.sql_text import array_of, quoted
+from tipforge.functions.sql_text import array_of, literals, quoted
+from tipforge.operators.columns import numbered_values
 
 BINNED_SCHEMA = "key long, label double, bins binary"
 
 # Labels become whole numbers of steps. Their sums are then exact in any order, so a tree does
 # not depend on how the rows are partitioned or on which task finishes first.
 _LABEL_STEPS = 2**30
+
+_CENTRE_ZOOM = 64
+_CELLS_PER_UNIT = 256
+_MOST_CELLS = 12_000
 _FEWEST_PARTITION_ROWS = 4_096
 _MOST_PARTITION_ROWS = 1 << 21
 
@@ -83,40 +87,59 @@ def bin_rows(
     if not 2 <= max_bins <= 256:
         raise ValueError(f"max_bins must be from 2 to 256, not {max_bins}.")
     spark = frame.sparkSession
-    target = f"double({quoted(label)})"
-    figures = [f"{kind}({target})" for kind in ("count", "min", "max", "avg")]
-    shares = np.linspace(0, 1, max_bins).tolist()
-    (count, low, high, mean), quantiles = run_concurrently(
-        spark,
-        lambda: frame.agg(*map(F.expr, figures)).first(),
-        lambda: frame.approxQuantile(list(columns), shares, 1 / (8 * max_bins)),
-    )
-    if count == 0:
-        raise ValueError("There are no training rows.")
-    edges = np.full((len(columns), max_bins), np.inf)
-    for feature, values in enumerate(map(np.unique, quantiles)):
-        midpoints = values[:-1] / 2 + values[1:] / 2
-        edges[feature, : len(midpoints)] = midpoints
-    grid = Grid(edges, low, (high - low) / _LABEL_STEPS or 1.0, mean)
+    count, grid = _fit_grid(frame, columns, label, max_bins)
+    edges = grid.edges
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch["vector"], len(edges))
-            if np.isnan(matrix).any():
-                raise ValueError("Features must not have missing values; encode them first.")
             bins = np.stack(list(map(np.searchsorted, edges, matrix.T)), axis=1).astype(np.uint8)
             steps = np.rint((batch["label"].to_numpy() - grid.label_low) / grid.label_step)
             yield Block(batch["key"].to_numpy(), steps, bins).to_batch()
 
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_PARTITION_ROWS))
     partitions = max(2, busy, math.ceil(count / _MOST_PARTITION_ROWS))
-    vector = array_of(map(quoted, columns))
-    ship_package(spark)
-    binned = (
-        frame.selectExpr(f"xxhash64({quoted(key)}) AS key", f"{target} AS label", f"{vector} vector")
-        .mapInArrow(to_bins, BINNED_SCHEMA)
-        .repartition(partitions, "key")
-        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    inputs = frame.selectExpr(
+        f"xxhash64({quoted(key)}) AS key",
+        f"double({quoted(label)}) AS label",
+        f"{array_of(map(quoted, columns))} AS vector",
     )
+    ship_package(spark)
+    binned = inputs.mapInArrow(to_bins, BINNED_SCHEMA).repartition(partitions, "key").persist()
     binned.count()
     return BinnedRows(binned, grid, count, partitions)
+
+
+def _fit_grid(frame: DataFrame, columns: Sequence[str], label: str, max_bins: int) -> tuple[int, Grid]:
+    """The row count, and edges that give each feature's bins about equally many rows.
+
+    Values are counted in cells that are very fine near the mean and widen by 0.4% each further
+    out. Unlike a sample or a sketch, these counts don't depend on the order of the rows. No value
+    is more than the root of the row count in deviations from the mean, which bounds the cells.
+    """
+    figures = [F.expr(f"{kind}(value)") for kind in ("count", "min", "max", "avg", "stddev_pop")]
+    shapes = numbered_values(frame, [*columns, label]).groupBy("column_no").agg(*figures)
+    described = sorted(collect_bounded(shapes, "features"))
+    if not described:
+        raise ValueError("There are no training rows.")
+    _, counts, lows, highs, means, deviations = np.array(described, float).T
+    if counts.min() < counts.max():
+        raise ValueError("Features must not have missing values; encode them first.")
+
+    def per_column(numbers: np.ndarray) -> str:
+        return f"array({literals(numbers.astype(np.float32).tolist())})[column_no]"
+
+    zoom = _CENTRE_ZOOM / np.where(lows < highs, deviations, np.inf)
+    cell = f"floor(asinh((value - {per_column(means)}) * {per_column(zoom)}) * {_CELLS_PER_UNIT})"
+    cells = numbered_values(frame, columns).groupBy("column_no", F.expr(f"{cell} AS cell"))
+    counted = cells.agg(*figures[:3])
+    table = np.array(sorted(collect_bounded(counted, "value cells", _MOST_CELLS * len(columns))))
+    edges = np.full((len(columns), max_bins), np.inf)
+    for feature in range(len(columns)):
+        rows, smallest, largest = table[table[:, 0] == feature, 2:].T
+        cuts = np.arange(len(rows) - 1)
+        if len(rows) > max_bins:
+            cuts = np.flatnonzero(np.diff((rows.cumsum() - rows / 2) * max_bins // rows.sum()))
+        edges[feature, : len(cuts)] = largest[cuts] / 2 + smallest[cuts + 1] / 2
+    low, high, mean = (float(numbers[-1]) for numbers in (lows, highs, means))
+    return int(counts[-1]), Grid(edges, low, (high - low) / _LABEL_STEPS or 1.0, mean)

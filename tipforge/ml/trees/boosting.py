@@ -7,7 +7,7 @@ leaf values always come from the exact residuals of all rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -161,23 +161,22 @@ class _Residuals:
         """Row counts and residual sums: by leaf and bin for each growing tree, and last, for the
         complete tree, by whether the row was left out and by leaf."""
         widths, offset, recent = self.widths, self.offset, list(self.recent)
-        columns = int(widths.sum())
 
         def summarise_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
             block = _updated(Block.from_batch(batch, len(widths)), offset, recent)
             fold = (draws(settings.random_state, block.key) * _FOLDS).astype(np.intp)
-            column = block.bins + (np.cumsum(widths) - widths)
-            sums = []
-            for tree in [*growing, *filter(None, [complete])]:
+
+            def places(tree: _Tree) -> tuple[np.ndarray, int]:
+                """Each row's leaf among the tree's leaves; left-out rows get a second set."""
                 leaves = int(tree.is_leaf.sum())
                 leaf = (np.cumsum(tree.is_leaf) - 1).take(tree.reached(block))
-                if settings.early_stopping:
-                    leaf += leaves * (fold == tree.number % _FOLDS)
-                if tree is complete:
-                    sums.append(_sums(leaf[:, None], block.label, (2, leaves)))
-                else:
-                    cell = column + (leaf * columns)[:, None]
-                    sums.append(_sums(cell, block.label, (2, leaves, columns))[:, 0])
+                is_left_out = settings.early_stopping & (fold == tree.number % _FOLDS)
+                return leaf + leaves * is_left_out, leaves
+
+            sums = list(_histograms(block, widths, map(places, growing)))
+            if complete is not None:
+                leaf, leaves = places(complete)
+                sums.append(_sums(leaf, block.label, 2 * leaves).reshape(2, 2, leaves))
             return sums
 
         def add(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
@@ -215,8 +214,28 @@ def _updated(block: Block, offset: float, trees: Sequence[_Tree]) -> Block:
     return block._replace(label=block.label - explained)
 
 
-def _sums(cell: np.ndarray, residual: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """Row counts stacked on residual sums, where row i adds to each cell in ``cell[i]``."""
-    size, flat = math.prod(shape), cell.ravel()
-    totals = np.bincount(flat, np.repeat(residual, cell.shape[1]), size)
-    return np.stack([np.bincount(flat, minlength=size), totals]).reshape(2, *shape)
+def _histograms(
+    block: Block, widths: np.ndarray, trees: Iterable[tuple[np.ndarray, int]]
+) -> Iterator[np.ndarray]:
+    """For each tree, row counts and residual sums by leaf and bin.
+
+    Most features are nearly always in one bin. Only the other values are tallied, and the usual
+    bin gets what remains of the leaf's totals.
+    """
+    starts, columns = np.cumsum(widths) - widths, int(widths.sum())
+    usual = np.median(block.bins[:101], axis=0).astype(np.uint8)
+    unusual = np.flatnonzero(block.bins != usual)
+    row, feature = np.divmod(unusual, len(widths))
+    column, residual = starts.take(feature) + block.bins.take(unusual), block.label.take(row)
+    for leaf, leaves in trees:
+        sums = _sums((leaf * columns).take(row) + column, residual, leaves * columns)
+        sums = sums.reshape(2, leaves, columns)
+        totals = _sums(leaf, block.label, leaves)[:, :, None]
+        sums[:, :, starts + usual] = totals - np.add.reduceat(sums, starts, axis=2)
+        yield sums
+
+
+def _sums(cell: np.ndarray, residual: np.ndarray, cells: int) -> np.ndarray:
+    """Row counts stacked on residual sums, for the first ``cells`` cells."""
+    sums = [np.bincount(cell, amount, cells)[:cells] for amount in (None, residual)]
+    return np.stack(sums, dtype=float)

@@ -1,5 +1,6 @@
 """A fitted set of trees, kept as a Spark table of nodes."""
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipforge.cluster import scratch
-from tipforge.cluster.bounded import collect_bounded, small_frame
-from tipforge.cluster.tasks import as_matrix, as_vectors, ship_package
+from tipforge.cluster.bounded import collect_bounded
+from tipforge.cluster.tasks import as_matrix, as_vectors, ship_package, spread_evenly
 from tipforge.functions.sql_text import array_of, literal, literals, quoted
 from tipforge.ml.model import RegressionModel
 from tipforge.ml.trees.nodes import LEAF, NODE_SCHEMA, LinkedTrees
@@ -55,11 +56,15 @@ class TreeEnsemble(RegressionModel):
         super().__init__(features)
         self._parts, self.nodes = parts, union_by_name(parts)
         self.base, self.tree_weight, self.broadcast_nodes = base, tree_weight, broadcast_nodes
-        self.tree_sizes = dict(
-            tree_sizes or collect_bounded(self.nodes.groupBy("tree_no").count(), "trees")
-        )
+        self._tree_sizes = tree_sizes
         self._whole: Broadcast | None = None
 
+    @functools.cached_property
+    def tree_sizes(self) -> dict[int, int]:
+        """The number of nodes of each tree."""
+        counted = self.nodes.groupBy("tree_no").count()
+        return dict(self._tree_sizes or collect_bounded(counted, "trees"))
+
     @classmethod
     def from_forest_table(cls, table: DataFrame, features: Sequence[str]) -> "TreeEnsemble":
         """A forest exported with feature names and impurities; it predicts its trees' mean.
@@ -116,7 +121,8 @@ class TreeEnsemble(RegressionModel):
             base = F.expr(f"base_value + {literal(weight * expected_value(*shared.value))}")
             return frame.withColumns({"base_value": base, "shap_values": values}).drop("_more")
 
-        return self._over_tree_groups(encoded.withColumn("base_value", F.lit(self.base)), add_values)
+        rows = spread_evenly(encoded).withColumn("base_value", F.lit(self.base))
+        return self._over_tree_groups(rows, add_values)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared error that the splits remove.
@@ -129,10 +135,12 @@ class TreeEnsemble(RegressionModel):
         gains = splits.groupBy(*unit, "feature_no").agg(F.expr("sum(gain) AS gain"))
         whole = F.sum("gain").over(Window.partitionBy(*unit))
         shares = gains.withColumn("whole", whole).where("whole > 0")
-        summed = shares.groupBy("feature_no").agg(F.expr("sum(gain / whole) AS share"))
-        names = small_frame(spark, enumerate(self.features), "feature_no int, feature string")
-        return names.join(summed, "feature_no", "left").selectExpr(
-            "feature", "coalesce(try_divide(share, sum(share) OVER ()), 0D) AS importance"
+        zeros = spark.range(len(self.features), numPartitions=1).selectExpr("int(id)", "0D")
+        listed = shares.selectExpr("feature_no", "gain / whole AS share").union(zeros)
+        summed = listed.groupBy("feature_no").agg(F.expr("sum(share) AS share"))
+        return summed.selectExpr(
+            f"array({literals(self.features)})[feature_no] AS feature",
+            "coalesce(try_divide(share, sum(share) OVER ()), 0D) AS importance",
         )
 
     def discard(self) -> None:

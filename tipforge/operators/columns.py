@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tipforge.functions.sql_text import quoted
+from tipforge.functions.sql_text import array_of, literals, quoted
 from tipforge.functions.timestamps import parse_timestamp
 
 _FLOATING = ("float", "double")
@@ -56,11 +56,32 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
 
 
-def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and numeric column: ``keep``, ``column_name`` and a double ``value``."""
-    doubles = [f"nanvl(double({quoted(name)}), NULL) AS {quoted(name)}" for name in columns]
+def numbered_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and numeric column: ``keep``, ``column_no`` and a double ``value``.
+
+    Aggregating this form compiles to one short loop. A set of aggregates per column compiles to
+    methods that soon grow too long for the JVM to optimise.
+    """
+    values = array_of(f"double({quoted(name)})" for name in columns)
     kept = [quoted(name) for name in keep]
-    return frame.selectExpr(*kept, *doubles).unpivot(kept, None, "column_name", "value")
+    numbered = frame.selectExpr(*kept, f"posexplode({values}) AS (column_no, value)")
+    return numbered.selectExpr(*kept, "column_no", "nanvl(value, NULL) AS value")
+
+
+def name_columns(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``column_no`` by ``column_name``. Numbers group faster, so this is best done last."""
+    named = f"array({literals(columns)})[column_no] AS column_name"
+    return numbered.selectExpr(*(named if c == "column_no" else quoted(c) for c in numbered.columns))
+
+
+def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` per ``by`` group, ``column_name`` and ``value``, null included.
+
+    Amounts and codes repeat so often that this table is far smaller than the frame, and it holds
+    all that any statistic of a single column needs.
+    """
+    values = numbered_values(frame, columns, by)
+    return name_columns(values.groupBy(values.columns).agg(F.expr("count(*) AS rows")), columns)
 
 
 def join_null_safe(

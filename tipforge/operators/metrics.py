@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tipforge.cluster.scratch import materialize
 from tipforge.functions.sql_text import quoted
 from tipforge.operators.profiling import RANK_ACCURACY
-from tipforge.operators.quantiles import with_quantiles
+from tipforge.operators.quantiles import exact_quantiles, with_quantiles
 from tipforge.schema import LABEL, PREDICTION, RECORD_NO
 
 HIGHER_IS_BETTER = {"mae": False, "rmse": False, "median_ae": False, "r2": True}
@@ -52,7 +52,7 @@ def error_metrics(
         figures.append(f"percentile_approx(error, 0.5, {RANK_ACCURACY}) AS median_ae")
     metrics = errors.groupBy(*by).agg(*map(F.expr, figures))
     if median == "exact":
-        return with_quantiles(metrics, errors, "error", {"median_ae": 0.5}, by)
+        return with_quantiles(metrics, exact_quantiles(errors, "error", [0.5], by), ["median_ae"], by)
     return metrics
 
 

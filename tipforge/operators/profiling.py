@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.bounded import broadcast_summary, small_frame
+from tipforge.cluster.scratch import materialize
 from tipforge.functions.sql_text import literal, literals, quoted
-from tipforge.operators.columns import join_null_safe, long_values, nan_to_null
+from tipforge.operators.columns import (
+    join_null_safe,
+    name_columns,
+    nan_to_null,
+    numbered_values,
+    value_counts,
+)
 from tipforge.operators.moments import column_moments
-from tipforge.operators.quantiles import with_quantiles
+from tipforge.operators.quantiles import exact_quantiles, with_quantiles
 from tipforge.schema import LINEAGE, PICKUP
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -38,51 +45,49 @@ def missing_counts(frame: DataFrame) -> DataFrame:
     return totals.unpivot([], None, "column_name", "null_count").where("null_count > 0")
 
 
-def describe(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), distinct: bool = True
-) -> DataFrame:
-    """Exact statistics per ``by`` group and numeric column. The input is read several times.
-
-    Counting distinct values is the only part that shuffles more than a few rows per task, so it
-    can be switched off.
-    """
-    values = long_values(frame, columns, by)
-    keys = [*by, "column_name"]
-    summary = values.groupBy(*keys).agg(
-        F.expr("count_if(value IS NULL) AS null_count"),
-        F.expr("count(value) AS value_count"),
-        F.expr("count_if(value = 0) AS zero_count"),
-        *([F.expr("count(DISTINCT value) AS distinct_count")] if distinct else []),
-        F.expr("avg(value) AS mean_value"),
-        F.expr("stddev_samp(value) AS std_value"),
+def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Exact statistics per ``by`` group and numeric column. The input is read once."""
+    counts, keys = materialize(value_counts(frame, columns, by)), [*by, "column_name"]
+    quartiles = exact_quantiles(counts, "value", list(QUARTILES.values()), keys, times="rows")
+    # The median is within one deviation of the mean, so sums around it lose no digits.
+    gaps = with_quantiles(counts, quartiles, QUARTILES, keys).selectExpr("*", "value - p50 AS gap")
+    sums = gaps.groupBy(*keys, *QUARTILES).agg(
+        F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
+        F.expr("sum(if(value IS NULL, 0, rows)) AS value_count"),
+        F.expr("sum(if(value = 0, rows, 0)) AS zero_count"),
+        F.expr("count(value) AS distinct_count"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
+        F.expr("sum(gap * rows) AS gaps"),
+        F.expr("sum(gap * gap * rows) AS squares"),
+    )
+    return sums.selectExpr(
+        *keys,
+        *("null_count", "value_count", "zero_count", "distinct_count"),
+        "p50 + try_divide(gaps, value_count) AS mean_value",
+        "sqrt(try_divide(squares - gaps * try_divide(gaps, value_count), value_count - 1)) std_value",
+        *("min_value", *QUARTILES, "max_value"),
     )
-    described = with_quantiles(summary, values, "value", QUARTILES, keys)
-    return described.selectExpr("* EXCEPT (max_value)", "max_value")
 
 
 def describe_approximately(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Statistics from a single scan; quartiles and distinct counts are sketched."""
+    """Statistics that shuffle only fixed-size sketches; quartiles and distinct counts are estimates."""
     fingerprint = "if(value IS NULL, NULL, xxhash64(value + 0D))"
+    distinct = f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {DISTINCT_PRECISION_BITS}))"
     shares = f"array({literals(QUARTILES.values())})"
-    sketched = long_values(frame, columns).groupBy("column_name")
-    return sketched.agg(
+    by_column = numbered_values(frame, columns).groupBy("column_no")
+    sketched = by_column.agg(
         F.expr("count_if(value IS NULL) AS null_count"),
         F.expr("count(value) AS value_count"),
         F.expr("avg(value) AS mean_value"),
         F.expr("stddev_samp(value) AS std_value"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
-        F.expr(
-            f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {DISTINCT_PRECISION_BITS}))"
-            " AS approx_distinct"
-        ),
+        F.expr(f"{distinct} AS approx_distinct"),
         F.expr(f"percentile_approx(value, {shares}, {RANK_ACCURACY}) AS quartiles"),
-    ).selectExpr(
-        "* EXCEPT (quartiles)",
-        *(f"quartiles[{number}] AS {name}" for number, name in enumerate(QUARTILES)),
     )
+    quartiles = (f"quartiles[{number}] AS {name}" for number, name in enumerate(QUARTILES))
+    return name_columns(sketched, columns).selectExpr("* EXCEPT (quartiles)", *quartiles)
 
 
 def histograms(
@@ -97,25 +102,25 @@ def histograms(
     The last bin is closed. A constant column has a single bin, unless ``constant_margin`` widens
     its range on both sides. The input is read twice.
     """
-    keys = [*by, "column_name"]
-    values = long_values(frame, columns, by).where("value IS NOT NULL")
+    keys = [*by, "column_no"]
+    values = numbered_values(frame, columns, by).where("value IS NOT NULL")
     margin = f"if(min(value) = max(value), {literal(constant_margin)}, 0)"
     ranges = values.groupBy(*keys).agg(
         F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
     )
-    position = f"floor(try_divide((value - low) * {bins}, high - low))"
+    position = f"if(value = low, 0, floor((value - low) * {bins} / (high - low)))"
     counts = (
         join_null_safe(values, broadcast_summary(ranges), keys)
-        .groupBy(*keys, "low", "high", F.expr(f"int(least(coalesce({position}, 0), {bins - 1}))"))
+        .groupBy(*keys, "low", "high", F.expr(f"int(least({position}, {bins - 1})) AS bin_no"))
         .count()
-        .toDF(*keys, "low", "high", "bin_no", "rows")
     )
     filled = counts.groupBy(*keys, "low", "high").agg(
-        F.expr("map_from_entries(collect_list(struct(bin_no, rows))) AS rows_by_bin")
+        F.expr("map_from_entries(collect_list(struct(bin_no, count))) AS rows_by_bin")
     )
     every_bin = f"explode(sequence(0, if(low = high, 0, {bins - 1}))) AS bin_no"
-    return filled.selectExpr("*", every_bin).selectExpr(
-        *keys,
+    return name_columns(filled.selectExpr("*", every_bin), columns).selectExpr(
+        *by,
+        "column_name",
         "bin_no",
         f"low + bin_no * (high - low) / {bins} AS bin_low",
         f"low + (bin_no + 1) * (high - low) / {bins} AS bin_high",
@@ -129,12 +134,13 @@ def correlations_with(frame: DataFrame, features: Sequence[str], target: str) ->
     It is null for a constant side, where Spark's own ``corr`` would raise.
     """
     with_target = frame.withColumn("_target", F.expr(f"nanvl(double({quoted(target)}), NULL)"))
-    values = long_values(with_target, features, ["_target"])
+    by_column = numbered_values(with_target, features, ["_target"]).groupBy("column_no")
     spread = "sqrt(regr_sxx(_target, value) * regr_syy(_target, value))"
-    return values.groupBy(F.expr("column_name AS feature")).agg(
+    correlations = by_column.agg(
         F.expr("regr_count(_target, value) AS pair_count"),
         F.expr(f"try_divide(regr_sxy(_target, value), {spread}) AS correlation"),
     )
+    return name_columns(correlations, features).withColumnRenamed("column_name", "feature")
 
 
 def correlation_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ more than six. The input is read once per pass, so hand in a stored table or a c
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -33,12 +33,18 @@ class _Search(NamedTuple):
 
 
 def exact_quantiles(
-    frame: DataFrame, column: str, shares: Sequence[float], by: Sequence[str] = ()
+    frame: DataFrame,
+    column: str,
+    shares: Sequence[float],
+    by: Sequence[str] = (),
+    times: str | None = None,
 ) -> dict[tuple, list[float]]:
-    """The linearly interpolated quantiles of each ``by`` group that has finite values."""
-    values = frame.selectExpr(*map(quoted, by), f"double({quoted(column)}) AS _value").where(
-        "abs(_value) < double('inf')"
-    )
+    """The linearly interpolated quantiles of each ``by`` group that has finite values.
+
+    ``times`` names a column that says how often its row's value occurs.
+    """
+    counted = f"double({quoted(column)}) AS _value", f"{quoted(times) if times else 1} AS _times"
+    values = frame.selectExpr(*map(quoted, by), *counted).where("abs(_value) < double('inf')")
     first_look = _first_look(values, shares, by)
     sizes = {tuple(row[: len(by)]): row["_size"] for row in first_look}
     searches = [_narrowed(row, by) for row in first_look]
@@ -58,17 +64,16 @@ def exact_quantiles(
 
 
 def with_quantiles(
-    summary: DataFrame, frame: DataFrame, column: str, shares: dict[str, float], by: Sequence[str]
+    summary: DataFrame, quantiles: dict[tuple, list[float]], names: Collection[str], by: Sequence[str]
 ) -> DataFrame:
-    """Add named quantiles of ``frame`` to a ``summary`` that has one row per ``by`` group."""
-    quantiles = exact_quantiles(frame, column, list(shares.values()), by)
+    """Add the result of ``exact_quantiles`` to a ``summary`` with one row per ``by`` group."""
     if not by:
-        values = quantiles.get((), [None] * len(shares))
-        named = zip(shares, values, strict=True)
+        values = quantiles.get((), [None] * len(names))
+        named = zip(names, values, strict=True)
         return summary.withColumns({name: F.expr(f"double({literal(v)})") for name, v in named})
-    schema = _keyed_schema(frame, by, ", ".join(f"{name} double" for name in shares))
+    schema = _keyed_schema(summary, by, ", ".join(f"{name} double" for name in names))
     rows = [(*group, *values) for group, values in quantiles.items()]
-    table = broadcast_if_small(small_frame(frame.sparkSession, rows, schema))
+    table = broadcast_if_small(small_frame(summary.sparkSession, rows, schema))
     return join_null_safe(summary, table, by, "left")
 
 
@@ -96,7 +101,7 @@ def _closer_look(values: DataFrame, searches: list[_Search], by: Sequence[str])
             f"{s.rank}L, {s.position}L, {literal(s.low)}, {literal(s.high)}" for s in searches
         )
         names = "_rank, _position, _from, _to"
-        paired = values.selectExpr("_value", f"stack({len(searches)}, {listed}) AS ({names})")
+        paired = values.selectExpr("*", f"stack({len(searches)}, {listed}) AS ({names})")
     part = f"floor((_value - _from) / (_to - _from) * {_BUCKETS_PER_CLOSER_LOOK})"
     inside = paired.where("_value >= _from AND _value <= _to")
     return _holding_buckets(_bucket_counts(inside, part, [*by, "_rank", "_position"]))
@@ -107,7 +112,9 @@ def _bucket_counts(values: DataFrame, bucket: str, keys: Sequence[str]) -> DataF
     keys = [quoted(key) for key in keys]
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     counts = values.groupBy(*keys, F.expr(f"{bucket} AS _bucket")).agg(
-        F.expr("count(*) AS _count"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
+        F.expr("sum(_times) AS _count"),
+        F.expr("min(_value) AS _low"),
+        F.expr("max(_value) AS _high"),
     )
     return counts.selectExpr(
         "*",

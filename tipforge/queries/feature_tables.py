@@ -77,7 +77,7 @@ def feature_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-width histogram of every feature of each table's current rows."""
-    rows = _current_features(spark, data_dir)
+    rows = materialize(_current_features(spark, data_dir))
     return profiling.histograms(rows, LOGGED_FEATURES, data_stages.HISTOGRAM_BINS, TABLE_NAME)
 
 
@@ -96,4 +96,4 @@ def _current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     commits, rows = _commit_log(spark, data_dir)
     live = broadcast_if_small(live_commits(commits).select("commit_no", *TABLE_NAME))
     latest = latest_per_key(rows.join(live, "commit_no"), [*TABLE_NAME, TRIP_ID], LOGGED_ROWS.order)
-    return materialize(latest.select(*TABLE_NAME, *LOGGED_FEATURES))
+    return latest.select(*TABLE_NAME, *LOGGED_FEATURES)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipforge.cluster.scratch import materialize
 from tipforge.functions.trip_features import DERIVED_FEATURES
 from tipforge.operators import profiling
 from tipforge.operators.columns import numeric_columns
@@ -34,8 +33,8 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of tips in the training and the validation rows, with exact quartiles."""
-    tips = materialize(clean_rows(spark, data_dir, TRAIN, VALIDATION).select("split", LABEL))
-    return profiling.describe(tips, [LABEL], ["split"], distinct=False).selectExpr(
+    tips = clean_rows(spark, data_dir, TRAIN, VALIDATION)
+    return profiling.describe(tips, [LABEL], ["split"]).selectExpr(
         "split",
         "value_count AS row_count",
         *(f"{figure}_value AS {figure}_tip" for figure in ("mean", "std", "min")),
