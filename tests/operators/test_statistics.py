@@ -97,11 +97,11 @@ def test_error_metrics_with_constant_labels(spark):
     rows = [("exact", 2.0, 2.0)] * 2 + [("off", 2.0, 1.0), ("off", 2.0, 5.0)]
     rows += [("usual", 0.0, 1.0), ("usual", 4.0, 3.0)]
     scored = small_frame(spark, rows, f"split string, {LABEL} double, {PREDICTION} double")
-    found = metrics.error_metrics(scored, ["split"], median="exact")
+    found = metrics.error_metrics(scored, ["split"], median=True)
     assert rows_of(found, "split", "mae", "rmse", "median_ae", "r2") == [
         ("exact", 0.0, 0.0, 0.0, 1.0),
         ("off", 2.0, math.sqrt(5), 2.0, 0.0),
         ("usual", 1.0, 1.0, 1.0, 0.75),
     ]
-    assert metrics.error_metrics(scored, median="exact").first().median_ae == 1.0
+    assert metrics.error_metrics(scored, median=True).first().median_ae == 1.0
     assert rows_of(metrics.summarise_predictions(scored.limit(0))) == [(0, None, None, None)]

@@ -3,10 +3,10 @@ import random
 
 import pytest
 
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.made_up import at
 from tipforge.cluster.bounded import small_frame
-from tipforge.operators.upserts import commit_effects
+from tipforge.operators.upserts import commit_effects, merge_changes
 from tipforge.sources.feature_store import MAX_PARTS, FeatureStore, FeatureTable, TableDefinition
 from tipforge.sources.tables import SCHEMAS
 
@@ -54,6 +54,14 @@ def test_absent_tables_and_changed_columns_are_errors(store, rows):
     assert rows_of(table.read()) == [(1, 5, "a")]
 
 
+def test_few_changes_leave_the_rest_of_a_large_table_unshuffled(rows):
+    table, changes = rows(*((k, 5, "old") for k in range(500))), rows((1, 4, "stale"), (2, 6, "new"))
+    merged = merge_changes(table, changes, ["k"], ["time"], broadcast_bytes=1_000)
+    assert "LeftAnti" in plan_of(merged)
+    assert rows_of(merged) == rows_of(merge_changes(table, changes, ["k"], ["time"]))
+    assert rows_of(merged)[:3] == [(0, 5, "old"), (1, 5, "old"), (2, 6, "new")]
+
+
 class RandomLog:
     """Commits whose times are not in order, some of them empty, with a local replay of them."""
 

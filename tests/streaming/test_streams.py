@@ -43,8 +43,8 @@ def test_a_repeat_is_removed_after_a_restart_and_a_late_trip_is_kept(spark, fold
         trip(recent, extra=None, file_path="2026/trips_2026-03.parquet"),
         trip("2024-01-05 08:00:00"),
     ]
-    deliveries = (trip_frame(spark, rows) for rows in (first, second))
-    deliver(lambda stream: trips.start_cleaning(stream, zone_frame(spark), folder), *deliveries)
+    zones, deliveries = zone_frame(spark), (trip_frame(spark, rows) for rows in (first, second))
+    deliver(lambda stream: folder.append_rows(trips.clean_stream(stream, zones)), *deliveries)
     months = ["2024/trips_2024-01", "2026/trips_2026-03", "2026/trips_2026-04"]
     assert rows_of(folder.rows(), "source_partition") == months
     assert "RocksDB" in Path(folder.root, "checkpoint/offsets/0").read_text()
@@ -69,14 +69,23 @@ def request_batches(spark):
     return [small_frame(spark, rows, SCHEMAS["tip_requests"]) for rows in ([again] * 2, [again, *late])]
 
 
-def test_each_request_is_answered_once(folder, deliver, request_batches):
-    deliver(lambda stream: requests.start_answering(stream, MODEL, folder), *request_batches)
+@pytest.mark.parametrize("remember_for", [None, "1 hour"])
+def test_each_request_is_answered_once(folder, deliver, request_batches, remember_for):
+    def start(stream):
+        return folder.append_rows(requests.answer_stream(stream, MODEL, remember_for))
+
+    deliver(start, *request_batches)
     answers = rows_of(folder.rows().drop("received_at"))
     assert answers == [(1, "ok", 5.0), (2, "invalid", None), (3, "ok", 1.0)]
 
 
-def test_a_late_request_counts_for_its_own_day(folder, deliver, request_batches):
-    deliver(lambda stream: requests.start_daily_summary(stream, MODEL, folder), *request_batches)
+@pytest.mark.parametrize("remember_for", [None, "1 hour"])
+def test_a_late_request_counts_for_its_own_day(folder, deliver, request_batches, remember_for):
+    def start(stream):
+        answers = requests.answer_stream(stream, MODEL, remember_for)
+        return requests.start_daily_summary(answers, folder)
+
+    deliver(start, *request_batches)
     assert rows_of(folder.report()) == [
         (at("2026-01-01").date(), 1, 1, None, None, None),
         (at("2026-04-30").date(), 2, 0, 3.0, 1.0, 5.0),

@@ -20,10 +20,14 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = COLLECT_ROWS) -> l
     return rows
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size, which follows from its files' sizes."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast only if Spark's size estimate allows it; otherwise the join shuffles."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(frame) if int(str(estimate)) <= limit else frame
+    """Hint a broadcast only if the frame's estimated size allows it; otherwise the join shuffles."""
+    return F.broadcast(frame) if estimated_bytes(frame) <= limit else frame
 
 
 def broadcast_summary(summary: DataFrame, limit: int = COLLECT_ROWS) -> DataFrame:

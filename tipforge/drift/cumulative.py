@@ -6,15 +6,15 @@ not with the number of chunks times the baseline's distinct values.
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
 from tipforge.drift.cells import BASELINE, CHUNK, CURRENT
-from tipforge.functions.sql_text import literal, literals, quoted
+from tipforge.functions.sql_text import literal, literals
 from tipforge.operators.columns import union_by_name, value_counts
 from tipforge.operators.ordering import with_running_totals
+from tipforge.operators.sketches import sketch_columns
 
 CUMULATIVE_METHODS = ("kolmogorov_smirnov", "wasserstein")
 
@@ -88,20 +88,13 @@ def approximate_ks(chunked: DataFrame, columns: Sequence[str], error: float = 0.
     share by at most a fifth of the error, and only the sketches are shuffled.
     """
     points = round(5 / error)
-    shares = F.lit((np.arange(points) + 0.5) / points)
-
-    def sketch(column: str) -> Column:
-        value = F.expr(f"nanvl(double({quoted(column)}), NULL)")
-        quantiles = F.percentile_approx(value, shares, 2 * points).alias("points")
-        return F.struct(F.count(value).alias("value_count"), quantiles).alias(column)
-
-    sides = chunked.groupBy("period", F.expr(f"if({_IS_BASELINE}, NULL, chunk) AS chunk"))
-    sketches = sides.agg(*map(sketch, columns)).unpivot(CHUNK, None, "column_name", "sketch")
-    sketches = materialize(sketches.select(*_GROUP, "sketch.*"))
-    baseline = sketches.where(_IS_BASELINE).selectExpr("column_name", "points AS base_points")
+    shares = [(point + 0.5) / points for point in range(points)]
+    sides = chunked.withColumn("chunk", F.expr(f"if({_IS_BASELINE}, NULL, chunk)"))
+    sketches = materialize(sketch_columns(sides, columns, shares, error / 5, CHUNK))
+    baseline = sketches.where(_IS_BASELINE).selectExpr("column_name", "quantiles AS usual")
     paired = sketches.where(f"NOT {_IS_BASELINE}").join(baseline, "column_name", "left")
     merged = paired.selectExpr(
-        *_GROUP, "value_count", "posexplode_outer(concat(points, base_points)) AS (position, value)"
+        *_GROUP, "value_count", "posexplode_outer(concat(quantiles, usual)) AS (position, value)"
     )
     both_sketches = f"PARTITION BY {', '.join(_GROUP)} ORDER BY value"
     lead = f"sum(if(position < {points}, 1, -1)) OVER ({both_sketches})"

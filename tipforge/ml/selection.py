@@ -60,7 +60,7 @@ def evaluate(
     needed = [data.label, *data.columns]
     splits = {TRAIN: data.frame.select(needed), VALIDATION: validation.select(needed)}
     scored = model.transform(union_tagged("split", splits))
-    measured = error_metrics(scored, ["split"], data.label, "exact" if median else None)
+    measured = error_metrics(scored, ["split"], data.label, median)
     rows = {row["split"]: row.asDict() for row in collect_bounded(measured, "splits")}
     if VALIDATION not in rows:
         raise ValueError("There are no validation rows.")

@@ -157,14 +157,18 @@ def _later_copies(trips: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def repeated_deliveries(delivered: DataFrame) -> DataFrame:
-    """One row per trip delivered more than once, with how many files it came in."""
+    """One row per trip delivered more than once, with how many files it came in.
+
+    A trip's set of files has at most one entry per month. Counting distinct files instead would
+    shuffle every trip a second time.
+    """
     groups = nan_to_null(delivered).groupBy(*BASE_FIELDS)
     return (
         groups.agg(
             F.expr(f"min({RECORD_NO}) AS first_record_no"),
             F.expr(f"max({RECORD_NO}) AS last_record_no"),
             F.expr("count(*) AS copies"),
-            F.expr("count(DISTINCT file_path) AS file_count"),
+            F.expr("bigint(size(collect_set(file_path))) AS file_count"),
         )
         .where("copies > 1")
         .drop(*BASE_FIELDS)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
 from tipforge.functions.sql_text import quoted
-from tipforge.operators.profiling import RANK_ACCURACY
 from tipforge.operators.quantiles import exact_quantiles, with_quantiles
 from tipforge.schema import LABEL, PREDICTION, RECORD_NO
 
@@ -25,35 +24,27 @@ def residuals(scored: DataFrame, key: str = RECORD_NO, label: str = LABEL) -> Da
 
 
 def error_metrics(
-    scored: DataFrame, by: Sequence[str] = (), label: str = LABEL, median: str | None = None
+    scored: DataFrame, by: Sequence[str] = (), label: str = LABEL, median: bool = False
 ) -> DataFrame:
     """``row_count``, both means, ``mae``, ``rmse`` and ``r2`` per ``by`` group.
 
-    ``median`` adds ``median_ae``: ``"approximate"`` sketches it in the same pass, ``"exact"``
-    stores the predictions and takes a few more passes over them. With a constant label, ``r2``
-    is 1 without any error and 0 otherwise.
+    With a constant label, ``r2`` is 1 without any error and 0 otherwise. ``median`` adds the exact
+    ``median_ae``, for which the predictions are stored and read a few more times.
     """
-    if median not in (None, "exact", "approximate"):
-        raise ValueError(f"Unknown way to find the median: '{median}'.")
     pairs = scored.selectExpr(*by, f"double({quoted(label)}) AS actual", f"{PREDICTION} AS guess")
-    if median == "exact":
-        pairs = materialize(pairs)
-    errors = pairs.selectExpr("*", "abs(actual - guess) AS error")
-    figures = [
-        "count(*) AS row_count",
-        "avg(actual) AS mean_actual",
-        "avg(guess) AS mean_prediction",
-        "avg(error) AS mae",
-        "sqrt(avg(error * error)) AS rmse",
-        "if(min(actual) = max(actual), double(max(error) = 0),"
-        " 1 - try_divide(avg(error * error), var_pop(actual))) AS r2",
-    ]
-    if median == "approximate":
-        figures.append(f"percentile_approx(error, 0.5, {RANK_ACCURACY}) AS median_ae")
-    metrics = errors.groupBy(*by).agg(*map(F.expr, figures))
-    if median == "exact":
-        return with_quantiles(metrics, exact_quantiles(errors, "error", [0.5], by), ["median_ae"], by)
-    return metrics
+    errors = (materialize(pairs) if median else pairs).selectExpr("*", "abs(actual - guess) error")
+    explained = "1 - try_divide(avg(error * error), var_pop(actual))"
+    metrics = errors.groupBy(*by).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("avg(actual) AS mean_actual"),
+        F.expr("avg(guess) AS mean_prediction"),
+        F.expr("avg(error) AS mae"),
+        F.expr("sqrt(avg(error * error)) AS rmse"),
+        F.expr(f"if(min(actual) = max(actual), double(max(error) = 0), {explained}) AS r2"),
+    )
+    if not median:
+        return metrics
+    return with_quantiles(metrics, exact_quantiles(errors, "error", [0.5], by), ["median_ae"], by)
 
 
 def prediction_range() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.bounded import broadcast_summary, small_frame
 from tipforge.cluster.scratch import materialize
-from tipforge.functions.sql_text import literal, literals, quoted
+from tipforge.functions.sql_text import literal, quoted
 from tipforge.operators.columns import (
     join_null_safe,
     name_columns,
@@ -18,14 +18,11 @@ from tipforge.operators.columns import (
 )
 from tipforge.operators.moments import column_moments
 from tipforge.operators.quantiles import exact_quantiles, with_quantiles
+from tipforge.operators.sketches import sketch_columns
 from tipforge.schema import LINEAGE, PICKUP
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Sketch sizes: ranks are off by at most 1/4000, distinct counts by about 0.8%.
-RANK_ACCURACY = 4_000
-DISTINCT_PRECISION_BITS = 14
-
 
 def file_overview(trips: DataFrame) -> DataFrame:
     """Size and pickup range of each source file, and how many trips are filed in another year."""
@@ -70,24 +67,13 @@ def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     )
 
 
-def describe_approximately(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Statistics that shuffle only fixed-size sketches; quartiles and distinct counts are estimates."""
-    fingerprint = "if(value IS NULL, NULL, xxhash64(value + 0D))"
-    distinct = f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {DISTINCT_PRECISION_BITS}))"
-    shares = f"array({literals(QUARTILES.values())})"
-    by_column = numbered_values(frame, columns).groupBy("column_no")
-    sketched = by_column.agg(
-        F.expr("count_if(value IS NULL) AS null_count"),
-        F.expr("count(value) AS value_count"),
-        F.expr("avg(value) AS mean_value"),
-        F.expr("stddev_samp(value) AS std_value"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-        F.expr(f"{distinct} AS approx_distinct"),
-        F.expr(f"percentile_approx(value, {shares}, {RANK_ACCURACY}) AS quartiles"),
-    )
-    quartiles = (f"quartiles[{number}] AS {name}" for number, name in enumerate(QUARTILES))
-    return name_columns(sketched, columns).selectExpr("* EXCEPT (quartiles)", *quartiles)
+def describe_approximately(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.001
+) -> DataFrame:
+    """Exact counts, means and ranges with estimated distinct counts and quartiles."""
+    sketched = sketch_columns(frame, columns, list(QUARTILES.values()), rank_error, by)
+    quartiles = (f"quantiles[{number}] AS {name}" for number, name in enumerate(QUARTILES))
+    return sketched.selectExpr("* EXCEPT (quantiles)", *quartiles)
 
 
 def histograms(

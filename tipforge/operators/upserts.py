@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipforge.cluster.bounded import broadcast_if_small
+from tipforge.cluster.bounded import BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 from tipforge.functions.sql_text import quoted
 
 TABLE_NAME = ("feature_group", "group_version")
@@ -28,6 +28,25 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def merge_changes(
+    table: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """``latest_per_key`` over a table that has unique keys and some changes to it.
+
+    If the changed keys are few enough to broadcast, a large table's other rows are not shuffled.
+    """
+    keys = changes.select(*key)
+    if estimated_bytes(keys) > broadcast_bytes or estimated_bytes(table) <= broadcast_bytes:
+        return latest_per_key(table.unionByName(changes), key, order)
+    touched, untouched = (table.join(F.broadcast(keys), list(key), how) for how in ("semi", "anti"))
+    merged = latest_per_key(touched.unionByName(changes), key, order)
+    return untouched.unionByName(merged).select(*map(quoted, table.columns))
+
+
 def with_epochs(commits: DataFrame) -> DataFrame:
     """Add ``epoch``: how often the commit's table has been overwritten, this commit included."""
     return commits.selectExpr(

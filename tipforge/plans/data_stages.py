@@ -12,7 +12,7 @@ from tipforge.cluster.threads import map_concurrently
 from tipforge.operators import cleaning, splits
 from tipforge.operators.columns import numeric_columns
 from tipforge.operators.ingest import add_boroughs, add_lineage
-from tipforge.operators.profiling import correlation_table, describe_approximately, histograms
+from tipforge.operators.profiling import correlation_table, describe, histograms
 from tipforge.operators.quality import REPORT_COLUMNS, quality_report
 from tipforge.operators.quality_suites import TRIP_CHECKS
 from tipforge.operators.splits import TEST, TRAIN, TRAIN_PERIOD, VALIDATION
@@ -114,7 +114,7 @@ def attach_profiles(table: FeatureTable, settings: FeatureTableSettings) -> None
     rows = table.read()
     columns = [name for name in numeric_columns(rows) if name not in (RECORD_NO, *settings.key)]
     profiles = {
-        "statistics": lambda: describe_approximately(rows, columns),
+        "statistics": lambda: describe(rows, columns),
         "histograms": lambda: histograms(rows, columns, HISTOGRAM_BINS),
         "correlations": lambda: correlation_table(rows, columns),
     }

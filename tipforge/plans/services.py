@@ -15,6 +15,8 @@ from tipforge.sources.zone_lookup import read_zone_lines
 from tipforge.streaming import requests, trips
 from tipforge.streaming.endpoints import StreamFolder, arriving_files, arriving_trips
 
+STREAMS = ("answers", "daily_summary", "clean_trips", "quality", "drift_alerts")
+
 
 def answer_requests(workspace: Workspace, path: str) -> DataFrame:
     """Store the trained model's answer to each logged request as the output ``answers``."""
@@ -31,52 +33,49 @@ def start_stream(
     workspace: Workspace, settings: Settings, name: str, inbox: str, catch_up: bool = False
 ) -> StreamingQuery:
     """Start or resume the named stream on the files in ``inbox``."""
-    return STREAMS[name](workspace, settings, inbox, stream_folder(workspace, name, catch_up))
+    folder = stream_folder(workspace, name, catch_up)
+    match name:
+        case "answers":
+            return folder.append_rows(_answers(workspace, settings, inbox))
+        case "daily_summary":
+            return requests.start_daily_summary(_answers(workspace, settings, inbox), folder)
+        case "clean_trips":
+            return folder.append_rows(_clean_trips(workspace, settings, inbox))
+        case "quality":
+            arriving = arriving_trips(workspace.spark, inbox)
+            return trips.start_quality_checks(arriving, folder, settings.years)
+        case "drift_alerts":
+            return _start_drift_alerts(workspace, settings, inbox, folder)
+    raise ValueError(f"Unknown stream '{name}'; use one of {list(STREAMS)}.")
 
 
 def _model(workspace: Workspace) -> TipModel:
     return TipModel.load(workspace.spark, workspace.path(MODEL))
 
 
-def _answers(workspace: Workspace, settings: Settings, inbox: str, folder: StreamFolder):
-    arriving = arriving_files(workspace.spark, inbox, SCHEMAS["tip_requests"])
-    return requests.start_answering(arriving, _model(workspace), folder)
-
-
-def _daily_summary(workspace: Workspace, settings: Settings, inbox: str, folder: StreamFolder):
+def _answers(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:
     arriving = arriving_files(workspace.spark, inbox, SCHEMAS["tip_requests"])
-    return requests.start_daily_summary(arriving, _model(workspace), folder)
+    return requests.answer_stream(arriving, _model(workspace), settings.remember_repeats_for)
 
 
-def _clean_trips(workspace: Workspace, settings: Settings, inbox: str, folder: StreamFolder):
-    arriving = arriving_trips(workspace.spark, inbox)
-    zones = read_zone_lines(workspace.spark, settings.required("zone_file"))
-    return trips.start_cleaning(arriving, zones, folder, settings.years, settings.cleaning)
+def _clean_trips(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:
+    return trips.clean_stream(
+        arriving_trips(workspace.spark, inbox),
+        read_zone_lines(workspace.spark, settings.required("zone_file")),
+        settings.years,
+        settings.cleaning,
+        settings.remember_repeats_for,
+    )
 
 
-def _quality(workspace: Workspace, settings: Settings, inbox: str, folder: StreamFolder):
-    arriving = arriving_trips(workspace.spark, inbox)
-    return trips.start_quality_checks(arriving, folder, settings.years)
-
-
-def _drift_alerts(workspace: Workspace, settings: Settings, inbox: str, folder: StreamFolder):
+def _start_drift_alerts(
+    workspace: Workspace, settings: Settings, inbox: str, folder: StreamFolder
+) -> StreamingQuery:
     """The baseline is learned at the first start only, since the stream's counts use its bins."""
     if not trips.DriftBaseline.is_saved(folder):
         train = workspace.table(TRAIN).select("inputs.*")
         inputs = Inputs(**workspace.read_json(INPUTS))
         monitored = inputs.shared_by(train, ignored=settings.drift.ignored_inputs)
         trips.DriftBaseline.learn(train, monitored, settings.drift).save(folder)
-    arriving = arriving_trips(workspace.spark, inbox)
-    zones = read_zone_lines(workspace.spark, settings.required("zone_file"))
-    years = {HOLDOUT: settings.years[HOLDOUT]}
-    holdout = trips.clean_stream(arriving, zones, years, settings.cleaning)
-    return trips.start_drift_alerts(holdout, folder, settings.drift)
-
-
-STREAMS = {
-    "answers": _answers,
-    "daily_summary": _daily_summary,
-    "clean_trips": _clean_trips,
-    "quality": _quality,
-    "drift_alerts": _drift_alerts,
-}
+    holdout = settings.updated(years={HOLDOUT: settings.years[HOLDOUT]})
+    return trips.start_drift_alerts(_clean_trips(workspace, holdout, inbox), folder, settings.drift)

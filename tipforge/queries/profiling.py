@@ -61,4 +61,4 @@ def approx_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, sketched distinct count and sketched quartiles of every numeric trip field."""
     trips = read_table(spark, data_dir, "trips").select(*TRIP_FIELDS)
     profile = profiling.describe_approximately(trips, numeric_columns(trips))
-    return profile.drop("null_count", "mean_value", "std_value")
+    return profile.drop("mean_value")

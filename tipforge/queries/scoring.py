@@ -14,7 +14,7 @@ from tipforge.ml.training_set import TrainingSet
 from tipforge.operators.chunking import CalendarChunker
 from tipforge.operators.columns import nan_to_null
 from tipforge.operators.metrics import error_metrics, residuals
-from tipforge.operators.profiling import histograms
+from tipforge.operators.profiling import describe_approximately, histograms
 from tipforge.operators.requests import parse_bodies
 from tipforge.operators.splits import TEST, TRAIN, VALIDATION
 from tipforge.plans.model_stages import write_prediction_summary
@@ -80,14 +80,16 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's errors on each split, with the exact median."""
-    metrics = error_metrics(_scored(spark, data_dir), ["split"], median="exact")
+    metrics = error_metrics(_scored(spark, data_dir), ["split"], median=True)
     return metrics.select("split", "row_count", "mae", "rmse", "median_ae", "r2")
 
 
 def approx_median_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's mean and sketched median absolute error per split, in a single pass."""
-    metrics = error_metrics(_scored(spark, data_dir), ["split"], median="approximate")
-    return metrics.selectExpr("split", "row_count", "mae", "median_ae AS approx_median_ae")
+    errors = _scored(spark, data_dir).selectExpr("split", f"abs({LABEL} - {PREDICTION}) AS error")
+    return describe_approximately(errors, ["error"], ["split"]).selectExpr(
+        "split", "value_count AS row_count", "mean_value AS mae", "p50 AS approx_median_ae"
+    )
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

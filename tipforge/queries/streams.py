@@ -21,7 +21,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips that a stream leaves in its output, repeats removed across batches."""
     folder, zones = _new_folder(spark), read_table(spark, data_dir, "zones")
     delivered = read_table(spark, data_dir, "trips")
-    replay(delivered, lambda stream: trips.start_cleaning(stream, zones, folder))
+    replay(delivered, lambda stream: folder.append_rows(trips.clean_stream(stream, zones)))
     return folder.rows().selectExpr("dataset", "* EXCEPT (dataset)")
 
 
@@ -60,15 +60,17 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that a stream leaves in its output: exactly one per request."""
     folder, model = _new_folder(spark), deployed_model(spark, data_dir)
     logged = read_table(spark, data_dir, "tip_requests")
-    replay(logged, lambda stream: requests.start_answering(stream, model, folder))
+    replay(logged, lambda stream: folder.append_rows(requests.answer_stream(stream, model)))
     return folder.rows()
 
 
 def stream_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running daily summary of requests and predictions once all requests have arrived."""
     folder, model = _new_folder(spark), deployed_model(spark, data_dir)
-    logged = read_table(spark, data_dir, "tip_requests")
-    replay(logged, lambda stream: requests.start_daily_summary(stream, model, folder))
+    replay(
+        read_table(spark, data_dir, "tip_requests"),
+        lambda stream: requests.start_daily_summary(requests.answer_stream(stream, model), folder),
+    )
     return folder.report()
 
 

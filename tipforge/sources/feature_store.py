@@ -20,7 +20,7 @@ from tipforge.cluster.threads import map_concurrently
 from tipforge.functions.sql_text import literal, literals, safe_name
 from tipforge.functions.timestamps import Instant, to_datetime
 from tipforge.operators.columns import nan_to_null, require_columns, union_by_name
-from tipforge.operators.upserts import TABLE_NAME, latest_per_key
+from tipforge.operators.upserts import TABLE_NAME, latest_per_key, merge_changes
 from tipforge.sources.versions import VersionedFolder, fresh_name, read_parquet
 from tipforge.sources.workspace import Workspace
 
@@ -149,11 +149,12 @@ class FeatureTable:
         paths = [f"{self.store.root}/{part}" for part in state["parts"]]
         if len(paths) <= 1:
             return read_parquet(spark, state["schema"], *paths)
-        parts = union_by_name(
+        base, *changes = (
             read_parquet(spark, state["schema"], path).selectExpr("*", f"{number} AS _part")
             for number, path in enumerate(paths)
         )
-        return latest_per_key(parts, definition.key, [*definition.order, "_part"]).drop("_part")
+        order = [*definition.order, "_part"]
+        return merge_changes(base, union_by_name(changes), definition.key, order).drop("_part")
 
 
 def _shape(state: dict) -> tuple:

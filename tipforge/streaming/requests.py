@@ -8,22 +8,19 @@ from tipforge.ml.scoring import TipModel
 from tipforge.operators.metrics import prediction_range
 from tipforge.operators.requests import INVALID
 from tipforge.streaming.endpoints import StreamFolder
+from tipforge.streaming.repeats import first_arrivals
 
 
-def start_answering(requests: DataFrame, model: TipModel, folder: StreamFolder) -> StreamingQuery:
-    """Append one answer per ``request_id`` to ``folder.rows()``, however late it comes."""
-    return folder.append_rows(_answers(requests, model))
+def answer_stream(requests: DataFrame, model: TipModel, remember_for: str | None = None) -> DataFrame:
+    """One answer per ``request_id``, however late it comes.
 
+    Copies are dropped after scoring, so that short answers are shuffled and not long bodies.
+    """
+    return first_arrivals(model.answer(requests), ["request_id"], remember_for)
 
-def start_daily_summary(
-    requests: DataFrame, model: TipModel, folder: StreamFolder
-) -> StreamingQuery:
+
+def start_daily_summary(answers: DataFrame, folder: StreamFolder) -> StreamingQuery:
     """Keep ``folder.report()`` at each day's request counts and range of predictions."""
-    days = _answers(requests, model).groupBy(F.expr("date(received_at) AS request_date"))
+    days = answers.groupBy(F.expr("date(received_at) AS request_date"))
     counts = ("count(*) AS request_count", f"count_if(status = '{INVALID}') AS invalid_count")
     return folder.keep_report(days.agg(*map(F.expr, counts), *prediction_range()))
-
-
-def _answers(requests: DataFrame, model: TipModel) -> DataFrame:
-    """Copies are dropped after scoring, so that short answers are shuffled and not long bodies."""
-    return model.answer(requests).dropDuplicates(["request_id"])

@@ -1,6 +1,6 @@
 """Cleaning, validating and monitoring trips while they arrive.
 
-No job here sets a watermark: trips come months late, and each must still count, once.
+No job here has a watermark on event time: trips come months late, and each must still count.
 """
 
 from collections.abc import Sequence
@@ -34,6 +34,7 @@ from tipforge.operators.quality import Check, run_checks
 from tipforge.operators.quality_suites import TRIP_CHECKS
 from tipforge.schema import OPTIONAL_FEES, RECORD_NO
 from tipforge.streaming.endpoints import StreamFolder
+from tipforge.streaming.repeats import first_arrivals
 
 _METHODS = ["jensen_shannon"]
 
@@ -43,28 +44,20 @@ def clean_stream(
     zone_lines: DataFrame,
     years: DatasetYears = DEFAULT_YEARS,
     bounds: CleaningBounds = CleaningBounds(),
+    remember_for: str | None = None,
 ) -> DataFrame:
-    """The batch cleaning on a stream. Which copy of a repeat arrives first is chance, so
-    ``record_no`` is dropped."""
+    """Ingest and clean a stream of trips as the batch stages would.
+
+    Which copy of a repeated trip arrives first is chance, so ``record_no`` is dropped.
+    """
     trips = assign_datasets(add_lineage(delivered.drop(RECORD_NO, *OPTIONAL_FEES)), years)
     valid = valid_trips(trips, bounds)
     # The state store compares bytes, in which 0.0 and -0.0 differ; adding 0 makes them the same.
     doubles = {name: F.expr(f"{name} + 0D") for name, kind in valid.dtypes if kind == "double"}
-    distinct = valid.withColumns(doubles).dropDuplicates()
+    distinct = first_arrivals(valid.withColumns(doubles), remember_for=remember_for)
     return add_boroughs(distinct, zone_lines).withColumns(trip_features())
 
 
-def start_cleaning(
-    delivered: DataFrame,
-    zone_lines: DataFrame,
-    folder: StreamFolder,
-    years: DatasetYears = DEFAULT_YEARS,
-    bounds: CleaningBounds = CleaningBounds(),
-) -> StreamingQuery:
-    """Append clean trips to ``folder.rows()``."""
-    return folder.append_rows(clean_stream(delivered, zone_lines, years, bounds))
-
-
 def start_quality_checks(
     delivered: DataFrame,
     folder: StreamFolder,
