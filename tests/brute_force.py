@@ -87,14 +87,11 @@ def forest_shapley(forest: list[dict], features: pd.DataFrame) -> tuple[pd.DataF
     sizes = range(len(names) + 1)
     subsets = [frozenset(s) for size in sizes for s in itertools.combinations(names, size)]
     game = {known: np.mean([worth(root, known) for root in roots], axis=0) for known in subsets}
-    values = {
-        name: sum(
-            (game[known | {name}] - game[known]) / len(names) / math.comb(len(names) - 1, len(known))
-            for known in subsets
-            if name not in known
-        )
-        for name in names
-    }
+    values = dict.fromkeys(names, 0.0)
+    for known in subsets[:-1]:
+        weight = 1 / len(names) / math.comb(len(names) - 1, len(known))
+        for name in set(names) - known:
+            values[name] += weight * (game[known | {name}] - game[known])
     return pd.DataFrame(values), game[frozenset()][0]
 
 

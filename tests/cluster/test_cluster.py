@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from tests.comparison import plan_of, rows_of
 from tipforge.cluster import files
 from tipforge.cluster.bounded import broadcast_if_small, broadcast_summary, collect_bounded
-from tipforge.cluster.scratch import discard, materialize, scratch_folder
-from tipforge.cluster.tasks import reduce_batches
+from tipforge.cluster.scratch import discard, materialize, scratch_folder, temporary_tables
+from tipforge.cluster.tasks import MERGED_BYTES, reduce_batches
 from tipforge.cluster.threads import map_concurrently
 from tipforge.functions.sql_text import literal, safe_name
 
@@ -31,6 +31,14 @@ def test_only_intermediate_tables_can_be_discarded(spark, tmp_path):
     assert not files.exists(spark, stored.inputFiles()[0])
 
 
+def test_a_block_frees_its_own_tables_and_those_of_its_threads(spark):
+    before = materialize(spark.range(1))
+    with temporary_tables(spark):
+        inside = [materialize(before), *map_concurrently(spark, materialize, [before])]
+    remain = [files.exists(spark, table.inputFiles()[0]) for table in (before, *inside)]
+    assert remain == [True, False, False]
+
+
 def test_collecting_too_much_is_an_error_and_never_a_cut(spark):
     assert len(collect_bounded(spark.range(3), "numbers", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 numbers"):
@@ -39,7 +47,8 @@ def test_collecting_too_much_is_an_error_and_never_a_cut(spark):
 
 @pytest.mark.parametrize("checked", [broadcast_if_small, broadcast_summary])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (5, False)])
-def test_a_side_beyond_its_limit_is_shuffled(spark, no_automatic_broadcast, checked, limit, is_broadcast):
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_a_side_beyond_its_limit_is_shuffled(spark, checked, limit, is_broadcast):
     joined = spark.range(100).join(checked(spark.range(10), limit), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert rows_of(joined) == list(range(10))
@@ -47,9 +56,8 @@ def test_a_side_beyond_its_limit_is_shuffled(spark, no_automatic_broadcast, chec
 
 def test_summaries_are_merged_through_several_levels(spark):
     numbers = spark.range(1_000, numPartitions=9)
-    total = reduce_batches(numbers, lambda batch: batch["id"].to_numpy().sum(), np.add, 9, fan_in=2)
-    assert total == 499_500
-    assert reduce_batches(numbers.where("id < 0"), len, np.add) is None
+    assert reduce_batches(numbers, len, np.add, summary_bytes=MERGED_BYTES) == 1_000
+    assert reduce_batches(numbers.where("id < 0"), len, np.add, summary_bytes=8) is None
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):

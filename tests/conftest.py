@@ -1,22 +1,23 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests import made_up
-from tipforge.cluster.session import session_builder
 from tipforge.sources.workspace import Workspace
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, which no result may depend on."""
+    """Retries a failed task once, as a cluster would, and lives in a zone with clock changes."""
     session = (
-        session_builder()
-        .master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

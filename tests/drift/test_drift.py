@@ -34,7 +34,8 @@ def test_equal_disjoint_and_empty_chunks(spark):
     current = _side(spark, "2026-01-01", values, [*"baaAAB", None, None, None])
     report = Comparison(baseline, current, INPUTS, DriftSettings(chunk_size=3)).report()
     expected = [(0, 0.0, 0.0, False), (1, 1.0, 0.0, True), (2, None, 0.0, False)]
-    assert rows_of(report, "chunk_index", "value", "upper_threshold", "alert") == sorted(expected * 2)
+    found = rows_of(report, "chunk_index", "value", "upper_threshold", "alert")
+    assert found == sorted(expected * 2)
 
 
 def test_every_method_matches_its_definition(spark, many_partitions):
@@ -42,10 +43,14 @@ def test_every_method_matches_its_definition(spark, many_partitions):
     before = np.append(random.normal(0, 2, 200).round(1), np.zeros(100))
     after = np.concatenate([random.normal(0, 1, 60), random.normal(1, 4, 60).round(), [50.0]])
     known = random.choice(list("aaaaabbbccd"), len(before))
-    seen = np.concatenate([random.choice(list("bcdef"), 60), random.choice(list("aacd"), 60), ["z"]])
+    seen = np.concatenate(
+        [random.choice(list("bcdef"), 60), random.choice(list("aacd"), 60), ["z"]]
+    )
     sides = _side(spark, "2024-01-01", before, known), _side(spark, "2026-01-01", after, seen)
     report = Comparison(*sides, INPUTS, DriftSettings(chunk_size=60, **ALL_METHODS)).report()
-    found = {row[:3]: row[3] for row in rows_of(report, "chunk_index", "column_name", "method", "value")}
+    found = {
+        row[:3]: row[3] for row in rows_of(report, "chunk_index", "column_name", "method", "value")
+    }
     assert len(found) == 3 * 8
     for index in range(3):
         chunk = slice(60 * index, 60 * index + 60)
@@ -73,8 +78,10 @@ def test_an_empty_baseline_gives_no_values_and_no_alerts(spark):
 
 
 def test_bins_of_degenerate_columns(spark):
-    frame = spark.range(8).selectExpr("id", "3 AS same", "if(id < 2, id, NULL) AS two", "int(NULL) none")
-    assert fit_bins(frame.selectExpr("*", "id * id AS square"), ["square", "same", "two", "none"]) == {
+    frame = spark.range(8).selectExpr(
+        "id * id AS square", "3 AS same", "if(id < 2, id, NULL) AS two", "int(NULL) none"
+    )
+    assert fit_bins(frame, ["square", "same", "two", "none"]) == {
         "square": Bins(0, 49, 6),
         "same": Bins(3, 3, 1),
         "two": Bins(0, 1, 1),
@@ -101,7 +108,8 @@ def test_a_broken_relation_alerts_although_no_input_drifts(spark):
 def test_only_shared_inputs_are_monitored(spark):
     side = _side(spark, "2024-01-01", [1.0, 2.0, 3.0, 4.0], "abab")
     settings = DriftSettings(chunk_number=2, include_data_reconstruction=False)
-    report = Comparison(side, side.drop("x"), INPUTS, settings).report(Preprocessor(["x"]).fit(side))
+    encoder = Preprocessor(["x"]).fit(side)
+    report = Comparison(side, side.drop("x"), INPUTS, settings).report(encoder)
     assert rows_of(report, "column_name", "chunk_key") == [("town", "[0:1]"), ("town", "[2:3]")]
     with pytest.raises(ValueError, match="No model input is present in both"):
         Comparison(side.drop("town"), side.drop("x"), INPUTS)

@@ -12,7 +12,7 @@ FEATURES = ["a", "b", "flag", "noise", "constant"]
 
 @pytest.fixture(scope="package")
 def table() -> pd.DataFrame:
-    """A label with a slope, a bend and an interaction. Features have few enough values to bin exactly."""
+    """A label with a slope, a bend and an interaction. Every feature value gets its own bin."""
     random, rows = np.random.default_rng(2), 1_200
     a, b, noise = random.integers(-20, 21, (3, rows)) / 10
     flag = (random.random(rows) < 0.3).astype(float)

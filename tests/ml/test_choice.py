@@ -76,13 +76,19 @@ def test_steering_closes_in_on_the_best_value():
             sampler.learn({("x",): position}, losses[-1])
         return losses[25:]
 
-    steered, blind = (np.mean([late_losses(kind, s) for s in range(10)]) for kind in ("tpe", "random"))
+    steered, blind = (
+        np.mean([late_losses(kind, s) for s in range(10)]) for kind in ("tpe", "random")
+    )
     assert steered < blind / 2
 
 
 @pytest.mark.parametrize("sampler", ["random", "tpe"])
-def test_a_search_repeats_with_its_seed_and_logs_its_trials(spark, data, validation, tmp_path, sampler):
-    log, settings = RunLog(spark, tmp_path), SearchSettings(n_trials=7, sampler=sampler, parallelism=3)
+def test_a_search_repeats_with_its_seed_and_logs_its_trials(
+    spark, data, validation, tmp_path, sampler
+):
+    log, settings = RunLog(spark, tmp_path), SearchSettings(
+        n_trials=7, sampler=sampler, parallelism=3
+    )
 
     def run(seed: int):
         seeded = dataclasses.replace(settings, random_state=seed)

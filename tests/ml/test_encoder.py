@@ -52,7 +52,9 @@ def test_new_rows_are_encoded_with_the_saved_state_alone(spark, encoder, tmp_pat
 
 
 def test_without_rows_every_input_is_dropped(spark):
-    assert all(profile.dropped for profile in profile_inputs(small_frame(spark, [], SCHEMA), INPUTS))
+    assert all(
+        profile.dropped for profile in profile_inputs(small_frame(spark, [], SCHEMA), INPUTS)
+    )
 
 
 def test_an_id_is_refused_as_a_category(spark):

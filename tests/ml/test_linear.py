@@ -42,7 +42,9 @@ def test_collinear_features_get_the_smallest_weights(data, train_rows):
     features = [*data.features, "triple", "no_flag"]
     model = LeastSquares().fit(TrainingSet(frame, features))
     expected = brute_force.least_squares(rows[features], rows[LABEL])
-    assert_allclose([*model.weights, model.intercept], [*expected.weights, expected.intercept], atol=1e-10)
+    assert_allclose(
+        [*model.weights, model.intercept], [*expected.weights, expected.intercept], atol=1e-10
+    )
 
 
 def test_a_fit_through_the_origin(data, train_rows):

@@ -6,39 +6,69 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests import made_up
 from tests.comparison import plan_of, rows_of
 from tipforge.cluster.bounded import small_frame
 from tipforge.cluster.scratch import materialize
 from tipforge.ml.encoder import Encoder, Feature
+from tipforge.ml.external import encode_with, score_with
 from tipforge.ml.linear import LinearModel
 from tipforge.ml.model import ConstantModel
 from tipforge.ml.registry import ModelRegistry
-from tipforge.ml.scoring import TipModel, score_with
+from tipforge.ml.scoring import TipModel
 from tipforge.operators.requests import parse_bodies
 from tipforge.schema import PREDICTION
 from tipforge.sources.tables import SCHEMAS
 
 FIELDS = {"Zone": "bigint", "fare": "double", "town": "string"}
 
-# Request bodies made up for the test, many of them broken on purpose.
-BODIES = [
-    *(None, "", " ", "null", "1", '"x"', "[]", "[{}]", "{", "{}", " {\n} ", "{} x", "{}]", "{},{}"),
-    *("{'fare':1}", "{fare:1}", '{"fare":1,}', '{"fare":01}', '{"fare":+1}', '{"fare":1}//'),
-    *('{"fare":NaN}', '{"x":Infinity}', '{"fare":1e999}', '{"x":1e999}', '{"x":"\t"}', '{"x":"\\q"}'),
-    *('{"fare":"x","fare":2}', '{"fare":2,"fare":"x"}', '{"fare":2,"fare":null}', '{"FARE":"x"}'),
-    *('{"x":{"fare":"x"}}', '{"x":{"a":1,"a":2}}', '{"fare":{"a":1,"a":2}}', '{"f\\u0061re":3}'),
-    *('{"fare":1,"fare":[{"a":1,"a":2}]}', '{"fare":{"a":1,"a":2},"fare":4}', '{"_seal":{"a":1}}'),
-    *('{},{"_seal":"x"}]', '{"town":"\\"a\\"\\n\\u00e9"}', '{"x":"' + "long " * 9_000 + '","fare":1}'),
-]
-VALUES = [
-    *("null", "true", "false", "0", "-3", "74.0", "74.5", "7e1", "1E-2", "0.00000001", "[]", "{}"),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e19", "1" + "0" * 40),
-    *('"12"', '"-12.50"', '"12.00"', '"007"', '"12."', '".5"', '"+1"', '" 1"', '"1\\n"', '"1e3"'),
-    *('"true"', '"NaN"', '"Infinity"', '""', '"１２"', '"1d"', '"9223372036854775807"', '"{}"'),
-    *('"1.0E25"', '"' + "9" * 400 + '"', '"null"', '"0x10"'),
-]
+# Request bodies and field values made up for the test, many of them broken on purpose.
+BODIES = r"""
+null
+1
+"x"
+[]
+[{}]
+{
+  {}
+{} x
+{}]
+{},{}
+{'fare':1}
+{fare:1}
+{"fare":1,}
+{"fare":01}
+{"fare":+1}
+{"fare":1}//
+{"fare":NaN}
+{"fare":1e999}
+{"x":Infinity}
+{"x":1e999}
+{"x":"\q"}
+{"fare":"x","fare":2}
+{"fare":2,"fare":"x"}
+{"fare":2,"fare":null}
+{"FARE":"x"}
+{"f\u0061re":3}
+{"x":{"fare":"x"}}
+{"x":{"a":1,"a":2}}
+{"fare":{"a":1,"a":2}}
+{"fare":1,"fare":[{"a":1,"a":2}]}
+{"fare":{"a":1,"a":2},"fare":4}
+{"_seal":{"a":1}}
+{},{"_seal":"x"}]
+{"town":"\"a\"\né"}
+""".split("\n")
+BODIES += [None, " ", " {\n} ", '{"x":"\t"}', '{"x":"' + "long " * 9_000 + '","fare":1}']
+VALUES = r"""
+null true false 0 -3 74.0 74.5 7e1 1E-2 0.00000001 [] {}
+9223372036854775807 9223372036854775808 -9223372036854775808 1e19
+"12" "-12.50" "12.00" "007" "12." ".5" "+1" "1\n" "1e3" "1.0E25" "1d" "0x10" "１２"
+"true" "null" "NaN" "Infinity" "" "{}" "9223372036854775807"
+""".split()
+VALUES += ['" 1"', "1" + "0" * 40, '"' + "9" * 400 + '"']
 
 
 def _expected(body: str | None) -> tuple:
@@ -50,7 +80,8 @@ def _expected(body: str | None) -> tuple:
     def typed(value, kind: str):
         if value is None or (kind == "string" and isinstance(value, str)):
             return value
-        if kind == "string" or isinstance(value, str) and not re.fullmatch(r"-?\d+(\.\d+)?", value, re.A):
+        is_other_text = isinstance(value, str) and not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value)
+        if kind == "string" or is_other_text:
             raise ValueError(value)
         number = decimal.Decimal(value)
         if kind == "double" and math.isfinite(number):
@@ -91,8 +122,12 @@ def test_a_filter_does_not_repeat_the_main_parse(spark):
 @pytest.fixture
 def model() -> TipModel:
     """Its regressor also uses a feature that the encoder doesn't produce."""
-    features = [Feature("fare", "fare_amount", 9.0), Feature("north", "pu_borough", 1.0, category="N")]
-    return TipModel(Encoder(features), LinearModel(["fare", "north", "gone"], [1 / 7, 1, 5], 0.0, []))
+    features = [
+        Feature("fare", "fare_amount", 9.0), Feature("north", "pu_borough", 1.0, category="N")
+    ]
+    return TipModel(
+        Encoder(features), LinearModel(["fare", "north", "gone"], [1 / 7, 1, 5], 0.0, [])
+    )
 
 
 def test_answers_are_rounded_and_use_fill_values(spark, model):
@@ -135,3 +170,15 @@ def test_a_callers_model_gets_the_listed_columns_in_order(spark):
     assert rows_of(score_with(frame, ConstantModel(["a"], 3.0), ["a"]), PREDICTION) == [3.0, 3.0]
     with pytest.raises(ValueError, match="None of the columns"):
         score_with(frame, FirstMinusLast(), ["absent"])
+
+
+def test_a_callers_encoder_must_produce_the_listed_features(spark):
+    class Halver:
+        def transform(self, rows):
+            return rows.assign(half=rows.a / 2, town_North=rows.town == "North")
+
+    frame = small_frame(spark, [(1, 5.0, "North"), (2, None, None)], "n int, a double, town string")
+    encoded = encode_with(frame, Halver(), ["town_North", "half"], keep=["n"])
+    assert rows_of(encoded) == [(1, 1.0, 2.5), (2, 0.0, None)]
+    with pytest.raises(PythonException, match="quarter"):
+        encode_with(frame, Halver(), ["quarter"]).collect()

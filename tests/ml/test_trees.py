@@ -47,7 +47,9 @@ def _greedy_tree(x: np.ndarray, y: np.ndarray, depth: int, min_leaf: int) -> np.
 @pytest.mark.parametrize("task_rows", [1, 150, 10_000])
 def test_one_tree_equals_an_exhaustive_search(data, train_rows, task_rows):
     tree = RandomForest(1, 5, min_samples_leaf=7, bootstrap=False, task_rows=task_rows).fit(data)
-    expected = _greedy_tree(train_rows[data.features].to_numpy(), train_rows[LABEL].to_numpy(), 5, 7)
+    expected = _greedy_tree(
+        train_rows[data.features].to_numpy(), train_rows[LABEL].to_numpy(), 5, 7
+    )
     assert_allclose(_predictions(tree, data.frame), expected, atol=1e-7)
 
 
@@ -121,7 +123,8 @@ def test_a_constant_label_is_predicted_exactly(spark, regressor, rows):
 def test_importances_sum_to_one_and_find_the_strong_feature(spark, model):
     importance = dict(model.importances(spark).collect())
     assert sum(importance.values()) == pytest.approx(1)
-    assert importance["a"] > 0.7 > importance["b"] > importance["noise"] >= importance["constant"] == 0
+    assert importance["a"] > 0.7 > importance["b"] > importance["noise"]
+    assert importance["constant"] == 0
 
 
 def test_shapley_values_add_up_to_the_prediction(model, validation):
@@ -132,10 +135,12 @@ def test_shapley_values_add_up_to_the_prediction(model, validation):
 def test_a_large_ensemble_is_applied_in_groups_of_trees(model, validation):
     room = sum(model.tree_sizes.values()) // 2
     grouped = TreeEnsemble(
-        model.features, [model.nodes], model.base, model.tree_weight, broadcast_nodes=room
+        model.features, [model.nodes], model.averaged, model.base, broadcast_nodes=room
     )
     assert_allclose(_predictions(grouped, validation), _predictions(model, validation), atol=1e-12)
-    whole, parts = (m.contributions(validation).orderBy("record_no").toPandas() for m in (model, grouped))
+    whole, parts = (
+        m.contributions(validation).orderBy("record_no").toPandas() for m in (model, grouped)
+    )
     assert_allclose(np.stack(parts.shap_values), np.stack(whole.shap_values), atol=1e-12)
     assert_allclose(parts.base_value, whole.base_value)
 

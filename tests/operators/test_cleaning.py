@@ -41,7 +41,8 @@ def test_cleaning_and_rejections_agree_on_every_bound(spark):
     trips = trip_frame(spark, [row for row, _ in BORDER_CASES])
     reasons = list(enumerate(reason for _, reason in BORDER_CASES))
     assert rows_of(cleaning.clean(trips), "record_no") == [n for n, why in reasons if not why]
-    assert rows_of(cleaning.rejections(trips), "record_no", "reason") == [r for r in reasons if r[1]]
+    rejected = rows_of(cleaning.rejections(trips), "record_no", "reason")
+    assert rejected == [(n, why) for n, why in reasons if why]
 
 
 def test_an_open_bound_still_rejects_nan(spark):
@@ -80,7 +81,9 @@ def test_every_copy_of_a_very_frequent_trip_is_reported(spark):
 
 
 def test_trips_are_numbered_by_file_and_then_record(spark):
-    pickups = ["2024-05-01 08:00:00", "2024-02-09 08:00:00", "2024-05-02 08:00:00", "2024-02-01 08:00:00"]
+    pickups = [
+        "2024-05-01 08:00:00", "2024-02-09 08:00:00", "2024-05-02 08:00:00", "2024-02-01 08:00:00"
+    ]
     trips = cleaning.number_trips(add_lineage(trip_frame(spark, list(map(trip, pickups)))))
     assert rows_of(trips, "trip_id", "record_no") == [(0, 1), (1, 3), (2, 0), (3, 2)]
 
@@ -110,7 +113,8 @@ def test_flags_over_a_whole_friday_and_saturday(spark):
 
 def test_features_of_odd_trips(spark):
     odd = [trip("2024-03-10 01:50:00", 20.5), trip(None, pulocationid=None, dolocationid=138)]
-    trips = trip_frame(spark, [*odd, trip(minutes=-3, pulocationid=None)]).withColumns(trip_features())
+    odd.append(trip(minutes=-3, pulocationid=None))
+    trips = trip_frame(spark, odd).withColumns(trip_features())
     assert rows_of(trips, "record_no", "trip_duration_min", "is_night", "is_airport") == [
         (0, 20.5, 1, 0),
         (1, None, 0, 1),

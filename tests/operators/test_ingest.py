@@ -7,13 +7,17 @@ from tipforge.operators.ingest import ingest
 
 def test_boroughs_come_from_the_last_line_of_a_zone(spark):
     zones = [2, 3, 5, 7, 8, 9, None]
-    trips = ingest(trip_frame(spark, [trip(pulocationid=zone) for zone in zones]), zone_frame(spark))
+    trips = ingest(
+        trip_frame(spark, [trip(pulocationid=zone) for zone in zones]), zone_frame(spark)
+    )
     found = [borough for _, borough in rows_of(trips, "record_no", "pu_borough")]
     assert found == ["North", "north", "North", "Unknown", "Unknown", "Unknown", "Unknown"]
 
 
 def test_the_file_decides_year_and_dataset(spark):
-    paths = ["2023/trips_2023-12.parquet", "2025/trips_2025-12.parquet", "2026/trips_2026-01.parquet"]
+    paths = [
+        "2023/trips_2023-12.parquet", "2025/trips_2025-12.parquet", "2026/trips_2026-01.parquet"
+    ]
     trips = ingest(trip_frame(spark, [trip(file_path=path) for path in paths]), zone_frame(spark))
     assert rows_of(trips, "source_partition", "source_year", "dataset") == [
         ("2025/trips_2025-12", 2025, "modeling"),

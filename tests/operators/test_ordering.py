@@ -29,14 +29,17 @@ def test_row_numbers_match_a_window(skewed):
 def test_running_totals_match_a_window(skewed):
     windows = ["sum(id) OVER (PARTITION BY grp ORDER BY value)", "sum(id) OVER (PARTITION BY grp)"]
     totals = with_running_totals(skewed, ["id"], "value", ["grp"])
-    assert rows_of(totals, "id", "id_so_far", "id_total") == rows_of(skewed.selectExpr("id", *windows))
+    expected = skewed.selectExpr("id", *windows)
+    assert rows_of(totals, "id", "id_so_far", "id_total") == rows_of(expected)
 
 
 def test_an_empty_frame_can_be_numbered(skewed):
     assert with_row_numbers(skewed.where("id < 0"), "n", ["id"]).count() == 0
 
 
-@pytest.mark.parametrize(("size", "expected"), [(-1, 0), (0, 0), (1, 1), (700, 700), (9_999, 3_000)])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(-1, 0), (0, 0), (1, 1), (700, 700), (9_999, 3_000)]
+)
 def test_a_sample_has_its_exact_size(skewed, size, expected):
     drawn = rows_of(sample_exact(skewed, size, "id", seed=1), "id")
     assert len(drawn) == len(set(drawn)) == expected
@@ -49,7 +52,9 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed):
 
 
 def test_calendar_chunks_have_their_periods_own_bounds(spark):
-    trips = trip_frame(spark, [trip("2024-12-31 23:59:59"), trip("2024-03-10 02:30:00"), trip(None)])
+    trips = trip_frame(
+        spark, [trip("2024-12-31 23:59:59"), trip("2024-03-10 02:30:00"), trip(None)]
+    )
     last = chunking.calendar_chunks(trips).where("end_date > '2024-12-01'")
     assert rows_of(last, "chunk_period", "chunk_key", "chunk_index", "start_date", "end_date") == [
         ("D", "2024-12-31", 1, at("2024-12-31"), at("2024-12-31 23:59:59.999999")),

@@ -40,7 +40,9 @@ def test_quantiles_are_exact_for_awkward_groups(spark):
 def test_quantiles_of_a_whole_frame(spark):
     values = _awkward_groups()["crowded"]
     frame = small_frame(spark, zip(values.tolist()), "x double")
-    assert_allclose(exact_quantiles(frame, "x", SHARES)[()], np.quantile(values, SHARES), rtol=1e-15)
+    assert_allclose(
+        exact_quantiles(frame, "x", SHARES)[()], np.quantile(values, SHARES), rtol=1e-15
+    )
     assert exact_quantiles(frame.where("x < 0"), "x", SHARES) == {}
 
 
@@ -64,7 +66,9 @@ def test_correlations_use_the_rows_where_both_are_present(spark, gappy):
     assert_allclose(found.correlation[gappy.columns], expected, atol=1e-7)
     assert_allclose(found.pair_count[gappy.columns], present.T @ present)
     against = profiling.correlations_with(frame, frame.columns, "sparse").toPandas()
-    assert_allclose(against.set_index("feature").correlation[gappy.columns], expected["sparse"], atol=1e-7)
+    assert_allclose(
+        against.set_index("feature").correlation[gappy.columns], expected["sparse"], atol=1e-7
+    )
 
 
 def test_describing_columns_without_or_with_one_value(spark):
@@ -80,7 +84,9 @@ def test_describing_columns_without_or_with_one_value(spark):
 
 
 def test_histograms_close_the_last_bin_and_keep_empty_ones(spark):
-    frame = small_frame(spark, [(0.0, 3, None), (0.5, 3, None), (4.0, 3, None)], "x double, c int, e int")
+    frame = small_frame(
+        spark, [(0.0, 3, None), (0.5, 3, None), (4.0, 3, None)], "x double, c int, e int"
+    )
     assert rows_of(profiling.histograms(frame, frame.columns, 4)) == [
         ("c", 0, 3.0, 3.0, 3),
         ("x", 0, 0.0, 1.0, 2),

@@ -1,6 +1,7 @@
 """Jobs as an operator runs them: through the command line, on made-up raw files."""
 
 import datetime
+import json
 import shutil
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tests.made_up import at, trip, trip_frame
 from tipforge.__main__ import main
 from tipforge.cluster.bounded import small_frame
 from tipforge.ml.regressors import Candidate
+from tipforge.operators.quality import Between, GreaterThan, InSet
 from tipforge.plans import data_stages, experiments, incremental, jobs, services
 from tipforge.plans.settings import Settings
 from tipforge.queries.inputs import export_raw_files
@@ -88,15 +90,36 @@ def test_the_reports_of_a_whole_run_agree(finished, settings):
     assert finished.read_json("preprocessing_report")["validation_rows"] == len(predictions)
     assert finished.read_json("prediction_summary")["rows"] == finished.row_count("test")
     selection = finished.read_json("selection")
-    assert (selection["source"], selection["name"], len(selection["candidates"])) == ("fixed", "line", 2)
+    assert (selection["source"], selection["name"]) == ("fixed", "line")
+    assert len(selection["candidates"]) == 2
     status = finished.read_json("shap_summary_status")
     assert (status["sample_size"], status["background_sample_size"]) == (25, 100)
-    kept = finished.read_json("cleaning_report")[0]["rows_after"]
+    kept = finished.read_json("cleaning_report")["modeling"]["rows_after"]
     assert rows_of(finished.table("feature_table_report"), "status", "rows") == [("uploaded", kept)]
     profiles = data_stages.feature_store(finished, settings).table("trip_features", 2).attachments
     assert [profiles.has(name) for name in ("statistics", "histograms")] == [True, False]
 
 
+def test_a_suite_file_runs_beside_the_standard_checks(finished, settings, tmp_path, caplog):
+    def rule(check, **arguments) -> dict:
+        return {"type": check.expectation_type, "kwargs": arguments}
+
+    rules = [
+        rule(Between, column="PULocationID", min_value=1, max_value=265),
+        rule(InSet, column="VendorID", value_set=[1, 2]),
+        rule(InSet, column="store_and_fwd_flag", value_set=["Y"], mostly=0.5),
+        rule(GreaterThan, column_A="fare_amount", column_B="tip_amount", mostly=0.99),
+        rule(Between, column_set=["VendorID"]),
+        rule(Between, column="source_month", min_value=1),
+    ]
+    path = tmp_path / "suite.json"
+    path.write_text(json.dumps({"name": "trips", "expectations": rules}, indent=2))
+    jobs.run_job(finished, settings.updated(quality_suite_file=str(path)), "check_quality")
+    found = dict(rows_of(finished.table("quality_suite_modeling"), "rule_no", "status"))
+    assert list(found.values()) == ["passed", "passed", "failed", "passed", "invalid", "skipped"]
+    assert "modeling fails expect_column_values_to_not_be_null" in caplog.text
+
+
 def test_neither_the_label_nor_the_bill_is_a_feature(finished):
     leaks = {"tip_amount", "total_amount", "payment_type", "vendorid", "trip_id", "record_no"}
     assert not leaks & set(finished.read_json("features"))
@@ -140,7 +163,9 @@ def test_a_listed_feature_that_is_not_produced_is_an_error(finished, settings):
         jobs.run_job(finished, settings, "preprocess_batch")
 
 
-def test_publishing_can_be_off_and_survives_failing_profiles(finished, settings, monkeypatch, tmp_path):
+def test_publishing_can_be_off_and_survives_failing_profiles(
+    finished, settings, monkeypatch, tmp_path
+):
     off = Settings().updated(feature_table={"folder": str(tmp_path / "store")})
     data_stages.publish_features(finished, off)
     rows = finished.row_count("clean_modeling")
@@ -175,7 +200,8 @@ def test_the_study_table_describes_its_columns(finished, settings, small_dir):
     expected = brute_force.stated(small_dir, "prepare_study_features")
     assert rows_of(table.read(), "record_no") == list(expected.record_no)
     assert all(field.metadata["comment"] for field in table.read().schema)
-    assert set(table.attachments.read_json("null_counts")) == set(expected.columns[expected.isna().any()])
+    missing = expected.isna().sum()
+    assert table.attachments.read_json("null_counts") == missing[missing > 0].to_dict()
 
 
 def test_requests_get_the_same_answer_in_bulk_and_streamed(spark, finished, options, tmp_path):
@@ -198,6 +224,19 @@ def test_streamed_alerts_equal_the_batch_report(finished, options):
     assert rows_of(streamed, *columns) == rows_of(batch, *columns)
 
 
+def test_streams_over_the_raw_folder_equal_the_batch_stages(finished, options):
+    here = options | {"workspace": finished.root}
+    for name in ("clean_trips", "quality"):
+        _command(here, "stream", name, "--inbox", options["raw-folder"], "--catch-up")
+    batch = finished.table("clean_holdout").drop("record_no", "trip_id")
+    streamed = services.stream_folder(finished, "clean_trips").rows().where("dataset = 'holdout'")
+    assert rows_of(streamed, *batch.columns) == rows_of(batch)
+    columns = ("expectation_type", "column_name", "unexpected_count")
+    report = services.stream_folder(finished, "quality").report().where("dataset = 'modeling'")
+    expected = finished.table("quality_report_modeling").where("column_name <> ''")
+    assert rows_of(report, *columns) == rows_of(expected, *columns)
+
+
 def test_a_stopped_load_adds_no_row_twice(spark, workspace, settings, tmp_path, monkeypatch):
     settings = settings.updated(raw_folder=str(tmp_path / "raw"))
     write_monthly_files(trip_frame(spark, [trip(), trip()]), settings.raw_folder)

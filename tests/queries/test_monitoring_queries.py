@@ -23,7 +23,9 @@ def data_dir(request):
 
 def test_the_approximate_profile_is_within_its_error(spark, data_dir):
     trips = brute_force.stated(data_dir, "delivered_trips")
-    profile = {row.column_name: row for row in profiling.approx_trip_profile(spark, data_dir).collect()}
+    profile = {
+        row.column_name: row for row in profiling.approx_trip_profile(spark, data_dir).collect()
+    }
     assert len(profile) == 18
     assert profile.pop("ehail_fee")[1:] == (0, None, None, 0, None, None, None)
     for name, row in profile.items():
@@ -82,7 +84,9 @@ def test_the_quality_job_reports_every_check_for_both_datasets(run, small_dir):
 def monthly_errors(splits) -> pd.DataFrame:
     """Row count and mean reconstruction error by period and month."""
     baseline = brute_force.encode(splits["train"], splits["train"])
-    rows = pd.concat({"reference": splits["train"], "analysis": splits["holdout"]}, names=["period"])
+    rows = pd.concat(
+        {"reference": splits["train"], "analysis": splits["holdout"]}, names=["period"]
+    )
     errors = brute_force.reconstruction_errors(baseline, brute_force.encode(splits["train"], rows))
     months = rows.assign(error=errors, month=rows[PICKUP].dt.strftime("%Y-%m"))
     return months.groupby(["period", "month"]).error.agg(["size", "mean"])
@@ -109,7 +113,8 @@ def test_the_drift_report_joins_both_methods(run, small_dir, monthly_errors):
     assert list(single.alert) == list(expected.alert) and single.lower_threshold.isna().all()
     assert single.query("column_name == 'trip_distance' and chunk_key > '2026'").alert.all()
 
-    joint, errors = report[report.method == "reconstruction_error"], monthly_errors["mean"]["analysis"]
+    joint = report[report.method == "reconstruction_error"]
+    errors = monthly_errors["mean"]["analysis"]
     assert_allclose(joint.value, errors)
     assert_allclose(joint[["lower_threshold", "upper_threshold"]].mean(), _limits(monthly_errors))
     assert list(joint.alert) == list(~errors.between(*_limits(monthly_errors)))
@@ -129,3 +134,19 @@ def test_the_monitoring_job_sums_up_its_report(run, small_dir, splits, monthly_e
         (~errors.between(*_limits(monthly_errors))).sum(),
         *(len(errors), len(errors)),
     )
+
+
+def test_numbered_chunks_get_their_limits_from_the_baselines_chunks(run, splits):
+    def distances(split: str) -> np.ndarray:
+        values = splits[split].sort_values([PICKUP, "record_no"]).trip_distance.to_numpy()
+        chunks = np.split(values, range(len(values) // 10, len(values), len(values) // 10))
+        baseline = splits["train"].trip_distance
+        return np.array([brute_force.cumulative_gaps(baseline, chunk)[1] for chunk in chunks])
+
+    report = run(drift.drift_by_number_chunks, "chunk_index")
+    series = report.query("column_name == 'trip_distance' and method == 'wasserstein'")
+    limit = distances("train").mean() + 3 * distances("train").std()
+    assert len(report) == len(series) * (2 * 21 + 2)
+    assert_allclose(series.value, distances("holdout"))
+    assert_allclose(series.upper_threshold, limit)
+    assert list(series.alert) == list(distances("holdout") > limit)

@@ -38,7 +38,8 @@ def test_elimination_halves_the_features_and_keeps_the_fare(run, splits):
     assert result.selected.sum() == len(result) // 2
     assert result.drop_round[result.selected].isna().all()
     assert sorted(result.drop_round.dropna()) == list(range(1, (~result.selected).sum() + 1))
-    assert result.set_index("feature").selected[["fare_amount", "mta_tax"]].tolist() == [True, False]
+    kept = set(result.feature[result.selected])
+    assert "fare_amount" in kept and "mta_tax" not in kept
 
 
 def test_the_best_eligible_candidate_is_selected(run, splits):
@@ -94,3 +95,20 @@ def test_the_shap_summary_ranks_mean_absolute_values(run, shapley):
     result = run(explanations.shap_summary, "place")
     assert list(result.feature) == list(expected.index)
     assert_allclose(result.mean_absolute_shap, expected, atol=1e-12)
+
+
+def test_a_fitted_model_is_explained_by_the_fare(run, splits):
+    result = run(explanations.explain_model, "place")
+    assert set(result.feature) == set(brute_force.encode(splits["train"], splits["train"]))
+    assert result.feature[0] == result.feature[result.importance.idxmax()] == "fare_amount"
+    assert (result.rows_explained == len(splits["validation"])).all()
+    true_effect = 0.2 * (splits["validation"].fare_amount - splits["train"].fare_amount.mean())
+    assert result.mean_absolute_shap[0] == pytest.approx(true_effect.abs().mean(), rel=0.2)
+
+
+def test_the_tuned_run_is_ranked_among_the_baselines(run, splits):
+    result = run(model_choice.experiment_leaderboard)
+    assert list(result.place) == [1, 2, 3, 4] and result.rmse.is_monotonic_increasing
+    assert sorted(result.stage) == ["baseline", "baseline", "baseline", "tuned"]
+    constant = brute_force.metrics(splits["validation"][LABEL], splits["train"][LABEL].median())
+    assert result.rmse[3] == pytest.approx(constant["rmse"])

@@ -55,7 +55,8 @@ def test_absent_tables_and_changed_columns_are_errors(store, rows):
 
 
 def test_few_changes_leave_the_rest_of_a_large_table_unshuffled(rows):
-    table, changes = rows(*((k, 5, "old") for k in range(500))), rows((1, 4, "stale"), (2, 6, "new"))
+    table = rows(*((k, 5, "old") for k in range(500)))
+    changes = rows((1, 4, "stale"), (2, 6, "new"))
     merged = merge_changes(table, changes, ["k"], ["time"], broadcast_bytes=1_000)
     assert "LeftAnti" in plan_of(merged)
     assert rows_of(merged) == rows_of(merge_changes(table, changes, ["k"], ["time"]))
@@ -78,7 +79,9 @@ class RandomLog:
             if (commit := draw.randrange(count + 1)) not in (7, 21)
         ]
         self.commit_frame = small_frame(spark, self.commits[::-1], SCHEMAS["feature_commits"])
-        self.row_frame = small_frame(spark, self.sent, "k int, time int, commit_no long, entry_no int")
+        self.row_frame = small_frame(
+            spark, self.sent, "k int, time int, commit_no long, entry_no int"
+        )
 
     def replay(self, as_of=datetime.datetime.max) -> tuple[list[tuple], list[tuple]]:
         """The final rows, and what each commit did."""
@@ -93,7 +96,8 @@ class RandomLog:
                 updated = [table[key] != held[key] for key in set(keys) & set(held)]
                 changes = len(table) - len(held), sum(updated), updated.count(False), len(table)
                 effects.append((number, name, version, len(sent), keys.count(None), *changes))
-        return sorted((*key, *row) for key, rows in tables.items() for row in rows.values()), effects
+        final = [(*key, *row) for key, rows in tables.items() for row in rows.values()]
+        return sorted(final), effects
 
 
 @pytest.fixture(scope="module")

@@ -36,7 +36,9 @@ def _read(spark, raw: Path, *years: int):
 
 def test_files_of_different_layouts_are_read_as_one_table(spark, raw):
     _write(raw / "2024/a_2024-01.parquet", RatecodeID=[5, 1], VendorID=pa.array([1, 2], pa.int32()))
-    _write(raw / "2025/a_2025-01.parquet", ratecodeid=[math.nan], **{PICKUP: ["2025-01-02 03:04:05"]})
+    _write(
+        raw / "2025/a_2025-01.parquet", ratecodeid=[math.nan], **{PICKUP: ["2025-01-02 03:04:05"]}
+    )
     # This file is corrupted on purpose: a year that is not asked for must not be opened.
     (raw / "a_2023-01.parquet").write_text("not Parquet")
     trips = _read(spark, raw, 2024, 2025)
@@ -59,7 +61,9 @@ def test_monthly_files_round_trip(spark, raw):
 
 def test_a_file_path_cannot_leave_the_raw_folder(spark, raw):
     with pytest.raises(ValueError, match="not the path of a trip file"):
-        monthly_files.write_monthly_files(trip_frame(spark, [trip(file_path="../x.parquet")]), str(raw))
+        monthly_files.write_monthly_files(
+            trip_frame(spark, [trip(file_path="../x.parquet")]), str(raw)
+        )
 
 
 def test_missing_years_and_paths_without_a_year_are_errors(spark, raw):
@@ -72,7 +76,8 @@ def test_missing_years_and_paths_without_a_year_are_errors(spark, raw):
 
 
 def test_any_zone_name_survives_the_csv_file(spark, tmp_path, many_partitions):
-    names = [" padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#x", "é", "n/a"]
+    names = [" padded ", "a,b", 'say "hi"', '"', "back\\", '\\"']
+    names += ["a\nb", "a\r\nb", "a\rb", "#x", "é", "n/a"]
     lines = [(n, n, "N/A", name, "") for n, name in enumerate(names)]
     lines += [(-1, 0, "replaced", "replaced", "replaced"), (99, None, "x", "x", "x")]
     write_zone_lines(small_frame(spark, lines, SCHEMAS["zones"]), str(tmp_path / "zones"))
@@ -105,7 +110,9 @@ def test_an_empty_table_keeps_its_schema(spark, workspace):
 
 def test_a_short_report_is_one_sorted_csv_file(spark, workspace):
     rows = [(2, "a, b", at("2026-01-31 23:59:59.999999")), (1, None, None)]
-    workspace.write_report("report", small_frame(spark, rows, "n int, t string, at timestamp_ntz"), "n")
+    workspace.write_report(
+        "report", small_frame(spark, rows, "n int, t string, at timestamp_ntz"), "n"
+    )
     [path] = Path(workspace.path("report"), "csv").glob("*.csv")
     assert list(csv.reader(path.read_text().splitlines())) == [
         ["n", "t", "at"],

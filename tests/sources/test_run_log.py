@@ -17,7 +17,9 @@ def test_later_entries_replace_earlier_ones_even_with_nothing(spark, tmp_path):
         Run({}, {"rmse": 0.5}, {"stage": "tuned"}, "diverged"),
         Run({}, {"rmse": 0.1}, {"stage": "Tuned"}, "other"),
     )
-    log.record(Run({"alpha": 2}, {"rmse": 2.0}, {}, "b"), Run({}, {"rmse": math.nan}, {}, "diverged"))
+    log.record(
+        Run({"alpha": 2}, {"rmse": 2.0}, {}, "b"), Run({}, {"rmse": math.nan}, {}, "diverged")
+    )
     table = runs.run_table(runs.current_entries(log.events().union(log.events())))
     assert rows_of(table.where("run_id = 'b'"), "rmse", "param_count") == [(2.0, 1)]
     assert rows_of(runs.leaderboard(table), "place", "run_id") == [(1, "a"), (2, "b")]

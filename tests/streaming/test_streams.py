@@ -17,7 +17,9 @@ from tipforge.sources.tables import SCHEMAS
 from tipforge.streaming import features, requests, trips
 from tipforge.streaming.endpoints import STATE_STORE, StreamFolder, arriving_files
 
-MODEL = TipModel(Encoder([Feature("fare", "fare_amount", 10.0)]), LinearModel(["fare"], [0.5], 0.0, []))
+MODEL = TipModel(
+    Encoder([Feature("fare", "fare_amount", 10.0)]), LinearModel(["fare"], [0.5], 0.0, [])
+)
 
 
 @pytest.fixture
@@ -66,7 +68,9 @@ def request_batches(spark):
     """Made-up requests: one comes again, one comes months late and one is cut off."""
     again = (1, at("2026-04-30 23:59:59"), "{}")
     late = [(2, at("2026-01-01"), '{"fare_amount":'), (3, at("2026-04-30"), '{"fare_amount": 2}')]
-    return [small_frame(spark, rows, SCHEMAS["tip_requests"]) for rows in ([again] * 2, [again, *late])]
+    return [
+        small_frame(spark, rows, SCHEMAS["tip_requests"]) for rows in ([again] * 2, [again, *late])
+    ]
 
 
 @pytest.mark.parametrize("remember_for", [None, "1 hour"])
@@ -92,7 +96,9 @@ def test_a_late_request_counts_for_its_own_day(folder, deliver, request_batches,
     ]
 
 
-def test_late_overwritten_and_repeated_feature_rows_change_nothing(spark, folder, deliver, tmp_path):
+def test_late_overwritten_and_repeated_feature_rows_change_nothing(
+    spark, folder, deliver, tmp_path
+):
     class StoppingStore(FeatureStore):
         """Stops after storing a batch, before the stream can record it as done."""
 

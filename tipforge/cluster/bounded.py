@@ -26,7 +26,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast only if the frame's estimated size allows it; otherwise the join shuffles."""
+    """Hint a broadcast only if the estimated size allows it; otherwise the join shuffles."""
     return F.broadcast(frame) if estimated_bytes(frame) <= limit else frame
 
 

@@ -6,10 +6,12 @@ application works in a subfolder of its own, which it removes when the process e
 
 import atexit
 import contextlib
+import contextvars
 import tempfile
 import threading
 import uuid
 import weakref
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from tipforge.cluster import files
 _lock = threading.Lock()
 _application_folders: dict[str, str] = {}
 _materialized: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,7 +38,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet, so later passes read only the columns they need."""
     spark = frame.sparkSession
-    path = scratch_folder(spark, "table")
+    scope = _scope.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "table")
     frame.write.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(frame.schema).parquet(path)
     with _lock:
@@ -52,6 +56,19 @@ def discard(frame: DataFrame) -> None:
         system.delete(target, True)
 
 
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free all tables that the block materialises when it ends, rather than with the process."""
+    folder = scratch_folder(spark, "tables")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, target = files.locate(spark, folder)
+        system.delete(target, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -19,8 +19,9 @@ from tipforge.cluster.scratch import scratch_folder
 
 Summary = TypeVar("Summary")
 
-# The most partial summaries that any one process is asked to merge.
-FAN_IN = 64
+# The most partial summaries that one process is asked to merge, in number and in size.
+MERGED_SUMMARIES = 64
+MERGED_BYTES = 256 << 20
 
 _lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -66,16 +67,17 @@ def reduce_batches(
     frame: DataFrame,
     summarise: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: int,
     partitions: int | None = None,
-    fan_in: int = FAN_IN,
 ) -> Summary | None:
-    """Fold a frame into one fixed-size summary; None for an empty frame.
+    """Fold a frame into one summary of about ``summary_bytes``; None for an empty frame.
 
-    Each task merges the summaries of its own batches. While more than ``fan_in`` remain, they
+    Each task merges the summaries of its own batches. While too many remain for one process, they
     are shuffled into fewer tasks and merged again. The frame's number of ``partitions`` is
     estimated unless the caller knows it.
     """
     partitions = partitions or _likely_partitions(frame)
+    fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
 
     def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,7 +13,10 @@ def map_concurrently(
 ) -> list:
     """``action`` applied to each item, in item order. Jobs keep the caller's group and tags."""
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

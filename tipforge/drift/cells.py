@@ -55,29 +55,41 @@ def count_cells(
     All columns are counted in one aggregate, on a batch or a stream. Each task sums its own rows
     first, so what is shuffled depends on the number of cells and not on the number of rows.
     """
-    texts = {f"_text_{number}": name for number, name in enumerate(categorical, len(bins))}
-    # A category passes for a number in a single bin, and its text is picked up beside that bin.
-    numbers = chunked.selectExpr(
-        *CHUNK,
-        *map(quoted, bins),
-        *(f"if({name} IS NULL, NULL, 0) AS {name}" for name in map(quoted, categorical)),
-        *(f"string({quoted(name)}) AS {text}" for text, name in texts.items()),
-    )
+    columns = [*bins, *categorical]
+    placed = _place_values(chunked, bins, categorical)
+    counts = placed.groupBy(placed.columns).count()
+    cell = f"if(bin = {_MISSING}, NULL, if(column_no < {len(bins)}, string(bin), category)) AS cell"
+    return name_columns(counts.selectExpr(*CHUNK, "column_no", cell, "count AS rows"), columns)
+
+
+def _place_values(
+    chunked: DataFrame, bins: Mapping[str, Bins], categorical: Sequence[str]
+) -> DataFrame:
+    """One row per input row and column, with the value's ``bin`` and ``category``.
+
+    A category passes for a number in a single bin, and its text is picked up beside that bin.
+    """
+    texts = {number: f"_text_{number}" for number, _ in enumerate(categorical, start=len(bins))}
+    numbers = chunked
+    for name, text in zip(categorical, texts.values(), strict=True):
+        stand_in = F.expr(f"if({quoted(name)} IS NULL, NULL, 0)")
+        numbers = numbers.withColumns({text: F.expr(f"string({quoted(name)})"), name: stand_in})
     all_bins = {**bins, **dict.fromkeys(categorical, Bins(0.0, 0.0))}
-    by_field = zip(Bins._fields, zip(*all_bins.values(), strict=True), strict=True)
-    values = numbered_values(numbers, list(all_bins), [*CHUNK, *texts]).selectExpr(
-        "*", *(f"array({literals(listed)})[column_no] AS {field}" for field, listed in by_field)
-    )
+
+    def own(field: str) -> str:
+        listed = literals(getattr(column_bins, field) for column_bins in all_bins.values())
+        return f"array({listed})[column_no] AS {field}"
+
+    values = numbered_values(numbers, list(all_bins), [*CHUNK, *texts.values()])
     position = "if(value = low, 0, floor((value - low) * count / (high - low)))"
-    bin_no = (
+    choices = [f"if(column_no = {number}, {text}, NULL)" for number, text in texts.items()]
+    return values.selectExpr("*", own("low"), own("high"), own("count")).selectExpr(
+        *CHUNK,
+        "column_no",
         f"CASE WHEN value >= low AND value <= high THEN least({position}, count - 1)"
-        f" WHEN value IS NULL THEN {_MISSING} ELSE {_OUTSIDE} END AS bin"
+        f" WHEN value IS NULL THEN {_MISSING} ELSE {_OUTSIDE} END AS bin",
+        f"coalesce({', '.join([*choices, literal('')])}) AS category",
     )
-    options = [f"if(column_no = {n}, {text}, NULL)" for n, text in enumerate(texts, len(bins))]
-    category = f"coalesce({', '.join([*options, literal('')])}) AS category"
-    counts = values.groupBy(*CHUNK, "column_no", F.expr(bin_no), F.expr(category)).count()
-    cell = f"if(bin = {_MISSING}, NULL, if(column_no < {len(bins)}, string(bin), category)) AS cell"
-    return name_columns(counts.selectExpr(*CHUNK, "column_no", cell, "count AS rows"), list(all_bins))
 
 
 def baseline_cells(counts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def cumulative_distances(
 ) -> DataFrame:
     """Both exact distances, for each chunk of ``periods`` and column with values on both sides."""
     counts = materialize(value_counts(chunked, columns, CHUNK).where("value IS NOT NULL"))
-    # The whole baseline, with a zero count at values that only later chunks have; its period is null.
+    # The whole baseline has no period, and a count of 0 at values that only later chunks have.
     whole = counts.groupBy("column_name", "value").agg(
         F.expr(f"sum(if({_IS_BASELINE}, rows, 0)) AS rows")
     )

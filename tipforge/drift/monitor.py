@@ -25,6 +25,19 @@ RECONSTRUCTION = "data_reconstruction"
 CONTINUOUS_METHODS = ("jensen_shannon", "hellinger", *CUMULATIVE_METHODS)
 
 _SERIES = ["drift_method", "column_name", "method"]
+_REPORT_COLUMNS = [
+    *_SERIES,
+    "chunk_key",
+    "chunk_index",
+    "start_date",
+    "end_date",
+    "period",
+    "value",
+    "upper_threshold",
+    "lower_threshold",
+    "alert",
+    "row_count",
+]
 
 
 @dataclass(frozen=True)
@@ -131,11 +144,7 @@ class Comparison:
         limits = alert_limits(series, self.settings.limit_deviations)
         chunks = self._chunker.describe(self._current)
         current = series.where(f"period = {literal(CURRENT)}").join(chunks, "chunk")
-        return with_alerts(current, limits, self.settings.min_alert_rows).select(
-            *_SERIES,
-            *("chunk_key", "chunk_index", "start_date", "end_date", "period", "value"),
-            *("upper_threshold", "lower_threshold", "alert", "row_count"),
-        )
+        return with_alerts(current, limits, self.settings.min_alert_rows).select(_REPORT_COLUMNS)
 
     def summary(self, report: DataFrame, encoder: Encoder) -> dict:
         """Size and time range of both sides, feature counts, and alerts and chunks by method."""
@@ -159,9 +168,13 @@ class Comparison:
         }
 
     def _cell_series(self) -> list[DataFrame]:
+        """All wanted methods are computed on all columns, and each kind then keeps its own."""
         binned = [name for name in self.settings.continuous_methods if name in CELL_METHODS]
-        pairings = zip(self.inputs, (binned, self.settings.categorical_methods), strict=True)
-        wanted = [(columns, methods) for columns, methods in pairings if columns and methods]
+        kinds = [
+            (self.inputs.numeric, binned),
+            (self.inputs.categorical, self.settings.categorical_methods),
+        ]
+        wanted = [(columns, methods) for columns, methods in kinds if columns and methods]
         if not wanted:
             return []
         methods = sorted({name for _, listed in wanted for name in listed})
@@ -181,9 +194,13 @@ class Comparison:
         return [univariate_series(expected.join(found, expected.columns, "left"), methods)]
 
     def _reconstruction_series(self, encoder: Encoder) -> DataFrame:
-        names = zip(_SERIES, (RECONSTRUCTION, *["reconstruction_error"] * 2), strict=True)
-        labels = (f"{literal(value)} AS {name}" for name, value in names)
-        return self.reconstruction_errors(encoder).selectExpr(*CHUNK, *labels, "value")
+        return self.reconstruction_errors(encoder).selectExpr(
+            *CHUNK,
+            f"{literal(RECONSTRUCTION)} AS drift_method",
+            "'reconstruction_error' AS column_name",
+            "'reconstruction_error' AS method",
+            "value",
+        )
 
 
 def univariate_series(
@@ -201,10 +218,9 @@ def alert_limits(series: DataFrame, deviations: float) -> DataFrame:
     """
     margin = f"{literal(deviations)} * stddev_pop(value)"
     lower = f"if(drift_method = {literal(RECONSTRUCTION)}, avg(value) - {margin}, NULL)"
-    return (
-        series.where(f"period = {literal(BASELINE)}")
-        .groupBy(_SERIES)
-        .agg(F.expr(f"avg(value) + {margin} AS upper_threshold"), F.expr(f"{lower} lower_threshold"))
+    usual = series.where(f"period = {literal(BASELINE)}").groupBy(_SERIES)
+    return usual.agg(
+        F.expr(f"avg(value) + {margin} AS upper_threshold"), F.expr(f"{lower} AS lower_threshold")
     )
 
 

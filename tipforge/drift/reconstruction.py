@@ -40,7 +40,8 @@ def fit_components(baseline: DataFrame, columns: Sequence[str], explained: float
     variances, axes = np.linalg.eigh(covariance / np.outer(spread, spread))
     reached = np.cumsum(variances[::-1])
     kept = np.searchsorted(reached, explained * reached[-1], "right") + 1 if reached[-1] else 0
-    return Components(moments.mean.diagonal(), spread, np.ascontiguousarray(axes[:, ::-1][:, :kept]))
+    leading = np.ascontiguousarray(axes[:, ::-1][:, :kept])
+    return Components(moments.mean.diagonal(), spread, leading)
 
 
 def reconstruction_errors(
@@ -55,4 +56,5 @@ def reconstruction_errors(
         return pa.array(components.errors(as_matrix(vectors, len(components.center))))
 
     errors = encoded.select(*CHUNK, error(F.expr(array_of(map(quoted, columns)))).alias("error"))
-    return errors.groupBy(*CHUNK).agg(F.expr("count(*) AS row_count"), F.expr("avg(error) AS value"))
+    by_chunk = errors.groupBy(*CHUNK)
+    return by_chunk.agg(F.expr("count(*) AS row_count"), F.expr("avg(error) AS value"))

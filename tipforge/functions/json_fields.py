@@ -54,7 +54,7 @@ def typed_value(text: str, kind: str, document: str, key: str) -> str:
             f" WHEN {text} RLIKE {_DECIMAL_TEXT} OR NOT {was_string} THEN {number} END"
         )
     if kind == "bigint":
-        is_whole = f"{number} % 1 = 0 AND abs({number}) < {literal(2.0**63)}"
+        is_whole = f"{number} = try_cast({number} AS bigint) AND {number} < {literal(2.0**63)}"
         return (
             f"CASE WHEN {text} IS NULL OR {text} RLIKE {_WHOLE_TEXT}"
             f" THEN try_cast(substring_index({text}, '.', 1) AS bigint)"

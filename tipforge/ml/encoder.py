@@ -2,12 +2,13 @@
 
 import dataclasses
 import math
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tipforge.cluster import files
 from tipforge.cluster.bounded import collect_bounded
@@ -20,7 +21,7 @@ NUMERIC = "numeric"
 CATEGORICAL = "categorical"
 
 # Every category becomes a column, so an input with more of them is a mistake, such as an id.
-MAX_CATEGORIES = 1_000
+MAX_CATEGORIES = 4_000
 
 
 def feature_columns(features: Sequence[str]) -> list[str]:
@@ -43,7 +44,6 @@ class InputProfile:
     center: float | None = None
     spread: float | None = None
     fill_text: str | None = None
-    categories: Sequence[str] = ()
 
     @property
     def dropped(self) -> bool:
@@ -92,7 +92,9 @@ class Encoder(Model):
             raise ValueError(f"Different inputs give features of the same name: {repeated}.")
 
     @classmethod
-    def from_profiles(cls, profiles: Sequence[InputProfile]) -> "Encoder":
+    def from_profiles(
+        cls, profiles: Sequence[InputProfile], categories: Mapping[str, Sequence[str]]
+    ) -> "Encoder":
         """Scaled numbers first, then one indicator per category; unseen ones give all zeros."""
         numbers = [
             Feature(p.name, p.name, p.fill_number, p.center, p.spread)
@@ -102,7 +104,7 @@ class Encoder(Model):
         indicators = [
             Feature(f"{p.name}_{value}", p.name, float(value == p.fill_text), category=value)
             for p in profiles
-            for value in p.categories
+            for value in categories.get(p.name, ())
         ]
         return cls(numbers + indicators)
 
@@ -150,6 +152,11 @@ class Encoder(Model):
         """SQL that gathers one input's indicator columns of an encoded frame into an array."""
         return array_of(quoted(f.column) for f in self.features if f.input_name == input_name)
 
+    def fill_category(self, input_name: str) -> str | None:
+        """The category that stands in where the given input is missing."""
+        indicators = (f for f in self.features if f.input_name == input_name)
+        return next((f.category for f in indicators if f.fill_value), None)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         replaced = set(self.columns)
         return self.encode(dataset, [name for name in dataset.columns if name not in replaced])
@@ -171,7 +178,13 @@ class Preprocessor(Estimator):
         self.inputs = list(inputs)
 
     def _fit(self, dataset: DataFrame) -> Encoder:
-        return Encoder.from_profiles(profile_inputs(dataset, self.inputs))
+        _, categorical = input_roles(dataset, self.inputs)
+        profiles, categories = run_concurrently(
+            dataset.sparkSession,
+            lambda: profile_inputs(dataset, self.inputs),
+            lambda: _categories(dataset, categorical),
+        )
+        return Encoder.from_profiles(profiles, categories)
 
 
 def profile_inputs(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile]:
@@ -180,21 +193,29 @@ def profile_inputs(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile
     Numbers and booleans are filled with their exact median and scaled as they are after filling.
     Everything else is filled with its commonest value, the smallest on a tie.
     """
-    require_columns(train, inputs, "fitting the encoder")
-    numeric = [name for name in inputs if name in set(numeric_columns(train))]
-    categorical = [name for name in inputs if name not in numeric]
+    numeric, categorical = input_roles(train, inputs)
     numbers, texts = run_concurrently(
         train.sparkSession,
-        lambda: _numeric_profiles(train, numeric) if numeric else [],
-        lambda: _categorical_profiles(train, categorical) if categorical else [],
+        lambda: _numeric_profiles(train, numeric),
+        lambda: _categorical_profiles(train, categorical),
     )
-    by_name = {profile.name: profile for profile in numbers + texts}
-    return [by_name[name] for name in inputs]
+    profiles = {name: InputProfile(name, NUMERIC) for name in numeric}
+    profiles |= {name: InputProfile(name, CATEGORICAL) for name in categorical}
+    profiles |= {profile.name: profile for profile in numbers + texts}
+    return [profiles[name] for name in inputs]
+
+
+def input_roles(train: DataFrame, inputs: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The numeric and the categorical inputs, going by their column types."""
+    require_columns(train, inputs, "fitting the encoder")
+    numeric = set(numeric_columns(train))
+    return [n for n in inputs if n in numeric], [n for n in inputs if n not in numeric]
 
 
 def _numeric_profiles(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile]:
-    described = collect_bounded(describe(train, inputs), "numeric inputs")
-    return list(map(_filled_profile, described)) or [InputProfile(n, NUMERIC) for n in inputs]
+    if not inputs:
+        return []
+    return [_filled_profile(row) for row in collect_bounded(describe(train, inputs), "inputs")]
 
 
 def _filled_profile(observed: Row) -> InputProfile:
@@ -204,23 +225,37 @@ def _filled_profile(observed: Row) -> InputProfile:
         return InputProfile(name, NUMERIC, missing)
     center, spread = observed.p50, 1.0
     if observed.min_value < observed.max_value:
-        gap, filled = observed.p50 - observed.mean_value, missing / (missing + present)
-        squares = (present - 1) * observed.std_value**2 + present * filled * gap**2
-        center, spread = observed.mean_value + filled * gap, math.sqrt(squares / (missing + present))
-    return InputProfile(name, NUMERIC, missing, observed.p50, center, spread or 1.0)
+        gap = observed.p50 - observed.mean_value
+        filled_share = missing / (missing + present)
+        squares = (present - 1) * observed.std_value**2 + present * filled_share * gap**2
+        center = observed.mean_value + filled_share * gap
+        spread = math.sqrt(squares / (missing + present)) or 1.0
+    return InputProfile(name, NUMERIC, missing, observed.p50, center, spread)
 
 
 def _categorical_profiles(train: DataFrame, inputs: Sequence[str]) -> list[InputProfile]:
+    if not inputs:
+        return []
+    by_input = _category_counts(train, inputs).groupBy("name")
+    summary = by_input.agg(
+        F.expr("sum(if(value IS NULL, count, 0)) AS missing"),
+        F.expr("min_by(value, struct(value IS NULL, -count, value)) AS commonest"),
+    )
+    return [
+        InputProfile(row.name, CATEGORICAL, row.missing, fill_text=row.commonest)
+        for row in collect_bounded(summary, "inputs")
+    ]
+
+
+def _categories(train: DataFrame, inputs: Sequence[str]) -> dict[str, list[str]]:
+    """Each input's distinct values in code point order."""
+    if not inputs:
+        return {}
+    present = _category_counts(train, inputs).where("value IS NOT NULL")
+    rows = collect_bounded(present, "categories to encode", MAX_CATEGORIES)
+    return {name: sorted(row.value for row in rows if row.name == name) for name in inputs}
+
+
+def _category_counts(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     texts = train.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, inputs)))
-    counted = texts.unpivot([], None, "name", "value").groupBy("name", "value").count()
-    counts = defaultdict(dict)
-    for name, value, count in collect_bounded(counted, "categories to encode", MAX_CATEGORIES):
-        counts[name][value] = count
-    profiles = []
-    for name in inputs:
-        missing = counts[name].pop(None, 0)
-        values = sorted(counts[name])
-        commonest = max(values, key=counts[name].get, default=None)
-        profile = InputProfile(name, CATEGORICAL, missing, fill_text=commonest, categories=values)
-        profiles.append(profile)
-    return profiles
+    return texts.unpivot([], None, "name", "value").groupBy("name", "value").count()

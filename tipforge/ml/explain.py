@@ -15,7 +15,7 @@ def shap_values(
     background: DataFrame | None = None,
     key: str = RECORD_NO,
 ) -> DataFrame:
-    """One row per ``key`` and ``feature``. A row's values and ``base_value`` sum to its prediction."""
+    """One row per ``key`` and ``feature``. With ``base_value`` they add up to the prediction."""
     explained = model.contributions(encoded, background).selectExpr(
         quoted(key), "base_value", "posexplode_outer(shap_values) AS (position, shap_value)"
     )

@@ -1,27 +1,20 @@
-"""Scoring raw inputs: trips, prediction requests, and models that a caller brings along."""
+"""Scoring raw inputs: trips and prediction requests."""
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple, Protocol
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tipforge.cluster.tasks import ship_package
 from tipforge.functions.sql_text import quoted
 from tipforge.ml.encoder import Encoder
 from tipforge.ml.model import RegressionModel
 from tipforge.ml.regressors import load_model
 from tipforge.ml.trees.ensemble import TreeEnsemble
-from tipforge.operators.columns import available_columns, zero_fill_columns
+from tipforge.operators.columns import zero_fill_columns
 from tipforge.operators.requests import OK, parse_bodies
 from tipforge.schema import PREDICTION
 
 ANSWER_DECIMALS = 4
-MAX_PREDICTOR_BYTES = 1 << 30
 
 
 class TipModel(NamedTuple):
@@ -63,32 +56,3 @@ class TipModel(NamedTuple):
         answer = f"if(status = '{OK}', bround({PREDICTION}, {ANSWER_DECIMALS}), NULL)"
         scored = self.score(parse_bodies(requests))
         return scored.selectExpr(*kept, "status", f"{answer} AS {PREDICTION}")
-
-
-class Predictor(Protocol):
-    def predict(self, rows: pd.DataFrame) -> Sequence[float]: ...
-
-
-def score_with(
-    frame: DataFrame, predictor: Predictor | Transformer, columns: Sequence[str]
-) -> DataFrame:
-    """Add the predictions of any picklable object that has ``predict``, or of a Spark model.
-
-    The object is handed batches of those ``columns`` that exist, in the listed order.
-    """
-    present = available_columns(frame, columns, "the caller's model")
-    if isinstance(predictor, Transformer):
-        return predictor.transform(frame)
-    pickled = cloudpickle.dumps(predictor)
-    if len(pickled) > MAX_PREDICTOR_BYTES:
-        raise ValueError("The model is too large to send; let its predict method load it instead.")
-    ship_package(frame.sparkSession)
-    shared = frame.sparkSession.sparkContext.broadcast(pickled)
-
-    @F.pandas_udf("double")
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        model = cloudpickle.loads(shared.value)
-        for rows in batches:
-            yield pd.Series(np.asarray(model.predict(rows), dtype=float).reshape(len(rows)))
-
-    return frame.withColumn(PREDICTION, predict(F.struct(*map(quoted, present))))

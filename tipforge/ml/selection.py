@@ -64,10 +64,11 @@ def evaluate(
     rows = {row["split"]: row.asDict() for row in collect_bounded(measured, "splits")}
     if VALIDATION not in rows:
         raise ValueError("There are no validation rows.")
-    metrics = [{m: rows[split][m] for m in HIGHER_IS_BETTER if m in rows[split]} for split in splits]
-    logger.info("Fitted %s: training %s, validation %s.", name, *metrics)
+    reported = [metric for metric in HIGHER_IS_BETTER if metric in measured.columns]
+    metrics = {split: {metric: rows[split][metric] for metric in reported} for split in splits}
     counts = {split: rows[split]["row_count"] for split in splits}
-    return Evaluation(name, candidate, model, *metrics, counts)
+    logger.info("Fitted %s: %s.", name, metrics)
+    return Evaluation(name, candidate, model, metrics[TRAIN], metrics[VALIDATION], counts)
 
 
 def evaluate_all(
@@ -78,11 +79,16 @@ def evaluate_all(
     median: bool = False,
 ) -> list[Evaluation]:
     """Evaluate named candidates, up to ``parallelism`` at a time, and keep their order."""
+
+    def evaluate_one(named: tuple[str, Candidate]) -> Evaluation:
+        evaluation = evaluate(*named, data, validation, median)
+        evaluation.model.unload()
+        return evaluation
+
+    # A mistake in the last candidate should not surface only after hours of fitting the others.
     for _, candidate in candidates:
         candidate.regressor()
-    return map_concurrently(
-        data.spark, lambda named: evaluate(*named, data, validation, median), candidates, parallelism
-    )
+    return map_concurrently(data.spark, evaluate_one, candidates, parallelism)
 
 
 def eligible_candidates(candidates: Mapping[str, Candidate]) -> dict[str, Candidate]:

@@ -20,9 +20,12 @@ BINNED_SCHEMA = "key long, label double, bins binary"
 # not depend on how the rows are partitioned or on which task finishes first.
 _LABEL_STEPS = 2**30
 
+# Edges are found from counts in cells of equal width in asinh(64 * z), for z deviations from the
+# mean. No value is further out than the root of the row count, which bounds the number of cells.
 _CENTRE_ZOOM = 64
 _CELLS_PER_UNIT = 256
 _MOST_CELLS = 12_000
+
 _FEWEST_PARTITION_ROWS = 4_096
 _MOST_PARTITION_ROWS = 1 << 21
 
@@ -35,6 +38,10 @@ class Grid(NamedTuple):
     label_step: float
     label_mean: float
 
+    @property
+    def features(self) -> int:
+        return len(self.edges)
+
     @property
     def widths(self) -> np.ndarray:
         """The number of bins of each feature."""
@@ -88,12 +95,12 @@ def bin_rows(
         raise ValueError(f"max_bins must be from 2 to 256, not {max_bins}.")
     spark = frame.sparkSession
     count, grid = _fit_grid(frame, columns, label, max_bins)
-    edges = grid.edges
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = as_matrix(batch["vector"], len(edges))
-            bins = np.stack(list(map(np.searchsorted, edges, matrix.T)), axis=1).astype(np.uint8)
+            matrix = as_matrix(batch["vector"], grid.features)
+            by_feature = list(map(np.searchsorted, grid.edges, matrix.T))
+            bins = np.stack(by_feature, axis=1).astype(np.uint8)
             steps = np.rint((batch["label"].to_numpy() - grid.label_low) / grid.label_step)
             yield Block(batch["key"].to_numpy(), steps, bins).to_batch()
 
@@ -110,36 +117,45 @@ def bin_rows(
     return BinnedRows(binned, grid, count, partitions)
 
 
-def _fit_grid(frame: DataFrame, columns: Sequence[str], label: str, max_bins: int) -> tuple[int, Grid]:
-    """The row count, and edges that give each feature's bins about equally many rows.
+def _fit_grid(
+    frame: DataFrame, columns: Sequence[str], label: str, max_bins: int
+) -> tuple[int, Grid]:
+    """The row count and the grid, from two aggregates.
 
-    Values are counted in cells that are very fine near the mean and widen by 0.4% each further
-    out. Unlike a sample or a sketch, these counts don't depend on the order of the rows. No value
-    is more than the root of the row count in deviations from the mean, which bounds the cells.
+    Values are counted in cells that are very fine near the mean and widen further out. Unlike a
+    sample or a sketch, these counts don't depend on the order of the rows.
     """
-    figures = [F.expr(f"{kind}(value)") for kind in ("count", "min", "max", "avg", "stddev_pop")]
-    shapes = numbered_values(frame, [*columns, label]).groupBy("column_no").agg(*figures)
-    described = sorted(collect_bounded(shapes, "features"))
-    if not described:
+    extent = [F.expr(f"{figure}(value)") for figure in ("count", "min", "max")]
+    by_column = numbered_values(frame, [*columns, label]).groupBy("column_no")
+    shapes = collect_bounded(by_column.agg(*extent, F.avg("value"), F.std("value")), "features")
+    if not shapes:
         raise ValueError("There are no training rows.")
-    _, counts, lows, highs, means, deviations = np.array(described, float).T
+    _, counts, lows, highs, means, deviations = np.array(sorted(shapes), float).T
     if counts.min() < counts.max():
         raise ValueError("Features must not have missing values; encode them first.")
 
-    def per_column(numbers: np.ndarray) -> str:
-        return f"array({literals(numbers.astype(np.float32).tolist())})[column_no]"
-
-    zoom = _CENTRE_ZOOM / np.where(lows < highs, deviations, np.inf)
-    cell = f"floor(asinh((value - {per_column(means)}) * {per_column(zoom)}) * {_CELLS_PER_UNIT})"
-    cells = numbered_values(frame, columns).groupBy("column_no", F.expr(f"{cell} AS cell"))
-    counted = cells.agg(*figures[:3])
-    table = np.array(sorted(collect_bounded(counted, "value cells", _MOST_CELLS * len(columns))))
-    edges = np.full((len(columns), max_bins), np.inf)
-    for feature in range(len(columns)):
-        rows, smallest, largest = table[table[:, 0] == feature, 2:].T
-        cuts = np.arange(len(rows) - 1)
-        if len(rows) > max_bins:
-            cuts = np.flatnonzero(np.diff((rows.cumsum() - rows / 2) * max_bins // rows.sum()))
-        edges[feature, : len(cuts)] = largest[cuts] / 2 + smallest[cuts + 1] / 2
-    low, high, mean = (float(numbers[-1]) for numbers in (lows, highs, means))
-    return int(counts[-1]), Grid(edges, low, (high - low) / _LABEL_STEPS or 1.0, mean)
+    centre = _per_column(means)
+    zoom = _per_column(_CENTRE_ZOOM / np.where(lows < highs, deviations, np.inf))
+    cell = F.expr(f"floor(asinh((value - {centre}) * {zoom}) * {_CELLS_PER_UNIT}) AS cell")
+    counted = numbered_values(frame, columns).groupBy("column_no", cell).agg(*extent)
+    cells = np.array(sorted(collect_bounded(counted, "value cells", _MOST_CELLS * len(columns))))
+    edges = [_edges(*cells[cells[:, 0] == no, 2:].T, max_bins) for no in range(len(columns))]
+
+    low, high, mean = float(lows[-1]), float(highs[-1]), float(means[-1])
+    return int(counts[-1]), Grid(np.stack(edges), low, (high - low) / _LABEL_STEPS or 1.0, mean)
+
+
+def _per_column(numbers: np.ndarray) -> str:
+    """SQL for each column's own number, without the last digits, which depend on row order."""
+    return f"array({literals(numbers.astype(np.float32).tolist())})[column_no]"
+
+
+def _edges(rows: np.ndarray, lows: np.ndarray, highs: np.ndarray, max_bins: int) -> np.ndarray:
+    """Edges between all of a feature's cells, or between so many that bins fill about equally."""
+    cuts = np.arange(len(rows) - 1)
+    if len(rows) > max_bins:
+        bin_of_cell = (rows.cumsum() - rows / 2) * max_bins // rows.sum()
+        cuts = np.flatnonzero(np.diff(bin_of_cell))
+    edges = np.full(max_bins, np.inf)
+    edges[: len(cuts)] = highs[cuts] / 2 + lows[cuts + 1] / 2
+    return edges

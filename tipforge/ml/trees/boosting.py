@@ -72,8 +72,10 @@ class GradientBoosting:
     max_bins: int = 128
 
     def __post_init__(self):
-        if self.max_iter < 1 or not 2 <= self.max_leaf_nodes <= _MOST_LEAVES:
-            raise ValueError(f"Boosting needs an iteration and 2 to {_MOST_LEAVES} leaves per tree.")
+        if self.max_iter < 1:
+            raise ValueError("Boosting needs at least one iteration.")
+        if not 2 <= self.max_leaf_nodes <= _MOST_LEAVES:
+            raise ValueError(f"max_leaf_nodes must be from 2 to {_MOST_LEAVES}.")
 
     def fit(self, data: TrainingSet) -> TreeEnsemble:
         binned = data.binned(self.max_bins)
@@ -85,7 +87,8 @@ class GradientBoosting:
         nodes = data.spark.createDataFrame(pa.concat_tables(tables).combine_chunks(), NODE_SCHEMA)
         base = grid.label_low + start * grid.label_step
         sizes = {tree.number: len(tree.nodes) for tree in trees}
-        return TreeEnsemble(data.features, [nodes.coalesce(1)], base, 1.0, sizes)
+        parts = [nodes.coalesce(1)]
+        return TreeEnsemble(data.features, parts, averaged=False, base=base, tree_sizes=sizes)
 
     def _boost(self, residuals: "_Residuals") -> list[_Tree]:
         budgets = self._leaf_budgets()
@@ -94,29 +97,33 @@ class GradientBoosting:
         benefits: list[float] = []
         for iteration in range(self.max_iter + len(budgets)):
             if iteration < self.max_iter:
-                growing.append(_Tree.of(new_nodes([iteration], 1, 0)))
+                growing.append(_Tree.of(new_nodes([iteration], node_id=1, depth=0)))
             complete = growing.pop(0) if iteration >= len(budgets) else None
-            sums = residuals.summarise(self, growing, complete)
+            histograms, leaf_sums = residuals.summarise(self, growing, complete)
             growing = [
                 self._deepen(tree, histogram, budgets[iteration - tree.number], residuals.widths)
-                for tree, histogram in zip(growing, sums, strict=False)
+                for tree, histogram in zip(growing, histograms, strict=True)
             ]
             if complete is not None:
-                finished.append(self._with_steps(complete, sums[-1].sum(axis=1)))
-                benefits.append(self._benefit(sums[-1]))
-                recent = benefits[-self.n_iter_no_change :]
-                if self.early_stopping and len(recent) == self.n_iter_no_change and sum(recent) <= 0:
+                finished.append(self._with_steps(complete, leaf_sums.sum(axis=1)))
+                benefits.append(self._benefit(leaf_sums))
+                if self._has_stalled(benefits):
                     break
                 residuals.subtract(finished[-1])
         return finished
 
+    def _has_stalled(self, benefits: Sequence[float]) -> bool:
+        recent = benefits[-self.n_iter_no_change :]
+        return self.early_stopping and len(recent) == self.n_iter_no_change and sum(recent) <= 0
+
     def _leaf_budgets(self) -> list[int]:
         """The leaves a tree may have after each level. Only the best nodes get to split."""
         levels = self.max_depth or math.ceil(math.log2(self.max_leaf_nodes)) + 1
         shares = np.arange(1, levels + 1) / levels
         return np.ceil(self.max_leaf_nodes**shares).astype(int).tolist()
 
-    def _deepen(self, tree: _Tree, histogram: np.ndarray, budget: int, widths) -> _Tree:
+    def _deepen(self, tree: _Tree, histogram: np.ndarray, budget: int, widths: np.ndarray) -> _Tree:
+        """Split the leaves that gain most, until the tree has ``budget`` leaves."""
         leaves = np.flatnonzero(tree.is_leaf)
         leaf, column = np.nonzero(histogram[0])
         feature = np.repeat(np.arange(len(widths)), widths)[column]
@@ -133,6 +140,7 @@ class GradientBoosting:
         return self.learning_rate * totals / (np.maximum(rows, 1) + self.l2_regularization)
 
     def _with_steps(self, tree: _Tree, leaf_sums: np.ndarray) -> _Tree:
+        """The finished tree. Inner nodes get their leaves' row counts, which explanations need."""
         nodes = tree.nodes.copy()
         for name, sums in zip(("weight", "total"), leaf_sums, strict=True):
             nodes[name][tree.is_leaf] = sums
@@ -157,9 +165,12 @@ class _Residuals:
 
     def summarise(
         self, settings: GradientBoosting, growing: Sequence[_Tree], complete: _Tree | None
-    ) -> list[np.ndarray]:
-        """Row counts and residual sums: by leaf and bin for each growing tree, and last, for the
-        complete tree, by whether the row was left out and by leaf."""
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """Row counts stacked on residual sums, from one pass over all rows.
+
+        Each growing tree gets them by leaf and bin, without the rows that it leaves out. The
+        complete tree gets them by whether the row was left out, and by leaf.
+        """
         widths, offset, recent = self.widths, self.offset, list(self.recent)
 
         def summarise_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -173,16 +184,18 @@ class _Residuals:
                 is_left_out = settings.early_stopping & (fold == tree.number % _FOLDS)
                 return leaf + leaves * is_left_out, leaves
 
-            sums = list(_histograms(block, widths, map(places, growing)))
+            leaf_sums = np.zeros(0)
             if complete is not None:
                 leaf, leaves = places(complete)
-                sums.append(_sums(leaf, block.label, 2 * leaves).reshape(2, 2, leaves))
-            return sums
+                leaf_sums = _sums(leaf, block.label, 2 * leaves).reshape(2, 2, leaves)
+            return [*_histograms(block, widths, map(places, growing)), leaf_sums]
 
         def add(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
             return list(map(np.add, a, b))
 
-        return reduce_batches(self.frame, summarise_batch, add, self.binned.partitions)
+        size = 16 * int(widths.sum() * sum(tree.is_leaf.sum() for tree in growing))
+        sums = reduce_batches(self.frame, summarise_batch, add, size, self.binned.partitions)
+        return sums[:-1], sums[-1]
 
     def subtract(self, tree: _Tree) -> None:
         self.recent.append(tree)

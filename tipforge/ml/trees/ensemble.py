@@ -1,6 +1,7 @@
 """A fitted set of trees, kept as a Spark table of nodes."""
 
 import functools
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ from tipforge.ml.trees.shapley import expected_value, shapley_values
 from tipforge.operators.columns import require_columns, union_by_name
 from tipforge.schema import PREDICTION
 
-# The most nodes in one broadcast, about 300 MB; a full tree of depth 22 just fits.
-BROADCAST_NODES = 1 << 23
+# The most nodes in one broadcast, about 300 MB, are those of one full tree of this depth.
+DEEPEST_FULL_TREE = 22
+BROADCAST_NODES = 2 ** (DEEPEST_FULL_TREE + 1)
 
 _LINKS = ("tree_no", "node_id", "node_depth", "feature_no", "threshold", "left_id", "right_id")
 _SHAP_ROWS = 4_096
@@ -32,9 +34,12 @@ class _LoadedTrees(NamedTuple):
     values: np.ndarray
     covers: np.ndarray
 
+    def leaf_sums(self, matrix: np.ndarray) -> np.ndarray:
+        return sum(self.values.take(self.linked.leaves(tree, matrix)) for tree in self.linked.roots)
+
 
 class TreeEnsemble(RegressionModel):
-    """Predicts ``base + tree_weight * (sum of the leaves reached)``.
+    """Predicts ``base`` plus the leaves reached: their mean if ``averaged``, else their sum.
 
     Trees are broadcast to the rows, so scoring needs no shuffle. An ensemble with more than
     ``broadcast_nodes`` nodes goes out in groups of trees, one group per pass over the rows.
@@ -48,16 +53,20 @@ class TreeEnsemble(RegressionModel):
         self,
         features: Sequence[str],
         parts: Sequence[DataFrame],
-        base: float,
-        tree_weight: float,
+        averaged: bool,
+        base: float = 0.0,
         tree_sizes: Mapping[int, int] | None = None,
         broadcast_nodes: int = BROADCAST_NODES,
     ):
         super().__init__(features)
-        self._parts, self.nodes = parts, union_by_name(parts)
-        self.base, self.tree_weight, self.broadcast_nodes = base, tree_weight, broadcast_nodes
+        self.nodes = union_by_name(parts)
+        self.averaged = averaged
+        self.base = base
+        self.broadcast_nodes = broadcast_nodes
+        self._parts = parts
         self._tree_sizes = tree_sizes
         self._whole: Broadcast | None = None
+        self._lock = threading.Lock()
 
     @functools.cached_property
     def tree_sizes(self) -> dict[int, int]:
@@ -65,17 +74,24 @@ class TreeEnsemble(RegressionModel):
         counted = self.nodes.groupBy("tree_no").count()
         return dict(self._tree_sizes or collect_bounded(counted, "trees"))
 
+    @property
+    def tree_weight(self) -> float:
+        return 1 / len(self.tree_sizes) if self.averaged else 1.0
+
     @classmethod
     def from_forest_table(cls, table: DataFrame, features: Sequence[str]) -> "TreeEnsemble":
         """A forest exported with feature names and impurities; it predicts its trees' mean.
 
         Features that its trees test are added to ``features`` if they are not listed.
         """
-        tested = F.expr("collect_set(if(is_leaf, NULL, feature))")
-        trees = collect_bounded(table.groupBy("tree_no").agg(F.count("*"), tested), "trees")
+        outline = table.groupBy("tree_no").agg(
+            F.expr("count(*) AS size"), F.expr("collect_set(if(is_leaf, NULL, feature)) AS tested")
+        )
+        trees = collect_bounded(outline, "trees")
         if not trees:
             raise ValueError("There is no model to score with: the forest table is empty.")
-        features = [*features, *sorted({f for tree in trees for f in tree[2]} - set(features))]
+        unlisted = {feature for tree in trees for feature in tree.tested} - set(features)
+        features = [*features, *sorted(unlisted)]
         position = f"array_position(array({literals(features)}), feature) - 1"
         nodes = table.selectExpr(
             "* EXCEPT (feature, is_leaf, left_id, right_id, n_rows)",
@@ -84,7 +100,8 @@ class TreeEnsemble(RegressionModel):
             "if(is_leaf, node_id, right_id) AS right_id",
             "double(n_rows) AS n_rows",
         )
-        return cls(features, [nodes], 0.0, 1 / len(trees), {tree[0]: tree[1] for tree in trees})
+        sizes = {tree.tree_no: tree.size for tree in trees}
+        return cls(features, [nodes], averaged=True, tree_sizes=sizes)
 
     def _predict(self, encoded: DataFrame) -> DataFrame:
         width = len(self.features)
@@ -92,8 +109,7 @@ class TreeEnsemble(RegressionModel):
         def add_leaves(frame: DataFrame, shared: Broadcast) -> DataFrame:
             @F.arrow_udf("double")
             def leaf_sum(vectors: pa.Array) -> pa.Array:
-                (linked, values, _), matrix = shared.value, as_matrix(vectors, width)
-                return pa.array(sum(values.take(linked.leaves(t, matrix)) for t in linked.roots))
+                return pa.array(shared.value.leaf_sums(as_matrix(vectors, width)))
 
             return frame.withColumn(PREDICTION, F.col(PREDICTION) + leaf_sum(self._vector()))
 
@@ -130,7 +146,7 @@ class TreeEnsemble(RegressionModel):
         Averaged trees each count the same. Boosted trees count by what they remove, since the
         late ones mostly fit noise.
         """
-        unit = ["tree_no"] if self.tree_weight < 1 else []
+        unit = ["tree_no"] if self.averaged else []
         splits = self._nodes_with_gain().where(f"feature_no <> {LEAF}")
         gains = splits.groupBy(*unit, "feature_no").agg(F.expr("sum(gain) AS gain"))
         whole = F.sum("gain").over(Window.partitionBy(*unit))
@@ -143,17 +159,21 @@ class TreeEnsemble(RegressionModel):
             "coalesce(try_divide(share, sum(share) OVER ()), 0D) AS importance",
         )
 
+    def unload(self) -> None:
+        with self._lock:
+            if self._whole is not None:
+                self._whole.destroy()
+                self._whole = None
+
     def discard(self) -> None:
-        if self._whole is not None:
-            self._whole.destroy()
-            self._whole = None
+        self.unload()
         for part in self._parts:
             scratch.discard(part)
 
     def _save_state(self, folder: str) -> dict:
         self._nodes_with_gain().write.parquet(f"{folder}/nodes")
         sizes = sorted(self.tree_sizes.items())
-        return {"base": self.base, "tree_weight": self.tree_weight, "tree_sizes": sizes}
+        return {"averaged": self.averaged, "base": self.base, "tree_sizes": sizes}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, **state) -> "TreeEnsemble":
@@ -180,7 +200,8 @@ class TreeEnsemble(RegressionModel):
         ship_package(frame.sparkSession)
         groups = self._tree_groups()
         if len(groups) == 1:
-            self._whole = self._whole or self._broadcast(groups[0])
+            with self._lock:
+                self._whole = self._whole or self._broadcast(groups[0])
             return add(frame, self._whole)
         if frame.isStreaming:
             raise ValueError("This ensemble is too large for one pass; score it in foreachBatch.")

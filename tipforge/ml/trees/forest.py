@@ -1,15 +1,15 @@
 """Random forests (Breiman 2001) and extremely randomised trees (Geurts et al. 2006).
 
-Trees grow as in PLANET (Panda et al. 2009). Large nodes are split a level at a time: every
-partition tallies its rows, Spark sums the tallies, and the cuts are chosen in parallel. Once a
-node has at most ``task_rows`` rows, those rows are shuffled to one task, which grows the rest of
-that subtree. No task ever holds more than twice ``task_rows`` rows of shuffled data.
+Trees grow as in PLANET (Panda et al. 2009). Roots and other large nodes are split a level at a
+time: every partition tallies its rows, Spark sums the tallies, and the cuts are chosen in parallel.
+Once a node has at most ``task_rows`` rows, those rows are shuffled together and the rest of its
+subtree grows where they land. No group of that shuffle exceeds twice ``task_rows`` rows.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +19,37 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
 from tipforge.ml.training_set import TrainingSet
-from tipforge.ml.trees.binning import BinnedRows, Block, Grid, blocks
-from tipforge.ml.trees.ensemble import BROADCAST_NODES, TreeEnsemble
-from tipforge.ml.trees.nodes import GROWING, LEAF, NODE_SCHEMA, LinkedTrees, new_nodes, node_table
-from tipforge.ml.trees.splitting import AMOUNTS, Cells, draws, split_nodes, tally
-
-# Drawing n of n rows with replacement takes each row a Poisson(1) number of times.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+from tipforge.ml.trees.binning import BinnedRows, blocks
+from tipforge.ml.trees.ensemble import BROADCAST_NODES, DEEPEST_FULL_TREE, TreeEnsemble
+from tipforge.ml.trees.growth import GrowthRules, NodeRows, Routes
+from tipforge.ml.trees.nodes import DEEPEST_NODE, GROWING, NODE_SCHEMA, new_nodes
+from tipforge.ml.trees.splitting import AMOUNTS, Cells
 
 _CELL_SCHEMA = "node long, feature long, bin long, rows double, weight double, total double"
-_CELLS_PER_GROUP = 1 << 19
+_IN_TREE_ORDER = ["tree_no", "node_id"]
+
+# Rows tallied at a time, summed cells searched at a time, and groups of small nodes per task.
 _BLOCK_ROWS = 1 << 17
-_SHUFFLED_ROWS_PER_CORE = 1 << 25
+_CELLS_PER_GROUP = 1 << 19
 _GROUPS_PER_TASK = 32
 
+# Trees grow side by side as far as these budgets for their upper levels and their shuffle allow.
+_UPPER_NODES = 1 << 20
+_SHUFFLED_ROWS_PER_CORE = 1 << 25
+
 
 @dataclass(frozen=True)
 class RandomForest:
     """The mean of trees that each see rows drawn with replacement.
 
     ``max_features`` is how many features each split tries: a count, a share, ``"sqrt"``,
-    ``"log2"`` or None for all.
+    ``"log2"`` or None for all. A ``max_depth`` of None is the most that always fits a broadcast.
     """
 
     random_cuts: ClassVar[bool] = False
 
     n_estimators: int = 100
-    max_depth: int = 16
+    max_depth: int | None = 16
     min_samples_leaf: int = 1
     max_features: int | float | str | None = 1.0
     bootstrap: bool = True
@@ -54,30 +58,45 @@ class RandomForest:
     task_rows: int = 1 << 16
 
     def __post_init__(self):
-        if min(self.n_estimators, self.max_depth, self.min_samples_leaf, self.task_rows) < 1:
-            raise ValueError("Trees, depth, leaf size and task rows must all be at least 1.")
-        if self.max_depth > 60:
-            raise ValueError("Trees can be at most 60 levels deep.")
+        if min(self.n_estimators, self.min_samples_leaf, self.task_rows) < 1:
+            raise ValueError("Trees, leaf size and task rows must all be at least 1.")
+        if not 1 <= self._depth <= DEEPEST_NODE:
+            raise ValueError(f"max_depth must be from 1 to {DEEPEST_NODE}.")
+
+    @property
+    def _depth(self) -> int:
+        return DEEPEST_FULL_TREE if self.max_depth is None else self.max_depth
 
     def fit(self, data: TrainingSet, features: Sequence[str] | None = None) -> TreeEnsemble:
         """Grow the forest, splitting only on ``features`` if they are given."""
         binned = data.binned(self.max_bins)
         usable = np.flatnonzero(np.isin(data.features, features or data.features))
-        rules = _Rules(self, binned.grid, usable, _tried_count(self.max_features, len(usable)))
-        trees, at_once = np.arange(self.n_estimators), self._trees_at_once(binned)
-        parts = [_grow(binned, rules, trees[i : i + at_once]) for i in trees[::at_once]]
-        return TreeEnsemble(data.features, parts, base=0.0, tree_weight=1 / self.n_estimators)
+        rules = GrowthRules(
+            grid=binned.grid,
+            usable_features=usable,
+            tried_features=_tried_count(self.max_features, len(usable)),
+            max_depth=self._depth,
+            min_leaf=self.min_samples_leaf,
+            bootstrap=self.bootstrap,
+            random_cuts=self.random_cuts,
+            seed=self.random_state,
+        )
+        waves = math.ceil(self.n_estimators / self._trees_at_once(binned))
+        parts = [
+            _grow(binned, rules, trees, self.task_rows)
+            for trees in np.array_split(np.arange(self.n_estimators), waves)
+        ]
+        return TreeEnsemble(data.features, parts, averaged=True)
 
     def _trees_at_once(self, binned: BinnedRows) -> int:
-        """As many as keep the broadcast upper levels and the shuffle within their budgets."""
-        leaves = min(2**self.max_depth, binned.count // self.min_samples_leaf)
+        leaves = min(2**self._depth, binned.count // self.min_samples_leaf)
         if 2 * leaves > BROADCAST_NODES:
             raise ValueError(f"One tree could reach {leaves:,} leaves; lower max_depth.")
-        large = max(1, binned.count // self.task_rows)
-        upper_nodes = 1 + 2 * sum(min(2**depth, large) for depth in range(self.max_depth))
+        large_per_level = max(1, binned.count // self.task_rows)
+        upper_nodes = 1 + 2 * sum(min(2**depth, large_per_level) for depth in range(self._depth))
         cores = binned.frame.sparkSession.sparkContext.defaultParallelism
-        shuffled = cores * _SHUFFLED_ROWS_PER_CORE // binned.count
-        return max(1, min(BROADCAST_NODES // 8 // upper_nodes, shuffled))
+        shuffle_allows = cores * _SHUFFLED_ROWS_PER_CORE // binned.count
+        return max(1, min(_UPPER_NODES // upper_nodes, shuffle_allows))
 
 
 @dataclass(frozen=True)
@@ -90,113 +109,55 @@ class ExtraTrees(RandomForest):
 
 
 def _tried_count(max_features: int | float | str | None, features: int) -> int:
-    if max_features in ("sqrt", "log2"):
-        count = int(getattr(math, max_features)(features))
-    elif isinstance(max_features, int):
-        count = max_features
-    else:
-        count = int(float(1 if max_features is None else max_features) * features)
-    return min(max(count, 1), features)
-
-
-class _Rules(NamedTuple):
-    """The random choices of a forest, the same wherever they are evaluated."""
-
-    forest: RandomForest
-    grid: Grid
-    usable: np.ndarray
-    tried_count: int
-
-    def times_drawn(self, tree: int, keys: np.ndarray) -> np.ndarray:
-        if not self.forest.bootstrap:
-            return np.ones(len(keys), np.uint8)
-        drawn = draws(self.forest.random_state, tree, keys)
-        return np.searchsorted(_POISSON_CDF, drawn).astype(np.uint8)
-
-    def can_split(self, nodes: np.ndarray) -> np.ndarray:
-        has_rows = nodes["rows"] >= 2 * self.forest.min_samples_leaf
-        return has_rows & (nodes["depth"] < self.forest.max_depth)
-
-    def tally(self, nodes: np.ndarray, node, label, times, bins) -> Cells:
-        order = self._draws(0, nodes[:, None], self.usable).argpartition(self.tried_count - 1)
-        tried = self.usable[np.sort(order[:, : self.tried_count])]
-        weight = times.astype(float) if self.forest.bootstrap else None
-        return tally(bins, node, label, weight, tried, self.grid.widths)
-
-    def split(self, nodes: np.ndarray, cells: Cells) -> np.ndarray:
-        def cut_draws(node: np.ndarray, feature: np.ndarray) -> np.ndarray:
-            return self._draws(1, nodes[node], feature)
-
-        cuts = cut_draws if self.forest.random_cuts else None
-        return split_nodes(nodes, cells, self.forest.min_samples_leaf, cut_draws=cuts)
-
-    def stored(self, nodes: np.ndarray) -> pa.Table:
-        grid = self.grid
-        means = grid.label_low + grid.label_step * nodes["total"] / np.maximum(nodes["weight"], 1)
-        return node_table(nodes, grid.edges, np.where(nodes["weight"] > 0, means, grid.label_mean))
-
-    def _draws(self, purpose: int, nodes: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        return draws(self.forest.random_state, purpose, nodes["tree_no"], nodes["node_id"], feature)
-
-
-class _Routes(NamedTuple):
-    """The trees so far, whose last nodes are the ``targets`` that rows are wanted for."""
-
-    trees: LinkedTrees
-    targets: np.ndarray
-
-    @classmethod
-    def to(cls, targets: np.ndarray, others: Sequence[np.ndarray]) -> "_Routes":
-        return cls(LinkedTrees.from_growing(np.concatenate([*others, targets])), targets)
-
-    def follow(self, block: Block, rules: _Rules) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per tree, the drawn rows that reach a target: its position, label, times drawn, bins."""
-        first_target = len(self.trees.feature) - len(self.targets)
-        for tree in np.unique(self.targets["tree_no"]).tolist():
-            times = rules.times_drawn(tree, block.key)
-            target = self.trees.leaves(tree, block.bins) - first_target
-            rows = np.flatnonzero((target >= 0) & (times > 0))
-            if len(rows):
-                yield target[rows], block.label[rows], times[rows], block.bins.take(rows, axis=0)
-
-
-def _grow(binned: BinnedRows, rules: _Rules, trees: np.ndarray) -> DataFrame:
+    match max_features:
+        case None:
+            count = features
+        case "sqrt":
+            count = math.sqrt(features)
+        case "log2":
+            count = math.log2(features)
+        case int():
+            count = max_features
+        case share:
+            count = float(share) * features
+    return min(max(int(count), 1), features)
+
+
+def _grow(binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, task_rows: int) -> DataFrame:
     """The stored node table of some trees."""
     spark = binned.frame.sparkSession
-    large, small, settled = new_nodes(trees, 1, 0), np.empty(0, GROWING), np.empty(0, GROWING)
+    large = new_nodes(trees, node_id=1, depth=0)
+    small = settled = np.empty(0, GROWING)
     while len(large):
-        routes = spark.sparkContext.broadcast(_Routes.to(large, [settled, small]))
-        decided = _split_large_nodes(binned, rules, routes, len(large))
+        routes = spark.sparkContext.broadcast(Routes.to(large, [settled, small]))
+        decided = _split_large_nodes(binned, rules, routes)
         routes.destroy()
-        is_child = decided["depth"] > large["depth"][0]
-        is_open = is_child & rules.can_split(decided)
-        is_large = decided["rows"] > rules.forest.task_rows
+        is_open = (decided["depth"] > large["depth"][0]) & rules.can_split(decided)
+        is_large = decided["rows"] > task_rows
         drew_no_rows = large[~np.isin(large["tree_no"], decided["tree_no"])]
         settled = np.concatenate([settled, drew_no_rows, decided[~is_open]])
         small = np.concatenate([small, decided[is_open & ~is_large]])
         large = decided[is_open & is_large]
 
-    nodes = spark.createDataFrame(rules.stored(settled), NODE_SCHEMA).coalesce(1)
+    upper_levels = spark.createDataFrame(rules.stored(settled), NODE_SCHEMA).coalesce(1)
     if not len(small):
-        return materialize(nodes)
-    small = np.sort(small, order=["tree_no", "node_id"])
-    routes = spark.sparkContext.broadcast(_Routes.to(small, [settled]))
-    stored = materialize(nodes.union(_grow_small_nodes(binned, rules, routes, small)))
+        return materialize(upper_levels)
+    small = np.sort(small, order=_IN_TREE_ORDER)
+    routes = spark.sparkContext.broadcast(Routes.to(small, [settled]))
+    stored = materialize(upper_levels.union(_grow_small_nodes(binned, rules, routes, task_rows)))
     routes.destroy()
     return stored
 
 
-def _split_large_nodes(
-    binned: BinnedRows, rules: _Rules, routes: Broadcast, count: int
-) -> np.ndarray:
-    """One level for ``count`` nodes of any size. Returns those nodes, decided, and their children."""
+def _split_large_nodes(binned: BinnedRows, rules: GrowthRules, routes: Broadcast) -> np.ndarray:
+    """One level for nodes of any size. Returns the targets, decided, and their children."""
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, len(rules.grid.edges), _BLOCK_ROWS):
-            for target, *rows in routes.value.follow(block, rules):
-                reached = np.flatnonzero(np.bincount(target))
-                node = np.searchsorted(reached, target)
-                cells = rules.tally(routes.value.targets[reached], node, *rows)
+        for block in blocks(batches, rules.grid.features, _BLOCK_ROWS):
+            for rows in routes.value.follow(block, rules):
+                reached = np.flatnonzero(np.bincount(rows.node))
+                placed = rows._replace(node=np.searchsorted(reached, rows.node))
+                cells = rules.tally(routes.value.targets[reached], placed)
                 yield pa.record_batch(cells._replace(node=reached[cells.node])._asdict())
 
     def choose_cuts(summed: pa.Table) -> pa.Table:
@@ -207,65 +168,54 @@ def _split_large_nodes(
         children = rules.split(nodes, cells._replace(node=node))
         return pa.table({"nodes": [nodes.tobytes(), children.tobytes()]})
 
-    nodes_per_group = max(1, _CELLS_PER_GROUP // (rules.tried_count * rules.forest.max_bins))
+    cells_per_node = rules.tried_features * rules.grid.widths.max()
     decided = (
         binned.frame.mapInArrow(tally_partition, _CELL_SCHEMA)
         .groupBy("node", "feature", "bin")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
-        .groupBy(F.expr(f"node div {nodes_per_group}"))
+        .groupBy(F.expr(f"node div {math.ceil(_CELLS_PER_GROUP / cells_per_node)}"))
         .applyInArrow(choose_cuts, "nodes binary")
     )
     nodes = np.frombuffer(b"".join(decided.toArrow()["nodes"].to_pylist()), GROWING)
-    return np.sort(nodes, order=["tree_no", "node_id"])
+    return np.sort(nodes, order=_IN_TREE_ORDER)
 
 
 def _grow_small_nodes(
-    binned: BinnedRows, rules: _Rules, routes: Broadcast, small: np.ndarray
+    binned: BinnedRows, rules: GrowthRules, routes: Broadcast, task_rows: int
 ) -> DataFrame:
-    """Shuffle the rows of neighbouring small nodes together and grow their subtrees there."""
-    features, task_rows = len(rules.grid.edges), rules.forest.task_rows
-    layout = np.dtype([("target", "i4"), ("label", "i4"), ("times", "u1"), ("bins", "u1", features)])
+    """Shuffle the rows of neighbouring small nodes together and grow their subtrees there.
 
-    def groups_of(nodes: np.ndarray) -> np.ndarray:
-        return ((np.cumsum(nodes["rows"]) - nodes["rows"]) // task_rows).astype(np.int32)
+    The rows that one block sends to one group travel as a single parcel of packed bytes.
+    """
+    features = rules.grid.features
+    layout = np.dtype([("node", "i4"), ("label", "i4"), ("times", "u1"), ("bins", "u1", features)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group_of = groups_of(routes.value.targets)
+        group_of = _groups(routes.value.targets, task_rows)
         for block in blocks(batches, features, _BLOCK_ROWS):
-            for target, *columns in routes.value.follow(block, rules):
-                rows = np.rec.fromarrays([target, *columns], layout)
-                order = np.argsort(group_of[target], kind="stable")
-                groups, starts = np.unique(group_of[target[order]], return_index=True)
-                parcels = [part.tobytes() for part in np.split(rows.take(order), starts[1:])]
+            for rows in routes.value.follow(block, rules):
+                order = np.argsort(group_of[rows.node], kind="stable")
+                packed = np.rec.fromarrays(rows, layout).take(order)
+                groups, starts = np.unique(group_of[packed["node"]], return_index=True)
+                parcels = [part.tobytes() for part in np.split(packed, starts[1:])]
                 yield pa.record_batch({"group": groups, "parcel": parcels})
 
     def grow(parcels: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), layout)
-        first, last = rows["target"].min(), rows["target"].max()
+        packed = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), layout)
+        first, last = packed["node"].min(), packed["node"].max()
         roots = routes.value.targets[first : last + 1].copy()
-        columns = rows["label"].astype(float), rows["times"], np.ascontiguousarray(rows["bins"])
-        return rules.stored(_grow_subtrees(rules, roots, rows["target"] - first, *columns))
+        label, bins = packed["label"].astype(float), np.ascontiguousarray(packed["bins"])
+        rows = NodeRows(packed["node"] - first, label, packed["times"], bins)
+        return rules.stored(rules.grow_subtrees(roots, rows))
 
-    groups = int(groups_of(small)[-1]) + 1
+    groups = int(_groups(routes.value.targets, task_rows)[-1]) + 1
     cores = binned.frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(groups, max(cores, groups // _GROUPS_PER_TASK))
     parcels = binned.frame.mapInArrow(pack, "group int, parcel binary")
     return parcels.repartitionById(tasks, "group").groupBy("group").applyInArrow(grow, NODE_SCHEMA)
 
 
-def _grow_subtrees(rules: _Rules, nodes: np.ndarray, node, label, times, bins) -> np.ndarray:
-    """``nodes`` and all their descendants, given every row that reaches them."""
-    grown = []
-    while len(nodes):
-        children = rules.split(nodes, rules.tally(nodes, node, label, times, bins))
-        is_open = rules.can_split(children)
-        grown += [nodes, children[~is_open]]
-
-        onward = np.full((len(nodes), 2), -1)
-        onward[nodes["feature"] != LEAF] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
-        tested = bins.take(np.arange(len(bins)) * bins.shape[1] + nodes["feature"].take(node))
-        node = onward.take(2 * node + (tested > nodes["bin"].take(node)))
-        rows = np.flatnonzero(node >= 0)
-        node, label, times, bins = (part.take(rows, axis=0) for part in (node, label, times, bins))
-        nodes = children[is_open]
-    return np.concatenate(grown)
+def _groups(nodes: np.ndarray, task_rows: int) -> np.ndarray:
+    """Each node's group. A new group starts whenever another ``task_rows`` rows are reached."""
+    rows_before = np.cumsum(nodes["rows"]) - nodes["rows"]
+    return (rows_before // task_rows).astype(np.int32)

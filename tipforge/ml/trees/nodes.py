@@ -28,6 +28,7 @@ GROWING = np.dtype(
         ("gain", "f8"),
     ]
 )
+DEEPEST_NODE = 61
 
 
 def new_nodes(tree_no, node_id, depth) -> np.ndarray:

@@ -180,9 +180,8 @@ def retention(
 ) -> DataFrame:
     """How many rows of each dataset are left after each cleaning step; zeros for an empty one."""
     counts = ("rows_before", "card_rows", "valid_rows", "rows_after")
-    before = _typed(trips).selectExpr(
-        "dataset", "1", f"if({bounds.rules()['card']}, 1, 0)", f"if({bounds.condition()}, 1, 0)", "0"
-    )
+    is_card, is_valid = f"if({bounds.rules()['card']}, 1, 0)", f"if({bounds.condition()}, 1, 0)"
+    before = _typed(trips).selectExpr("dataset", "1", is_card, is_valid, "0")
     after = clean(trips, bounds).selectExpr("dataset", "0", "0", "0", "1")
     listed = small_frame(
         trips.sparkSession,

@@ -56,7 +56,9 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
 
 
-def numbered_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def numbered_values(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and numeric column: ``keep``, ``column_no`` and a double ``value``.
 
     Aggregating this form compiles to one short loop. A set of aggregates per column compiles to
@@ -70,8 +72,8 @@ def numbered_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str
 
 def name_columns(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``column_no`` by ``column_name``. Numbers group faster, so this is best done last."""
-    named = f"array({literals(columns)})[column_no] AS column_name"
-    return numbered.selectExpr(*(named if c == "column_no" else quoted(c) for c in numbered.columns))
+    name = F.expr(f"array({literals(columns)})[column_no]")
+    return numbered.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -56,8 +56,9 @@ def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     def summarise(batch: pa.RecordBatch) -> Moments:
         return _batch_moments(as_matrix(batch.column(0), width))
 
-    moments = reduce_batches(vectors.toDF("vector"), summarise, _merge)
-    return moments or _batch_moments(np.empty((0, width)))
+    of_no_rows = _batch_moments(np.empty((0, width)))
+    size = sum(matrix.nbytes for matrix in of_no_rows)
+    return reduce_batches(vectors.toDF("vector"), summarise, _merge, size) or of_no_rows
 
 
 def _batch_moments(matrix: np.ndarray) -> Moments:

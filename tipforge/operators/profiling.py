@@ -58,12 +58,18 @@ def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
         F.expr("sum(gap * rows) AS gaps"),
         F.expr("sum(gap * gap * rows) AS squares"),
     )
+    mean_gap = "try_divide(gaps, value_count)"
     return sums.selectExpr(
         *keys,
-        *("null_count", "value_count", "zero_count", "distinct_count"),
-        "p50 + try_divide(gaps, value_count) AS mean_value",
-        "sqrt(try_divide(squares - gaps * try_divide(gaps, value_count), value_count - 1)) std_value",
-        *("min_value", *QUARTILES, "max_value"),
+        "null_count",
+        "value_count",
+        "zero_count",
+        "distinct_count",
+        f"p50 + {mean_gap} AS mean_value",
+        f"sqrt(try_divide(squares - gaps * {mean_gap}, value_count - 1)) AS std_value",
+        "min_value",
+        *QUARTILES,
+        "max_value",
     )
 
 
@@ -130,7 +136,7 @@ def correlations_with(frame: DataFrame, features: Sequence[str], target: str) ->
 
 
 def correlation_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The correlation matrix in long form, each entry on the rows where both columns are present."""
+    """The correlation matrix in long form, each pair on the rows where both are present."""
     moments = column_moments(frame, columns)
     counts, correlations = moments.count.tolist(), moments.correlation().tolist()
     rows = [

@@ -64,7 +64,10 @@ def exact_quantiles(
 
 
 def with_quantiles(
-    summary: DataFrame, quantiles: dict[tuple, list[float]], names: Collection[str], by: Sequence[str]
+    summary: DataFrame,
+    quantiles: dict[tuple, list[float]],
+    names: Collection[str],
+    by: Sequence[str],
 ) -> DataFrame:
     """Add the result of ``exact_quantiles`` to a ``summary`` with one row per ``by`` group."""
     if not by:

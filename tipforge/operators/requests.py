@@ -22,17 +22,21 @@ def parse_bodies(
     is ``invalid`` and has only nulls; it never fails the job.
     """
     kept = [quoted(name) for name in requests.columns if name != body]
-    columns = {key: quoted(key.lower()) for key in fields}
-    parsed = requests.withColumn("_parsed", parse_sealed(body, fields))
-    # Behind a generator, later filters and projections cannot copy the parser into every field.
-    verdict = f"struct({is_one_object('_parsed', body)} AS _is_object, get(_parsed, 0) AS _sent)"
     sent = {key: f"_sent.{quoted(key)}" for key in fields}
-    values = (f"{typed_value(sent[k], kind, body, k)} AS {columns[k]}" for k, kind in fields.items())
-    split = parsed.selectExpr(*kept, quoted(body), f"inline(array({verdict}))")
-    typed = split.selectExpr("*", *values)
-    misfits = " OR ".join(f"({columns[key]} IS NULL AND {sent[key]} IS NOT NULL)" for key in fields)
-    return typed.selectExpr("*", f"_is_object AND NOT ({misfits}) AS _ok").selectExpr(
+    typed = {key: quoted(key.lower()) for key in fields}
+
+    # Behind a generator, later filters and projections cannot copy the parser into every field.
+    outcome = f"struct({is_one_object('_parsed', body)} AS _is_object, get(_parsed, 0) AS _sent)"
+    parsed = requests.withColumn("_parsed", parse_sealed(body, fields)).selectExpr(
+        *kept, quoted(body), f"inline(array({outcome}))"
+    )
+    converted = parsed.selectExpr(
+        "*",
+        *(f"{typed_value(sent[key], fields[key], body, key)} AS {typed[key]}" for key in fields),
+    )
+    misfit = " OR ".join(f"({typed[key]} IS NULL AND {sent[key]} IS NOT NULL)" for key in fields)
+    return converted.selectExpr("*", f"_is_object AND NOT ({misfit}) AS _ok").selectExpr(
         *kept,
         f"if(_ok, '{OK}', '{INVALID}') AS status",
-        *(f"if(_ok, {column}, NULL) AS {column}" for column in columns.values()),
+        *(f"if(_ok, {column}, NULL) AS {column}" for column in typed.values()),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.functions.sql_text import literals
@@ -31,8 +31,9 @@ def current_entries(events: DataFrame) -> DataFrame:
 def run_table(entries: DataFrame) -> DataFrame:
     """One row per run with its main tags and validation metrics, from ``current_entries``."""
 
-    def entry(kind: str, name: str, value: str):
-        return F.expr(f"max(if(kind = '{kind}' AND entry_name = '{name}', {value}, NULL)) AS {name}")
+    def entry(kind: str, name: str, value: str) -> Column:
+        is_entry = f"kind = '{kind}' AND entry_name = '{name}'"
+        return F.expr(f"max(if({is_entry}, {value}, NULL)) AS {name}")
 
     return entries.groupBy("run_id").agg(
         *(entry("tag", name, "text_value") for name in RUN_TAGS),

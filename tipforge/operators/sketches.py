@@ -12,7 +12,7 @@ from tipforge.functions.sql_text import literals, quoted
 _DISTINCT_BITS = 14
 
 # A KLL sketch (Karnin, Lang and Liberty 2016) of size k misplaces a rank by a share of about 1 / k.
-# Sizes are chosen for an eighth of the allowed error, which makes exceeding it practically impossible.
+# Sizes aim at an eighth of the allowed error, so exceeding it is practically impossible.
 _SAFETY = 8
 
 
@@ -26,9 +26,10 @@ def sketch_columns(
     """One row per ``by`` group and ``column_name``, from a single scan.
 
     ``value_count``, ``mean_value``, ``min_value`` and ``max_value`` are exact. ``approx_distinct``
-    and the array ``quantiles`` at the given ``shares`` are estimates. The tasks' sketches are merged
-    in two steps, so no task receives one from every partition.
+    and the array ``quantiles`` at the given ``shares`` are estimates. The tasks' sketches are
+    merged in two steps, so no task receives one from every partition.
     """
+    size = math.ceil(_SAFETY / rank_error)
 
     def sketches(column: str) -> str:
         value = f"(nanvl(double({quoted(column)}), NULL) + 0D)"
@@ -39,7 +40,6 @@ def sketch_columns(
             f" kll_sketch_agg_double({value}, {size}) AS ranks) AS {quoted(column)}"
         )
 
-    size = math.ceil(_SAFETY / rank_error)
     lanes = frame.sparkSession.sparkContext.defaultParallelism
     laned = frame.withColumn("_lane", F.spark_partition_id() % lanes).groupBy(*by, "_lane")
     partial = laned.agg(*(F.expr(sketches(column)) for column in columns))
@@ -53,4 +53,6 @@ def sketch_columns(
         F.expr(f"kll_merge_agg_double(part.ranks, {size}) AS ranks"),
     )
     quantiles = f"kll_sketch_get_quantile_double(ranks, array({literals(shares)}))"
-    return merged.selectExpr("* EXCEPT (ranks)", f"if(value_count > 0, {quantiles}, NULL) quantiles")
+    return merged.selectExpr(
+        "* EXCEPT (ranks)", f"if(value_count > 0, {quantiles}, NULL) AS quantiles"
+    )

@@ -14,17 +14,19 @@ from tipforge.operators.columns import numeric_columns
 from tipforge.operators.ingest import add_boroughs, add_lineage
 from tipforge.operators.profiling import correlation_table, describe, histograms
 from tipforge.operators.quality import REPORT_COLUMNS, quality_report
-from tipforge.operators.quality_suites import TRIP_CHECKS
+from tipforge.operators.quality_suites import TRIP_CHECKS, run_declared_suite
 from tipforge.operators.splits import TEST, TRAIN, TRAIN_PERIOD, VALIDATION
 from tipforge.plans.settings import FeatureTableSettings, Settings
 from tipforge.schema import BASE_FIELDS, MODELING, RECORD_NO, TRIP_ID
 from tipforge.sources.feature_store import FeatureStore, FeatureTable, TableDefinition
 from tipforge.sources.monthly_files import files_of_years, list_monthly_files, read_monthly_files
+from tipforge.sources.quality_rules import read_rules
 from tipforge.sources.workspace import Workspace
 from tipforge.sources.zone_lookup import read_zone_lines
 
 logger = logging.getLogger(__name__)
 
+FEATURE_TABLE_REPORT = "feature_table_report"
 HISTOGRAM_BINS = 20
 
 
@@ -58,9 +60,14 @@ def check_quality(workspace: Workspace, settings: Settings) -> None:
     """Write a quality report per dataset. Failed checks are warnings and never stop the job."""
 
     def check(dataset: str) -> None:
-        report = quality_report(workspace.table(staged(dataset)), BASE_FIELDS, TRIP_CHECKS)
-        stored = workspace.write_report(quality_of(dataset), report.select(*REPORT_COLUMNS))
-        warn_of_failures(stored, dataset)
+        trips = workspace.table(staged(dataset))
+        report = quality_report(trips, BASE_FIELDS, TRIP_CHECKS).select(*REPORT_COLUMNS)
+        order = ("success", "expectation_type", "column_name")
+        warn_of_failures(workspace.write_report(quality_of(dataset), report, *order), dataset)
+        if settings.quality_suite_file:
+            rules = read_rules(workspace.spark, settings.quality_suite_file)
+            outcomes = run_declared_suite(trips, rules)
+            workspace.write_report(f"quality_suite_{dataset}", outcomes, "rule_no")
 
     map_concurrently(workspace.spark, check, settings.years)
 
@@ -80,9 +87,10 @@ def clean_trips(workspace: Workspace, settings: Settings) -> None:
         before, after = workspace.row_count(staged(dataset)), workspace.row_count(cleaned(dataset))
         percent = 100 * after / before if before else 0.0
         logger.info("Cleaning keeps %d of %d %s rows (%.1f%%).", after, before, dataset, percent)
-        return {"dataset": dataset, "rows_before": before, "rows_after": after, "percent_kept": percent}
+        return {"rows_before": before, "rows_after": after, "percent_kept": percent}
 
-    workspace.write_json("cleaning_report", map_concurrently(workspace.spark, clean, settings.years))
+    reports = map_concurrently(workspace.spark, clean, settings.years)
+    workspace.write_json("cleaning_report", dict(zip(settings.years, reports, strict=True)))
 
 
 def feature_store(workspace: Workspace, settings: Settings) -> FeatureStore:
@@ -106,7 +114,7 @@ def publish_features(workspace: Workspace, settings: Settings) -> None:
         [(status, rows, chosen.name, chosen.version, message)],
         "status string, rows long, feature_group string, version int, message string",
     )
-    workspace.write_report("feature_table_report", report)
+    workspace.write_report(FEATURE_TABLE_REPORT, report)
 
 
 def attach_profiles(table: FeatureTable, settings: FeatureTableSettings) -> None:
@@ -144,5 +152,5 @@ def split_train_validation(workspace: Workspace, settings: Settings) -> None:
     period = workspace.table(TRAIN_PERIOD)
     sides = splits.cut_at(period, settings.splits.validation_from, TRAIN, VALIDATION)
     workspace.write_tables(
-        {name: splits.separate_label(rows, RECORD_NO, settings.label) for name, rows in sides.items()}
+        {name: splits.separate_label(sides[name], RECORD_NO, settings.label) for name in sides}
     )

@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable
 
+from tipforge.cluster.scratch import temporary_tables
 from tipforge.plans import data_stages, experiments, incremental, model_stages, study
 from tipforge.plans.settings import Settings
 from tipforge.sources.versions import VersionedFolder
@@ -82,7 +83,8 @@ def run_job(
         logger.info("%s stage %s.", "Reusing" if reused[name] else "Running", name)
         if not reused[name]:
             progress.start(name)
-            STAGES[name](workspace, settings)
+            with temporary_tables(workspace.spark):
+                STAGES[name](workspace, settings)
             progress.finish(name)
     return reused
 

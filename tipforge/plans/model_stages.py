@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tipforge.cluster.threads import run_concurrently
 from tipforge.drift.monitor import Comparison, Inputs
 from tipforge.ml.elimination import eliminate_features
-from tipforge.ml.encoder import CATEGORICAL, NUMERIC, Encoder, feature_columns, profile_inputs
+from tipforge.ml.encoder import Encoder, Preprocessor, feature_columns, input_roles
 from tipforge.ml.regressors import Candidate, load_model
 from tipforge.ml.scoring import TipModel
 from tipforge.ml.search import search
@@ -67,10 +67,8 @@ def save_model(workspace: Workspace, model: TipModel, name: str = MODEL) -> None
 def fit_encoder(workspace: Workspace, settings: Settings) -> None:
     """Learn the encoding from the training rows; save it with its inputs and ordered features."""
     inputs = workspace.table(TRAIN).select("inputs.*").drop(*settings.non_inputs)
-    profiles = profile_inputs(inputs, inputs.columns)
-    save_encoder(workspace, Encoder.from_profiles(profiles))
-    roles = {role: [p.name for p in profiles if p.role == role] for role in (NUMERIC, CATEGORICAL)}
-    workspace.write_json(INPUTS, roles)
+    save_encoder(workspace, Preprocessor(inputs.columns).fit(inputs))
+    workspace.write_json(INPUTS, Inputs(*input_roles(inputs, inputs.columns))._asdict())
 
 
 def _encode(workspace: Workspace, settings: Settings, trips: DataFrame) -> DataFrame:
@@ -126,7 +124,8 @@ def select_model(workspace: Workspace, settings: Settings) -> None:
 
 
 def _choice(source: str, name: str, candidate: Candidate) -> dict:
-    return {"source": source, "name": name, "type": candidate.type, "params": candidate.all_params()}
+    params = candidate.all_params()
+    return {"source": source, "name": name, "type": candidate.type, "params": params}
 
 
 def _compare_candidates(workspace: Workspace, settings: Settings, data: TrainingSet) -> dict:
@@ -175,16 +174,17 @@ def train_model(workspace: Workspace, settings: Settings) -> None:
     candidate = _selected_candidate(record, settings)
     with training_set(workspace, settings, record["features"]) as data:
         fit = evaluate(record["name"], candidate, data, validation, median=True)
-    predicted = residuals(fit.model.transform(validation), label=settings.label)
+    model, explanation = fit.model, settings.explanation
+    predicted = residuals(model.transform(validation), label=settings.label)
     run_concurrently(
         workspace.spark,
-        lambda: save_model(workspace, TipModel(load_encoder(workspace), fit.model)),
+        lambda: save_model(workspace, TipModel(load_encoder(workspace), model)),
         lambda: workspace.write_json(METRICS, fit.flat_metrics() | fit.to_record()),
         lambda: workspace.write_table(VALIDATION_PREDICTIONS, predicted),
         lambda: run_log(workspace, settings).record(fit.to_run("training", label=settings.label)),
-        lambda: write_explanations(workspace, fit.model, data.frame, validation, settings.explanation),
+        lambda: write_explanations(workspace, model, data.frame, validation, explanation),
     )
-    fit.model.discard()
+    model.discard()
 
 
 def predict(workspace: Workspace, settings: Settings) -> None:
@@ -206,7 +206,8 @@ def detect_drift(workspace: Workspace, settings: Settings) -> None:
     """Compare the clean holdout with the training rows; write its encoding, report and summary."""
     baseline = workspace.table(TRAIN).select(RECORD_NO, "inputs.*")
     current = workspace.table(cleaned(HOLDOUT))
-    comparison = Comparison(baseline, current, Inputs(**workspace.read_json(INPUTS)), settings.drift)
+    inputs = Inputs(**workspace.read_json(INPUTS))
+    comparison = Comparison(baseline, current, inputs, settings.drift)
     encoder = load_encoder(workspace).restricted_to(current.columns)
     report, _ = run_concurrently(
         workspace.spark,

@@ -100,13 +100,16 @@ class ExperimentSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """The run log and the model registry lie in the workspace unless ``tracking_folder`` is set.
+    """All settings of all jobs.
 
-    Streams recognise a repeat for good unless ``remember_repeats_for`` names a period.
+    ``quality_suite_file`` names further checks to run beside the standard ones. The run log and the
+    model registry lie in the workspace unless ``tracking_folder`` is set. Streams recognise a
+    repeat for good unless ``remember_repeats_for`` names a period.
     """
 
     raw_folder: str | None = None
     zone_file: str | None = None
+    quality_suite_file: str | None = None
     tracking_folder: str | None = None
     remember_repeats_for: str | None = None
     years: DatasetYears = field(default_factory=lambda: dict(DEFAULT_YEARS))

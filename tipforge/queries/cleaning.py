@@ -46,7 +46,7 @@ def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips delivered more than once. Those with a ``file_count`` above 1 survive cleaning twice."""
+    """Trips delivered more than once. Cleaning keeps one copy in each of ``file_count`` files."""
     return cleaning.repeated_deliveries(read_table(spark, data_dir, "trips"))
 
 

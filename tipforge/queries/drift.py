@@ -111,6 +111,18 @@ def drift_by_size_chunks(spark: SparkSession, data_dir: str, size: int = 500) ->
     )
 
 
+def drift_by_number_chunks(spark: SparkSession, data_dir: str, number: int = 10) -> DataFrame:
+    """Alerts on equally many chunks per side, by the distances that need no bins."""
+    settings = DriftSettings(
+        chunk_number=number,
+        continuous_methods=CUMULATIVE_METHODS,
+        categorical_methods=["l_infinity"],
+    )
+    sides = stored_splits(spark, data_dir, TRAIN, HOLDOUT)
+    report = Comparison(*sides, ALL_INPUTS, settings).report()
+    return report.drop("drift_method", "period", "lower_threshold")
+
+
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's valid requests differ from the training rows, and what they leave out."""
     [train] = stored_splits(spark, data_dir, TRAIN)

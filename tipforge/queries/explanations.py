@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tipforge.ml.explain import shap_values
 from tipforge.ml.model import RegressionModel
 from tipforge.operators.splits import VALIDATION
-from tipforge.plans.explanations import write_importances, write_shap_summary
+from tipforge.plans.candidates import SELECTION_CANDIDATES
+from tipforge.plans.explanations import (
+    IMPORTANCES,
+    SHAP_SUMMARY,
+    write_explanations,
+    write_importances,
+    write_shap_summary,
+)
 from tipforge.queries.fitting import RIDGE
 from tipforge.queries.inputs import clean_rows, deployed_model, encoded_splits, new_workspace
 from tipforge.schema import RECORD_NO
@@ -44,6 +51,15 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("rows_explained")
 
 
+def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the configured boosted trees; each feature's importance beside its mean Shapley value."""
+    splits, workspace = encoded_splits(spark, data_dir), new_workspace(spark)
+    model = splits.fit(SELECTION_CANDIDATES["hist_gradient_boosting"])
+    write_explanations(workspace, model, splits.train, splits.validation)
+    importances = workspace.table(IMPORTANCES).drop("place")
+    return importances.join(workspace.table(SHAP_SUMMARY), "feature")
+
+
 def _forest_and_validation(spark: SparkSession, data_dir: str) -> tuple[RegressionModel, DataFrame]:
     model = deployed_model(spark, data_dir)
     return model.regressor, model.encode(clean_rows(spark, data_dir, VALIDATION), [RECORD_NO])

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipforge.cluster.bounded import broadcast_if_small
 from tipforge.cluster.scratch import materialize, scratch_folder
+from tipforge.cluster.threads import map_concurrently
 from tipforge.functions.sql_text import literals
 from tipforge.functions.timestamps import Instant
 from tipforge.functions.trip_features import DERIVED_FEATURES
 from tipforge.operators import profiling
 from tipforge.operators.cleaning import number_trips
+from tipforge.operators.columns import union_by_name
 from tipforge.operators.splits import TEST, TRAIN, VALIDATION
 from tipforge.operators.upserts import TABLE_NAME, commit_effects, latest_per_key, live_commits
 from tipforge.plans import data_stages
@@ -25,8 +27,9 @@ from tipforge.schema import (
     TRIP_ID,
     ZONE_IDS,
 )
-from tipforge.sources.feature_store import FeatureStore, TableDefinition
+from tipforge.sources.feature_store import FeatureStore, FeatureTable, TableDefinition
 from tipforge.sources.tables import read_table
+from tipforge.sources.workspace import Workspace
 
 # How the rows sent with the logged commits are keyed and ordered, and the features they carry.
 LOGGED_ROWS = TableDefinition([TRIP_ID], PICKUP, tie_breakers=["commit_no", "entry_no"])
@@ -35,13 +38,28 @@ LOGGED_FEATURES = (*ZONE_IDS, "passenger_count", "trip_distance", "fare_amount",
 
 def publish_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean modelling trips with their profiles, and read the table back."""
-    workspace, settings = new_workspace(spark), Settings().updated(feature_table={"enabled": True})
-    trips = clean_rows(spark, data_dir, TRAIN, VALIDATION, TEST)
+    workspace = _workspace_with_clean_trips(spark, data_dir)
+    settings = Settings().updated(feature_table={"enabled": True})
+    data_stages.publish_features(workspace, settings)
+    return data_stages.feature_store(workspace, settings).read_all()
+
+
+def feature_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing the clean modelling trips reports, first switched off and then on."""
+    workspace, reports = _workspace_with_clean_trips(spark, data_dir), []
+    for enabled in (False, True):
+        settings = Settings().updated(feature_table={"enabled": enabled})
+        data_stages.publish_features(workspace, settings)
+        reports.append(workspace.table(data_stages.FEATURE_TABLE_REPORT))
+    return union_by_name(reports)
+
+
+def _workspace_with_clean_trips(spark: SparkSession, data_dir: str) -> Workspace:
+    workspace, trips = new_workspace(spark), clean_rows(spark, data_dir, TRAIN, VALIDATION, TEST)
     columns = (RECORD_NO, *BASE_FIELDS, *LINEAGE, *BOROUGHS, *DERIVED_FEATURES)
     numbered = number_trips(trips.select(*columns)).select(TRIP_ID, *columns)
     workspace.write_table(data_stages.cleaned(MODELING), numbered)
-    data_stages.publish_features(workspace, settings)
-    return data_stages.feature_store(workspace, settings).read_all()
+    return workspace
 
 
 def prepare_study_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +99,16 @@ def feature_table_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histograms(rows, LOGGED_FEATURES, data_stages.HISTOGRAM_BINS, TABLE_NAME)
 
 
+def feature_table_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlations among the features of each stored table."""
+
+    def correlate(table: FeatureTable) -> DataFrame:
+        return table.with_name(profiling.correlation_table(table.read(), LOGGED_FEATURES))
+
+    tables = _store_with_all_commits(spark, data_dir).tables()
+    return union_by_name(map_concurrently(spark, correlate, tables))
+
+
 def _commit_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("feature_commits", "feature_rows")]
 

@@ -1,11 +1,13 @@
 """Splitting trips by time and encoding them for a model."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tipforge.cluster.bounded import small_frame
 from tipforge.functions.sql_text import literal
 from tipforge.functions.timestamps import time_literal
-from tipforge.ml.encoder import Encoder, profile_inputs
+from tipforge.ml.encoder import Encoder, Preprocessor, profile_inputs
 from tipforge.operators.columns import union_tagged
 from tipforge.operators.splits import (
     TEST,
@@ -84,12 +86,13 @@ def fit_preprocessor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role, fill value and scale of each raw trip field, learned from uncleaned training trips."""
     fields = [name for name in TRIP_FIELDS if name not in (PICKUP, DROPOFF, LABEL)]
     profiles = profile_inputs(_before_validation(read_table(spark, data_dir, "trips")), fields)
+    rows = (
+        {"column_name": p.name, "feature_role": p.role, "dropped": p.dropped, **asdict(p)}
+        for p in profiles
+    )
     return small_frame(
         spark,
-        (
-            (p.name, p.role, p.null_count, p.dropped, p.fill_number, p.center, p.spread, p.fill_text)
-            for p in profiles
-        ),
+        rows,
         "column_name string, feature_role string, null_count long, dropped boolean,"
         " fill_number double, center double, spread double, fill_text string",
     )
@@ -100,11 +103,10 @@ def one_hot_encode(
 ) -> DataFrame:
     """Every trip's filled ``category`` and its ``onehot`` over the training period's values."""
     trips = read_table(spark, data_dir, "trips")
-    [profile] = profile_inputs(_before_validation(trips), [column])
-    encoder = Encoder.from_profiles([profile])
+    encoder = Preprocessor([column]).fit(_before_validation(trips))
     return encoder.encode(trips, [RECORD_NO, column]).selectExpr(
         RECORD_NO,
-        f"coalesce({column}, {literal(profile.fill_text)}) AS category",
+        f"coalesce({column}, {literal(encoder.fill_category(column))}) AS category",
         f"{encoder.indicator_array(column)} AS onehot",
     )
 

@@ -33,8 +33,13 @@ def quality_with_absent_columns(spark: SparkSession, data_dir: str) -> DataFrame
     report = materialize(quality_report(export, BASE_FIELDS, TRIP_CHECKS))
     warn_of_failures(report, "The export")
     return report.select(
-        *("expectation_type", "column_name", "success", "severity"),
-        *("unexpected_count", "unexpected_percent", "missing_columns"),
+        "expectation_type",
+        "column_name",
+        "success",
+        "severity",
+        "unexpected_count",
+        "unexpected_percent",
+        "missing_columns",
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tipforge.cluster.bounded import small_frame
 from tipforge.cluster.scratch import materialize, scratch_folder
 from tipforge.ml.encoder import Preprocessor
-from tipforge.ml.scoring import TipModel, score_with
+from tipforge.ml.external import score_with
+from tipforge.ml.scoring import TipModel
 from tipforge.ml.training_set import TrainingSet
 from tipforge.operators.chunking import CalendarChunker
 from tipforge.operators.columns import nan_to_null

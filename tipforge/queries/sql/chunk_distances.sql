@@ -23,7 +23,8 @@ WITH counts AS (
     WHERE base_count > 0 AND value_count > 0 AND a + b > 0
 ), distances AS (
     SELECT split, chunking, chunk_key, column_name,
-           sqrt(abs(sum(p * log2(if(p > 0, p / m, 1)) + q * log2(if(q > 0, q / m, 1)))) / 2) AS value,
+           sqrt(abs(sum(p * log2(if(p > 0, p / m, 1)) + q * log2(if(q > 0, q / m, 1)))) / 2)
+               AS value,
            sqrt(sum((sqrt(p) - sqrt(q)) ** 2) / 2) AS hellinger, max(abs(p - q)) AS l_infinity,
            sum((a - expected_a) ** 2 / expected_a + (b - expected_b) ** 2 / expected_b)
                AS chi_squared

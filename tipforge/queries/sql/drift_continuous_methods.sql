@@ -9,11 +9,13 @@ WITH months AS (
     FROM months
     JOIN numeric_inputs USING (column_name)
     WHERE x IS NOT NULL AND hellinger IS NOT NULL
-      AND (split = 'train' OR split = 'holdout' AND strftime(lpep_pickup_datetime, '%Y-%m') = chunk_key)
+      AND (split = 'train'
+           OR split = 'holdout' AND strftime(lpep_pickup_datetime, '%Y-%m') = chunk_key)
     GROUP BY ALL
 ), gaps AS (
     SELECT chunk_key, column_name, coalesce(lead(x) OVER rising - x, 0) AS width,
-           abs(sum(a) OVER rising / sum(a) OVER whole - sum(b) OVER rising / sum(b) OVER whole) AS gap
+           abs(sum(a) OVER rising / sum(a) OVER whole - sum(b) OVER rising / sum(b) OVER whole)
+               AS gap
     FROM grid
     WINDOW whole AS (PARTITION BY chunk_key, column_name),
            rising AS (PARTITION BY chunk_key, column_name ORDER BY x)

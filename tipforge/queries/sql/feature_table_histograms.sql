@@ -7,7 +7,7 @@ WITH binned AS (
     WINDOW feature AS (PARTITION BY feature_group, group_version, column_name)
 ), bins AS (
     SELECT *, unnest(range(if(low = high, 1, 20)))::INTEGER AS bin_no
-    FROM (SELECT DISTINCT * EXCLUDE (x, bin_no) FROM binned)
+    FROM (SELECT DISTINCT * EXCLUDE (trip_id, x, bin_no) FROM binned)
 )
 SELECT feature_group, group_version, column_name, bins.bin_no,
        low + bins.bin_no * (high - low) / 20 AS bin_low,

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tipforge.cluster import files
 from tipforge.cluster.bounded import collect_bounded
@@ -44,9 +44,11 @@ class TableDefinition:
     def described(self, schema: StructType) -> StructType:
         """The schema with each column's description as its comment."""
         comments = {name: {"comment": text} for name, text in self.column_descriptions.items()}
-        return StructType(
-            [StructField(f.name, f.dataType, True, comments.get(f.name, f.metadata)) for f in schema]
-        )
+        described = StructType()
+        for column in schema:
+            metadata = column.metadata | comments.get(column.name, {})
+            described.add(column.name, column.dataType, metadata=metadata)
+        return described
 
 
 @dataclass(frozen=True)
@@ -105,12 +107,13 @@ class FeatureTable:
     ) -> None:
         """Make parts that are already written, each with unique keys, visible as one commit."""
         previous = self._log.latest()
+        applied = previous["applied"] if previous else {}
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
         state = dataclasses.asdict(commit) | {
             "committed_at": commit.committed_at or now,
             "definition": dataclasses.asdict(definition),
             "schema": definition.described(schema).jsonValue(),
-            "applied": (previous["applied"] if previous else {}) | {commit.writer: commit.commit_no},
+            "applied": applied | {commit.writer: commit.commit_no},
             "added": added,
             "parts": added,
         }
@@ -138,6 +141,11 @@ class FeatureTable:
                 state = commit | {"parts": state["parts"] + commit["added"]}
         return self._rows(state)
 
+    def with_name(self, frame: DataFrame) -> DataFrame:
+        """A frame about this table, led by ``feature_group`` and ``group_version``."""
+        name = f"{literal(self.name)} AS feature_group", f"{self.version} AS group_version"
+        return frame.selectExpr(*name, "*")
+
     def _current_state(self) -> dict:
         state = self._log.latest()
         if state is None:
@@ -183,12 +191,7 @@ class FeatureStore:
         tables = self.tables()
         if not tables:
             raise FileNotFoundError(f"There is no feature table in {self.root}.")
-        return union_by_name(
-            table.read(as_of).selectExpr(
-                f"{literal(table.name)} AS feature_group", f"{table.version} AS group_version", "*"
-            )
-            for table in tables
-        )
+        return union_by_name(table.with_name(table.read(as_of)) for table in tables)
 
     def apply_log(self, commits: DataFrame, rows: DataFrame, definition: TableDefinition) -> None:
         """Apply a table of commits in order; ``rows`` name theirs by ``commit_no``."""

@@ -11,7 +11,9 @@ from tipforge.streaming.endpoints import StreamFolder
 from tipforge.streaming.repeats import first_arrivals
 
 
-def answer_stream(requests: DataFrame, model: TipModel, remember_for: str | None = None) -> DataFrame:
+def answer_stream(
+    requests: DataFrame, model: TipModel, remember_for: str | None = None
+) -> DataFrame:
     """One answer per ``request_id``, however late it comes.
 
     Copies are dropped after scoring, so that short answers are shuffled and not long bodies.
