@@ -1,8 +1,8 @@
 """Replaying stored tables through the streaming jobs, in three batches with one restart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tipforge.cluster.scratch import scratch_folder
 from tipforge.operators.ingest import DEFAULT_YEARS
 from tipforge.operators.quality import COUNT_COLUMNS
 from tipforge.operators.splits import TRAIN
@@ -12,67 +12,64 @@ from tipforge.queries.inputs import deployed_model, stored_splits
 from tipforge.schema import HOLDOUT
 from tipforge.sources.feature_store import FeatureStore
 from tipforge.sources.tables import read_table
-from tipforge.streaming import features, requests, trips
-from tipforge.streaming.endpoints import StreamFolder
-from tipforge.streaming.replay import replay
+from tipforge.streaming import trips
+from tipforge.streaming.features import start_upserting
+from tipforge.streaming.replay import replay, replay_folder
+from tipforge.streaming.requests import answer_stream, start_daily_summary
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips that a stream leaves in its output, repeats removed across batches."""
-    folder, zones = _new_folder(spark), read_table(spark, data_dir, "zones")
-    delivered = read_table(spark, data_dir, "trips")
+    delivered, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    folder = replay_folder(delivered)
     replay(delivered, lambda stream: folder.append_rows(trips.clean_stream(stream, zones)))
     return folder.rows().selectExpr("dataset", "* EXCEPT (dataset)")
 
 
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running quality report once all trips have arrived."""
-    folder, delivered = _new_folder(spark), read_table(spark, data_dir, "trips")
+    delivered = read_table(spark, data_dir, "trips")
+    folder = replay_folder(delivered)
     replay(delivered, lambda stream: trips.start_quality_checks(stream, folder))
     return folder.report().select("dataset", *COUNT_COLUMNS)
 
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running monthly distances and alerts once all holdout trips have arrived."""
-    folder, zones = _new_folder(spark), read_table(spark, data_dir, "zones")
+    delivered, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    folder = replay_folder(delivered)
     [train] = stored_splits(spark, data_dir, TRAIN)
     trips.DriftBaseline.learn(train, ALL_INPUTS).save(folder)
-    years = {HOLDOUT: DEFAULT_YEARS[HOLDOUT]}
-    replay(
-        read_table(spark, data_dir, "trips"),
-        lambda stream: trips.start_drift_alerts(trips.clean_stream(stream, zones, years), folder),
-    )
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        holdout = trips.clean_stream(stream, zones, {HOLDOUT: DEFAULT_YEARS[HOLDOUT]})
+        return trips.start_drift_alerts(holdout, folder)
+
+    replay(delivered, start)
     return folder.report()
 
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature tables once all feature rows have arrived, in whatever order."""
-    folder, store = _new_folder(spark), FeatureStore(spark, scratch_folder(spark, "features"))
     commits = read_table(spark, data_dir, "feature_commits")
-    replay(
-        read_table(spark, data_dir, "feature_rows"),
-        lambda stream: features.start_upserting(stream, commits, store, LOGGED_ROWS, folder),
-    )
+    rows = read_table(spark, data_dir, "feature_rows")
+    folder = replay_folder(rows)
+    store = FeatureStore(spark, f"{folder.root}/store")
+    replay(rows, lambda stream: start_upserting(stream, commits, store, LOGGED_ROWS, folder))
     return store.read_all()
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that a stream leaves in its output: exactly one per request."""
-    folder, model = _new_folder(spark), deployed_model(spark, data_dir)
-    logged = read_table(spark, data_dir, "tip_requests")
-    replay(logged, lambda stream: folder.append_rows(requests.answer_stream(stream, model)))
+    logged, model = read_table(spark, data_dir, "tip_requests"), deployed_model(spark, data_dir)
+    folder = replay_folder(logged)
+    replay(logged, lambda stream: folder.append_rows(answer_stream(stream, model)))
     return folder.rows()
 
 
 def stream_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running daily summary of requests and predictions once all requests have arrived."""
-    folder, model = _new_folder(spark), deployed_model(spark, data_dir)
-    replay(
-        read_table(spark, data_dir, "tip_requests"),
-        lambda stream: requests.start_daily_summary(requests.answer_stream(stream, model), folder),
-    )
+    logged, model = read_table(spark, data_dir, "tip_requests"), deployed_model(spark, data_dir)
+    folder = replay_folder(logged)
+    replay(logged, lambda stream: start_daily_summary(answer_stream(stream, model), folder))
     return folder.report()
-
-
-def _new_folder(spark: SparkSession) -> StreamFolder:
-    return StreamFolder(spark, scratch_folder(spark, "stream"))

@@ -40,12 +40,22 @@ def arriving_trips(spark: SparkSession, inbox: str) -> DataFrame:
 class StreamFolder:
     """The checkpoint and the output of one streaming job. Starting it again resumes it.
 
-    With ``catch_up`` the job ends by itself once it has handled the files that were waiting.
+    With ``catch_up`` the job ends by itself once it has handled the files that were waiting. Its
+    state keeps the number of partitions of its first start: ``state_partitions`` if given, else
+    ``spark.sql.shuffle.partitions``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catch_up: bool = False):
-        self.spark, self.catch_up = spark, catch_up
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        catch_up: bool = False,
+        state_partitions: int | None = None,
+    ):
+        self.spark = spark
         self.root = str(root).rstrip("/")
+        self.catch_up = catch_up
+        self.state_partitions = state_partitions
         self.outputs = Workspace(spark, f"{self.root}/outputs")
 
     def append_rows(self, stream: DataFrame) -> StreamingQuery:
@@ -79,18 +89,25 @@ class StreamFolder:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.catch_up:
             writer = writer.trigger(availableNow=True)
-        with _unless_configured(self.spark, STATE_STORE):
+        conf = self.spark.conf
+        settings = {key: conf.get(key, default) for key, default in STATE_STORE.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _session_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A starting stream copies the session's settings, so they need to hold only until then."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

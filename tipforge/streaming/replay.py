@@ -7,8 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tipforge.cluster import files
+from tipforge.cluster.bounded import estimated_bytes
 from tipforge.cluster.scratch import scratch_folder
-from tipforge.streaming.endpoints import arriving_files
+from tipforge.streaming.endpoints import StreamFolder, arriving_files
+
+_INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+
+
+def replay_folder(rows: DataFrame) -> StreamFolder:
+    """A scratch folder for a job over these rows, with state partitions to suit their size."""
+    spark = rows.sparkSession
+    needed = estimated_bytes(rows) // _INPUT_BYTES_PER_STATE_PARTITION
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, max(needed, spark.sparkContext.defaultParallelism))
+    return StreamFolder(spark, scratch_folder(spark, "stream"), state_partitions=partitions)
 
 
 def replay(
