@@ -14,6 +14,7 @@ from tipforge.operators.ingest import current_zones
 from tipforge.schema import DELIVERED_TRIP, PICKUP
 from tipforge.sources import monthly_files
 from tipforge.sources.tables import SCHEMAS
+from tipforge.sources.versions import VersionedFolder
 from tipforge.sources.zone_lookup import read_zone_lines, write_zone_lines
 
 
@@ -100,6 +101,15 @@ def test_a_failed_write_leaves_the_previous_output_current(spark, workspace):
         workspace.write_table("numbers", spark.range(9).where("assert_true(id < 8) IS NULL"))
     assert rows_of(workspace.table("numbers")) == [0, 1]
     assert workspace.row_count("numbers") == 2
+    unused = workspace.unused_paths("numbers")
+    assert len(unused) == 2 and workspace.path("numbers") not in unused
+
+
+def test_versions_count_up(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    assert folder.latest() is None
+    assert [folder.publish({"n": n}) for n in range(1, 12)] == list(range(1, 12))
+    assert folder.latest() == folder.history()[-1] == {"n": 11}
 
 
 def test_an_empty_table_keeps_its_schema(spark, workspace):

@@ -25,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     workspace = Workspace(SparkSession.builder.appName("tipforge").getOrCreate(), options.workspace)
     if options.command == "run":
         run_job(workspace, settings, options.job, options.resume, options.from_stage)
+    elif options.command == "where" and options.unused:
+        print(*workspace.unused_paths(options.output), sep="\n")
     elif options.command == "where":
         print(workspace.path(options.output))
     elif options.command == "answer":
@@ -58,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     where = commands.add_parser("where", parents=[shared], help="print the folder of an output")
     where.add_argument("output", help="such as drift_report or predictions")
+    where.add_argument("--unused", action="store_true", help="print its obsolete folders instead")
 
     answer = commands.add_parser("answer", parents=[shared], help="answer logged requests")
     answer.add_argument("requests", help="Parquet with request_id, received_at and body")

@@ -27,10 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or host."""
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and with special characters escaped, as Spark reports file names."""
     system, target = locate(spark, path)
-    return system.makeQualified(target).toUri().getPath()
+    _, qualified = locate(spark, system.makeQualified(target).toString())
+    return qualified.toUri().toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:

@@ -39,8 +39,7 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(name, source)
         path = f"{scratch_folder(spark, 'code')}.zip"
         files.write_bytes(spark, path, content.getvalue())
-        system, target = files.locate(spark, path)
-        context.addPyFile(system.makeQualified(target).toUri().toString())
+        context.addPyFile(files.uri(spark, path))
         _shipped_to.add(context.applicationId)
 
 

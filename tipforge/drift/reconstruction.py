@@ -32,7 +32,7 @@ class Components(NamedTuple):
 def fit_components(baseline: DataFrame, columns: Sequence[str], explained: float) -> Components:
     """The fewest components of the standardised columns that explain more than that share."""
     moments = column_moments(baseline, columns)
-    rows = moments.count.min()
+    rows = moments.count.max(initial=0)
     if rows == 0:
         raise ValueError("There are no baseline rows to learn components from.")
     covariance = moments.scatter() / rows

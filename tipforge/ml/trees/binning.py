@@ -26,7 +26,7 @@ _CENTRE_ZOOM = 64
 _CELLS_PER_UNIT = 256
 _MOST_CELLS = 12_000
 
-_FEWEST_PARTITION_ROWS = 4_096
+_FEWEST_PARTITION_ROWS = 8_192
 _MOST_PARTITION_ROWS = 1 << 21
 
 

@@ -31,7 +31,10 @@ _IN_TREE_ORDER = ["tree_no", "node_id"]
 # Rows tallied at a time, summed cells searched at a time, and groups of small nodes per task.
 _BLOCK_ROWS = 1 << 17
 _CELLS_PER_GROUP = 1 << 19
-_GROUPS_PER_TASK = 32
+_GROUPS_PER_TASK = 128
+
+# Small nodes are grown together until they have about this many rows.
+_SHARED_GROUP_ROWS = 1 << 14
 
 # Trees grow side by side as far as these budgets for their upper levels and their shuffle allow.
 _UPPER_NODES = 1 << 20
@@ -89,13 +92,14 @@ class RandomForest:
         return TreeEnsemble(data.features, parts, averaged=True)
 
     def _trees_at_once(self, binned: BinnedRows) -> int:
-        leaves = min(2**self._depth, binned.count // self.min_samples_leaf)
+        leaves = min(2**self._depth, math.ceil(binned.count / self.min_samples_leaf))
         if 2 * leaves > BROADCAST_NODES:
             raise ValueError(f"One tree could reach {leaves:,} leaves; lower max_depth.")
         large_per_level = max(1, binned.count // self.task_rows)
         upper_nodes = 1 + 2 * sum(min(2**depth, large_per_level) for depth in range(self._depth))
         cores = binned.frame.sparkSession.sparkContext.defaultParallelism
-        shuffle_allows = cores * _SHUFFLED_ROWS_PER_CORE // binned.count
+        rows_in_small_nodes = min(binned.count, leaves * self.task_rows)
+        shuffle_allows = cores * _SHUFFLED_ROWS_PER_CORE // rows_in_small_nodes
         return max(1, min(_UPPER_NODES // upper_nodes, shuffle_allows))
 
 
@@ -216,6 +220,6 @@ def _grow_small_nodes(
 
 
 def _groups(nodes: np.ndarray, task_rows: int) -> np.ndarray:
-    """Each node's group. A new group starts whenever another ``task_rows`` rows are reached."""
+    """Each node's group. Nodes share one only while their tallies still fit a processor cache."""
     rows_before = np.cumsum(nodes["rows"]) - nodes["rows"]
-    return (rows_before // task_rows).astype(np.int32)
+    return (rows_before // min(task_rows, _SHARED_GROUP_ROWS)).astype(np.int32)

@@ -1,5 +1,6 @@
 """Replacing output without ever deleting it or showing it half-written."""
 
+import bisect
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,30 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def numbers(self) -> list[int]:
-        manifests = files.list_folder(self.spark, f"{self.root}/versions")
-        return [int(entry.name.removesuffix(".json")) for entry in manifests]
+    def latest_number(self) -> int:
+        """0 if there is no version. Numbers have no gaps, so a long history need not be listed."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def manifest(self, number: int) -> dict:
         return files.read_json(self.spark, self._manifest_path(number))
 
     def latest(self) -> dict | None:
-        numbers = self.numbers()
-        return self.manifest(numbers[-1]) if numbers else None
+        number = self.latest_number()
+        return self.manifest(number) if number else None
 
     def history(self) -> list[dict]:
-        return [self.manifest(number) for number in self.numbers()]
+        return [self.manifest(number) for number in range(1, self.latest_number() + 1)]
 
     def publish(self, manifest: dict) -> int:
         """Make ``manifest`` the latest version and return its number, counted from 1."""
-        number = max(self.numbers(), default=0) + 1
+        number = self.latest_number() + 1
         files.write_json(self.spark, self._manifest_path(number), manifest)
         return number
 

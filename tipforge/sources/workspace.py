@@ -62,12 +62,18 @@ class Workspace:
             yield folder
 
     def has(self, name: str) -> bool:
-        return bool(self._versions(name).numbers())
+        return self._versions(name).latest_number() > 0
 
     def path(self, name: str) -> str:
         """The folder that holds the current version of an output."""
         return f"{self.root}/{name}/{self._manifest(name)['folder']}"
 
+    def unused_paths(self, name: str) -> list[str]:
+        """The folders of an output's replaced versions and unfinished writes."""
+        in_use = ("versions", self._manifest(name)["folder"])
+        entries = files.list_folder(self.spark, f"{self.root}/{name}")
+        return [f"{self.root}/{name}/{entry.name}" for entry in entries if entry.name not in in_use]
+
     def table(self, name: str) -> DataFrame:
         manifest = self._manifest(name)
         path = f"{self.root}/{name}/{manifest['folder']}/parquet"
