@@ -2,8 +2,9 @@ import pytest
 
 from tests.comparison import plan_of, rows_of
 from tests.made_up import at, trip, trip_frame
+from tipforge.cluster.bounded import small_frame
 from tipforge.operators import chunking
-from tipforge.operators.ordering import with_row_numbers, with_running_totals
+from tipforge.operators.ordering import rank_features, with_row_numbers, with_running_totals
 from tipforge.operators.sampling import sample_exact
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -20,8 +21,8 @@ def skewed(spark):
 
 
 def test_row_numbers_match_a_window(skewed):
-    window = "row_number() OVER (PARTITION BY grp ORDER BY value, id) - 1"
-    numbered = with_row_numbers(skewed, "n", ["value", "id"], by=["grp"])
+    window = "row_number() OVER (ORDER BY grp, value, id) - 1"
+    numbered = with_row_numbers(skewed, "n", ["grp", "value", "id"])
     assert rows_of(numbered, "id", "n") == rows_of(skewed.selectExpr("id", window))
     assert "Window" not in plan_of(numbered)
 
@@ -33,6 +34,20 @@ def test_running_totals_match_a_window(skewed):
     assert rows_of(totals, "id", "id_so_far", "id_total") == rows_of(expected)
 
 
+def test_a_range_of_only_null_amounts_carries_the_total_on(spark):
+    frame = spark.range(100).selectExpr("id", "'one' AS grp", "if(id = 0, 5, NULL) AS amount")
+    totals = with_running_totals(frame, ["amount"], "id", ["grp"])
+    assert rows_of(totals, "amount_so_far") == [5] * 100
+
+
+def test_features_without_a_score_are_ranked_last(spark):
+    rows = [("b", 1.0), ("a", None), ("c", 2.0), ("B", 1.0)]
+    scores = small_frame(spark, rows, "feature string, score double")
+    for ascending, expected in ((False, "cBba"), (True, "Bbca")):
+        ranked = rank_features(scores, "score", ascending)
+        assert rows_of(ranked, "place", "feature") == list(enumerate(expected, start=1))
+
+
 def test_an_empty_frame_can_be_numbered(skewed):
     assert with_row_numbers(skewed.where("id < 0"), "n", ["id"]).count() == 0
 

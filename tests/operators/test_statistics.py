@@ -37,13 +37,11 @@ def test_quantiles_are_exact_for_awkward_groups(spark):
         assert_allclose(found[name,], np.quantile(values, SHARES), rtol=1e-15)
 
 
-def test_quantiles_of_a_whole_frame(spark):
-    values = _awkward_groups()["crowded"]
-    frame = small_frame(spark, zip(values.tolist()), "x double")
-    assert_allclose(
-        exact_quantiles(frame, "x", SHARES)[()], np.quantile(values, SHARES), rtol=1e-15
-    )
-    assert exact_quantiles(frame.where("x < 0"), "x", SHARES) == {}
+def test_quantiles_of_counted_values(spark):
+    frame = small_frame(spark, [(0, 1.0, 2), (0, 1.001, 1), (0, 9.0, 3)], "g int, x double, n int")
+    expected = np.quantile([1.0, 1.0, 1.001, 9.0, 9.0, 9.0], SHARES)
+    assert_allclose(exact_quantiles(frame, "x", SHARES, ["g"], times="n")[0,], expected)
+    assert exact_quantiles(frame.where("x < 0"), "x", SHARES, ["g"]) == {}
 
 
 @pytest.fixture

@@ -55,11 +55,13 @@ def cell_distances(counts: DataFrame, baseline: DataFrame, methods: Sequence[str
 def _largest_unmatched(counts: DataFrame, baseline: DataFrame) -> DataFrame:
     """The rows of the baseline's fullest cell among those that a chunk lacks.
 
-    With cells ranked by size, that cell is either the first or comes right after one the chunk has.
+    With cells ranked by size, that cell is either its column's first or follows one the chunk has.
     """
     sized = baseline.selectExpr("*", "-base_rows AS smallness")
-    ranked = with_row_numbers(sized, "rank", ["smallness", "cell"], by=["column_name"])
+    ranked = with_row_numbers(sized, "rank", ["column_name", "smallness", "cell"])
+    firsts = ranked.groupBy("column_name").agg(F.expr("min(rank) AS rank"))
     held = counts.join(ranked, ["column_name", "cell"]).select(*_GROUP, "rank")
-    suspects = held.selectExpr(*_GROUP, "rank + 1 AS rank").union(counts.selectExpr(*_GROUP, "0L"))
+    following = held.selectExpr(*_GROUP, "rank + 1 AS rank")
+    suspects = following.union(counts.join(firsts, "column_name").select(*_GROUP, "rank"))
     lacking = suspects.subtract(held).join(ranked, ["column_name", "rank"])
     return lacking.groupBy(_GROUP).agg(F.expr("max(base_rows) AS largest_unmatched"))

@@ -17,7 +17,7 @@ from tipforge.cluster.bounded import small_frame
 from tipforge.functions.sql_text import array_of, literal, quoted, sum_of
 from tipforge.ml.model import ConstantModel, RegressionModel
 from tipforge.ml.training_set import TrainingSet
-from tipforge.operators.quantiles import exact_quantiles
+from tipforge.operators.profiling import describe
 from tipforge.schema import PREDICTION
 
 # Directions with less than this share of the largest variance are exact dependencies.
@@ -87,17 +87,16 @@ class Dummy:
         if self.strategy not in ("mean", "median"):
             raise ValueError(f"Unknown dummy strategy '{self.strategy}'.")
 
-    def constant(self, train: DataFrame, label: str) -> float:
-        if self.strategy == "mean":
-            value = train.agg(F.avg(quoted(label))).first()[0]
-        else:
-            [value] = exact_quantiles(train, label, [0.5]).get((), [None])
-        if value is None:
-            raise ValueError("There are no training rows.")
-        return value
-
     def fit(self, data: TrainingSet) -> ConstantModel:
-        return ConstantModel(data.features, self.constant(data.frame, data.label))
+        return ConstantModel(data.features, constant_guesses(data.frame, data.label)[self.strategy])
+
+
+def constant_guesses(train: DataFrame, label: str) -> dict[str, float]:
+    """The prediction of each dummy strategy."""
+    described = describe(train, [label]).first()
+    if described is None or described.value_count == 0:
+        raise ValueError("There are no training rows.")
+    return {"mean": described.mean_value, "median": described.p50}
 
 
 @dataclass(frozen=True, kw_only=True)

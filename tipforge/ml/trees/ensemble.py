@@ -1,6 +1,7 @@
 """A fitted set of trees, kept as a Spark table of nodes."""
 
 import functools
+import math
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -8,11 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipforge.cluster import scratch
-from tipforge.cluster.bounded import collect_bounded
+from tipforge.cluster.bounded import collect_bounded, small_frame
 from tipforge.cluster.tasks import as_matrix, as_vectors, ship_package, spread_evenly
 from tipforge.functions.sql_text import array_of, literal, literals, quoted
 from tipforge.ml.model import RegressionModel
@@ -146,18 +147,18 @@ class TreeEnsemble(RegressionModel):
         Averaged trees each count the same. Boosted trees count by what they remove, since the
         late ones mostly fit noise.
         """
-        unit = ["tree_no"] if self.averaged else []
         splits = self._nodes_with_gain().where(f"feature_no <> {LEAF}")
-        gains = splits.groupBy(*unit, "feature_no").agg(F.expr("sum(gain) AS gain"))
-        whole = F.sum("gain").over(Window.partitionBy(*unit))
-        shares = gains.withColumn("whole", whole).where("whole > 0")
-        zeros = spark.range(len(self.features), numPartitions=1).selectExpr("int(id)", "0D")
-        listed = shares.selectExpr("feature_no", "gain / whole AS share").union(zeros)
-        summed = listed.groupBy("feature_no").agg(F.expr("sum(share) AS share"))
-        return summed.selectExpr(
-            f"array({literals(self.features)})[feature_no] AS feature",
-            "coalesce(try_divide(share, sum(share) OVER ()), 0D) AS importance",
-        )
+        gains = splits.groupBy("tree_no", "feature_no").agg(F.expr("sum(gain) AS gain"))
+        if self.averaged:
+            gains = (
+                gains.selectExpr("*", "sum(gain) OVER (PARTITION BY tree_no) AS tree_gain")
+                .where("tree_gain > 0")
+                .selectExpr("feature_no", "gain / tree_gain AS gain")
+            )
+        summed = dict(collect_bounded(gains.groupBy("feature_no").sum("gain"), "features"))
+        total = math.fsum(summed.values()) or 1.0
+        rows = [(name, summed.get(no, 0.0) / total) for no, name in enumerate(self.features)]
+        return small_frame(spark, rows, "feature string, importance double")
 
     def unload(self) -> None:
         with self._lock:

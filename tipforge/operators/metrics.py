@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
 from tipforge.functions.sql_text import quoted
+from tipforge.operators.columns import numbered_values
 from tipforge.operators.quantiles import exact_quantiles, with_quantiles
 from tipforge.schema import LABEL, PREDICTION, RECORD_NO
 
@@ -32,9 +33,12 @@ def error_metrics(
     ``median_ae``, for which the predictions are stored and read a few more times.
     """
     pairs = scored.selectExpr(*by, f"double({quoted(label)}) AS actual", f"{PREDICTION} AS guess")
-    errors = (materialize(pairs) if median else pairs).selectExpr("*", "abs(actual - guess) error")
+    pairs = (materialize(pairs) if median else pairs).selectExpr("*", "abs(actual - guess) AS gap")
+    # The column number gives the quantile search a group even when ``by`` is empty.
+    keys = [*by, "column_no"]
+    errors = numbered_values(pairs, ["gap"], pairs.columns).withColumnRenamed("value", "error")
     explained = "1 - try_divide(avg(error * error), var_pop(actual))"
-    metrics = errors.groupBy(*by).agg(
+    metrics = errors.groupBy(keys).agg(
         F.expr("count(*) AS row_count"),
         F.expr("avg(actual) AS mean_actual"),
         F.expr("avg(guess) AS mean_prediction"),
@@ -42,9 +46,10 @@ def error_metrics(
         F.expr("sqrt(avg(error * error)) AS rmse"),
         F.expr(f"if(min(actual) = max(actual), double(max(error) = 0), {explained}) AS r2"),
     )
-    if not median:
-        return metrics
-    return with_quantiles(metrics, exact_quantiles(errors, "error", [0.5], by), ["median_ae"], by)
+    if median:
+        medians = exact_quantiles(errors, "error", [0.5], keys)
+        metrics = with_quantiles(metrics, medians, ["median_ae"], keys)
+    return metrics.drop("column_no")
 
 
 def prediction_range() -> list[Column]:

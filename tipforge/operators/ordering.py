@@ -11,28 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipforge.cluster.bounded import broadcast_summary
+from tipforge.cluster.bounded import broadcast_summary, collect_bounded, small_frame
 from tipforge.cluster.scratch import materialize
-from tipforge.functions.sql_text import quoted
 from tipforge.operators.columns import join_null_safe
 
+_MOST_RANGES = 1_000_000
 
-def with_row_numbers(
-    frame: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each ``by`` group from 0, ascending in ``order``, without gaps."""
+
+def with_row_numbers(frame: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number the rows from 0, ascending in ``order``, without gaps."""
+    # Seats are consecutive within a range, so one shift per range turns them into row numbers.
     ranged = materialize(
-        frame.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _seat")
     )
-    sizes = ranged.groupBy("_range", *by).agg(
-        F.expr("count(*) AS _rows"), F.expr("min(_seat) AS _first_seat")
-    )
-    shift = F.sum("_rows").over(_ranges_so_far(by)) - F.expr("_rows + _first_seat")
-    shifts = sizes.select("_range", *by, shift.alias("_shift"))
-    numbered = join_null_safe(ranged, broadcast_summary(shifts), ["_range", *by])
-    return numbered.withColumn(name, F.expr("_seat + _shift")).drop("_range", "_seat", "_shift")
+    sizes = ranged.groupBy("_range").agg(F.min("_seat"), F.count("*"))
+    shifts, rows_before = [], 0
+    for number, first_seat, rows in sorted(collect_bounded(sizes, "ranges", _MOST_RANGES)):
+        shifts.append((number, rows_before - first_seat))
+        rows_before += rows
+    lookup = F.broadcast(small_frame(frame.sparkSession, shifts, "_range int, _shift long"))
+    numbered = ranged.join(lookup, "_range").withColumn(name, F.expr("_seat + _shift"))
+    return numbered.drop("_range", "_seat", "_shift")
 
 
 def with_running_totals(
@@ -45,29 +46,28 @@ def with_running_totals(
     ranged = materialize(
         frame.repartitionByRange(*by, order).selectExpr("*", "spark_partition_id() AS _range")
     )
-    earlier_ranges = _ranges_so_far(by).rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy("_range", *by).agg(*(F.sum(name).alias(name) for name in amounts))
+    # These two windows see one row per range, so never more rows than there are partitions.
+    all_ranges = Window.partitionBy(*by)
+    earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         "_range",
         *by,
         *(F.sum(name).over(earlier_ranges).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in amounts),
+        *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in amounts),
     )
-    in_range = f"PARTITION BY {', '.join(map(quoted, ['_range', *by]))} ORDER BY {quoted(order)}"
+    own_range = Window.partitionBy("_range", *by).orderBy(order)
     so_far = {
-        f"{name}_so_far": F.expr(f"coalesce({name}_so_far, 0) + sum({name}) OVER ({in_range})")
+        f"{name}_so_far": F.zeroifnull(f"{name}_so_far") + F.zeroifnull(F.sum(name).over(own_range))
         for name in amounts
     }
     joined = join_null_safe(ranged, broadcast_summary(offsets), ["_range", *by])
     return joined.withColumns(so_far).drop("_range")
 
 
-def _ranges_so_far(by: Sequence[str]):
-    """A window over one summary row per range, so over at most as many rows as partitions."""
-    return Window.partitionBy(*by).orderBy("_range")
-
-
 def rank_features(scores: DataFrame, score: str, ascending: bool = False) -> DataFrame:
-    """Add ``place`` from 1 to a table with one row per ``feature``: by score, ties by name."""
-    order = [F.asc_nulls_last(score) if ascending else F.desc_nulls_last(score), F.asc("feature")]
-    return scores.withColumn("place", F.row_number().over(Window.orderBy(order)))
+    """Add ``place`` from 1: by score with null last, and ties by the name in ``feature``."""
+    sign = "" if ascending else "-"
+    keyed = scores.selectExpr("*", f"{score} IS NULL AS _unscored", f"{sign}{score} AS _merit")
+    ranked = with_row_numbers(keyed, "_rank", ["_unscored", "_merit", "feature"])
+    return ranked.selectExpr(*scores.columns, "int(_rank + 1) AS place")

@@ -36,7 +36,7 @@ def exact_quantiles(
     frame: DataFrame,
     column: str,
     shares: Sequence[float],
-    by: Sequence[str] = (),
+    by: Sequence[str],
     times: str | None = None,
 ) -> dict[tuple, list[float]]:
     """The linearly interpolated quantiles of each ``by`` group that has finite values.
@@ -47,13 +47,12 @@ def exact_quantiles(
     values = frame.selectExpr(*map(quoted, by), *counted).where("abs(_value) < double('inf')")
     first_look = _first_look(values, shares, by)
     sizes = {tuple(row[: len(by)]): row["_size"] for row in first_look}
-    searches = [_narrowed(row, by) for row in first_look]
-    found = {}
-    while searches:
+    found, buckets = {}, first_look
+    while buckets:
+        searches = [_narrowed(bucket, by) for bucket in buckets]
         found |= {(s.group, s.rank): s.low for s in searches if s.low == s.high}
-        searches = [s for s in searches if s.low < s.high]
-        if searches:
-            searches = [_narrowed(row, by) for row in _closer_look(values, searches, by)]
+        unsettled = [s for s in searches if s.low < s.high]
+        buckets = _closer_look(values, unsettled, by) if unsettled else []
 
     def quantile(group: tuple, share: float) -> float:
         position = share * (sizes[group] - 1)
@@ -70,10 +69,6 @@ def with_quantiles(
     by: Sequence[str],
 ) -> DataFrame:
     """Add the result of ``exact_quantiles`` to a ``summary`` with one row per ``by`` group."""
-    if not by:
-        values = quantiles.get((), [None] * len(names))
-        named = zip(names, values, strict=True)
-        return summary.withColumns({name: F.expr(f"double({literal(v)})") for name, v in named})
     schema = _keyed_schema(summary, by, ", ".join(f"{name} double" for name in names))
     rows = [(*group, *values) for group, values in quantiles.items()]
     table = broadcast_if_small(small_frame(summary.sparkSession, rows, schema))
@@ -95,16 +90,10 @@ def _first_look(values: DataFrame, shares: Sequence[float], by: Sequence[str]) -
 
 def _closer_look(values: DataFrame, searches: list[_Search], by: Sequence[str]) -> list[Row]:
     """Split the bucket of each open search into equal parts."""
-    if by:
-        schema = _keyed_schema(values, by, "_rank long, _position long, _from double, _to double")
-        table = small_frame(values.sparkSession, [(*s.group, *s[1:]) for s in searches], schema)
-        paired = join_null_safe(values, broadcast_if_small(table), by)
-    else:
-        listed = ", ".join(
-            f"{s.rank}L, {s.position}L, {literal(s.low)}, {literal(s.high)}" for s in searches
-        )
-        names = "_rank, _position, _from, _to"
-        paired = values.selectExpr("*", f"stack({len(searches)}, {listed}) AS ({names})")
+    schema = _keyed_schema(values, by, "_rank long, _position long, _from double, _to double")
+    rows = [(*s.group, s.rank, s.position, s.low, s.high) for s in searches]
+    table = broadcast_if_small(small_frame(values.sparkSession, rows, schema))
+    paired = join_null_safe(values, table, by)
     part = f"floor((_value - _from) / (_to - _from) * {_BUCKETS_PER_CLOSER_LOOK})"
     inside = paired.where("_value >= _from AND _value <= _to")
     return _holding_buckets(_bucket_counts(inside, part, [*by, "_rank", "_position"]))
@@ -113,7 +102,7 @@ def _closer_look(values: DataFrame, searches: list[_Search], by: Sequence[str])
 def _bucket_counts(values: DataFrame, bucket: str, keys: Sequence[str]) -> DataFrame:
     """Each bucket's count and value range, and how many values of its group lie before it."""
     keys = [quoted(key) for key in keys]
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    group = f"PARTITION BY {', '.join(keys)}"
     counts = values.groupBy(*keys, F.expr(f"{bucket} AS _bucket")).agg(
         F.expr("sum(_times) AS _count"),
         F.expr("min(_value) AS _low"),

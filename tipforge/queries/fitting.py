@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipforge.functions.sql_text import literal
-from tipforge.ml.linear import Dummy
+from tipforge.functions.sql_text import literals
+from tipforge.ml.linear import constant_guesses
 from tipforge.ml.regressors import Candidate
 from tipforge.operators.columns import union_tagged
 from tipforge.operators.metrics import error_metrics, residuals
@@ -20,12 +20,10 @@ ELASTIC_NET = Candidate("elastic_net", {"alpha": 0.1, "l1_ratio": 0.5})
 def fit_dummy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the median training tip, and their errors: what any real model must beat."""
     train, validation = stored_splits(spark, data_dir, TRAIN, VALIDATION, columns=[LABEL])
-    constants = ", ".join(
-        f"'{strategy}', {literal(Dummy(strategy).constant(train, LABEL))}"
-        for strategy in ("mean", "median")
-    )
+    guesses = constant_guesses(train, LABEL)
+    constants = ", ".join(map(literals, guesses.items()))
     tips = union_tagged("split", {TRAIN: train, VALIDATION: validation})
-    scored = tips.selectExpr("*", f"stack(2, {constants}) AS (strategy, prediction)")
+    scored = tips.selectExpr("*", f"stack({len(guesses)}, {constants}) AS (strategy, prediction)")
     keys = ["strategy", "prediction"]
     metrics = error_metrics(scored.withColumn(PREDICTION, F.col("prediction")), [*keys, "split"])
     by_split = metrics.groupBy(keys).pivot("split", [TRAIN, VALIDATION])
