@@ -83,6 +83,13 @@ def test_jobs_and_outputs_can_be_looked_up(options, capsys):
     assert report.read_text().startswith("drift_method,column_name,method,chunk_key")
 
 
+def test_queries_can_be_listed_and_run(small_dir, workspace, capsys):
+    main(["queries"])
+    assert "split_summary: Size and pickup range" in capsys.readouterr().out
+    _command({"workspace": workspace.root, "data-dir": small_dir}, "query", "split_summary")
+    assert workspace.row_count("split_summary") == 4
+
+
 def test_the_reports_of_a_whole_run_agree(finished, settings):
     predictions = finished.table("validation_predictions").toPandas()
     expected = brute_force.metrics(predictions.actual_tip_amount, predictions[PREDICTION])
@@ -200,6 +207,7 @@ def test_the_study_table_describes_its_columns(finished, settings, small_dir):
     expected = brute_force.stated(small_dir, "prepare_study_features")
     assert rows_of(table.read(), "record_no") == list(expected.record_no)
     assert all(field.metadata["comment"] for field in table.read().schema)
+    assert table.definition().key == ["trip_id"]
     missing = expected.isna().sum()
     assert table.attachments.read_json("null_counts") == missing[missing > 0].to_dict()
 

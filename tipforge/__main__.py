@@ -9,31 +9,44 @@ from pyspark.sql import SparkSession
 from tipforge.plans.jobs import DEFAULT_JOB, JOBS, run_job
 from tipforge.plans.services import STREAMS, answer_requests, start_stream
 from tipforge.plans.settings import Settings
+from tipforge.queries.catalogue import all_queries
 from tipforge.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    if options.command == "jobs":
-        for name, stages in JOBS.items():
-            print(f"{name}: {', '.join(stages)}")
-        return
-
+    match options.command:
+        case "jobs":
+            for name, stages in JOBS.items():
+                print(f"{name}: {', '.join(stages)}")
+        case "queries":
+            for name, query in all_queries().items():
+                print(f"{name}: {query.__doc__}")
+        case _:
+            _run_on_spark(options)
+
+
+def _run_on_spark(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tipforge").setLevel(logging.INFO)
     settings = _settings(options)
-    workspace = Workspace(SparkSession.builder.appName("tipforge").getOrCreate(), options.workspace)
-    if options.command == "run":
-        run_job(workspace, settings, options.job, options.resume, options.from_stage)
-    elif options.command == "where" and options.unused:
-        print(*workspace.unused_paths(options.output), sep="\n")
-    elif options.command == "where":
-        print(workspace.path(options.output))
-    elif options.command == "answer":
-        answer_requests(workspace, options.requests)
-    else:
-        query = start_stream(workspace, settings, options.stream, options.inbox, options.catch_up)
-        query.awaitTermination()
+    spark = SparkSession.builder.appName("tipforge").getOrCreate()
+    workspace = Workspace(spark, options.workspace)
+    match options.command:
+        case "run":
+            run_job(workspace, settings, options.job, options.resume, options.from_stage)
+        case "query":
+            result = all_queries()[options.query](spark, options.data_dir)
+            workspace.write_table(options.query, result).show()
+        case "where" if options.unused:
+            print(*workspace.unused_paths(options.output), sep="\n")
+        case "where":
+            print(workspace.path(options.output))
+        case "answer":
+            answer_requests(workspace, options.requests)
+        case "stream":
+            name, inbox = options.stream, options.inbox
+            start_stream(workspace, settings, name, inbox, options.catch_up).awaitTermination()
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -52,12 +65,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tipforge", description="Tip prediction on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs and their stages")
+    commands.add_parser("queries", help="list the ready-made analyses and what they return")
 
     run = commands.add_parser("run", parents=[shared], help="run a job")
     run.add_argument("job", nargs="?", default=DEFAULT_JOB, choices=JOBS, metavar="job")
     run.add_argument("--resume", action="store_true", help="reuse the stages that finished")
     run.add_argument("--from-stage", help="start at this stage of the job")
 
+    query = commands.add_parser("query", parents=[shared], help="run and store one analysis")
+    query.add_argument("query", choices=all_queries(), metavar="query")
+    query.add_argument("--data-dir", required=True, help="folder with one Parquet table per name")
+
     where = commands.add_parser("where", parents=[shared], help="print the folder of an output")
     where.add_argument("output", help="such as drift_report or predictions")
     where.add_argument("--unused", action="store_true", help="print its obsolete folders instead")

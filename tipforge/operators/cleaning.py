@@ -10,7 +10,7 @@ from tipforge.cluster.bounded import small_frame
 from tipforge.functions.sql_text import literal, quoted
 from tipforge.functions.timestamps import Instant, time_literal
 from tipforge.functions.trip_features import DURATION, trip_features
-from tipforge.operators.columns import join_null_safe, nan_to_null, parse_text_times
+from tipforge.operators.columns import join_null_safe, nan_to_null, parse_text_times, union_by_name
 from tipforge.operators.ordering import with_row_numbers
 from tipforge.schema import (
     BASE_FIELDS,
@@ -179,16 +179,20 @@ def retention(
     trips: DataFrame, datasets: Sequence[str], bounds: CleaningBounds = CleaningBounds()
 ) -> DataFrame:
     """How many rows of each dataset are left after each cleaning step; zeros for an empty one."""
-    counts = ("rows_before", "card_rows", "valid_rows", "rows_after")
-    is_card, is_valid = f"if({bounds.rules()['card']}, 1, 0)", f"if({bounds.condition()}, 1, 0)"
-    before = _typed(trips).selectExpr("dataset", "1", is_card, is_valid, "0")
-    after = clean(trips, bounds).selectExpr("dataset", "0", "0", "0", "1")
-    listed = small_frame(
-        trips.sparkSession,
-        [(dataset, 0, 0, 0, 0) for dataset in datasets],
-        "dataset string, " + ", ".join(f"{name} int" for name in counts),
+    # Valid trips group with their copies, and all the others collapse before the shuffle.
+    identity = [quoted(name) for name in trips.columns if name not in (RECORD_NO, *OPTIONAL_FEES)]
+    marked = _typed(trips).selectExpr(
+        "dataset",
+        f"{bounds.rules()['card']} AS is_card",
+        f"if({bounds.condition()}, struct({', '.join(identity)}), NULL) AS valid_trip",
     )
-    totals = listed.union(before).union(after).groupBy("dataset")
-    return totals.agg(*(F.expr(f"sum({name}) AS {name}") for name in counts)).selectExpr(
-        "*", "coalesce(try_divide(100D * rows_after, rows_before), 0D) AS percent_kept"
+    listed = small_frame(trips.sparkSession, zip(datasets), "dataset string")
+    groups = union_by_name([marked.groupBy(marked.columns).count(), listed])
+    totals = groups.groupBy("dataset").agg(
+        F.expr("coalesce(sum(count), 0) AS rows_before"),
+        F.expr("sum(if(is_card, count, 0)) AS card_rows"),
+        F.expr("sum(if(valid_trip IS NULL, 0, count)) AS valid_rows"),
+        F.expr("count(valid_trip) AS rows_after"),
     )
+    percent_kept = F.expr("coalesce(try_divide(100D * rows_after, rows_before), 0D)")
+    return totals.withColumn("percent_kept", percent_kept)

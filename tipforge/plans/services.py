@@ -24,16 +24,17 @@ def answer_requests(workspace: Workspace, path: str) -> DataFrame:
     return workspace.write_table("answers", _model(workspace).answer(logged).distinct())
 
 
-def stream_folder(workspace: Workspace, name: str, catch_up: bool = False) -> StreamFolder:
+def stream_folder(workspace: Workspace, name: str, **options) -> StreamFolder:
     """Where the named stream keeps its checkpoint and its rows or report."""
-    return StreamFolder(workspace.spark, f"{workspace.root}/streams/{name}", catch_up)
+    return StreamFolder(workspace.spark, f"{workspace.root}/streams/{name}", **options)
 
 
 def start_stream(
     workspace: Workspace, settings: Settings, name: str, inbox: str, catch_up: bool = False
 ) -> StreamingQuery:
     """Start or resume the named stream on the files in ``inbox``."""
-    folder = stream_folder(workspace, name, catch_up)
+    partitions = settings.streams.state_partitions
+    folder = stream_folder(workspace, name, catch_up=catch_up, state_partitions=partitions)
     match name:
         case "answers":
             return folder.append_rows(_answers(workspace, settings, inbox))
@@ -42,7 +43,7 @@ def start_stream(
         case "clean_trips":
             return folder.append_rows(_clean_trips(workspace, settings, inbox))
         case "quality":
-            arriving = arriving_trips(workspace.spark, inbox)
+            arriving = arriving_trips(workspace.spark, inbox, settings.streams.max_batch_bytes)
             return trips.start_quality_checks(arriving, folder, settings.years)
         case "drift_alerts":
             return _start_drift_alerts(workspace, settings, inbox, folder)
@@ -54,17 +55,18 @@ def _model(workspace: Workspace) -> TipModel:
 
 
 def _answers(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:
-    arriving = arriving_files(workspace.spark, inbox, SCHEMAS["tip_requests"])
-    return requests.answer_stream(arriving, _model(workspace), settings.remember_repeats_for)
+    chosen, schema = settings.streams, SCHEMAS["tip_requests"]
+    arriving = arriving_files(workspace.spark, inbox, schema, chosen.max_batch_bytes)
+    return requests.answer_stream(arriving, _model(workspace), chosen.remember_repeats_for)
 
 
 def _clean_trips(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:
     return trips.clean_stream(
-        arriving_trips(workspace.spark, inbox),
+        arriving_trips(workspace.spark, inbox, settings.streams.max_batch_bytes),
         read_zone_lines(workspace.spark, settings.required("zone_file")),
         settings.years,
         settings.cleaning,
-        settings.remember_repeats_for,
+        settings.streams.remember_repeats_for,
     )
 
 

@@ -98,20 +98,30 @@ class ExperimentSettings:
     model_name: str = "tip_regressor"
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Without a ``remember_repeats_for``, such as ``90 days``, a repeat is recognised for good.
+
+    ``max_batch_bytes`` cuts a backlog of files into several batches.
+    """
+
+    remember_repeats_for: str | None = None
+    max_batch_bytes: int | None = None
+    state_partitions: int | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of all jobs.
 
     ``quality_suite_file`` names further checks to run beside the standard ones. The run log and the
-    model registry lie in the workspace unless ``tracking_folder`` is set. Streams recognise a
-    repeat for good unless ``remember_repeats_for`` names a period.
+    model registry lie in the workspace unless ``tracking_folder`` is set.
     """
 
     raw_folder: str | None = None
     zone_file: str | None = None
     quality_suite_file: str | None = None
     tracking_folder: str | None = None
-    remember_repeats_for: str | None = None
     years: DatasetYears = field(default_factory=lambda: dict(DEFAULT_YEARS))
     label: str = LABEL
     non_inputs: Sequence[str] = NON_INPUTS
@@ -123,6 +133,7 @@ class Settings:
     explanation: ExplanationSettings = ExplanationSettings()
     experiments: ExperimentSettings = field(default_factory=ExperimentSettings)
     drift: DriftSettings = DriftSettings()
+    streams: StreamSettings = StreamSettings()
 
     def required(self, name: str) -> str:
         """A path that has no default."""

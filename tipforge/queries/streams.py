@@ -61,15 +61,20 @@ def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that a stream leaves in its output: exactly one per request."""
-    logged, model = read_table(spark, data_dir, "tip_requests"), deployed_model(spark, data_dir)
+    logged = read_table(spark, data_dir, "tip_requests")
     folder = replay_folder(logged)
-    replay(logged, lambda stream: folder.append_rows(answer_stream(stream, model)))
+    replay(logged, lambda stream: folder.append_rows(_answers(stream, data_dir)))
     return folder.rows()
 
 
 def stream_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running daily summary of requests and predictions once all requests have arrived."""
-    logged, model = read_table(spark, data_dir, "tip_requests"), deployed_model(spark, data_dir)
+    logged = read_table(spark, data_dir, "tip_requests")
     folder = replay_folder(logged)
-    replay(logged, lambda stream: start_daily_summary(answer_stream(stream, model), folder))
+    replay(logged, lambda stream: start_daily_summary(_answers(stream, data_dir), folder))
     return folder.report()
+
+
+def _answers(requests: DataFrame, data_dir: str) -> DataFrame:
+    """Each start loads the deployed model once, so a restart picks up a new one."""
+    return answer_stream(requests, deployed_model(requests.sparkSession, data_dir))

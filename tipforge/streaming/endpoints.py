@@ -31,9 +31,11 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
-def arriving_trips(spark: SparkSession, inbox: str) -> DataFrame:
+def arriving_trips(
+    spark: SparkSession, inbox: str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """A stream of delivered trips. A row that names no ``file_path`` takes its own file's."""
-    trips = arriving_files(spark, inbox, SCHEMAS["trips"])
+    trips = arriving_files(spark, inbox, SCHEMAS["trips"], max_batch_bytes)
     return trips.withColumn("file_path", F.coalesce("file_path", own_file_path(spark, inbox)))
 
 
