@@ -1,6 +1,7 @@
 import decimal
 import json
 import math
+import random
 import re
 
 import pytest
@@ -57,7 +58,11 @@ null
 {"fare":{"a":1,"a":2}}
 {"fare":1,"fare":[{"a":1,"a":2}]}
 {"fare":{"a":1,"a":2},"fare":4}
+{"fare":[,]}
+{"Zone":{4}}
 {"_seal":{"a":1}}
+{"error":1,"parts":2}
+{}],"parts":[{},{}
 {},{"_seal":"x"}]
 {"town":"\"a\"\né"}
 """.split("\n")
@@ -114,9 +119,21 @@ def test_a_request_is_valid_only_when_it_is_complete(spark, pairs):
     _assert_parsed_like_python(spark, [body[:end] for end in range(len(body) + 1)])
 
 
+def test_randomly_damaged_requests(spark):
+    draw, bodies = random.Random(1), []
+    for _ in range(5_000):
+        pairs = (f'"{key}":{draw.choice(VALUES)}' for key in draw.choices([*FIELDS, "x"], k=2))
+        body = "{" + ",".join(pairs) + "}"
+        spot = draw.randrange(len(body) + 1)
+        damage = draw.choice('{}[]",:\\ \n\0-+.e0f')
+        bodies.append(body[:spot] + damage + body[spot + draw.randrange(2) :])
+    _assert_parsed_like_python(spark, bodies)
+
+
 def test_a_filter_does_not_repeat_the_main_parse(spark):
     requests = materialize(small_frame(spark, [("{}",)], "body string"))
-    assert plan_of(parse_bodies(requests).where("status = 'ok'")).count("from_json(ArrayType") == 1
+    plan = plan_of(parse_bodies(requests).where("status = 'ok'"))
+    assert plan.count("from_json(StructField(parts") == 1
 
 
 @pytest.fixture

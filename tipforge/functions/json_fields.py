@@ -2,36 +2,41 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tipforge.functions.sql_text import ddl, literal, literals, quoted
 
-from tipforge.functions.sql_text import ddl, literal, quoted
-
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _DECIMAL_TEXT = literal(r"\A-?[0-9]+(\.[0-9]+)?\z")
 _WHOLE_TEXT = literal(r"\A-?[0-9]+(\.0+)?\z")
 _LIKE_OTHER_JSON = literal(r'\A([-0-9"{\[]|true|false)')
 
 
-def parse_sealed(document: str, keys: Iterable[str]) -> Column:
-    """A text column parsed as the first element of the JSON array ``[document, seal]``.
+def parse_sealed(document: str, seal: str, keys: Iterable[str]) -> str:
+    """SQL that parses a text column as the middle of the JSON array ``[seal, document, seal]``.
 
-    Spark's parser stops after one value and ignores what follows. The seal, a digest that the
-    document cannot contain, is only found in second place if the document is exactly one value;
-    see ``is_one_object``. The values of the listed keys are kept as text, all others are skipped.
+    Spark's parser stops after one value and ignores what follows. The ``seal`` column must hold a
+    digest of the document, which the document cannot contain itself; both seals are then in their
+    places only if it is exactly one value. The listed keys' values are kept as text.
     """
-    body = quoted(document)
-    schema = literal(f"array<struct<{ddl(dict.fromkeys([*keys, '_seal'], 'string'))}>>")
-    sealed = f"""concat('[', {body}, ',{{"_seal":"', md5({body}), '"}}]')"""
-    return F.expr(f"from_json({sealed}, {schema}, {_STRICT})")
+    fields = ddl(dict.fromkeys([*keys, "_seal"], "string"))
+    schema = literal(f"parts array<struct<{fields}>>, error string")
+    sealed = f"""concat('{{"_seal":"', {quoted(seal)}, '"}}')"""
+    text = f"""concat('{{"parts":[', {sealed}, ',', {quoted(document)}, ',', {sealed}, ']}}')"""
+    options = ", ".join(map(literals, _STRICT.items()))
+    return f"from_json({text}, {schema}, map({options}))"
 
 
-def is_one_object(parsed: str, document: str) -> str:
-    """SQL that tells from the result of ``parse_sealed`` whether it was given one JSON object."""
-    return (
-        f"coalesce(size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL"
-        f" AND get({parsed}, 1)._seal = md5({quoted(document)}), false)"
+def sealed_object(parsed: str, seal: str) -> str:
+    """SQL for the struct of values from ``parse_sealed``; null unless it was one strict object."""
+    parts = f"{quoted(parsed)}.parts"
+    is_intact = (
+        f"{quoted(parsed)}.error IS NULL AND size({parts}) = 3"
+        f" AND get({parts}, 0)._seal = {quoted(seal)} AND get({parts}, 2)._seal = {quoted(seal)}"
     )
+    return f"if({is_intact}, get({parts}, 1), NULL)"
 
 
 def typed_value(text: str, kind: str, document: str, key: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tipforge.functions.json_fields import is_one_object, parse_sealed, typed_value
+from tipforge.functions.json_fields import parse_sealed, sealed_object, typed_value
 from tipforge.functions.sql_text import quoted
 from tipforge.schema import REQUEST_FIELDS
 
@@ -25,17 +25,18 @@ def parse_bodies(
     sent = {key: f"_sent.{quoted(key)}" for key in fields}
     typed = {key: quoted(key.lower()) for key in fields}
 
-    # Behind a generator, later filters and projections cannot copy the parser into every field.
-    outcome = f"struct({is_one_object('_parsed', body)} AS _is_object, get(_parsed, 0) AS _sent)"
-    parsed = requests.withColumn("_parsed", parse_sealed(body, fields)).selectExpr(
-        *kept, quoted(body), f"inline(array({outcome}))"
+    parsed = (
+        requests.selectExpr("*", f"md5({quoted(body)}) AS _seal")
+        .selectExpr("*", f"{parse_sealed(body, '_seal', fields)} AS _parsed")
+        # Behind a generator, later filters and projections cannot copy the parser into each field.
+        .selectExpr("*", f"explode(array({sealed_object('_parsed', '_seal')})) AS _sent")
     )
     converted = parsed.selectExpr(
         "*",
         *(f"{typed_value(sent[key], fields[key], body, key)} AS {typed[key]}" for key in fields),
     )
     misfit = " OR ".join(f"({typed[key]} IS NULL AND {sent[key]} IS NOT NULL)" for key in fields)
-    return converted.selectExpr("*", f"_is_object AND NOT ({misfit}) AS _ok").selectExpr(
+    return converted.selectExpr("*", f"_sent IS NOT NULL AND NOT ({misfit}) AS _ok").selectExpr(
         *kept,
         f"if(_ok, '{OK}', '{INVALID}') AS status",
         *(f"if(_ok, {column}, NULL) AS {column}" for column in typed.values()),
