@@ -1,3 +1,4 @@
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -22,6 +23,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(applicationId="made-up", master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
 def test_only_intermediate_tables_can_be_discarded(spark, tmp_path):
     spark.range(5).write.parquet(str(tmp_path / "mine"))
     own, stored = spark.read.parquet(str(tmp_path / "mine")), materialize(spark.range(5))

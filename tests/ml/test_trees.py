@@ -10,6 +10,7 @@ from tests.comparison import rows_of
 from tipforge.ml.linear import Ridge
 from tipforge.ml.regressors import load_model
 from tipforge.ml.training_set import TrainingSet
+from tipforge.ml.trees import forest
 from tipforge.ml.trees.boosting import GradientBoosting
 from tipforge.ml.trees.ensemble import TreeEnsemble
 from tipforge.ml.trees.forest import ExtraTrees, RandomForest
@@ -62,6 +63,28 @@ def test_a_forest_does_not_depend_on_where_its_nodes_are_grown(data, name):
     assert rows_of(dataclasses.replace(REGRESSORS[name], random_state=1).fit(data).nodes) != nodes
 
 
+def test_a_forest_grown_a_few_trees_at_a_time_is_the_same(data, monkeypatch):
+    nodes = rows_of(REGRESSORS["forest"].fit(data).nodes)
+    monkeypatch.setattr(forest, "_UPPER_NODES", 100)
+    monkeypatch.setattr(forest, "_CELLS_PER_GROUP", 1)
+    assert rows_of(REGRESSORS["forest"].fit(data).nodes) == nodes
+
+
+def test_a_tree_too_large_to_broadcast_is_refused_before_growing(data, monkeypatch):
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 1_000)
+    with pytest.raises(ValueError, match="could reach 900 leaves"):
+        RandomForest(max_depth=None).fit(data)
+
+
+@pytest.mark.parametrize(
+    ("max_features", "tried"), [("sqrt", 2), ("log2", 2), (1, 1), (0.7, 3), (None, 5)]
+)
+def test_the_best_feature_leads_as_often_as_it_is_tried(data, max_features, tried):
+    stumps = RandomForest(300, max_depth=1, max_features=max_features).fit(data)
+    share = stumps.nodes.where("feature_no = 0").count() / 300
+    assert share == pytest.approx(tried / 5, abs=0.08)
+
+
 def test_sparse_and_dense_tallies_agree():
     random = np.random.default_rng(0)
     bins, node = random.integers(0, 4, (30, 3), np.uint8), random.integers(0, 5, 30)

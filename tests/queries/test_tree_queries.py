@@ -1,12 +1,17 @@
 """The queries that fit or explain trees: held-out accuracy, and Shapley values by definition."""
 
+import shutil
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force, made_up
+from tests.comparison import rows_of
 from tipforge.queries import explanations, fitting, full_runs, model_choice
-from tipforge.schema import LABEL, PREDICTION
+from tipforge.schema import LABEL, PICKUP, PREDICTION
 
 
 def _dummy(splits, split: str) -> dict[str, float]:
@@ -32,6 +37,17 @@ def test_trees_beat_the_training_mean_on_held_out_trips(run, splits, query, spli
     assert error < 0.7 * _dummy(splits, split)["mae"]
 
 
+def test_later_tips_have_no_influence_on_a_model(spark, small_dir, tmp_path):
+    altered = shutil.copytree(small_dir, tmp_path / "altered")
+    trips = made_up.many_trips()
+    for trip in trips:
+        if trip[PICKUP] and trip[PICKUP].year > 2024:
+            trip[LABEL] += 50
+    pq.write_table(pa.Table.from_pylist(trips, made_up.TRIP_SCHEMA), altered / "trips.parquet")
+    before, after = (fitting.fit_random_forest(spark, str(path)) for path in (small_dir, altered))
+    assert rows_of(after, "record_no", PREDICTION) == rows_of(before, "record_no", PREDICTION)
+
+
 def test_elimination_halves_the_features_and_keeps_the_fare(run, splits):
     result = run(model_choice.select_features_rfe, "feature_no")
     assert list(result.feature) == list(brute_force.encode(splits["train"], splits["train"]))

@@ -15,6 +15,7 @@ from tipforge.schema import DELIVERED_TRIP, PICKUP
 from tipforge.sources import monthly_files
 from tipforge.sources.tables import SCHEMAS
 from tipforge.sources.versions import VersionedFolder
+from tipforge.sources.workspace import SINGLE_FILE_ROWS
 from tipforge.sources.zone_lookup import read_zone_lines, write_zone_lines
 
 
@@ -129,3 +130,10 @@ def test_a_short_report_is_one_sorted_csv_file(spark, workspace):
         ["1", "", ""],
         ["2", "a, b", "2026-01-31 23:59:59.999999"],
     ]
+
+
+def test_a_long_report_is_sorted_across_files(spark, workspace, many_partitions):
+    workspace.write_report("long", spark.range(SINGLE_FILE_ROWS, -1, -1), "id")
+    paths = sorted(Path(workspace.path("long"), "csv").glob("*.csv"))
+    numbers = [int(line) for path in paths for line in path.read_text().splitlines()[1:]]
+    assert len(paths) > 1 and numbers == list(range(SINGLE_FILE_ROWS + 1))

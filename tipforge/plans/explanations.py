@@ -29,13 +29,17 @@ def write_explanations(
     settings: ExplanationSettings = ExplanationSettings(),
 ) -> None:
     """Write both reports, explaining as many validation rows as the settings ask for."""
-    rows, background = validation, None
-    if settings.sample_size is not None:
-        rows = sample_exact(validation, settings.sample_size, RECORD_NO, settings.random_state)
-    if settings.background_sample_size and model.needs_background:
-        size = settings.background_sample_size
-        background = sample_exact(train, size, RECORD_NO, settings.random_state)
-    background_rows = (background or train).count() if model.needs_background else 0
+
+    def sample(rows: DataFrame, size: int) -> DataFrame:
+        return sample_exact(rows, size, RECORD_NO, settings.random_state)
+
+    rows = validation if settings.sample_size is None else sample(validation, settings.sample_size)
+    background, background_rows = None, 0
+    if model.needs_background and settings.background_sample_size:
+        background = sample(train, settings.background_sample_size)
+        background_rows = background.count()
+    elif model.needs_background:
+        background_rows = train.count()
     run_concurrently(
         workspace.spark,
         lambda: write_importances(workspace, model),
