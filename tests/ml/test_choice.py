@@ -103,6 +103,14 @@ def test_a_search_repeats_with_its_seed_and_logs_its_trials(
     assert logged == [(7, found.best.evaluation.validation["mae"])]
 
 
+def test_a_failing_trial_is_logged_and_stops_the_search(spark, data, validation, tmp_path):
+    log, impossible = RunLog(spark, tmp_path), {"flat": Candidate(params={"max_bins": 1})}
+    with pytest.raises(ValueError, match="max_bins"):
+        search(impossible, data, validation, "mae", SearchSettings(n_trials=1), log)
+    logged = runs.run_table(runs.current_entries(log.events()))
+    assert rows_of(logged, "stage", "trial_state") == [("search", None), ("trial", "FAIL")]
+
+
 def test_elimination_drops_useless_features_first(data):
     forest = RandomForest(5, max_depth=6, min_samples_leaf=5)
     assert eliminate_features(data, forest, keep=3) == ["constant", "noise"]

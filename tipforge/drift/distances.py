@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipforge.cluster.bounded import broadcast_summary
 from tipforge.drift.cells import CHUNK
 from tipforge.operators.ordering import with_row_numbers
 
@@ -37,8 +38,8 @@ def cell_distances(counts: DataFrame, baseline: DataFrame, methods: Sequence[str
     base_sizes = baseline.groupBy("column_name").agg(F.expr("sum(base_rows) AS base_total"))
     cells = (
         counts.join(sizes, _GROUP)
-        .join(baseline, ["column_name", "cell"], "left")
-        .join(base_sizes, "column_name", "left")
+        .join(broadcast_summary(baseline), ["column_name", "cell"], "left")
+        .join(broadcast_summary(base_sizes), "column_name", "left")
         .selectExpr("*", "coalesce(base_rows, 0) AS a", "if(cell IS NULL, NULL, rows) AS b")
         .selectExpr("*", "a / base_total AS p", "try_divide(b, value_count) AS q")
     )
@@ -61,7 +62,8 @@ def _largest_unmatched(counts: DataFrame, baseline: DataFrame) -> DataFrame:
     ranked = with_row_numbers(sized, "rank", ["column_name", "smallness", "cell"])
     firsts = ranked.groupBy("column_name").agg(F.expr("min(rank) AS rank"))
     held = counts.join(ranked, ["column_name", "cell"]).select(*_GROUP, "rank")
+    leading = counts.join(broadcast_summary(firsts), "column_name").select(*_GROUP, "rank")
     following = held.selectExpr(*_GROUP, "rank + 1 AS rank")
-    suspects = following.union(counts.join(firsts, "column_name").select(*_GROUP, "rank"))
+    suspects = following.union(leading)
     lacking = suspects.subtract(held).join(ranked, ["column_name", "rank"])
     return lacking.groupBy(_GROUP).agg(F.expr("max(base_rows) AS largest_unmatched"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipforge.cluster.bounded import collect_bounded
+from tipforge.cluster.bounded import broadcast_summary, collect_bounded
 from tipforge.cluster.scratch import materialize
 from tipforge.cluster.threads import map_concurrently, run_concurrently
 from tipforge.drift.cells import BASELINE, CHUNK, CURRENT, baseline_cells, count_cells, fit_bins
@@ -228,4 +228,4 @@ def with_alerts(series: DataFrame, limits: DataFrame, min_rows: int) -> DataFram
     """Add the limits, and ``alert`` where a value lies strictly outside them."""
     outside = "coalesce(value > upper_threshold OR value < lower_threshold, false)"
     alert = F.expr(f"{outside} AND row_count >= {min_rows}")
-    return series.join(limits, _SERIES, "left").withColumn("alert", alert)
+    return series.join(broadcast_summary(limits), _SERIES, "left").withColumn("alert", alert)

@@ -46,9 +46,6 @@ class RegressionModel(Model):
         """Add ``base_value`` and ``shap_values``, one per feature, if it has a ``shap_method``."""
         raise TypeError(f"A {self.kind} model has no Shapley values.")
 
-    def unload(self) -> None:
-        """Free the executors' copies of the model. Frames scored so far must not run again."""
-
     def discard(self) -> None:
         """Free what the fit left in the cluster. The model cannot be used afterwards."""
 

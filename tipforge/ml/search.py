@@ -1,17 +1,19 @@
 """Searching model families and their parameters. Every trial is a fit on all training rows."""
 
 import dataclasses
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tipforge.cluster.threads import map_concurrently
 from tipforge.ml.regressors import Candidate
 from tipforge.ml.search_space import Dimension, Sampler
-from tipforge.ml.selection import Evaluation, eligible_candidates, evaluate_all, loss_sign
+from tipforge.ml.selection import Evaluation, eligible_candidates, evaluate, loss_sign
 from tipforge.ml.training_set import TrainingSet
-from tipforge.operators.runs import COMPLETE
+from tipforge.operators.runs import COMPLETE, FAILED
 from tipforge.sources.run_log import Run, RunLog
 
 
@@ -59,34 +61,70 @@ def search(
     """Run the trials over the eligible candidates and log each under one parent run."""
     if settings.n_trials < 1:
         raise ValueError("A search needs at least one trial.")
-    sign = loss_sign(metric, settings.direction)
     sampler = Sampler(settings.sampler, settings.random_state)
     space = _Space(eligible_candidates(candidates), sampler)
-    parent = Run(dataclasses.asdict(settings), tags={"stage": "search", "metric": metric})
-    log.record(parent)
-
-    def loss(trial: Trial) -> float:
-        return sign * trial.evaluation.validation[metric]
-
+    runner = _TrialRunner(data, validation, metric, settings, log)
     trials: list[Trial] = []
     batch = settings.parallelism if sampler.is_adaptive else settings.n_trials
-    while len(trials) < settings.n_trials:
-        draws = [space.draw() for _ in range(min(batch, settings.n_trials - len(trials)))]
-        named = [(name, candidate) for name, candidate, _ in draws]
-        fits = evaluate_all(named, data, validation, settings.parallelism, metric == "median_ae")
-        runs = []
-        for fit, (_, _, positions) in zip(fits, draws, strict=True):
-            tags = {"parent_run_id": parent.run_id, "trial_number": len(trials)}
-            runs.append(fit.to_run("trial", trial_state=COMPLETE, **tags))
-            trials.append(Trial(len(trials), runs[-1].run_id, fit))
-            sampler.learn(positions, loss(trials[-1]))
-        best = min(trials, key=loss)
-        outcome = {f"best_{metric}": best.evaluation.validation[metric]}
-        log.record(*runs, Run(metrics=outcome, run_id=parent.run_id))
-        for trial in trials:
-            if trial is not best:
-                trial.evaluation.model.discard()
-    return SearchResult(parent.run_id, trials, best)
+    for first in range(0, settings.n_trials, batch):
+        draws = [space.draw(number) for number in range(settings.n_trials)[first : first + batch]]
+        trials += map_concurrently(data.spark, runner.run, draws, settings.parallelism)
+        for draw in draws:
+            sampler.learn(draw.positions, runner.loss(trials[draw.number]))
+    outcome = {f"best_{metric}": runner.best.evaluation.validation[metric]}
+    log.record(Run(metrics=outcome, run_id=runner.parent.run_id))
+    return SearchResult(runner.parent.run_id, trials, runner.best)
+
+
+class _Draw(NamedTuple):
+    number: int
+    name: str
+    candidate: Candidate
+    positions: dict[tuple, float]
+
+
+class _TrialRunner:
+    """Logs each trial as soon as it ends, and keeps only the model of the best so far."""
+
+    def __init__(
+        self,
+        data: TrainingSet,
+        validation: DataFrame,
+        metric: str,
+        settings: SearchSettings,
+        log: RunLog,
+    ):
+        self.data, self.validation, self.metric, self.log = data, validation, metric, log
+        self.sign = loss_sign(metric, settings.direction)
+        self.parent = Run(dataclasses.asdict(settings), tags={"stage": "search", "metric": metric})
+        self.best: Trial | None = None
+        self._lock = threading.Lock()
+        log.record(self.parent)
+
+    def loss(self, trial: Trial) -> float:
+        return self.sign * trial.evaluation.validation[self.metric]
+
+    def run(self, draw: _Draw) -> Trial:
+        tags = {"parent_run_id": self.parent.run_id, "trial_number": draw.number}
+        needs_median = self.metric == "median_ae"
+        try:
+            fit = evaluate(draw.name, draw.candidate, self.data, self.validation, needs_median)
+        except Exception as error:
+            tags |= {"stage": "trial", "model_name": draw.name, "error": error}
+            self.log.record(Run(draw.candidate.params, tags=tags | {"trial_state": FAILED}))
+            raise
+        run = fit.to_run("trial", trial_state=COMPLETE, **tags)
+        self.log.record(run)
+        trial = Trial(draw.number, run.run_id, fit)
+        self._keep_if_best(trial)
+        return trial
+
+    def _keep_if_best(self, trial: Trial) -> None:
+        with self._lock:
+            contenders = [trial] if self.best is None else [trial, self.best]
+            self.best, *beaten = sorted(contenders, key=lambda t: (self.loss(t), t.number))
+        for loser in beaten:
+            loser.evaluation.model.discard()
 
 
 class _Space:
@@ -102,7 +140,7 @@ class _Space:
         # A candidate with nothing to tune has shown all it can after one trial.
         self.exhausted: set[str] = set()
 
-    def draw(self) -> tuple[str, Candidate, dict[tuple, float]]:
+    def draw(self, number: int) -> _Draw:
         positions = {(): self.sampler.draw((), self.names, avoid=self.exhausted)}
         name = self.names.value(positions[()])
         params = dict(self.candidates[name].params)
@@ -111,4 +149,4 @@ class _Space:
             params[key] = dimension.value(positions[name, key])
         if not self.dimensions[name]:
             self.exhausted.add(name)
-        return name, Candidate(self.candidates[name].type, params), positions
+        return _Draw(number, name, Candidate(self.candidates[name].type, params), positions)

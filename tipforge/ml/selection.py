@@ -78,11 +78,11 @@ def evaluate_all(
     parallelism: int = 5,
     median: bool = False,
 ) -> list[Evaluation]:
-    """Evaluate named candidates, up to ``parallelism`` at a time, and keep their order."""
+    """Evaluate named candidates, up to ``parallelism`` at a time. Their models are not kept."""
 
     def evaluate_one(named: tuple[str, Candidate]) -> Evaluation:
         evaluation = evaluate(*named, data, validation, median)
-        evaluation.model.unload()
+        evaluation.model.discard()
         return evaluation
 
     # A mistake in the last candidate should not surface only after hours of fitting the others.

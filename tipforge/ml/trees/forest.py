@@ -159,8 +159,9 @@ def _split_large_nodes(binned: BinnedRows, rules: GrowthRules, routes: Broadcast
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, rules.grid.features, _BLOCK_ROWS):
             for rows in routes.value.follow(block, rules):
-                reached = np.flatnonzero(np.bincount(rows.node))
-                placed = rows._replace(node=np.searchsorted(reached, rows.node))
+                is_reached = np.bincount(rows.node) > 0
+                reached = np.flatnonzero(is_reached)
+                placed = rows._replace(node=(is_reached.cumsum() - 1).take(rows.node))
                 cells = rules.tally(routes.value.targets[reached], placed)
                 yield pa.record_batch(cells._replace(node=reached[cells.node])._asdict())
 

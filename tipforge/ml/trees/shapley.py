@@ -20,15 +20,16 @@ def shapley_values(
     columns = np.ascontiguousarray(matrix.T)
     contributions = np.zeros_like(columns)
 
-    def visit(node: int, chance: np.ndarray, tested: dict) -> np.ndarray | float:
-        """The node's worth per point and row, given the ``chance`` of getting to it.
+    def is_leaf(node: int) -> bool:
+        return trees.children[node, 0] == node
+
+    def visit(node: int, chance: np.ndarray, tested: dict) -> np.ndarray:
+        """An inner node's worth per point and row, given the ``chance`` of getting to it.
 
         ``tested`` holds, for each feature on the way, the share of training rows that its tests
         let through, whether each row passes them, and the resulting factor of ``chance``.
         """
         left, right = trees.children[node]
-        if left == node:
-            return values[node]
         feature = trees.feature[node]
         share, passes, factor = tested.get(feature, (1.0, True, None))
         others = chance if factor is None else chance / factor
@@ -39,7 +40,7 @@ def shapley_values(
             lift = child_passes - child_share
             child_factor = child_share + known * lift
             onward = {**tested, feature: (child_share, child_passes, child_factor)}
-            below = visit(child, others * child_factor, onward)
+            below = values[child] if is_leaf(child) else visit(child, others * child_factor, onward)
             worth, effect = worth + child_factor * below, effect + lift * below
         if factor is not None:
             worth /= factor
@@ -48,7 +49,8 @@ def shapley_values(
         return worth
 
     for root in trees.roots.values():
-        visit(root, np.ones((len(known), len(matrix))), {})
+        if not is_leaf(root):
+            visit(root, np.ones((len(known), len(matrix))), {})
     return contributions.T
 
 

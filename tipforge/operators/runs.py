@@ -11,6 +11,7 @@ from tipforge.operators.ordering import with_row_numbers
 RUN_TAGS = ("stage", "parent_run_id", "model_name", "trial_state")
 RUN_METRICS = ("mae", "rmse", "r2")
 COMPLETE = "COMPLETE"
+FAILED = "FAIL"
 
 
 def current_entries(events: DataFrame) -> DataFrame:

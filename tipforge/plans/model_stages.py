@@ -135,10 +135,7 @@ def _compare_candidates(workspace: Workspace, settings: Settings, data: Training
 
     def fit_as_configured() -> list[Evaluation]:
         named = list(chosen.candidates.items())
-        fits = evaluate_all(named, data, validation, median=chosen.metric == "median_ae")
-        for fit in fits:
-            fit.model.discard()
-        return fits
+        return evaluate_all(named, data, validation, median=chosen.metric == "median_ae")
 
     def run_search() -> dict:
         log = run_log(workspace, settings)

@@ -1,5 +1,7 @@
 """Cleaning trips, and accounting for what it drops."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tipforge.functions.sql_text import literal
@@ -56,7 +58,9 @@ def derive_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.withColumns(trip_features()).select(RECORD_NO, *DERIVED_FEATURES)
 
 
-def sample_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded uniform samples of all trips, in four exact sizes."""
+def sample_exact_rows(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = SAMPLE_SIZES, seed: int = SEED
+) -> DataFrame:
+    """Seeded uniform samples of all trips, one of each exact size."""
     records = read_table(spark, data_dir, "trips").select(RECORD_NO)
-    return nested_samples(records, SAMPLE_SIZES, RECORD_NO, SEED)
+    return nested_samples(records, sizes, RECORD_NO, seed)
