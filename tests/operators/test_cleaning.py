@@ -71,6 +71,7 @@ COPIES = [
 def test_repeats_are_removed_within_a_file_only(spark):
     trips = trip_frame(spark, COPIES)
     assert rows_of(cleaning.clean(trips), "record_no") == [0, 2, 3]
+    assert rows_of(cleaning.rejections(trips), "record_no", "kept_record_no") == [(1, 0)]
     assert rows_of(cleaning.repeated_deliveries(trips)) == [(0, 2, 3, 2)]
 
 
@@ -103,6 +104,12 @@ def test_the_rules_reach_the_scan_and_one_shuffle_follows(spark):
     assert "PushedFilters: [IsNotNull(payment_type)" in plan
 
 
+def test_a_later_time_filter_is_applied_before_the_shuffle(spark):
+    cleaned = cleaning.clean(materialize(trip_frame(spark, [trip()])))
+    after, _, before = plan_of(cleaned.where(f"{PICKUP} < '2031-01-01'")).partition("Exchange")
+    assert "2031" in before and "2031" not in after
+
+
 def test_flags_over_a_whole_friday_and_saturday(spark):
     hours = [trip(f"2024-03-{day} {hour:02d}:30:00") for day in (15, 16) for hour in range(24)]
     trips = trip_frame(spark, hours).withColumns(trip_features())

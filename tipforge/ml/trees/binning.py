@@ -16,8 +16,8 @@ from tipforge.operators.columns import numbered_values
 
 BINNED_SCHEMA = "key long, label double, bins binary"
 
-# Labels become whole numbers of steps. Their sums are then exact in any order, so a tree does
-# not depend on how the rows are partitioned or on which task finishes first.
+# Labels become whole numbers of steps. Sums of millions of them are then exact in any order, so
+# equally good cuts tie exactly, however the rows are partitioned and whichever task ends first.
 _LABEL_STEPS = 2**30
 
 # Edges are found from counts in cells of equal width in asinh(64 * z), for z deviations from the

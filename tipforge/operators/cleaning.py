@@ -1,6 +1,6 @@
 """Which trips a tip model may learn from, and why the others are set aside."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from tipforge.cluster.bounded import small_frame
 from tipforge.functions.sql_text import literal, quoted
 from tipforge.functions.timestamps import Instant, time_literal
 from tipforge.functions.trip_features import DURATION, trip_features
-from tipforge.operators.columns import join_null_safe, nan_to_null, parse_text_times, union_by_name
+from tipforge.operators.columns import nan_to_null, parse_text_times, union_by_name
 from tipforge.operators.ordering import with_row_numbers
 from tipforge.schema import (
     BASE_FIELDS,
@@ -96,12 +96,21 @@ def drop_repeats(trips: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
 
     An aggregate rather than a window: copies collapse before the shuffle, however many there are.
     """
-    content = [quoted(name) for name in trips.columns if name not in (RECORD_NO, *ignoring)]
-    firsts = trips.groupBy(content).agg(
+    keyed = trips.selectExpr("*", f"{_content(trips, ignoring)} AS _trip")
+    firsts = keyed.groupBy("_trip").agg(
         F.expr(f"min({RECORD_NO}) AS {RECORD_NO}"),
         *(F.expr(f"min_by({name}, {RECORD_NO}) AS {name}") for name in map(quoted, ignoring)),
     )
-    return firsts.selectExpr(RECORD_NO, f"* EXCEPT ({RECORD_NO})")
+    return firsts.select(RECORD_NO, "_trip.*", *map(quoted, ignoring))
+
+
+def _content(trips: DataFrame, ignoring: Iterable[str]) -> str:
+    """SQL for a struct of the columns in which copies agree; in a struct, null equals null.
+
+    One such key also groups faster than twenty separate ones when nearly all keys are unique.
+    """
+    compared = [quoted(name) for name in trips.columns if name not in (RECORD_NO, *ignoring)]
+    return f"struct({', '.join(compared)})"
 
 
 def clean(trips: DataFrame, bounds: CleaningBounds = CleaningBounds()) -> DataFrame:
@@ -124,26 +133,28 @@ def rejections(delivered: DataFrame, bounds: CleaningBounds = CleaningBounds())
     A valid trip that repeats an earlier one of its file has the reason ``repeat`` and names the
     copy that is kept.
     """
-    identity = ["file_path", *BASE_FIELDS]
-    trips = _typed(delivered.select(RECORD_NO, *identity))
+    trips = delivered.select(RECORD_NO, "file_path", *BASE_FIELDS)
     cases = " ".join(
         f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in bounds.rules().items()
     )
-    broken = trips.where(f"({bounds.condition()}) IS NOT TRUE").selectExpr(
+    invalid = _typed(trips).where(f"({bounds.condition()}) IS NOT TRUE")
+    broken = invalid.selectExpr(
         RECORD_NO, "file_path", f"CASE {cases} END AS reason", "bigint(NULL) AS kept_record_no"
     )
-    repeats = _later_copies(trips.where(bounds.condition()), identity)
+    repeats = _later_copies(valid_trips(trips, bounds))
     return broken.union(repeats.selectExpr(RECORD_NO, "file_path", "'repeat'", "kept_record_no"))
 
 
-def _later_copies(trips: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _later_copies(trips: DataFrame) -> DataFrame:
     """Rows that repeat an earlier one, with ``kept_record_no``.
 
     The join is salted so that a trip with very many copies spreads over 64 tasks. Each group
     records the salts its rows drew as bits, and is offered to only those.
     """
-    salted = trips.withColumn("_salt", F.expr(f"int(xxhash64({RECORD_NO}) & 63)"))
-    groups = salted.groupBy(*identity).agg(
+    salted = trips.selectExpr(
+        RECORD_NO, f"{_content(trips, ())} AS _trip", f"int(xxhash64({RECORD_NO}) & 63) AS _salt"
+    )
+    groups = salted.groupBy("_trip").agg(
         F.expr(f"min({RECORD_NO}) AS kept_record_no"),
         F.expr("count(*) AS _copies"),
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
@@ -152,8 +163,8 @@ def _later_copies(trips: DataFrame, identity: Sequence[str]) -> DataFrame:
         "* EXCEPT (_copies, _salts)",
         "explode(filter(sequence(0, 63), salt -> getbit(_salts, salt) = 1)) AS _salt",
     )
-    copies = join_null_safe(salted, offered, [*identity, "_salt"])
-    return copies.where(f"{RECORD_NO} > kept_record_no")
+    copies = salted.join(offered, ["_trip", "_salt"]).where(f"{RECORD_NO} > kept_record_no")
+    return copies.select(RECORD_NO, "_trip.*", "kept_record_no")
 
 
 def repeated_deliveries(delivered: DataFrame) -> DataFrame:
@@ -180,11 +191,10 @@ def retention(
 ) -> DataFrame:
     """How many rows of each dataset are left after each cleaning step; zeros for an empty one."""
     # Valid trips group with their copies, and all the others collapse before the shuffle.
-    identity = [quoted(name) for name in trips.columns if name not in (RECORD_NO, *OPTIONAL_FEES)]
     marked = _typed(trips).selectExpr(
         "dataset",
         f"{bounds.rules()['card']} AS is_card",
-        f"if({bounds.condition()}, struct({', '.join(identity)}), NULL) AS valid_trip",
+        f"if({bounds.condition()}, {_content(trips, OPTIONAL_FEES)}, NULL) AS valid_trip",
     )
     listed = small_frame(trips.sparkSession, zip(datasets), "dataset string")
     groups = union_by_name([marked.groupBy(marked.columns).count(), listed])

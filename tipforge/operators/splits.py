@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipforge.cluster.bounded import collect_bounded
 from tipforge.functions.sql_text import literal, quoted
 from tipforge.functions.timestamps import Instant, time_literal
 from tipforge.operators.columns import require_columns, union_tagged
@@ -70,7 +71,7 @@ def cut_at(
         later: frame.where(f"{quoted(time_column)} >= {time_literal(cut)}"),
     }
     summary = summarise_splits(union_tagged("split", sides), time_column)
-    found = {row["split"]: row for row in summary.collect()}
+    found = {row["split"]: row for row in collect_bounded(summary, "sides")}
     for name in sides:
         if name not in found:
             raise ValueError(f"The cut at {cut} leaves no rows for '{name}'.")

@@ -37,6 +37,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     dealt = rows.withColumn("batch", F.expr(f"int(rand({seed}) * {batches})"))
     dealt.write.partitionBy("batch").parquet(f"{folder}/waiting")
+    # An empty file makes sure that the job runs a batch and leaves an output even without rows.
     rows.limit(0).write.parquet(f"{folder}/inbox")
 
     def deliver(number: int) -> None:
