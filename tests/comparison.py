@@ -22,9 +22,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     exact = [f.name for f in actual.schema if not pa.types.is_floating(f.type)]
     keys = [*exact, *(name for name in actual.column_names if name not in exact)]
     order = [(name, "ascending") for name in keys if not pa.types.is_nested(actual[name].type)]
-    for ours, theirs in zip(
-        *(t.sort_by(order).to_pylist() for t in (actual, expected)), strict=True
-    ):
+    sorted_rows = (table.sort_by(order).to_pylist() for table in (actual, expected))
+    for ours, theirs in zip(*sorted_rows, strict=True):
         different = [name for name in ours if not _is_close(ours[name], theirs[name], tolerance)]
         assert not different, f"{different} differ: {ours} against {theirs}"
 

@@ -86,9 +86,8 @@ def test_steering_closes_in_on_the_best_value():
 def test_a_search_repeats_with_its_seed_and_logs_its_trials(
     spark, data, validation, tmp_path, sampler
 ):
-    log, settings = RunLog(spark, tmp_path), SearchSettings(
-        n_trials=7, sampler=sampler, parallelism=3
-    )
+    log = RunLog(spark, tmp_path)
+    settings = SearchSettings(n_trials=7, sampler=sampler, parallelism=3)
 
     def run(seed: int):
         seeded = dataclasses.replace(settings, random_state=seed)

@@ -140,7 +140,8 @@ def test_a_filter_does_not_repeat_the_main_parse(spark):
 def model() -> TipModel:
     """Its regressor also uses a feature that the encoder doesn't produce."""
     features = [
-        Feature("fare", "fare_amount", 9.0), Feature("north", "pu_borough", 1.0, category="N")
+        Feature("fare", "fare_amount", 9.0),
+        Feature("north", "pu_borough", 1.0, category="N"),
     ]
     return TipModel(
         Encoder(features), LinearModel(["fare", "north", "gone"], [1 / 7, 1, 5], 0.0, [])

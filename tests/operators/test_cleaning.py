@@ -83,7 +83,10 @@ def test_every_copy_of_a_very_frequent_trip_is_reported(spark):
 
 def test_trips_are_numbered_by_file_and_then_record(spark):
     pickups = [
-        "2024-05-01 08:00:00", "2024-02-09 08:00:00", "2024-05-02 08:00:00", "2024-02-01 08:00:00"
+        "2024-05-01 08:00:00",
+        "2024-02-09 08:00:00",
+        "2024-05-02 08:00:00",
+        "2024-02-01 08:00:00",
     ]
     trips = cleaning.number_trips(add_lineage(trip_frame(spark, list(map(trip, pickups)))))
     assert rows_of(trips, "trip_id", "record_no") == [(0, 1), (1, 3), (2, 0), (3, 2)]

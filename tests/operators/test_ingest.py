@@ -16,7 +16,9 @@ def test_boroughs_come_from_the_last_line_of_a_zone(spark):
 
 def test_the_file_decides_year_and_dataset(spark):
     paths = [
-        "2023/trips_2023-12.parquet", "2025/trips_2025-12.parquet", "2026/trips_2026-01.parquet"
+        "2023/trips_2023-12.parquet",
+        "2025/trips_2025-12.parquet",
+        "2026/trips_2026-01.parquet",
     ]
     trips = ingest(trip_frame(spark, [trip(file_path=path) for path in paths]), zone_frame(spark))
     assert rows_of(trips, "source_partition", "source_year", "dataset") == [

@@ -124,16 +124,23 @@ def test_the_drift_report_joins_both_methods(run, small_dir, monthly_errors):
 
 
 def test_the_monitoring_job_sums_up_its_report(run, small_dir, splits, monthly_errors):
-    [summary] = run(full_runs.drift_monitoring_run).itertuples(index=False)
+    [summary] = run(full_runs.drift_monitoring_run).to_dict("records")
     train, holdout, errors = splits["train"], splits["holdout"], monthly_errors["mean"]["analysis"]
-    assert tuple(summary) == (
-        *(len(train), len(holdout)),
-        *(train[PICKUP].min(), train[PICKUP].max(), holdout[PICKUP].min(), holdout[PICKUP].max()),
-        *(21, 2, brute_force.encode(train, train).shape[1]),
-        brute_force.stated(small_dir, "stream_drift_alerts").alert.sum(),
-        (~errors.between(*_limits(monthly_errors))).sum(),
-        *(len(errors), len(errors)),
-    )
+    assert summary == {
+        "reference_rows": len(train),
+        "current_rows": len(holdout),
+        "reference_start": train[PICKUP].min(),
+        "reference_end": train[PICKUP].max(),
+        "current_start": holdout[PICKUP].min(),
+        "current_end": holdout[PICKUP].max(),
+        "numeric_feature_count": 21,
+        "categorical_feature_count": 2,
+        "encoded_feature_count": brute_force.encode(train, train).shape[1],
+        "univariate_alerts": brute_force.stated(small_dir, "stream_drift_alerts").alert.sum(),
+        "reconstruction_alerts": (~errors.between(*_limits(monthly_errors))).sum(),
+        "univariate_chunks": len(errors),
+        "reconstruction_chunks": len(errors),
+    }
 
 
 def test_numbered_chunks_get_their_limits_from_the_baselines_chunks(run, splits):

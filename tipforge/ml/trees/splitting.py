@@ -16,6 +16,9 @@ AMOUNTS = ("rows", "weight", "total")
 # Beyond this many possible cells per tallied value, sorting beats counting into a dense array.
 _SPARSE = 16
 
+# Few enough to stay in a core's own cache, which more than halves the time when all cores are busy.
+_VALUES_AT_A_TIME = 1 << 15
+
 
 class Cells(NamedTuple):
     """The non-empty cells, ordered by node position, feature and bin."""
@@ -51,33 +54,44 @@ def tally(
     widths: np.ndarray,
 ) -> Cells:
     """Sum rows into the bins of the features that ``tried`` lists, ascending, for each node."""
+    # Each tried feature of each node owns a segment of consecutive addresses, one per bin.
     sizes = widths[tried].ravel()
     starts = np.cumsum(sizes) - sizes
     per_row = tried.shape[1]
-    if per_row < bins.shape[1]:
-        places = tried.take(node, axis=0)
-        places += (np.arange(len(bins)) * bins.shape[1])[:, None]
-        bins = bins.take(places)
-    cell = starts.reshape(tried.shape).take(node, axis=0)
-    cell += bins
-    cell = cell.ravel()
-
-    known = None
-    if sizes.sum() > _SPARSE * len(cell):
-        known, cell = np.unique(cell, return_inverse=True)
-    counts = np.bincount(cell)
-    filled = np.flatnonzero(counts > 0)
-
-    def summed(values: np.ndarray) -> np.ndarray:
-        return np.bincount(cell, np.repeat(values, per_row)).take(filled)
-
-    rows = counts.take(filled).astype(float)
-    sums = (rows, summed(label)) if weight is None else (summed(weight), summed(weight * label))
-    address = filled if known is None else known
+
+    def addresses(piece: slice) -> np.ndarray:
+        reached, tested = node[piece], bins[piece]
+        if per_row < bins.shape[1]:
+            row_starts = np.arange(0, tested.size, bins.shape[1])[:, None]
+            tested = tested.take(row_starts + tried.take(reached, axis=0))
+        return (starts.reshape(tried.shape).take(reached, axis=0) + tested).ravel()
+
+    is_sparse = sizes.sum() > _SPARSE * len(node) * per_row
+    occupied = np.unique(addresses(slice(None))) if is_sparse else None
+    rows = np.zeros(len(occupied) if is_sparse else sizes.sum())
+    # As the two parts of a complex number, weights and labels are summed in one operation.
+    amounts = (1 + 1j * label) * (1 if weight is None else weight)
+    sums = np.zeros(len(rows), complex)
+    step = _VALUES_AT_A_TIME // per_row + 1
+    for first in range(0, len(node), step):
+        piece = slice(first, first + step)
+        cell = np.searchsorted(occupied, addresses(piece)) if is_sparse else addresses(piece)
+        np.add.at(sums, cell, np.repeat(amounts[piece], per_row))
+        if weight is not None:
+            np.add.at(rows, cell, 1.0)
+
+    filled = np.flatnonzero(sums.real > 0)
+    address, sums = occupied if is_sparse else filled, sums.take(filled)
     lengths = np.diff(np.searchsorted(address, starts), append=len(address))
     segment = np.repeat(np.arange(len(starts)), lengths)
-    place = segment // per_row, tried.take(segment), address - starts.take(segment)
-    return Cells(*place, rows, *sums)
+    return Cells(
+        node=segment // per_row,
+        feature=tried.take(segment),
+        bin=address - starts.take(segment),
+        rows=sums.real if weight is None else rows.take(filled),
+        weight=sums.real,
+        total=sums.imag,
+    )
 
 
 def split_nodes(

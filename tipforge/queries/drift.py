@@ -127,8 +127,14 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's valid requests differ from the training rows, and what they leave out."""
     [train] = stored_splits(spark, data_dir, TRAIN)
     requests = parse_bodies(read_table(spark, data_dir, "tip_requests"))
-    valid = requests.where(f"status = '{OK}'").distinct().withColumnRenamed("received_at", PICKUP)
-    distances = Comparison(train, valid, ALL_INPUTS).cell_distances(["jensen_shannon"])
+    valid = requests.where(f"status = '{OK}'").distinct()
+    comparison = Comparison(
+        train.withColumnRenamed(PICKUP, "event_time"),
+        valid.withColumnRenamed("received_at", "event_time"),
+        ALL_INPUTS,
+        DriftSettings(timestamp_column="event_time"),
+    )
+    distances = comparison.cell_distances(["jensen_shannon"])
     return _current_months(distances, ["row_count", "value_count", "jensen_shannon"]).selectExpr(
         "chunk_key",
         "column_name",

@@ -17,6 +17,9 @@ SCHEMAS = {
     " pulocationid bigint, dolocationid bigint, passenger_count double, trip_distance double,"
     " fare_amount double, tip_amount double",
     "run_events": EVENT_SCHEMA,
+    "quality_rules": "rule_no bigint, expectation_type string, column_name string,"
+    " other_column string, min_value double, max_value double, number_set array<double>,"
+    " text_set array<string>, mostly double, severity string",
     "saved_encoder": "feature string, input_name string, is_indicator boolean, category string,"
     " fill_value double, center double, spread double",
     "saved_forest": "node_id bigint, tree_no bigint, node_depth int, is_leaf boolean,"
@@ -26,6 +29,6 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``. A table without a declared schema is read as it is."""
+    """``<data_dir>/<name>.parquet``. An undeclared table, such as an export, is read as it is."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
