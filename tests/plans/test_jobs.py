@@ -164,6 +164,22 @@ def test_a_job_without_its_inputs_says_so(workspace, job, changes, error, messag
         jobs.run_job(workspace, Settings().updated(feature_table=changes), job)
 
 
+def test_a_model_keeps_its_own_encoder_when_another_is_fitted(finished, settings, caplog):
+    jobs.run_job(finished, settings, "predict")
+    assert "another encoder" not in caplog.text
+    before = rows_of(finished.table("predictions"), "record_no", PREDICTION)
+    earlier_cut = settings.updated(splits={"validation_from": "2024-07-01"})
+    for job in ("split_train_validation", "preprocess_train", "prediction"):
+        jobs.run_job(finished, earlier_cut, job)
+    assert rows_of(finished.table("predictions"), "record_no", PREDICTION) == before
+
+
+def test_a_batch_without_the_models_features_is_an_error(finished, settings):
+    finished.write_table("encoded_test", finished.table("encoded_test").select("record_no"))
+    with pytest.raises(ValueError, match="None of the columns for the saved model"):
+        jobs.run_job(finished, settings, "predict")
+
+
 def test_a_listed_feature_that_is_not_produced_is_an_error(finished, settings):
     finished.write_json("features", ["fare_amount", "moon_phase"])
     with pytest.raises(ValueError, match="moon_phase"):

@@ -1,6 +1,7 @@
 """Imputing, scaling and one-hot encoding, learned on training rows only."""
 
 import dataclasses
+import hashlib
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -138,6 +139,11 @@ class Encoder(Model):
     def inputs(self) -> list[str]:
         return list(dict.fromkeys(feature.input_name for feature in self.features))
 
+    @property
+    def digest(self) -> str:
+        """Equal for two encoders exactly if they encode alike."""
+        return hashlib.sha256(repr(self.features).encode()).hexdigest()
+
     def restricted_to(self, inputs: Sequence[str]) -> "Encoder":
         """The part of this encoder that needs only the given inputs."""
         return Encoder([feature for feature in self.features if feature.input_name in inputs])

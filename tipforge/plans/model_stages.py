@@ -1,6 +1,7 @@
 """Stages from training rows to a saved, explained model, its predictions and a drift report."""
 
 import dataclasses
+import logging
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from tipforge.cluster.threads import run_concurrently
 from tipforge.drift.monitor import Comparison, Inputs
 from tipforge.ml.elimination import eliminate_features
 from tipforge.ml.encoder import Encoder, Preprocessor, feature_columns, input_roles
-from tipforge.ml.regressors import Candidate, load_model
+from tipforge.ml.regressors import Candidate
 from tipforge.ml.scoring import TipModel
 from tipforge.ml.search import search
 from tipforge.ml.selection import Evaluation, best_of, eligible_candidates, evaluate, evaluate_all
@@ -24,6 +25,9 @@ from tipforge.schema import HOLDOUT, PICKUP, RECORD_NO
 from tipforge.sources.run_log import RunLog
 from tipforge.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
+# The names under which the stages store their outputs.
 ENCODER = "encoder"
 INPUTS = "inputs"
 FEATURES = "features"
@@ -72,12 +76,21 @@ def fit_encoder(workspace: Workspace, settings: Settings) -> None:
 
 
 def _encode(workspace: Workspace, settings: Settings, trips: DataFrame) -> DataFrame:
-    """Key, pickup and label where present, then exactly the saved features in their order."""
-    kept = [name for name in (RECORD_NO, PICKUP, settings.label) if name in trips.columns]
-    rows = load_encoder(workspace).encode(trips, kept)
+    """The carried columns, then exactly the saved features in their order.
+
+    The key's metadata records which encoder was used.
+    """
+    encoder = load_encoder(workspace)
+    rows = encoder.encode(trips, _carried(trips, settings))
     columns = feature_columns(workspace.read_json(FEATURES))
     require_columns(rows, columns, "the saved feature list")
-    return rows.select(*kept, *columns)
+    listed = rows.select(*_carried(trips, settings), *columns)
+    return listed.withMetadata(RECORD_NO, {ENCODER: encoder.digest})
+
+
+def _carried(trips: DataFrame, settings: Settings) -> list[str]:
+    """The columns that stay beside the features: the key, and pickup and label where present."""
+    return [RECORD_NO, *(name for name in (PICKUP, settings.label) if name in trips.columns)]
 
 
 def preprocess_train(workspace: Workspace, settings: Settings) -> None:
@@ -141,8 +154,7 @@ def _compare_candidates(workspace: Workspace, settings: Settings, data: Training
         log = run_log(workspace, settings)
         found = search(chosen.candidates, data, validation, chosen.metric, chosen.search, log)
         best = found.best.evaluation
-        with workspace.replacing("best_trial_model") as folder:
-            best.model.save(workspace.spark, folder)
+        save_model(workspace, TipModel(load_encoder(workspace), best.model), "best_trial_model")
         best.model.discard()
         trials = {"search_run_id": found.run_id, "trials": found.trial_records()}
         return _choice("search", best.name, best.candidate) | trials
@@ -186,11 +198,16 @@ def train_model(workspace: Workspace, settings: Settings) -> None:
 
 def predict(workspace: Workspace, settings: Settings) -> None:
     """Score the encoded test trips with the saved model, and summarise the predictions."""
-    model = load_model(workspace.spark, workspace.path(MODEL))
+    model = TipModel.load(workspace.spark, workspace.path(MODEL))
     batch = workspace.table(encoded(TEST))
-    available_columns(batch, model.columns, "the saved model")
-    write_prediction_summary(workspace, workspace.write_table(PREDICTIONS, model.transform(batch)))
-    model.discard()
+    available_columns(batch, model.regressor.columns, "the saved model")
+    if batch.schema[RECORD_NO].metadata.get(ENCODER) != model.encoder.digest:
+        logger.warning("The model was trained with another encoder; the test trips get that one.")
+        trips = workspace.table(TEST)
+        batch = model.encode(trips, _carried(trips, settings))
+    scored = workspace.write_table(PREDICTIONS, model.regressor.transform(batch))
+    write_prediction_summary(workspace, scored)
+    model.regressor.discard()
 
 
 def write_prediction_summary(workspace: Workspace, scored: DataFrame) -> dict:
