@@ -1,0 +1,64 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+# The most bytes of rows, as measured, that are copied to every executor.
+BROADCAST_BYTES = 8 << 20
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_measured_small(table: DataFrame) -> DataFrame:
+    """Hint a broadcast if the rows of a stored table turn out to be small enough."""
+    size = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, key: str, *, weight: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """``rows`` joined on ``key`` with a stored ``lookup`` table, by an inner or a left join.
+
+    The lookup's column ``weight`` says about how many of the rows have each key. A small lookup is
+    broadcast. Otherwise each key that outweighs a task's fair share is salted: its lookup rows are
+    repeated, and its rows are dealt among the repeats by a hash of their column ``spread``. There
+    are fewer such keys than tasks, which bounds the broadcast list of them.
+    """
+    size, total = lookup.agg(F.sum(_bytes_of(F.struct("*"), lookup.schema)), F.sum(weight)).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    fair_share = max(total, 1) / shuffle_partitions(rows.sparkSession)
+    heavy = (
+        lookup.where(F.col(weight) > fair_share)
+        .groupBy(F.xxhash64(key).alias("heavy_key"))
+        .agg(F.ceil(F.max(weight) / fair_share).alias("salts"))
+    )
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(heavy), F.xxhash64(key) == F.col("heavy_key"), "left")
+        return marked.withColumn("salt", salt).drop("heavy_key", "salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, F.lit(0), lambda size, element: size + _bytes_of(element, kind.elementType)
+        )
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
