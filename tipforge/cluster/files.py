@@ -27,11 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same from any working directory."""
+    system, target = locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and with special characters escaped, as Spark reports file names."""
-    system, target = locate(spark, path)
-    _, qualified = locate(spark, system.makeQualified(target).toString())
-    return qualified.toUri().toString()
+    return locate(spark, qualified(spark, path))[1].toUri().toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
@@ -54,6 +58,12 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not rename {source} to {destination}.")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process has made under a fresh name of its own."""
+    system, target = locate(spark, folder)
+    system.delete(target, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
