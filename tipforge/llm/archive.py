@@ -102,7 +102,7 @@ class Archive:
             .where("copies > 1")
         )
         linked = attach(listed, repeated, "digest", weight="copies", spread="page", how="left")
-        linked = linked.selectExpr("*", "if(first.address != page.address, first, NULL) AS original")
+        linked = linked.withColumn("original", F.nullif("first", "page"))
         when = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC)
         heads = linked.select(
             "carried",
@@ -110,7 +110,8 @@ class Archive:
             "digest",
             F.isnull("original").alias("is_inline"),
         )
-        archive = cls(pages.sparkSession, path)._write(heads, table.select(payload.alias("payload")))
+        payloads = table.select(payload.alias("payload"))
+        archive = cls(pages.sparkSession, path)._write(heads, payloads)
         discard(listed)
         discard(repeated)
         return archive
@@ -127,7 +128,7 @@ class Archive:
             self.spark.sql(
                 f"CREATE TABLE {name} (digest string, payload binary) USING parquet"
                 f" CLUSTERED BY (digest) INTO {int(manifest['buckets'])} BUCKETS LOCATION :folder",
-                {"folder": files.uri(self.spark, f"{self.path}/payloads")},
+                {"folder": self._payload_folder},
             )
             payloads = self.spark.table(name)
 
@@ -160,7 +161,7 @@ class Archive:
         verified = F.when(F.col("are_equal"), F.col("payload")).otherwise(clash).alias("payload")
         with self._table_name() as name:
             merged.select("digest", verified).write.bucketBy(buckets, "digest").saveAsTable(
-                name, "parquet", compression="zstd", path=files.uri(self.spark, f"{self.path}/payloads")
+                name, "parquet", compression="zstd", path=self._payload_folder
             )
 
         heads.write.parquet(f"{self.path}/heads", compression="zstd")
@@ -171,6 +172,10 @@ class Archive:
         files.write_json(self.spark, f"{self.path}/manifest.json", {"buckets": buckets, "hot": hot})
         return self
 
+    @property
+    def _payload_folder(self) -> str:
+        return files.qualified(self.spark, f"{self.path}/payloads")
+
     @contextlib.contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark knows buckets only of named tables. Dropping an external one leaves its files."""
