@@ -37,6 +37,15 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 
+# Elements whose end tag may be missing, with the start tags that end them.
+_CLOSED_BY = {
+    **dict.fromkeys("p h1 h2 h3 h4 h5 h6".split(), _BLOCK_TAGS),
+    **dict.fromkeys(("td", "th"), ("td", "th", "tr")),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    "li": ("li",),
+    "tr": ("tr",),
+}
+
 # Elements that hold a single block, from list items up to the title. Loose text has rank 0.
 _RANKS = {
     **dict.fromkeys("li dd dt td th caption figcaption".split(), 1),
@@ -65,16 +74,16 @@ def text_blocks(page: Column) -> Column:
 
     A block's text has its character references decoded and its white space reduced to single
     spaces. Block elements and two line breaks in a row end a block. Its ``link_density`` is the
-    share of its words inside links. ``in_furniture`` is 1 inside markup for menus, adverts, comments
-    and the like. ``in_article`` is 1 inside markup for an article, -1 outside and 0 if the page has
-    none. ``in_main`` is 1 inside the element that holds the most running text.
+    share of its words inside links. ``in_furniture`` is 1 inside markup for menus, adverts,
+    comments and the like. ``in_article`` is 1 inside markup for an article, -1 outside and 0 if the
+    page has none. ``in_main`` is 1 inside the element that holds the most running text.
     """
     return per_text(lambda pages: list(map(flatten, pages.to_pylist())), BLOCKS_TYPE, page)
 
 
 def flatten(page: str) -> list[tuple]:
     reader = _Reader()
-    first, *parts = _MARKUP.split(page.removeprefix("﻿"))
+    first, *parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}"))
     reader.text(first)
     for _, closes, tag, attributes, text in zip(*[iter(parts)] * 5, strict=True):
         if closes:
@@ -124,10 +133,10 @@ class _Reader:
         if tag == "br":
             self.pieces.append(" ")
             self.after_break = True
-        elif is_block and (self.holder.tag == "p" or _RANKS.get(self.holder.tag, 0) > 2):
-            self.close(self.holder.tag)
-        elif tag == "a" or (tag == self.holder.tag and _RANKS.get(tag) == 1):
+        if tag == "a":
             self.close(tag)
+        while tag in _CLOSED_BY.get(self.holder.tag, ()):
+            self.close(self.holder.tag)
         if tag in _VOID_TAGS or (tag in _HIDDEN_TAGS and attributes.endswith("/")):
             return
         element = _Element(tag, _role(tag, attributes), self.holder, len(self.blocks))
@@ -204,7 +213,9 @@ def _with_surroundings(blocks: list[tuple], marked: list[_Element]) -> list[tupl
         [e for e in marked if e.role == _FURNITURE and not wraps_the_page(e)], len(blocks)
     )
     free_before = [0, *itertools.accumulate(not inside for inside in furniture)]
-    articles = [e for e in marked if e.role == _ARTICLE and free_before[e.stop] > free_before[e.first]]
+    articles = [
+        e for e in marked if e.role == _ARTICLE and free_before[e.stop] > free_before[e.first]
+    ]
     article = [2 * inside - 1 if articles else 0 for inside in _inside(articles, len(blocks))]
 
     # A block's running text counts fully for the element around it, and half for the next one.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import discard, materialize
+from tipforge.cluster.threads import map_concurrently
 from tipforge.functions.sql_text import array_of, literal
 from tipforge.llm.html_blocks import text_blocks
 from tipforge.llm.rows import carried, column, unpacked
@@ -32,6 +33,10 @@ FEATURES = (
     "block.in_main",
 )
 
+# The tree's first question. Pages that mark their article and pages that don't are so unlike that
+# neither should blur what is learned from the other.
+_PAGE_IS_MARKED = "block.in_article != 0"
+
 
 @dataclass(frozen=True)
 class MainTextExtractor:
@@ -40,7 +45,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_depth: int = 10, min_leaf_blocks: int = 8
+        cls, labelled: DataFrame, max_depth: int = 8, min_leaf_blocks: int = 5
     ) -> "MainTextExtractor":
         """Learn from pages with their ``html`` and their ``main_text``, one block per line.
 
@@ -53,18 +58,25 @@ class MainTextExtractor:
             pages.selectExpr(
                 f"""inline(transform(blocks, (block, n) -> struct(
                     {array_of(FEATURES)} AS features,
-                    double(array_contains(lines, block.text)) AS label)))"""
+                    double(array_contains(lines, block.text)) AS label,
+                    {_PAGE_IS_MARKED} AS is_marked)))"""
             )
         )
-        rule = "true"
-        if not examples.isEmpty():
+
+        def branch(is_marked: bool) -> str | None:
+            own = examples.where(F.col("is_marked") == is_marked)
+            if own.isEmpty():
+                return None
             trainer = DecisionTreeClassifier(
                 maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=0
             )
-            tree = trainer.fit(examples.withColumn("features", array_to_vector("features")))
-            rule = _condition(tree._call_java("rootNode"))
+            tree = trainer.fit(own.withColumn("features", array_to_vector("features")))
+            return _condition(tree._call_java("rootNode"))
+
+        marked, unmarked = map_concurrently(labelled.sparkSession, branch, [True, False])
         discard(examples)
-        return cls(rule)
+        either = marked or unmarked or "true"
+        return cls(f"if({_PAGE_IS_MARKED}, {marked or either}, {unmarked or either})")
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """All columns of the pages and ``text``: the article's blocks in page order, one per line.

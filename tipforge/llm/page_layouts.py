@@ -1,8 +1,9 @@
 """The small labelled table that the main-text extractor learns from unless it is given another.
 
 Its pages are the usual parts of a web page, put together in many ways around an article. They are
-marked up in three styles: with semantic tags, with telling class names, and with bare ``div``s that
-leave only word counts and links to go by. The words are placeholders, as the tree never sees them.
+marked up with semantic tags, with telling class names, with bare ``div``s, or flat, without even an
+element around the article, which leaves only word counts and links to go by. The words are
+placeholders, as the tree never sees them.
 """
 
 import itertools
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipforge.cluster.bounded import small_frame
 
-STYLES = ("semantic", "named", "bare")
+STYLES = ("semantic", "named", "bare", "flat")
 
 
-def labelled_pages(spark: SparkSession, count: int = 180, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 240, seed: int = 0) -> DataFrame:
     """``count`` pages with their markup ``style``, their ``html`` and their ``main_text``."""
     chance = random.Random(seed)
     pages = [_Page(STYLES[n % len(STYLES)], chance) for n in range(count)]
@@ -26,6 +27,7 @@ def labelled_pages(spark: SparkSession, count: int = 180, seed: int = 0) -> Data
 class _Page:
     def __init__(self, style: str, chance: random.Random):
         self.style, self.chance = style, chance
+        self.has_hints = style in ("semantic", "named")
         self.article_lines = []
         self.numbers = itertools.count()
 
@@ -39,16 +41,17 @@ class _Page:
 
     def article(self) -> str:
         title = f"<h1>{self.line(1, 14)}</h1>"
-        if self.style != "bare" and self.chance.random() < 0.3:
+        if self.has_hints and self.chance.random() < 0.3:
             title = self.part("header", "header", f"{title}<p>{self.words(2, 6)}</p>")
         tag = "p" if self.chance.random() < 0.85 else "div"
-        longest = self.chance.choice([60, 120] if self.style == "bare" else [4, 15, 60, 120])
+        longest = self.chance.choice([4, 15, 60, 120] if self.has_hints else [60, 120])
         body = []
-        for _ in range(self.chance.randint(3 if self.style == "bare" else 1, 12)):
+        for _ in range(self.chance.randint(1 if self.has_hints else 3, 12)):
             body.append(f"<{tag}>{self.line(1, longest, may_link=True)}</{tag}>")
             if self.chance.random() < 0.25:
                 body.append(self.chance.choice([self.heading, self.bullets, self.interruption])())
-        return self.part("article", "post", title + "".join(body))
+        content = title + "".join(body)
+        return content if self.style == "flat" else self.part("article", "post", content)
 
     def heading(self) -> str:
         return f"<h2>{self.line(1, 8)}</h2>"
@@ -57,7 +60,7 @@ class _Page:
         return f"<ul>{self.several(2, 5, lambda: f'<li>{self.line(1, 20)}</li>')}</ul>"
 
     def interruption(self) -> str:
-        return self.links(2, 4) if self.style == "bare" else self.some(self.advert, self.menu)
+        return self.some(self.advert, self.menu) if self.has_hints else self.links(2, 4)
 
     def notice(self) -> str:
         return self.part("dialog", "notice", f"{self.words(5, 45)} {self.link(1, 3)}")
@@ -76,7 +79,8 @@ class _Page:
 
     def comments(self) -> str:
         def comment() -> str:
-            return f"<div><div>{self.link(1, 2)} {self.words(2, 4)}</div><p>{self.words(2, 60)}</p></div>"
+            byline = f"<div>{self.link(1, 2)} {self.words(2, 4)}</div>"
+            return f"<div>{byline}<p>{self.words(2, 60)}</p></div>"
 
         thread = f"<h3>{self.words(1, 3)}</h3>{self.several(1, 4, comment)}"
         return self.part("aside", "comments", thread)
