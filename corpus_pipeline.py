@@ -1,9 +1,9 @@
 """From raw documents to shuffled training shards.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result
-is written as Parquet and read back as the next stage's ``docs``, so a lost executor never repeats
-more than a part of one stage. Every stage passes all columns on, whatever their names, and gives
-no rows for no rows. The operators say what becomes of nulls, ties and repeated rows.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its
+result is written as Parquet and read back as the next stage's ``docs``, so a lost executor never
+repeats more than a part of one stage. Every stage passes all columns on, whatever their names, and
+gives no rows for no rows. The operators say what becomes of nulls, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's ``documents`` after all stages. A stage's working tables are freed as it ends."""
+    """The folder's ``documents`` after all stages. Each stage's working tables are then freed."""
     docs = read_table(spark, sf_dir, "documents")
     folder = scratch_folder(spark, "corpus")
     for name, stage in STAGES:

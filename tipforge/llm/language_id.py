@@ -214,10 +214,10 @@ def _drawn_texts(rows: DataFrame, sizes: list[tuple], settings: KernelSettings)
     rates = [min(1.0, (1.25 * wanted + 30) / size) for _, size in sizes]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "text"), 11) / 2.0**53
     while True:
-        languages = [(label, n, rates[n]) for n, (label, _) in enumerate(sizes)]
-        lookup = small_frame(rows.sparkSession, languages, "label string, language int, rate double")
-        marked = rows.join(F.broadcast(lookup), "label").withColumn("draw", draw)
-        drawn = materialize(marked.where("draw < rate").select("language", "draw", "text").distinct())
+        listed = [(label, n, rates[n]) for n, (label, _) in enumerate(sizes)]
+        lookup = small_frame(rows.sparkSession, listed, "label string, language int, rate double")
+        lucky = rows.join(F.broadcast(lookup), "label").where(draw < F.col("rate"))
+        drawn = materialize(lucky.select("language", draw.alias("draw"), "text").distinct())
         counts = dict(drawn.groupBy("language").count().collect())
         short = [n for n, rate in enumerate(rates) if rate < 1 and 2 * counts.get(n, 0) < wanted]
         if not short:
@@ -250,7 +250,7 @@ def _landmark_texts(drawn: DataFrame, per_language: int, settings: KernelSetting
 
 
 def _normal_equations(batch: pa.RecordBatch, landmarks: Landmarks, languages: int) -> np.ndarray:
-    """K'K beside K'Y, where K is the batch's kernel with the landmarks and Y marks its languages."""
+    """K'K beside K'Y, where K is the batch's kernel with the landmarks and Y marks languages."""
     targets = np.eye(languages)[batch["language"].to_numpy()]
     kernel = np.vstack([landmarks.kernel(batch["text"][rows]) for rows in blocks(batch["text"])])
     return kernel.T @ np.hstack([kernel, targets])

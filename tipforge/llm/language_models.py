@@ -6,8 +6,8 @@ Every node has a Krichevsky-Trofimov estimate, and its weight against its childr
 longer context pays off. That is the exact Bayesian mixture of all prunings of the tree. The model
 is frozen after training, so a text's score does not depend on the order of the corpus.
 
-A word unigram model is fitted alongside as a yardstick. Both models are Spark tables that hold every
-context and word of the corpus, however many there are.
+A word unigram model is fitted alongside as a yardstick. Both models are Spark tables that hold
+every context and word of the corpus, however many there are.
 """
 
 import math
@@ -48,8 +48,8 @@ def score_texts(
       probability if a token seen c times in ``train_tokens`` has a weight of c + 0.5.
 
     A null or empty text is the end mark alone. A null ``is_training`` is false. Repeated rows each
-    count in training and get the same scores. Without training rows each byte costs 8 bits. An empty
-    table gives no rows.
+    count in training and get the same scores. Without training rows each byte costs 8 bits. An
+    empty table gives no rows.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}.")

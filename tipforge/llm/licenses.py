@@ -48,10 +48,10 @@ def license_matches(
     """An array of the matches in a whole text, in text order. It needs no shuffle.
 
     A match names its ``license`` and ``template``, and has the ``coverage`` and number of the
-    template's ``matched_words``. It lies from ``span_start`` up to ``span_end``, in code points from
-    0. Case, punctuation, comment marks and line breaks are ignored. Every occurrence is reported.
-    Of overlapping matches the one that aligns best is kept, on a tie the one that covers more of its
-    template, and then the earlier template.
+    template's ``matched_words``. It lies from ``span_start`` up to ``span_end``, in code points
+    from 0. Case, punctuation, comment marks and line breaks are ignored. Every occurrence is
+    reported. Of overlapping matches the one that aligns best is kept, on a tie the one that covers
+    more of its template, and then the earlier template.
 
     A null or empty text has no matches, and equal texts have equal ones.
     """
@@ -75,7 +75,8 @@ class TemplateIndex:
         self.names = [(template.license, template.name) for template in templates]
         self.rules = rules
         words = Words.of(pa.array([template.text for template in templates], pa.string()))
-        self.hashes, self.offsets, self.lengths = words.hashes, words.offsets, np.diff(words.offsets)
+        self.hashes, self.offsets = words.hashes, words.offsets
+        self.lengths = np.diff(words.offsets)
         if not all(GRAM_WORDS <= length <= MAX_PATTERN_WORDS for length in self.lengths):
             raise ValueError(f"A template needs {GRAM_WORDS} to {MAX_PATTERN_WORDS:,} words.")
         # Fingerprints vote for strips of diagonals, and a band is three strips. It is narrower
@@ -103,7 +104,8 @@ class TemplateIndex:
                 kept.append((start, end, row, template, matched))
         found = [[] for _ in range(len(texts))]
         for start, end, row, template, matched in sorted(kept):
-            coverage, span = matched / self.lengths[template], (words.starts[start], words.ends[end - 1])
+            coverage = matched / self.lengths[template]
+            span = words.starts[start], words.ends[end - 1]
             found[row].append((*self.names[template], coverage, matched, *span))
         return found
 
@@ -122,7 +124,8 @@ class TemplateIndex:
         strips = (hits - offsets[rows] - positions[postings]) // self.strips[templates]
 
         places, votes = np.unique([templates, rows, strips], axis=1, return_counts=True)
-        places = places[:, votes >= self.rules.min_fingerprints * self.fingerprint_counts[places[0]]]
+        needed = self.rules.min_fingerprints * self.fingerprint_counts[places[0]]
+        places = places[:, votes >= needed]
         for template in np.unique(places[0]).tolist():
             yield template, *places[1:, places[0] == template]
 

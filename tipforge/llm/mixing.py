@@ -19,8 +19,8 @@ from tipforge.llm.joins import attach
 from tipforge.llm.rows import carried, column, unpacked
 from tipforge.llm.texts import WORD_PATTERN
 
-# The end of a leaf's prefix is narrowed down by the leading 12 bits of the documents' ranks and then
-# by all 64, so no task sorts more than a 4096th of a leaf.
+# The end of a leaf's prefix is narrowed down by the leading 12 bits of the documents' ranks and
+# then by all 64, so no task sorts more than a 4096th of a leaf.
 _RANK_SHIFTS = (52, 0)
 
 
@@ -64,19 +64,6 @@ def mix(
     supply is cut to it. Input columns named ``epoch`` or ``n_tokens`` are replaced, and an empty
     table gives no rows.
     """
-    return unpacked(_readings(documents, mixture, id, text, tokens), ["epoch", "n_tokens"])
-
-
-def leaf_budgets(
-    documents: DataFrame, mixture: Mixture, text: str = "text", tokens: Column | None = None
-) -> DataFrame:
-    """The plan of ``mix``: each open leaf's ``path``, ``documents``, ``supply`` and ``budget``."""
-    return _budgets(_placed(documents, mixture, text, tokens).where("n_tokens > 0"), mixture)
-
-
-def _readings(
-    documents: DataFrame, mixture: Mixture, id: str, text: str, tokens: Column | None
-) -> DataFrame:
     identity = F.xxhash64(F.col("carried")[id], F.col("carried")[text])
     placed = _placed(documents, mixture, text, tokens).withColumn("identity", identity)
     sizes = materialize(placed.drop("carried")).where("n_tokens > 0")
@@ -85,7 +72,14 @@ def _readings(
     readings = F.col("last_epoch") + (rank <= F.col("last_rank")).cast("int")
     epochs = F.when((readings > 0) & (F.col("n_tokens") > 0), F.sequence(F.lit(0), readings - 1))
     chosen = attach(placed, ends, "path", weight="documents", spread="identity")
-    return chosen.withColumn("epoch", F.explode(epochs))
+    return unpacked(chosen.withColumn("epoch", F.explode(epochs)), ["epoch", "n_tokens"])
+
+
+def leaf_budgets(
+    documents: DataFrame, mixture: Mixture, text: str = "text", tokens: Column | None = None
+) -> DataFrame:
+    """The plan of ``mix``: each open leaf's ``path``, ``documents``, ``supply`` and ``budget``."""
+    return _budgets(_placed(documents, mixture, text, tokens).where("n_tokens > 0"), mixture)
 
 
 def _placed(documents: DataFrame, mixture: Mixture, text: str, tokens: Column | None) -> DataFrame:
@@ -98,13 +92,12 @@ def _placed(documents: DataFrame, mixture: Mixture, text: str, tokens: Column |
 
 
 def _budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    supplies = materialize(
-        sizes.groupBy("path").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("supply"))
-    )
+    amounts = F.count("*").alias("documents"), F.sum("n_tokens").alias("supply")
+    supplies = materialize(_with_weights(sizes.groupBy("path").agg(*amounts), mixture))
     total = mixture.total_tokens
     if total is None:
         total = supplies.agg(F.sum("supply")).first()[0] or 0
-    leaves = _open_leaves(supplies, mixture).withColumns(
+    leaves = supplies.where(F.array_min("weights") > 0).withColumns(
         {"capacity": F.floor(F.col("supply") * mixture.max_epochs), "budget": F.lit(float(total))}
     )
     # Before each step, a leaf's budget is that of its ancestor at the depth above.
@@ -120,8 +113,8 @@ def _budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     return leaves.selectExpr("path", "documents", "supply", "bigint(round(budget)) AS budget")
 
 
-def _open_leaves(supplies: DataFrame, mixture: Mixture) -> DataFrame:
-    """The leaves that no weight of 0 shuts, with the ``weights`` along their paths."""
+def _with_weights(supplies: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the ``weights`` along each leaf's path."""
     listed = [(list(path), float(weight)) for path, weight in mixture.weights.items()]
     weights = small_frame(supplies.sparkSession, listed, "node array<string>, weight double")
     weight = F.coalesce("weight", F.lit(float(mixture.default_weight)))
@@ -131,9 +124,9 @@ def _open_leaves(supplies: DataFrame, mixture: Mixture) -> DataFrame:
             leaves.withColumn("node", F.slice("path", 1, depth))
             .join(broadcast_if_small(weights), "node", "left")
             .withColumn("weights", F.array_append("weights", weight))
-            .drop("weight")
+            .drop("node", "weight")
         )
-    return leaves.where(F.array_min("weights") > 0)
+    return leaves
 
 
 def _shared_among_siblings(nodes: DataFrame) -> DataFrame:

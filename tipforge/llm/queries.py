@@ -22,6 +22,24 @@ from tipforge.llm.simhash import near_duplicate_groups
 from tipforge.llm.warc import header_field
 from tipforge.sources.tables import read_table
 
+# What ``archived_pages`` returns, as a DuckDB statement over ``pages``.
+PAGE_REVISITS_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), originals AS (
+    SELECT *,
+        if(strlen(payload) < 100, page_id, min(page_id) OVER (PARTITION BY payload)) AS original
+    FROM payloads
+)
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha256(payload) AS payload_digest,
+    if(original = page_id, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM originals
+"""
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""

@@ -1,4 +1,4 @@
-"""The choices that turn ``documents`` into a training set: what to mix, and into how many shards."""
+"""The choices that turn ``documents`` into a training set: what to mix, into how many shards."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ MIXTURE = Mixture(
 
 
 def mixed(documents: DataFrame) -> DataFrame:
-    """``mix`` by ``MIXTURE``. Each row has its ``domain``, and its whole ``document`` as a struct."""
+    """``mix`` by ``MIXTURE``. A row has its ``domain`` and its whole ``document`` as a struct."""
     curated = (F.when(F.col("source").isin(*names), kind) for kind, names in DOMAINS.items())
     placed = documents.select(
         "doc_id",

@@ -46,7 +46,10 @@ class CommunicationMatrix:
             middle = (low + high) // 2
             rows = int(self.block_starts[middle] - self.block_starts[low])
             taken = hypergeometric(np.random.default_rng([self.seed, low, high]), room, rows)
-            low, high, room = (low, middle, taken) if block < middle else (middle, high, room - taken)
+            if block < middle:
+                high, room = middle, taken
+            else:
+                low, room = middle, room - taken
         return room
 
     def destinations(self, block: int) -> np.ndarray:

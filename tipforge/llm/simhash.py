@@ -78,7 +78,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The representative of each group of ``near_duplicate_groups``, with all its columns."""
     table, _ = addressed(documents)
-    return without_rows(table, _grouped(table, settings, id, text).where("first.address != address"))
+    grouped = _grouped(table, settings, id, text)
+    return without_rows(table, grouped.where("first.address != address"))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -119,9 +120,8 @@ def _grouped(documents: DataFrame, settings: SimHash, id: str, text: str) -> Dat
     bits = fingerprint(column(text), settings.shingle_words).alias("fingerprint")
     rows = materialize(table.select(address, column(id).alias("id"), bits))
     precedence = F.struct(F.isnull("id").alias("no_id"), "id", "address")
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min(precedence).alias("own"))
-    )
+    equal = rows.groupBy("fingerprint")
+    distinct = materialize(equal.agg(F.count("*").alias("copies"), F.min(precedence).alias("own")))
     roots = connected_components(close_links(distinct.select("fingerprint"), settings))
     rooted = materialize(
         distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(

@@ -45,7 +45,7 @@ class UnitValues:
 def count_units(
     documents: DataFrame, text: Column, split: Splitter, unit_type: str, marked: Column
 ) -> DataFrame:
-    """Each distinct ``unit``, its ``count`` in all texts and its ``marked_count`` in marked ones."""
+    """Each ``unit`` with its ``count`` in all texts and its ``marked_count`` in marked ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

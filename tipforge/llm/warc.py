@@ -52,7 +52,8 @@ def write_warc_files(
     It names them ``*.txt.gz``, and compresses each as a whole rather than record by record.
     """
     unended = F.expr(f"substring(record, 1, octet_length(record) - {len(RECORD_END)})")
-    writer = records.select(unended.cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    lines = records.select(unended.cast("string"))
+    writer = lines.write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression=compression, lineSep=RECORD_END)
 
 
@@ -68,7 +69,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 rows, size = [], 0
                 for position, (head, payload) in enumerate(_records(content.as_py(), file)):
-                    rows.append({"file": file, "position": position, "head": head, "payload": payload})
+                    rows.append(dict(file=file, position=position, head=head, payload=payload))
                     size += len(head) + len(payload)
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows)
