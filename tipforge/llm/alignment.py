@@ -77,10 +77,9 @@ def _best_alignments(patterns: np.ndarray, texts: np.ndarray) -> Alignments:
         np.maximum(cells[:-1], above[1:] + GAP * _SCORE, out=cells[:-1])
         cells = np.maximum.accumulate(cells - gaps) + gaps
 
-        top = cells.max(axis=0)
-        better = np.flatnonzero(top // _SCORE > best // _SCORE)
-        best[better] = top[better]
-        pattern_end[better] = i + 1
-        text_end[better] = i + 1 + cells[:, better].argmax(axis=0)
+        better = np.flatnonzero(cells.max(axis=0) // _SCORE > best // _SCORE)
+        place = (cells[:, better] // _SCORE).argmax(axis=0)
+        best[better] = cells[place, better]
+        pattern_end[better], text_end[better] = i + 1, i + 1 + place
     score, matched, text_start, pattern_start = ((best >> bit) & 0xFFFF for bit in (48, 32, 16, 0))
     return Alignments(score, matched, pattern_start, pattern_end, text_start, text_end)
