@@ -1,0 +1,9 @@
+import pytest
+
+from tipforge.llm import joins
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, no_automatic_broadcast, many_partitions):
+    """Lookups are shuffled and salted over many partitions, as those of a large corpus are."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
