@@ -1,3 +1,4 @@
+import time
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -8,16 +9,21 @@ from hypothesis import strategies as st
 
 from tests.comparison import plan_of, rows_of
 from tipforge.cluster import files
-from tipforge.cluster.bounded import broadcast_if_small, broadcast_summary, collect_bounded
+from tipforge.cluster.bounded import (
+    broadcast_if_small,
+    broadcast_summary,
+    collect_bounded,
+    in_slices,
+)
 from tipforge.cluster.scratch import discard, materialize, scratch_folder, temporary_tables
 from tipforge.cluster.tasks import MERGED_BYTES, reduce_batches
-from tipforge.cluster.threads import map_concurrently
+from tipforge.cluster.threads import Budget, map_concurrently
 from tipforge.functions.sql_text import literal, safe_name
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(5))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert rows_of(stored) == [0, 1, 2, 3, 4]
     assert all(urlsplit(f).path.startswith(urlsplit(shared).path) for f in stored.inputFiles())
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
@@ -52,6 +58,13 @@ def test_collecting_too_much_is_an_error_and_never_a_cut(spark):
         collect_bounded(spark.range(4), "numbers", limit=3)
 
 
+@pytest.mark.parametrize(("rows", "sizes"), [(0, []), (3, [3]), (7, [3, 3, 1])])
+def test_slices_hold_every_row_in_order(spark, rows, sizes):
+    slices = list(in_slices(spark.range(rows), 3))
+    assert list(map(len, slices)) == sizes
+    assert [row.id for part in slices for row in part] == list(range(rows))
+
+
 @pytest.mark.parametrize("checked", [broadcast_if_small, broadcast_summary])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (5, False)])
 @pytest.mark.usefixtures("no_automatic_broadcast")
@@ -73,6 +86,20 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
 
 
+def test_concurrent_actions_never_hold_more_than_their_budget(spark):
+    budget, held = Budget(10), []
+
+    def hold(amount: int) -> int:
+        with budget.share(amount):
+            held.append(min(amount, 10))
+            time.sleep(0.05)
+            together = sum(held)
+            held.remove(min(amount, 10))
+        return together
+
+    assert max(map_concurrently(spark, hold, [4, 4, 4, 7, 99, 2])) == 10
+
+
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "note.json")
     files.write_json(spark, path, {"borough": "Süd"})

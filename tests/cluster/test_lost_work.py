@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from tests.comparison import rows_of
 from tipforge.ml.training_set import TrainingSet
-from tipforge.ml.trees import boosting
+from tipforge.ml.trees import boosting, residuals
 from tipforge.ml.trees.forest import RandomForest
 from tipforge.operators.ordering import with_row_numbers
 from tipforge.schema import LABEL
@@ -46,17 +46,17 @@ def test_retried_tasks_grow_the_same_forest(rows, flaky):
 
 
 def test_boosting_survives_losing_its_cache_before_every_pass(spark, rows, monkeypatch):
-    reduce_batches = boosting.reduce_batches
+    merge_summaries = residuals.merge_summaries
 
     def after_losing_the_cache(*arguments):
         spark.catalog.clearCache()
-        return reduce_batches(*arguments)
+        return merge_summaries(*arguments)
 
     def nodes():
         with TrainingSet(rows, ["a", "b"]) as data:
             return rows_of(boosting.GradientBoosting(5, max_leaf_nodes=3).fit(data).nodes)
 
     undisturbed = nodes()
-    monkeypatch.setattr(boosting, "reduce_batches", after_losing_the_cache)
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(residuals, "merge_summaries", after_losing_the_cache)
+    monkeypatch.setattr(residuals, "_PASSES_PER_CHECKPOINT", 3)
     assert nodes() == undisturbed

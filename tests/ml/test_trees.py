@@ -2,11 +2,13 @@ import dataclasses
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force
 from tests.comparison import rows_of
+from tipforge.cluster.scratch import materialize
 from tipforge.ml.linear import Ridge
 from tipforge.ml.regressors import load_model
 from tipforge.ml.training_set import TrainingSet
@@ -15,6 +17,7 @@ from tipforge.ml.trees.boosting import GradientBoosting
 from tipforge.ml.trees.ensemble import TreeEnsemble
 from tipforge.ml.trees.forest import ExtraTrees, RandomForest
 from tipforge.ml.trees.splitting import tally
+from tipforge.ml.trees.value_cells import value_cells
 from tipforge.schema import LABEL, PREDICTION
 
 REGRESSORS = {
@@ -45,6 +48,30 @@ def _greedy_tree(x: np.ndarray, y: np.ndarray, depth: int, min_leaf: int) -> np.
     return fitted
 
 
+def _best_first_tree(x: np.ndarray, y: np.ndarray, leaves: int, min_split: int = 2) -> np.ndarray:
+    """The training predictions of a tree that always makes the best cut of any of its leaves."""
+
+    def error(rows: np.ndarray) -> float:
+        return y[rows].var() * rows.sum()
+
+    leaf = np.zeros(len(y), int)
+    for new in range(1, leaves):
+        cuts = [
+            (inside & (column <= value), inside & (column > value))
+            for inside in (leaf == old for old in range(new) if np.sum(leaf == old) >= min_split)
+            for column in x.T
+            for value in np.unique(column[inside])[:-1]
+        ]
+        _, right = max(cuts, key=lambda cut: error(cut[0] | cut[1]) - error(cut[0]) - error(cut[1]))
+        leaf[right] = new
+    return pd.Series(y).groupby(leaf).transform("mean").to_numpy()
+
+
+def _training_set(spark, label, **features) -> TrainingSet:
+    columns = {"record_no": np.arange(len(label)), LABEL: label, **features}
+    return TrainingSet(materialize(spark.createDataFrame(pa.table(columns))), list(features))
+
+
 @pytest.mark.parametrize("task_rows", [1, 150, 10_000])
 def test_one_tree_equals_an_exhaustive_search(data, train_rows, task_rows):
     tree = RandomForest(1, 5, min_samples_leaf=7, bootstrap=False, task_rows=task_rows).fit(data)
@@ -70,10 +97,88 @@ def test_a_forest_grown_a_few_trees_at_a_time_is_the_same(data, monkeypatch):
     assert rows_of(REGRESSORS["forest"].fit(data).nodes) == nodes
 
 
-def test_a_tree_too_large_to_broadcast_is_refused_before_growing(data, monkeypatch):
-    monkeypatch.setattr(forest, "BROADCAST_NODES", 1_000)
-    with pytest.raises(ValueError, match="could reach 900 leaves"):
-        RandomForest(max_depth=None).fit(data)
+def test_a_leaf_limit_keeps_the_splits_that_gain_most(data, train_rows):
+    limited = RandomForest(1, None, bootstrap=False, max_leaf_nodes=11, min_samples_split=120)
+    expected = _best_first_tree(train_rows[data.features].values, train_rows[LABEL].values, 11, 120)
+    assert_allclose(_predictions(limited.fit(data), data.frame), expected, atol=1e-7)
+
+
+def test_boosting_one_tree_at_a_time_is_the_textbook_method(data, train_rows):
+    x, y = train_rows[data.features].to_numpy(), train_rows[LABEL].to_numpy()
+    expected = np.full(len(y), y.mean())
+    for _ in range(3):
+        expected += 0.5 * _best_first_tree(x, y - expected, 5)
+    boosting = GradientBoosting(3, 0.5, 5, None, 1, early_stopping=False, trees_at_once=1)
+    assert_allclose(_predictions(boosting.fit(data), data.frame), expected, atol=1e-6)
+
+
+def test_a_boosted_tree_grows_as_deep_as_its_leaves_need(spark):
+    category = np.arange(1_000) % 20
+    marks = {f"is_{n}": (category == n) * 1.0 for n in range(20)}
+    with _training_set(spark, category * 1.5, **marks) as rows:
+        model = GradientBoosting(max_iter=1, learning_rate=1).fit(rows)
+        shallow = GradientBoosting(max_iter=1, learning_rate=1, max_depth=3).fit(rows)
+    assert_allclose(_predictions(model, rows.frame), category * 1.5, atol=1e-6)
+    assert rows_of(shallow.tree_shapes(), "leaves", "depth") == [(4, 3)]
+
+
+def test_no_depth_limit_means_none(spark):
+    category = np.arange(160) % 80
+    marks = {f"is_{n}": (category == n) * 1.0 for n in range(80)}
+    with _training_set(spark, category**2.0, **marks) as rows:
+        model = RandomForest(1, max_depth=None, bootstrap=False).fit(rows)
+    assert rows_of(model.tree_shapes(), "leaves", "depth") == [(80, 79)]
+    assert_allclose(_predictions(model, rows.frame), category**2.0, atol=1e-4)
+
+
+def test_outliers_cost_the_other_rows_no_precision(spark):
+    """Scaling by a deviation that one outlier has blown up leaves the other values very close."""
+    level = np.arange(5_000) % 10 * 1.0
+    feature, label = np.append(level, 1e9), np.append(level / 7, 1e9)
+    scaled = (feature - feature.mean()) / feature.std()
+    with _training_set(spark, label, a=scaled) as rows:
+        assert list(rows.binned(128).grid.widths) == [11]
+        model = RandomForest(1, bootstrap=False).fit(rows)
+    assert_allclose(_predictions(model, rows.frame), label, atol=1e-7)
+
+
+def test_value_cells_resolve_a_narrow_cluster_among_scattered_values(spark):
+    value = "if(id % 4 = 0, exp(id / 400), 1e9 + id % 997 / 1000) AS value"
+    frames = (spark.range(40_000, numPartitions=n).selectExpr(value) for n in (1, 7))
+    (cells,), (again,) = (value_cells(frame, ["value"], parts=100) for frame in frames)
+    assert np.array_equal(cells, again)
+    assert cells.rows.sum() == 40_000 and cells.rows.max() <= 400
+    assert (cells.highs[:-1] < cells.lows[1:]).all()
+
+
+@pytest.mark.parametrize(("max_samples", "rows"), [(0.5, 450), (1.0, 900), (1, 1)])
+def test_each_tree_draws_exactly_the_rows_asked_for(data, max_samples, rows):
+    model = RandomForest(6, max_depth=3, max_samples=max_samples).fit(data)
+    assert rows_of(model.tree_shapes(), "root_rows") == [rows] * 6
+    assert len(set(rows_of(model.nodes.where("node_depth = 0"), "node_value"))) == 6
+
+
+def test_absolute_error_leads_to_medians(spark):
+    group = np.arange(1_203) % 3
+    label = group + np.random.default_rng(0).exponential(1 + group)
+    boosting = GradientBoosting(12, 0.5, loss="absolute_error", early_stopping=False)
+    with _training_set(spark, label, group=group * 1.0) as rows:
+        predicted = _predictions(boosting.fit(rows), rows.frame)
+    assert_allclose(predicted, pd.Series(label).groupby(group).transform("median"), atol=0.02)
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [
+        lambda: GradientBoosting(loss="hinge"),
+        lambda: RandomForest(max_leaf_nodes=1),
+        lambda: RandomForest(min_samples_split=1),
+        lambda: ExtraTrees(max_samples=0.5),
+    ],
+)
+def test_parameters_that_cannot_take_effect_are_refused(mistake):
+    with pytest.raises(ValueError):
+        mistake()
 
 
 @pytest.mark.parametrize(
@@ -168,6 +273,17 @@ def test_a_large_ensemble_is_applied_in_groups_of_trees(model, validation):
     assert_allclose(parts.base_value, whole.base_value)
 
 
+def test_a_tree_too_large_for_one_broadcast_is_applied_in_parts(data, validation):
+    model = RandomForest(1, max_depth=4).fit(data)
+    cut_up = TreeEnsemble(model.features, [model.nodes], averaged=True, broadcast_nodes=14)
+    whole, parts = (
+        m.contributions(m.transform(validation)).orderBy("record_no").toPandas()
+        for m in (model, cut_up)
+    )
+    assert_allclose(np.stack(parts.shap_values), np.stack(whole.shap_values), atol=1e-12)
+    assert_allclose(parts[["base_value", PREDICTION]], whole[["base_value", PREDICTION]])
+
+
 def test_a_saved_ensemble_outlives_the_fit(spark, data, validation, tmp_path):
     model = REGRESSORS["forest"].fit(data)
     before = _predictions(model, validation)

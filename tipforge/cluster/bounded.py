@@ -1,6 +1,7 @@
 """Moving small data out of and into Spark, with its size checked first."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,6 +21,14 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = COLLECT_ROWS) -> l
     return rows
 
 
+def in_slices(frame: DataFrame, size: int) -> Iterator[list[Row]]:
+    """All rows of a frame in its order, at most ``size`` at a time. Most have a single slice."""
+    rows = frame.take(size + 1)
+    remaining = iter(rows) if len(rows) <= size else frame.toLocalIterator()
+    while part := list(itertools.islice(remaining, size)):
+        yield part
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's estimate of a frame's size, which follows from its files' sizes."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,6 +12,7 @@ import threading
 import uuid
 import weakref
 from collections.abc import Iterator
+from pathlib import Path
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,7 @@ def discard(frame: DataFrame) -> None:
     with _lock:
         path = _materialized.pop(frame, None)
     if path is not None:
-        system, target = files.locate(frame.sparkSession, path)
-        system.delete(target, True)
+        files.remove(frame.sparkSession, path)
 
 
 @contextlib.contextmanager
@@ -65,8 +65,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, target = files.locate(spark, folder)
-        system.delete(target, True)
+        files.remove(spark, folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -76,8 +75,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tipforge-"))
-    return context.getCheckpointDir()
+    # In local mode the only executor is this machine.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _remove_at_exit(system, folder) -> None:

@@ -71,36 +71,47 @@ def reduce_batches(
 ) -> Summary | None:
     """Fold a frame into one summary of about ``summary_bytes``; None for an empty frame.
 
-    Each task merges the summaries of its own batches. While too many remain for one process, they
-    are shuffled into fewer tasks and merged again. The frame's number of ``partitions`` is
+    Each task merges the summaries of its own batches. The frame's number of ``partitions`` is
     estimated unless the caller knows it.
     """
-    partitions = partitions or _likely_partitions(frame)
-    fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
-
-    def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
-        first = next(summaries, None)
-        if first is not None:
-            total = functools.reduce(merge, summaries, first)
-            yield pa.record_batch({"summary": [pickle.dumps(total)]})
-
-    def unpacked(batches) -> Iterator[Summary]:
-        return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
-
     ship_package(frame.sparkSession)
     partial = frame.mapInArrow(
-        lambda batches: merged(summarise(batch) for batch in batches if len(batch)),
-        "summary binary",
+        lambda batches: _merged(map(summarise, filter(len, batches)), merge), "summary binary"
     )
+    return merge_summaries(partial, merge, summary_bytes, partitions or _likely_partitions(frame))
+
+
+def merge_summaries(
+    partial: DataFrame,
+    merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: int,
+    partitions: int,
+) -> Summary | None:
+    """Merge the pickled ``summary`` of each partition of a frame.
+
+    While too many remain for one process, they are shuffled into fewer tasks and merged there.
+    """
+    fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         partial = partial.repartition(partitions).mapInArrow(
-            lambda batches: merged(unpacked(batches)), "summary binary"
+            lambda batches: _merged(_unpacked(batches), merge), "summary binary"
         )
-    summaries = list(unpacked(partial.toArrow().to_batches()))
+    summaries = list(_unpacked(partial.toArrow().to_batches()))
     return functools.reduce(merge, summaries) if summaries else None
 
 
+def _merged(summaries: Iterator[Summary], merge: Callable) -> Iterator[pa.RecordBatch]:
+    first = next(summaries, None)
+    if first is not None:
+        total = functools.reduce(merge, summaries, first)
+        yield pa.record_batch({"summary": [pickle.dumps(total)]})
+
+
+def _unpacked(batches) -> Iterator[Summary]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
+
+
 def spread_evenly(frame: DataFrame) -> DataFrame:
     """Deal rows out to all cores, ahead of work that costs far more per row than a shuffle does.
 

@@ -1,26 +1,58 @@
 """Submitting independent Spark jobs side by side, so one's slow tail doesn't idle the cluster."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import contextlib
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+class Budget:
+    """An amount of something scarce, such as memory, that concurrent actions take shares of."""
+
+    def __init__(self, total: int):
+        self._total = self._free = total
+        self._changed = threading.Condition()
+
+    @contextlib.contextmanager
+    def share(self, amount: int) -> Iterator[None]:
+        """Wait for the amount and hold it. Asking for more than the total takes all of it."""
+        amount = min(amount, self._total)
+        with self._changed:
+            self._changed.wait_for(lambda: self._free >= amount)
+            self._free -= amount
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._free += amount
+                self._changed.notify_all()
+
+
+@contextlib.contextmanager
+def background(spark: SparkSession, parallelism: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts an action on some arguments. Jobs keep the caller's group and tags."""
+    pool = ThreadPoolExecutor(parallelism)
+
+    def start(action: Callable, *arguments) -> Future:
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+    try:
+        yield start
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable, items: Iterable, parallelism: int = 8
 ) -> list:
-    """``action`` applied to each item, in item order. Jobs keep the caller's group and tags."""
-    with ThreadPoolExecutor(parallelism) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    """``action`` applied to each item, in item order."""
+    with background(spark, parallelism) as start:
+        futures = [start(action, item) for item in items]
+        return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable) -> list:

@@ -1,5 +1,6 @@
 """What all fitted regression models have in common."""
 
+import contextlib
 from abc import abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -46,6 +47,10 @@ class RegressionModel(Model):
         """Add ``base_value`` and ``shap_values``, one per feature, if it has a ``shap_method``."""
         raise TypeError(f"A {self.kind} model has no Shapley values.")
 
+    def in_memory(self) -> contextlib.AbstractContextManager:
+        """A block in which to use the model. It waits while other models fill the memory."""
+        return contextlib.nullcontext()
+
     def discard(self) -> None:
         """Free what the fit left in the cluster. The model cannot be used afterwards."""
 

@@ -1,7 +1,7 @@
 """The model families by name, and the candidates that settings describe."""
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 
@@ -39,13 +39,15 @@ class Candidate:
     """A model family with its parameters.
 
     A candidate that is not ``eligible`` is fitted for comparison but never chosen. A search draws
-    the parameters in ``search_space`` and keeps the other ``params``.
+    the parameters in ``search_space`` and keeps the other ``params``. With ``features``, it is
+    fitted on only those of the training set's features.
     """
 
     type: str = "random_forest"
     params: Mapping[str, Any] = field(default_factory=dict)
     eligible: bool = True
     search_space: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    features: Sequence[str] | None = None
 
     @classmethod
     def from_settings(cls, entry: Mapping[str, Any]) -> "Candidate":
@@ -62,6 +64,13 @@ class Candidate:
             raise ValueError(f"Unknown parameters for '{self.type}': {unknown}.")
         return family(**{name: value for name, value in self.params.items() if name in known})
 
+    def fit(self, data: TrainingSet) -> RegressionModel:
+        if self.features is None:
+            return self.regressor().fit(data)
+        features = [name for name in data.features if name in self.features]
+        with TrainingSet(data.frame, features, data.label, data.key) as narrowed:
+            return self.regressor().fit(narrowed)
+
     def all_params(self) -> dict[str, Any]:
         """The given parameters together with the defaults that the fit will use."""
         return dataclasses.asdict(self.regressor())

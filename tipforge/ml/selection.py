@@ -56,12 +56,13 @@ def evaluate(
     name: str, candidate: Candidate, data: TrainingSet, validation: DataFrame, median: bool = False
 ) -> Evaluation:
     """Fit on the training rows only, then measure both splits in one pass."""
-    model = candidate.regressor().fit(data)
+    model = candidate.fit(data)
     needed = [data.label, *data.columns]
     splits = {TRAIN: data.frame.select(needed), VALIDATION: validation.select(needed)}
-    scored = model.transform(union_tagged("split", splits))
-    measured = error_metrics(scored, ["split"], data.label, median)
-    rows = {row["split"]: row.asDict() for row in collect_bounded(measured, "splits")}
+    with model.in_memory():
+        scored = model.transform(union_tagged("split", splits))
+        measured = error_metrics(scored, ["split"], data.label, median)
+        rows = {row["split"]: row.asDict() for row in collect_bounded(measured, "splits")}
     if VALIDATION not in rows:
         raise ValueError("There are no validation rows.")
     reported = [metric for metric in HIGHER_IS_BETTER if metric in measured.columns]

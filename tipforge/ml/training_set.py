@@ -59,4 +59,4 @@ class TrainingSet:
 
     def __exit__(self, *error) -> None:
         while self._binned:
-            self._binned.popitem()[1].frame.unpersist()
+            self._binned.popitem()[1].release()

@@ -1,7 +1,7 @@
-"""Training rows as one byte per feature, spread evenly over the cluster and cached."""
+"""Training rows as one byte per feature, spread evenly over the cluster and cached in blocks."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,34 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipforge.cluster.bounded import collect_bounded
-from tipforge.cluster.tasks import as_matrix, ship_package
-from tipforge.functions.sql_text import array_of, literals, quoted
-from tipforge.operators.columns import numbered_values
+from tipforge.cluster.scratch import discard, materialize
+from tipforge.cluster.tasks import as_matrix
+from tipforge.functions.sql_text import array_of, quoted
+from tipforge.ml.trees.value_cells import ValueCells, value_cells
 
-BINNED_SCHEMA = "key long, label double, bins binary"
+# One Spark row holds a block of training rows, so a pass over them converts nothing row by row.
+BLOCK_SCHEMA = "key binary, label binary, bins binary, label_sum double"
 
-# Labels become whole numbers of steps. Sums of millions of them are then exact in any order, so
-# equally good cuts tie exactly, however the rows are partitioned and whichever task ends first.
-_LABEL_STEPS = 2**30
-
-# Edges are found from counts in cells of equal width in asinh(64 * z), for z deviations from the
-# mean. No value is further out than the root of the row count, which bounds the number of cells.
-_CENTRE_ZOOM = 64
-_CELLS_PER_UNIT = 256
-_MOST_CELLS = 12_000
+# Labels become whole numbers of steps from their median, and their typical distance from it is this
+# many steps. Sums of millions of them are then exact in any order, so equally good cuts tie exactly
+# however the rows are partitioned. An outlier is just a large number and costs the others nothing.
+TYPICAL_STEPS = 2**25
 
+_BLOCK_BYTES = 2 << 20
 _FEWEST_PARTITION_ROWS = 8_192
-_MOST_PARTITION_ROWS = 1 << 21
+PARTITION_BYTES = 64 << 20
 
 
 class Grid(NamedTuple):
     """Value x of feature f is in bin b or lower exactly if ``x <= edges[f, b]``."""
 
     edges: np.ndarray
-    label_low: float
+    label_median: float
     label_step: float
-    label_mean: float
 
     @property
     def features(self) -> int:
@@ -47,13 +43,20 @@ class Grid(NamedTuple):
         """The number of bins of each feature."""
         return np.isfinite(self.edges).sum(axis=1) + 1
 
+    def label_at(self, steps):
+        return self.label_median + self.label_step * steps
+
 
 class BinnedRows(NamedTuple):
     frame: DataFrame
     grid: Grid
     count: int
+    mean_steps: float
     partitions: int
 
+    def release(self) -> None:
+        discard(self.frame.unpersist())
+
 
 class Block(NamedTuple):
     """Some binned rows as arrays. ``key`` is a hash from which each row's random draws follow."""
@@ -62,96 +65,108 @@ class Block(NamedTuple):
     label: np.ndarray
     bins: np.ndarray
 
-    @classmethod
-    def from_batch(cls, batch: pa.RecordBatch, features: int) -> "Block":
-        packed = batch["bins"].cast(pa.binary(features))
-        bins = np.frombuffer(packed.buffers()[1], np.uint8)[packed.offset * features :]
-        bins = bins[: len(batch) * features].reshape(len(batch), features)
-        return cls(batch["key"].to_numpy(), batch["label"].to_numpy(), bins)
+    def take(self, positions: np.ndarray) -> "Block":
+        return Block(*(field.take(positions, axis=0) for field in self))
 
-    def to_batch(self) -> pa.RecordBatch:
-        rows, features = self.bins.shape
-        packed = pa.Array.from_buffers(pa.binary(features), rows, [None, pa.py_buffer(self.bins)])
-        return pa.record_batch([self.key, self.label, packed.cast(pa.binary())], self._fields)
+    def to_batch(self, **more: pa.Array) -> pa.RecordBatch:
+        """A row of ``BLOCK_SCHEMA``, with the bins feature by feature."""
+        packed = {name: [field.tobytes("F")] for name, field in self._asdict().items()}
+        return pa.record_batch(packed | {"label_sum": [self.label.sum()]} | more)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], features: int, rows: int) -> Iterator[Block]:
-    """A partition in blocks of about ``rows`` rows."""
-    held: list[pa.RecordBatch] = []
+def blocks(batches: Iterable[pa.RecordBatch], features: int) -> Iterator[Block]:
+    """The blocks as they are stored, in which each feature's bins are adjacent."""
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield Block.from_batch(pa.concat_batches(held), features)
-            held = []
-    if any(map(len, held)):
-        yield Block.from_batch(pa.concat_batches(held), features)
+        for key, label, bins in zip(*(batch[name] for name in Block._fields), strict=True):
+            yield Block(
+                np.frombuffer(key.as_buffer(), np.int64),
+                np.frombuffer(label.as_buffer()),
+                np.frombuffer(bins.as_buffer(), np.uint8).reshape(features, -1).T,
+            )
+
+
+def gathered(parts: Iterable[Block], size: int) -> Iterator[Block]:
+    """Blocks joined into ones of about ``size`` bytes, in which a row's bins are adjacent."""
+
+    def joined() -> Block:
+        return Block(*(np.ascontiguousarray(np.concatenate(f)) for f in zip(*held, strict=True)))
+
+    held, held_bytes = [], 0
+    for part in parts:
+        held.append(part)
+        held_bytes += sum(field.nbytes for field in part)
+        if held_bytes >= size:
+            yield joined()
+            held, held_bytes = [], 0
+    if held:
+        yield joined()
 
 
 def bin_rows(
     frame: DataFrame, columns: Sequence[str], label: str, key: str, max_bins: int
 ) -> BinnedRows:
-    """Cut each feature at its quantiles and cache the rows as bin numbers."""
+    """Cut each feature at its quantiles; store and cache the rows as bin numbers."""
     if not 2 <= max_bins <= 256:
         raise ValueError(f"max_bins must be from 2 to 256, not {max_bins}.")
-    spark = frame.sparkSession
     count, grid = _fit_grid(frame, columns, label, max_bins)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, math.ceil(count / _FEWEST_PARTITION_ROWS))
+    partitions = max(2, busy, math.ceil(count * (16 + grid.features) / PARTITION_BYTES))
 
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch["vector"], grid.features)
-            by_feature = list(map(np.searchsorted, grid.edges, matrix.T))
-            bins = np.stack(by_feature, axis=1).astype(np.uint8)
-            steps = np.rint((batch["label"].to_numpy() - grid.label_low) / grid.label_step)
-            yield Block(batch["key"].to_numpy(), steps, bins).to_batch()
+    def to_bins(batch: pa.RecordBatch) -> Block:
+        by_feature = map(np.searchsorted, grid.edges, as_matrix(batch["vector"], grid.features).T)
+        steps = np.rint((batch["label"].to_numpy() - grid.label_median) / grid.label_step)
+        return Block(batch["key"].to_numpy(), steps, np.array(list(by_feature), np.uint8).T)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in gathered(map(to_bins, filter(len, batches)), PARTITION_BYTES):
+            for target, rows in positions_by_value(block.key % partitions):
+                yield block.take(rows).to_batch(target=pa.array([target], pa.int32()))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(Block.to_batch, gathered(blocks(batches, grid.features), _BLOCK_BYTES))
 
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_PARTITION_ROWS))
-    partitions = max(2, busy, math.ceil(count / _MOST_PARTITION_ROWS))
     inputs = frame.selectExpr(
         f"xxhash64({quoted(key)}) AS key",
         f"double({quoted(label)}) AS label",
         f"{array_of(map(quoted, columns))} AS vector",
     )
-    ship_package(spark)
-    binned = inputs.mapInArrow(to_bins, BINNED_SCHEMA).repartition(partitions, "key").persist()
-    binned.count()
-    return BinnedRows(binned, grid, count, partitions)
+    dealt = inputs.mapInArrow(deal, f"{BLOCK_SCHEMA}, target int")
+    binned = materialize(dealt.repartitionById(partitions, "target").mapInArrow(pack, BLOCK_SCHEMA))
+    total_steps = binned.persist().agg(F.sum("label_sum")).first()[0]
+    return BinnedRows(binned, grid, count, total_steps / count, partitions)
+
+
+def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value in ascending order, with the positions that hold it."""
+    order = np.argsort(values, kind="stable")
+    for positions in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
+        yield int(values[positions[0]]), positions
 
 
 def _fit_grid(
     frame: DataFrame, columns: Sequence[str], label: str, max_bins: int
 ) -> tuple[int, Grid]:
-    """The row count and the grid, from two aggregates.
-
-    Values are counted in cells that are very fine near the mean and widen further out. Unlike a
-    sample or a sketch, these counts don't depend on the order of the rows.
-    """
-    extent = [F.expr(f"{figure}(value)") for figure in ("count", "min", "max")]
-    by_column = numbered_values(frame, [*columns, label]).groupBy("column_no")
-    shapes = collect_bounded(by_column.agg(*extent, F.avg("value"), F.std("value")), "features")
-    if not shapes:
+    counted = value_cells(frame, [*columns, label], max_bins)
+    if not counted:
         raise ValueError("There are no training rows.")
-    _, counts, lows, highs, means, deviations = np.array(sorted(shapes), float).T
-    if counts.min() < counts.max():
-        raise ValueError("Features must not have missing values; encode them first.")
-
-    centre = _per_column(means)
-    zoom = _per_column(_CENTRE_ZOOM / np.where(lows < highs, deviations, np.inf))
-    cell = F.expr(f"floor(asinh((value - {centre}) * {zoom}) * {_CELLS_PER_UNIT}) AS cell")
-    counted = numbered_values(frame, columns).groupBy("column_no", cell).agg(*extent)
-    cells = np.array(sorted(collect_bounded(counted, "value cells", _MOST_CELLS * len(columns))))
-    edges = [_edges(*cells[cells[:, 0] == no, 2:].T, max_bins) for no in range(len(columns))]
-
-    low, high, mean = float(lows[-1]), float(highs[-1]), float(means[-1])
-    return int(counts[-1]), Grid(np.stack(edges), low, (high - low) / _LABEL_STEPS or 1.0, mean)
+    if not all(np.isfinite([cells.lows, cells.highs]).all() for cells in counted):
+        raise ValueError("Features must not have missing values or infinities; encode them first.")
+    *features, labels = counted
+    median = _weighted_median(labels.lows, labels.rows)
+    others = labels.take(labels.lows != median)
+    typical = _weighted_median(abs(others.lows - median), others.rows) if len(others.rows) else 1.0
+    edges = np.stack([_edges(cells, max_bins) for cells in features])
+    return int(labels.rows.sum()), Grid(edges, median, typical / TYPICAL_STEPS)
 
 
-def _per_column(numbers: np.ndarray) -> str:
-    """SQL for each column's own number, without the last digits, which depend on row order."""
-    return f"array({literals(numbers.astype(np.float32).tolist())})[column_no]"
+def _weighted_median(values: np.ndarray, rows: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=rows, method="inverted_cdf"))
 
 
-def _edges(rows: np.ndarray, lows: np.ndarray, highs: np.ndarray, max_bins: int) -> np.ndarray:
+def _edges(cells: ValueCells, max_bins: int) -> np.ndarray:
     """Edges between all of a feature's cells, or between so many that bins fill about equally."""
+    lows, highs, rows = cells
     cuts = np.arange(len(rows) - 1)
     if len(rows) > max_bins:
         bin_of_cell = (rows.cumsum() - rows / 2) * max_bins // rows.sum()

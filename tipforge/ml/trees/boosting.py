@@ -1,63 +1,58 @@
-"""Gradient-boosted trees on binned features (Friedman 2001), at one pass over the rows per tree.
+"""Gradient-boosted trees on binned features (Friedman 2001), at about one pass per tree.
 
-Grown one after another, trees would cost a pass per level. Here several grow at once, each a level
-behind the one before: a pass deepens all of them against the current residuals and sets the leaf
-values of the oldest. A tree's upper cuts are therefore chosen a few iterations early, while its
-leaf values always come from the exact residuals of all rows.
+A tree always splits the leaf that gains most, until it has its leaves or no cut gains. Each of its
+levels takes a pass over the rows, so several trees share the passes, each at least a level behind
+the one before. A tree picks its cuts on the residuals of all older trees as far as they have grown.
+Its leaf values are set once those are finished, from the exact residuals of all rows.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tipforge.cluster.scratch import discard, materialize
-from tipforge.cluster.tasks import reduce_batches
 from tipforge.ml.training_set import TrainingSet
-from tipforge.ml.trees.binning import BINNED_SCHEMA, BinnedRows, Block
+from tipforge.ml.trees.binning import TYPICAL_STEPS
 from tipforge.ml.trees.ensemble import TreeEnsemble
-from tipforge.ml.trees.nodes import LEAF, NODE_SCHEMA, LinkedTrees, new_nodes, node_table
-from tipforge.ml.trees.splitting import Cells, draws, split_nodes
+from tipforge.ml.trees.nodes import LEAF, NODE_SCHEMA, left_child_ids, new_nodes, node_table
+from tipforge.ml.trees.residuals import FOLDS, Residuals, Router, Survey
+from tipforge.ml.trees.splitting import Cells, best_first, split_nodes
+
+LOSSES = ("squared_error", "absolute_error")
 
-# After this many trees the residuals are written out, so a pass never replays more of them.
-_TREES_PER_CHECKPOINT = 32
-_FOLDS = 10
 _MOST_LEAVES = 1_024
 
 
 class _Tree(NamedTuple):
-    """A tree, with the step that each node takes once its leaf values are set."""
+    """A tree's nodes, parents first, with the step that each takes and the leaves still to try."""
 
     nodes: np.ndarray
-    linked: LinkedTrees
-    steps: np.ndarray | None = None
-
-    @classmethod
-    def of(cls, nodes: np.ndarray) -> "_Tree":
-        return cls(nodes, LinkedTrees.from_growing(nodes))
-
-    @property
-    def number(self) -> int:
-        return int(self.nodes["tree_no"][0])
+    steps: np.ndarray
+    open_leaves: np.ndarray
 
     @property
-    def is_leaf(self) -> np.ndarray:
-        return self.nodes["feature"] == LEAF
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.nodes["feature"] == LEAF)
 
-    def reached(self, block: Block) -> np.ndarray:
-        return self.linked.leaves(self.number, block.bins)
+    def tests(self) -> np.ndarray:
+        inner, ids = np.flatnonzero(self.nodes["feature"] != LEAF), self.nodes["node_id"]
+        by_id = np.argsort(ids)
+        left = by_id[np.searchsorted(ids, left_child_ids(ids[inner]), sorter=by_id)]
+        tests = [inner, self.nodes["feature"][inner], self.nodes["bin"][inner], left]
+        return np.array(tests, np.int32).T
 
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """Boosting with squared error.
+    """Boosting towards the mean with ``squared_error``, or the median with ``absolute_error``.
 
     With ``early_stopping``, each tree picks its cuts without a different tenth of the rows, and
     fitting ends once the last ``n_iter_no_change`` trees together did not help the rows that they
     left out. Every row still enters all leaf values, so none is lost to a validation set.
+
+    ``trees_at_once=1`` finishes each tree before the next begins, which takes a pass per level.
     """
 
     max_iter: int = 100
@@ -70,185 +65,115 @@ class GradientBoosting:
     n_iter_no_change: int = 10
     random_state: int = 42
     max_bins: int = 128
+    loss: str = "squared_error"
+    trees_at_once: int = 16
 
     def __post_init__(self):
-        if self.max_iter < 1:
-            raise ValueError("Boosting needs at least one iteration.")
+        if min(self.max_iter, self.trees_at_once) < 1:
+            raise ValueError("Boosting needs at least one iteration and one tree at a time.")
         if not 2 <= self.max_leaf_nodes <= _MOST_LEAVES:
             raise ValueError(f"max_leaf_nodes must be from 2 to {_MOST_LEAVES}.")
+        if self.loss not in LOSSES:
+            raise ValueError(f"Unknown loss '{self.loss}'; use one of {list(LOSSES)}.")
+
+    @property
+    def _seeks_median(self) -> bool:
+        return self.loss == "absolute_error"
 
     def fit(self, data: TrainingSet) -> TreeEnsemble:
         binned = data.binned(self.max_bins)
-        grid = binned.grid
-        start = round((grid.label_mean - grid.label_low) / grid.label_step)
-        with _Residuals(binned, start) as residuals:
-            trees = self._boost(residuals)
+        grid, start = binned.grid, 0 if self._seeks_median else round(binned.mean_steps)
+        with Residuals(binned, float(start)) as residuals:
+            trees = self._boost(residuals, grid.widths)
         tables = [node_table(t.nodes, grid.edges, t.steps * grid.label_step) for t in trees]
         nodes = data.spark.createDataFrame(pa.concat_tables(tables).combine_chunks(), NODE_SCHEMA)
-        base = grid.label_low + start * grid.label_step
-        sizes = {tree.number: len(tree.nodes) for tree in trees}
-        parts = [nodes.coalesce(1)]
+        sizes = {number: len(tree.nodes) for number, tree in enumerate(trees)}
+        parts, base = [nodes.coalesce(1)], grid.label_at(start)
         return TreeEnsemble(data.features, parts, averaged=False, base=base, tree_sizes=sizes)
 
-    def _boost(self, residuals: "_Residuals") -> list[_Tree]:
-        budgets = self._leaf_budgets()
+    def _boost(self, residuals: Residuals, widths: np.ndarray) -> list[_Tree]:
         growing: list[_Tree] = []
         finished: list[_Tree] = []
         benefits: list[float] = []
-        for iteration in range(self.max_iter + len(budgets)):
-            if iteration < self.max_iter:
-                growing.append(_Tree.of(new_nodes([iteration], node_id=1, depth=0)))
-            complete = growing.pop(0) if iteration >= len(budgets) else None
-            histograms, leaf_sums = residuals.summarise(self, growing, complete)
+        gradient_size = float(TYPICAL_STEPS) if self._seeks_median else None
+        while len(finished) < self.max_iter and not self._has_stalled(benefits):
+            number = len(finished) + len(growing)
+            if number < self.max_iter and len(growing) < self.trees_at_once:
+                growing.append(_Tree(new_nodes([number], 1, depth=0), np.zeros(1), np.arange(1)))
+            complete = None if len(growing[0].open_leaves) else growing.pop(0)
+            survey = Survey(
+                complete and self._router(complete, complete.leaves),
+                [self._router(tree, tree.open_leaves) for tree in growing],
+                self.random_state,
+                gradient_size,
+            )
+            leaf_sums, *histograms = residuals.surveyed(survey)
             growing = [
-                self._deepen(tree, histogram, budgets[iteration - tree.number], residuals.widths)
+                self._deepened(tree, histogram, widths) if len(tree.open_leaves) else tree
                 for tree, histogram in zip(growing, histograms, strict=True)
             ]
             if complete is not None:
-                finished.append(self._with_steps(complete, leaf_sums.sum(axis=1)))
+                finished.append(self._finished(complete, *leaf_sums.sum(axis=1)))
                 benefits.append(self._benefit(leaf_sums))
-                if self._has_stalled(benefits):
-                    break
-                residuals.subtract(finished[-1])
+                residuals.subtract(self._router(finished[-1], complete.leaves))
+                if self._seeks_median:
+                    gradient_size = _median_size(*leaf_sums.sum(axis=(1, 2)))
         return finished
 
     def _has_stalled(self, benefits: Sequence[float]) -> bool:
         recent = benefits[-self.n_iter_no_change :]
         return self.early_stopping and len(recent) == self.n_iter_no_change and sum(recent) <= 0
 
-    def _leaf_budgets(self) -> list[int]:
-        """The leaves a tree may have after each level. Only the best nodes get to split."""
-        levels = self.max_depth or math.ceil(math.log2(self.max_leaf_nodes)) + 1
-        shares = np.arange(1, levels + 1) / levels
-        return np.ceil(self.max_leaf_nodes**shares).astype(int).tolist()
+    def _router(self, tree: _Tree, wanted: np.ndarray) -> Router:
+        fold = int(tree.nodes["tree_no"][0]) % FOLDS if self.early_stopping else -1
+        return Router(tree.tests(), tree.steps, wanted, fold)
 
-    def _deepen(self, tree: _Tree, histogram: np.ndarray, budget: int, widths: np.ndarray) -> _Tree:
-        """Split the leaves that gain most, until the tree has ``budget`` leaves."""
-        leaves = np.flatnonzero(tree.is_leaf)
+    def _deepened(self, tree: _Tree, histogram: np.ndarray, widths: np.ndarray) -> _Tree:
+        """Find the open leaves' best cuts, and keep the splits that fit the leaf limit."""
         leaf, column = np.nonzero(histogram[0])
         feature = np.repeat(np.arange(len(widths)), widths)[column]
         bin_no = column - (np.cumsum(widths) - widths)[feature]
         rows, totals = histogram[:, leaf, column]
         nodes = tree.nodes.copy()
-        cells = Cells(leaves[leaf], feature, bin_no, rows, rows, totals)
-        children = split_nodes(
-            nodes, cells, self.min_samples_leaf, self.l2_regularization, most=budget - len(leaves)
-        )
-        return _Tree.of(np.concatenate([nodes, children]))
-
-    def _step(self, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        return self.learning_rate * totals / (np.maximum(rows, 1) + self.l2_regularization)
-
-    def _with_steps(self, tree: _Tree, leaf_sums: np.ndarray) -> _Tree:
-        """The finished tree. Inner nodes get their leaves' row counts, which explanations need."""
-        nodes = tree.nodes.copy()
-        for name, sums in zip(("weight", "total"), leaf_sums, strict=True):
-            nodes[name][tree.is_leaf] = sums
-            for parent in np.flatnonzero(~tree.is_leaf)[::-1]:
-                nodes[name][parent] = nodes[name][tree.linked.children[parent]].sum()
-        return _Tree(nodes, tree.linked, np.rint(self._step(nodes["weight"], nodes["total"])))
+        cells = Cells(tree.open_leaves[leaf], feature, bin_no, rows, rows, totals)
+        children = split_nodes(nodes, cells, self.min_samples_leaf, self.l2_regularization)
+        nodes, is_open = best_first(nodes, children, self.max_leaf_nodes)
+        is_open &= nodes["rows"] >= 2 * self.min_samples_leaf
+        is_open &= nodes["depth"] < (self.max_depth or np.inf)
+        return _Tree(nodes, self._mean_step(nodes["rows"], nodes["total"]), np.flatnonzero(is_open))
+
+    def _mean_step(self, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return np.rint(self.learning_rate * totals / (np.maximum(rows, 1) + self.l2_regularization))
+
+    def _leaf_steps(self, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """From residuals by leaf and bucket. A median is the mean of the bucket that holds it."""
+        if not self._seeks_median:
+            return self._mean_step(rows[:, 0], totals[:, 0])
+        so_far = rows.cumsum(axis=1)
+        middle = np.arange(len(rows)), np.argmax(2 * so_far >= so_far[:, -1:], axis=1)
+        return np.rint(self.learning_rate * totals[middle] / np.maximum(rows[middle], 1))
+
+    def _finished(self, tree: _Tree, rows: np.ndarray, totals: np.ndarray) -> _Tree:
+        """Set the leaves. Inner nodes get their leaves' row counts, which explanations need."""
+        nodes, steps = tree.nodes.copy(), tree.steps.copy()
+        weights = nodes["weight"]
+        weights[tree.leaves], steps[tree.leaves] = rows.sum(axis=1), self._leaf_steps(rows, totals)
+        for parent, _, _, left in tree.tests()[::-1]:
+            both = slice(left, left + 2)
+            weights[parent] = weights[both].sum()
+            steps[parent] = steps[both] @ weights[both] / weights[parent]
+        return _Tree(nodes, steps, tree.open_leaves)
 
     def _benefit(self, leaf_sums: np.ndarray) -> float:
-        """How much a tree fitted without the left-out rows would lower their squared error."""
+        """How much a tree fitted without the left-out rows would lower their loss."""
         (rows, left_out_rows), (totals, left_out_totals) = leaf_sums
-        step = self._step(rows, totals)
+        step = self._leaf_steps(rows, totals)[:, None]
+        if self._seeks_median:
+            return float(np.sum(abs(left_out_totals) - abs(left_out_totals - step * left_out_rows)))
         return float(np.sum(step * (2 * left_out_totals - step * left_out_rows)))
 
 
-class _Residuals:
-    """The rows' residuals: stored labels, minus an offset, minus the trees finished since."""
-
-    def __init__(self, binned: BinnedRows, offset: float):
-        self.binned, self.widths = binned, binned.grid.widths
-        self.frame, self.offset = binned.frame, offset
-        self.recent: list[_Tree] = []
-
-    def summarise(
-        self, settings: GradientBoosting, growing: Sequence[_Tree], complete: _Tree | None
-    ) -> tuple[list[np.ndarray], np.ndarray]:
-        """Row counts stacked on residual sums, from one pass over all rows.
-
-        Each growing tree gets them by leaf and bin, without the rows that it leaves out. The
-        complete tree gets them by whether the row was left out, and by leaf.
-        """
-        widths, offset, recent = self.widths, self.offset, list(self.recent)
-
-        def summarise_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
-            block = _updated(Block.from_batch(batch, len(widths)), offset, recent)
-            fold = (draws(settings.random_state, block.key) * _FOLDS).astype(np.intp)
-
-            def places(tree: _Tree) -> tuple[np.ndarray, int]:
-                """Each row's leaf among the tree's leaves; left-out rows get a second set."""
-                leaves = int(tree.is_leaf.sum())
-                leaf = (np.cumsum(tree.is_leaf) - 1).take(tree.reached(block))
-                is_left_out = settings.early_stopping & (fold == tree.number % _FOLDS)
-                return leaf + leaves * is_left_out, leaves
-
-            leaf_sums = np.zeros(0)
-            if complete is not None:
-                leaf, leaves = places(complete)
-                leaf_sums = _sums(leaf, block.label, 2 * leaves).reshape(2, 2, leaves)
-            return [*_histograms(block, widths, map(places, growing)), leaf_sums]
-
-        def add(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
-            return list(map(np.add, a, b))
-
-        size = 16 * int(widths.sum() * sum(tree.is_leaf.sum() for tree in growing))
-        sums = reduce_batches(self.frame, summarise_batch, add, size, self.binned.partitions)
-        return sums[:-1], sums[-1]
-
-    def subtract(self, tree: _Tree) -> None:
-        self.recent.append(tree)
-        if len(self.recent) < _TREES_PER_CHECKPOINT:
-            return
-        features, offset, recent = len(self.widths), self.offset, self.recent
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _updated(Block.from_batch(batch, features), offset, recent).to_batch()
-
-        stored = materialize(self.frame.mapInArrow(update, BINNED_SCHEMA)).persist()
-        self._release()
-        self.frame, self.offset, self.recent = stored, 0.0, []
-
-    def _release(self) -> None:
-        if self.frame is not self.binned.frame:
-            discard(self.frame.unpersist())
-
-    def __enter__(self) -> "_Residuals":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._release()
-
-
-def _updated(block: Block, offset: float, trees: Sequence[_Tree]) -> Block:
-    explained = sum((tree.steps.take(tree.reached(block)) for tree in trees), offset)
-    return block._replace(label=block.label - explained)
-
-
-def _histograms(
-    block: Block, widths: np.ndarray, trees: Iterable[tuple[np.ndarray, int]]
-) -> Iterator[np.ndarray]:
-    """For each tree, row counts and residual sums by leaf and bin.
-
-    Most features are nearly always in one bin. Only the other values are tallied, and the usual
-    bin gets what remains of the leaf's totals.
-    """
-    starts, columns = np.cumsum(widths) - widths, int(widths.sum())
-    usual = np.median(block.bins[:101], axis=0).astype(np.uint8)
-    unusual = np.flatnonzero(block.bins != usual)
-    row, feature = np.divmod(unusual, len(widths))
-    column, residual = starts.take(feature) + block.bins.take(unusual), block.label.take(row)
-    for leaf, leaves in trees:
-        sums = _sums((leaf * columns).take(row) + column, residual, leaves * columns)
-        sums = sums.reshape(2, leaves, columns)
-        totals = _sums(leaf, block.label, leaves)[:, :, None]
-        sums[:, :, starts + usual] = totals - np.add.reduceat(sums, starts, axis=2)
-        yield sums
-
-
-def _sums(cell: np.ndarray, residual: np.ndarray, cells: int) -> np.ndarray:
-    """Row counts stacked on residual sums, for the first ``cells`` cells."""
-    sums = [np.bincount(cell, amount, cells)[:cells] for amount in (None, residual)]
-    return np.stack(sums, dtype=float)
+def _median_size(rows: np.ndarray, totals: np.ndarray) -> float:
+    """The median size of the residuals, from their buckets; at least one step."""
+    sizes = abs(totals) / np.maximum(rows, 1)
+    return float(np.ceil(np.quantile(sizes, 0.5, weights=rows, method="inverted_cdf"))) or 1.0

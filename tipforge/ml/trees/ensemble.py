@@ -1,9 +1,10 @@
 """A fitted set of trees, kept as a Spark table of nodes."""
 
+import contextlib
 import functools
 import math
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 from tipforge.cluster import scratch
 from tipforge.cluster.bounded import collect_bounded, small_frame
 from tipforge.cluster.tasks import as_matrix, as_vectors, ship_package, spread_evenly
+from tipforge.cluster.threads import Budget
 from tipforge.functions.sql_text import array_of, literal, literals, quoted
 from tipforge.ml.model import RegressionModel
 from tipforge.ml.trees.nodes import LEAF, NODE_SCHEMA, LinkedTrees
+from tipforge.ml.trees.parts import tree_parts
 from tipforge.ml.trees.shapley import expected_value, shapley_values
 from tipforge.operators.columns import require_columns, union_by_name
 from tipforge.schema import PREDICTION
 
-# The most nodes in one broadcast, about 300 MB, are those of one full tree of this depth.
-DEEPEST_FULL_TREE = 22
-BROADCAST_NODES = 2 ** (DEEPEST_FULL_TREE + 1)
+# The most nodes in one broadcast, about 300 MB. Fits that run side by side share as many.
+BROADCAST_NODES = 1 << 23
+_HELD_NODES = Budget(BROADCAST_NODES)
 
 _LINKS = ("tree_no", "node_id", "node_depth", "feature_no", "threshold", "left_id", "right_id")
+_LOADED = (*_LINKS, "node_value", "n_rows")
 _SHAP_ROWS = 4_096
 
 
@@ -43,7 +47,7 @@ class TreeEnsemble(RegressionModel):
     """Predicts ``base`` plus the leaves reached: their mean if ``averaged``, else their sum.
 
     Trees are broadcast to the rows, so scoring needs no shuffle. An ensemble with more than
-    ``broadcast_nodes`` nodes goes out in groups of trees, one group per pass over the rows.
+    ``broadcast_nodes`` nodes goes out in groups of trees or parts of one, with a pass for each.
     """
 
     kind = "trees"
@@ -160,13 +164,33 @@ class TreeEnsemble(RegressionModel):
         rows = [(name, summed.get(no, 0.0) / total) for no, name in enumerate(self.features)]
         return small_frame(spark, rows, "feature string, importance double")
 
+    def tree_shapes(self) -> DataFrame:
+        """Per ``tree_no``: its leaves, depth, drawn rows, and the fewest rows that it split."""
+        return self.nodes.groupBy("tree_no").agg(
+            F.expr(f"count_if(feature_no = {LEAF}) AS leaves"),
+            F.expr("max(node_depth) AS depth"),
+            F.expr("bigint(max(n_rows)) AS root_rows"),
+            F.expr(f"bigint(min(if(feature_no = {LEAF}, NULL, n_rows))) AS smallest_split_rows"),
+        )
+
+    @contextlib.contextmanager
+    def in_memory(self) -> Iterator[None]:
+        with _HELD_NODES.share(sum(self.tree_sizes.values())):
+            try:
+                yield
+            finally:
+                self._unload()
+
     def discard(self) -> None:
+        self._unload()
+        for part in self._parts:
+            scratch.discard(part)
+
+    def _unload(self) -> None:
         with self._lock:
             if self._whole is not None:
                 self._whole.destroy()
                 self._whole = None
-        for part in self._parts:
-            scratch.discard(part)
 
     def _save_state(self, folder: str) -> dict:
         self._nodes_with_gain().write.parquet(f"{folder}/nodes")
@@ -196,35 +220,36 @@ class TreeEnsemble(RegressionModel):
     ) -> DataFrame:
         """Let each group of trees add its part to the frame."""
         ship_package(frame.sparkSession)
-        groups = self._tree_groups()
-        if len(groups) == 1:
+        if sum(self.tree_sizes.values()) <= self.broadcast_nodes:
             with self._lock:
-                self._whole = self._whole or self._broadcast(groups[0])
+                self._whole = self._whole or self._broadcast(self.nodes.select(*_LOADED).toArrow())
             return add(frame, self._whole)
         if frame.isStreaming:
-            raise ValueError("This ensemble is too large for one pass; score it in foreachBatch.")
-        for group in groups:
-            shared = self._broadcast(group)
+            raise ValueError("Apply an ensemble of this size to each micro-batch of a stream.")
+        for nodes in self._node_groups():
+            shared = self._broadcast(nodes)
             previous, frame = frame, scratch.materialize(add(frame, shared))
             scratch.discard(previous)
             shared.destroy()
         return frame
 
-    def _tree_groups(self) -> list[list[int]]:
+    def _node_groups(self) -> Iterator:
+        """Local tables of as many trees as fit a broadcast, or of the parts of a larger one."""
         groups, room = [], 0
         for tree, size in sorted(self.tree_sizes.items()):
-            if size > self.broadcast_nodes:
-                raise ValueError(f"Tree {tree} has {size:,} nodes, too many for one broadcast.")
             if size > room:
                 groups.append([])
                 room = self.broadcast_nodes
             groups[-1].append(tree)
             room -= size
-        return groups
-
-    def _broadcast(self, trees: Sequence[int]) -> Broadcast:
-        chosen = self.nodes.where(f"tree_no >= {trees[0]} AND tree_no <= {trees[-1]}")
-        table = chosen.select(*_LINKS, "node_value", "n_rows").toArrow()
-        *links, values, covers = (column.to_numpy() for column in table.columns)
+        for trees in groups:
+            nodes = self.nodes.where(f"tree_no >= {trees[0]} AND tree_no <= {trees[-1]}")
+            if self.tree_sizes[trees[0]] > self.broadcast_nodes:
+                yield from tree_parts(nodes.select(*_LOADED), self.broadcast_nodes)
+            else:
+                yield nodes.select(*_LOADED).toArrow()
+
+    def _broadcast(self, nodes) -> Broadcast:
+        *links, values, covers = (nodes[name].to_numpy() for name in _LOADED)
         loaded = _LoadedTrees(LinkedTrees.link(*links), values, covers)
         return self.nodes.sparkSession.sparkContext.broadcast(loaded)

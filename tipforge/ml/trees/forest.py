@@ -3,9 +3,10 @@
 Trees grow as in PLANET (Panda et al. 2009). Roots and other large nodes are split a level at a
 time: every partition tallies its rows, Spark sums the tallies, and the cuts are chosen in parallel.
 Once a node has at most ``task_rows`` rows, those rows are shuffled together and the rest of its
-subtree grows where they land. No group of that shuffle exceeds twice ``task_rows`` rows.
+subtree grows where they land. A row travels to a task once, however many of its trees drew it.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,17 +20,24 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
 from tipforge.ml.training_set import TrainingSet
-from tipforge.ml.trees.binning import BinnedRows, blocks
-from tipforge.ml.trees.ensemble import BROADCAST_NODES, DEEPEST_FULL_TREE, TreeEnsemble
-from tipforge.ml.trees.growth import GrowthRules, NodeRows, Routes
-from tipforge.ml.trees.nodes import DEEPEST_NODE, GROWING, NODE_SCHEMA, new_nodes
-from tipforge.ml.trees.splitting import AMOUNTS, Cells
+from tipforge.ml.trees.binning import (
+    PARTITION_BYTES,
+    BinnedRows,
+    Block,
+    blocks,
+    gathered,
+    positions_by_value,
+)
+from tipforge.ml.trees.draws import draw_deadlines
+from tipforge.ml.trees.ensemble import TreeEnsemble
+from tipforge.ml.trees.growth import Arrivals, GrowthRules, Routes
+from tipforge.ml.trees.nodes import GROWING, NODE_SCHEMA, new_nodes
+from tipforge.ml.trees.splitting import AMOUNTS, Cells, best_first
 
 _CELL_SCHEMA = "node long, feature long, bin long, rows double, weight double, total double"
 _IN_TREE_ORDER = ["tree_no", "node_id"]
 
-# Rows tallied at a time, summed cells searched at a time, and groups of small nodes per task.
-_BLOCK_ROWS = 1 << 17
+# Summed cells searched at a time, and groups of small nodes per task.
 _CELLS_PER_GROUP = 1 << 19
 _GROUPS_PER_TASK = 32
 
@@ -43,7 +51,9 @@ class RandomForest:
     """The mean of trees that each see rows drawn with replacement.
 
     ``max_features`` is how many features each split tries: a count, a share, ``"sqrt"``,
-    ``"log2"`` or None for all. A ``max_depth`` of None is the most that always fits a broadcast.
+    ``"log2"`` or None for all. ``max_samples`` is exactly how many rows a tree draws, as a count or
+    a share; without it, each row is drawn once on average. With ``max_leaf_nodes`` a tree keeps the
+    splits that gain most. A limit of None is no limit.
     """
 
     random_cuts: ClassVar[bool] = False
@@ -56,46 +66,67 @@ class RandomForest:
     random_state: int = 42
     max_bins: int = 128
     task_rows: int = 1 << 16
+    min_samples_split: int = 2
+    max_leaf_nodes: int | None = None
+    max_samples: int | float | None = None
 
     def __post_init__(self):
-        if min(self.n_estimators, self.min_samples_leaf, self.task_rows) < 1:
-            raise ValueError("Trees, leaf size and task rows must all be at least 1.")
-        if not 1 <= self._depth <= DEEPEST_NODE:
-            raise ValueError(f"max_depth must be from 1 to {DEEPEST_NODE}.")
+        if min(self.n_estimators, self.min_samples_leaf, self.task_rows, self._depth) < 1:
+            raise ValueError("Trees, leaf size, task rows and max_depth must all be at least 1.")
+        if self.min_samples_split < 2 or self.max_leaf_nodes in (0, 1):
+            raise ValueError("min_samples_split and max_leaf_nodes must be at least 2.")
+        if self.max_samples is not None and not (self.bootstrap and self.max_samples > 0):
+            raise ValueError("max_samples must be positive, and needs bootstrap.")
 
     @property
-    def _depth(self) -> int:
-        return DEEPEST_FULL_TREE if self.max_depth is None else self.max_depth
+    def _depth(self) -> float:
+        return math.inf if self.max_depth is None else self.max_depth
 
     def fit(self, data: TrainingSet, features: Sequence[str] | None = None) -> TreeEnsemble:
         """Grow the forest, splitting only on ``features`` if they are given."""
         binned = data.binned(self.max_bins)
         usable = np.flatnonzero(np.isin(data.features, features or data.features))
-        rules = GrowthRules(
-            grid=binned.grid,
-            usable_features=usable,
-            tried_features=_tried_count(self.max_features, len(usable)),
-            max_depth=self._depth,
-            min_leaf=self.min_samples_leaf,
-            bootstrap=self.bootstrap,
-            random_cuts=self.random_cuts,
-            seed=self.random_state,
-        )
         waves = math.ceil(self.n_estimators / self._trees_at_once(binned))
-        parts = [
-            _grow(binned, rules, trees, self.task_rows)
-            for trees in np.array_split(np.arange(self.n_estimators), waves)
-        ]
+        parts = []
+        for trees in np.array_split(np.arange(self.n_estimators), waves):
+            rules = GrowthRules(
+                grid=binned.grid,
+                mean_steps=binned.mean_steps,
+                usable_features=usable,
+                tried_features=_tried_count(self.max_features, len(usable)),
+                max_depth=self._depth,
+                min_leaf=self.min_samples_leaf,
+                min_split=max(self.min_samples_split, 2 * self.min_samples_leaf),
+                bootstrap=self.bootstrap,
+                random_cuts=self.random_cuts,
+                seed=self.random_state,
+                deadlines=self._deadlines(binned, trees.tolist()),
+            )
+            if self.max_leaf_nodes is None:
+                parts.append(_grow(binned, rules, trees, self.task_rows))
+            else:
+                parts.append(_grow_best_first(binned, rules, trees, self.max_leaf_nodes))
         return TreeEnsemble(data.features, parts, averaged=True)
 
+    def _deadlines(self, binned: BinnedRows, trees: list[int]) -> dict[int, float]:
+        size = self.max_samples
+        if size is None:
+            return {}
+        if isinstance(size, float):
+            size = max(1, math.floor(size * binned.count))
+        if size > binned.count:
+            raise ValueError(f"max_samples exceeds the {binned.count:,} training rows.")
+        return draw_deadlines(binned, self.random_state, trees, size)
+
     def _trees_at_once(self, binned: BinnedRows) -> int:
-        leaves = min(2**self._depth, math.ceil(binned.count / self.min_samples_leaf))
-        if 2 * leaves > BROADCAST_NODES:
-            raise ValueError(f"One tree could reach {leaves:,} leaves; lower max_depth.")
+        if self.max_leaf_nodes is not None:
+            return max(1, _UPPER_NODES // (4 * self.max_leaf_nodes))
         large_per_level = max(1, binned.count // self.task_rows)
-        upper_nodes = 1 + 2 * sum(min(2**depth, large_per_level) for depth in range(self._depth))
+        # Few nodes are still large at four times the depth that even splits would need.
+        depth = min(self._depth, 4 * large_per_level.bit_length())
+        upper_nodes = 1 + 2 * sum(min(2**level, large_per_level) for level in range(depth))
         cores = binned.frame.sparkSession.sparkContext.defaultParallelism
-        rows_in_small_nodes = min(binned.count, leaves * self.task_rows)
+        rows_in_small_nodes = min(binned.count, 2**depth * self.task_rows)
         shuffle_allows = cores * _SHUFFLED_ROWS_PER_CORE // rows_in_small_nodes
         return max(1, min(_UPPER_NODES // upper_nodes, shuffle_allows))
 
@@ -130,13 +161,10 @@ def _grow(binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, task_rows:
     large = new_nodes(trees, node_id=1, depth=0)
     small = settled = np.empty(0, GROWING)
     while len(large):
-        routes = spark.sparkContext.broadcast(Routes.to(large, [settled, small]))
-        decided = _split_large_nodes(binned, rules, routes)
-        routes.destroy()
+        decided = _split_level(binned, rules, Routes.to(large, [settled, small]))
         is_open = (decided["depth"] > large["depth"][0]) & rules.can_split(decided)
         is_large = decided["rows"] > task_rows
-        drew_no_rows = large[~np.isin(large["tree_no"], decided["tree_no"])]
-        settled = np.concatenate([settled, drew_no_rows, decided[~is_open]])
+        settled = np.concatenate([settled, decided[~is_open]])
         small = np.concatenate([small, decided[is_open & ~is_large]])
         large = decided[is_open & is_large]
 
@@ -150,16 +178,34 @@ def _grow(binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, task_rows:
     return stored
 
 
-def _split_large_nodes(binned: BinnedRows, rules: GrowthRules, routes: Broadcast) -> np.ndarray:
+def _grow_best_first(
+    binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, most_leaves: int
+) -> DataFrame:
+    """Trees with a leaf limit. Their branches compete for it, so all grow a level at a time."""
+    settled, level = np.empty(0, GROWING), new_nodes(trees, node_id=1, depth=0)
+    while len(level):
+        known = np.concatenate([settled, _split_level(binned, rules, Routes.to(level, [settled]))])
+        is_child = known["depth"] > level["depth"][0]
+        pruned = (
+            best_first(known[own[~is_child[own]]], known[own[is_child[own]]], most_leaves)
+            for _, own in positions_by_value(known["tree_no"])
+        )
+        nodes, is_open = map(np.concatenate, zip(*pruned, strict=True))
+        is_open &= rules.can_split(nodes)
+        settled, level = nodes[~is_open], nodes[is_open]
+    table = binned.frame.sparkSession.createDataFrame(rules.stored(settled), NODE_SCHEMA)
+    return materialize(table.coalesce(1))
+
+
+def _split_level(binned: BinnedRows, rules: GrowthRules, level: Routes) -> np.ndarray:
     """One level for nodes of any size. Returns the targets, decided, and their children."""
+    routes = binned.frame.sparkSession.sparkContext.broadcast(level)
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, rules.grid.features, _BLOCK_ROWS):
-            for rows in routes.value.follow(block, rules):
-                is_reached = np.bincount(rows.node) > 0
-                reached = np.flatnonzero(is_reached)
-                placed = rows._replace(node=(is_reached.cumsum() - 1).take(rows.node))
-                cells = rules.tally(routes.value.targets[reached], placed)
+        for block in gathered(blocks(batches, rules.grid.features), PARTITION_BYTES):
+            for arrivals in routes.value.follow(block, rules):
+                reached, rows = arrivals.placed(block)
+                cells = rules.tally(routes.value.targets[reached], rows)
                 yield pa.record_batch(cells._replace(node=reached[cells.node])._asdict())
 
     def choose_cuts(summed: pa.Table) -> pa.Table:
@@ -179,45 +225,87 @@ def _split_large_nodes(binned: BinnedRows, rules: GrowthRules, routes: Broadcast
         .applyInArrow(choose_cuts, "nodes binary")
     )
     nodes = np.frombuffer(b"".join(decided.toArrow()["nodes"].to_pylist()), GROWING)
-    return np.sort(nodes, order=_IN_TREE_ORDER)
+    routes.destroy()
+    drew_no_rows = level.targets[~np.isin(level.targets["tree_no"], nodes["tree_no"])]
+    return np.sort(np.concatenate([nodes, drew_no_rows]), order=_IN_TREE_ORDER)
 
 
 def _grow_small_nodes(
     binned: BinnedRows, rules: GrowthRules, routes: Broadcast, task_rows: int
 ) -> DataFrame:
-    """Shuffle the rows of neighbouring small nodes together and grow their subtrees there.
-
-    The rows that one block sends to one group travel as a single parcel of packed bytes.
+    """Shuffle the rows of neighbouring small nodes to one task and grow their subtrees there."""
+    features, firsts = rules.grid.features, _first_nodes_of_tasks(binned, routes.value, task_rows)
+    tree_numbers = routes.value.targets["tree_no"]
+    first_trees, last_trees = tree_numbers[firsts], np.maximum.reduceat(tree_numbers, firsts)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree_of = routes.value.targets["tree_no"].copy()
+        task_of = np.searchsorted(firsts, np.arange(len(tree_of)), "right") - 1
+        for block in gathered(blocks(batches, features), PARTITION_BYTES):
+            shares = (
+                (task, arrivals.take(own))
+                for arrivals in routes.value.follow(block, rules)
+                for task, own in positions_by_value(task_of.take(arrivals.node))
+            )
+            for task, own in itertools.groupby(shares, key=lambda share: share[0]):
+                arrivals = Arrivals.together([part for _, part in own])
+                rows, place = np.unique(arrivals.row, return_inverse=True)
+                times = np.zeros((last_trees[task] - first_trees[task] + 1, len(rows)), np.uint8)
+                times[tree_of.take(arrivals.node) - first_trees[task], place] = arrivals.times
+                yield _parcel(task, block.take(rows), times)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
+        block, times = _unpacked(parcels, features)
+        arrivals = []
+        for tree, own in enumerate(times, first_trees[parcels[0]["task"]]):
+            row = np.flatnonzero(own)
+            arrivals.append(Arrivals(row, routes.value.reached(tree, block.bins[row]), own[row]))
+        arrivals = Arrivals.together(arrivals)
+        group_of = _groups(routes.value.targets["rows"], task_rows)
+        for _, own in positions_by_value(group_of.take(arrivals.node)):
+            reached, rows = arrivals.take(own).placed(block)
+            grown = rules.grow_subtrees(routes.value.targets[reached], rows)
+            yield from rules.stored(grown).to_batches()
+
+    sent = binned.frame.mapInArrow(send, "task int, rows long, size long, content binary")
+    return sent.repartitionById(len(firsts), "task").mapInArrow(grow, NODE_SCHEMA)
+
+
+def _first_nodes_of_tasks(binned: BinnedRows, small: Routes, task_rows: int) -> np.ndarray:
+    """Cut the small nodes into even runs, a whole number of them per core.
+
+    A task's load is its drawn rows. Each of its trees also needs a byte for every row that it gets,
+    and counts as that much more load.
     """
-    features = rules.grid.features
-    layout = np.dtype([("node", "i4"), ("label", "i4"), ("times", "u1"), ("bins", "u1", features)])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group_of = _groups(routes.value.targets, task_rows)
-        for block in blocks(batches, features, _BLOCK_ROWS):
-            for rows in routes.value.follow(block, rules):
-                order = np.argsort(group_of[rows.node], kind="stable")
-                packed = np.rec.fromarrays(rows, layout).take(order)
-                groups, starts = np.unique(group_of[packed["node"]], return_index=True)
-                parcels = [part.tobytes() for part in np.split(packed, starts[1:])]
-                yield pa.record_batch({"group": groups, "parcel": parcels})
-
-    def grow(parcels: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), layout)
-        first, last = packed["node"].min(), packed["node"].max()
-        roots = routes.value.targets[first : last + 1].copy()
-        label, bins = packed["label"].astype(float), np.ascontiguousarray(packed["bins"])
-        rows = NodeRows(packed["node"] - first, label, packed["times"], bins)
-        return rules.stored(rules.grow_subtrees(roots, rows))
-
-    groups = int(_groups(routes.value.targets, task_rows)[-1]) + 1
+    most_load = _GROUPS_PER_TASK * task_rows
+    new_trees = np.diff(small.targets["tree_no"], prepend=small.targets["tree_no"][0] - 1)
+    loads = small.targets["rows"] + new_trees * min(binned.count, most_load) / _GROUPS_PER_TASK
     cores = binned.frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(groups, max(cores, groups // _GROUPS_PER_TASK))
-    parcels = binned.frame.mapInArrow(pack, "group int, parcel binary")
-    return parcels.repartitionById(tasks, "group").groupBy("group").applyInArrow(grow, NODE_SCHEMA)
+    tasks = cores * math.ceil(loads.sum() / most_load / cores)
+    return np.unique(_groups(loads, loads.sum() / tasks), return_index=True)[1]
+
+
+def _groups(loads: np.ndarray, size: float) -> np.ndarray:
+    """Each node's group. A new group starts whenever the loads reach another ``size``."""
+    return ((np.cumsum(loads) - loads) // size).astype(np.int32)
+
+
+def _parcel(task: int, rows: Block, times: np.ndarray) -> pa.RecordBatch:
+    """Rows without their keys, and how often each tree drew them, compressed column by column.
+
+    A constant feature then takes no room, and a flag about a bit.
+    """
+    columns = np.vstack([rows.label.view(np.uint8).reshape(-1, 8).T, rows.bins.T, times])
+    content = pa.compress(columns.tobytes(), "zstd", asbytes=True)
+    shape = {"rows": [len(rows.label)], "size": [columns.size]}
+    return pa.record_batch({"task": pa.array([task], pa.int32()), **shape, "content": [content]})
+
 
+def _unpacked(parcels: list[dict], features: int) -> tuple[Block, np.ndarray]:
+    def columns(parcel: dict) -> np.ndarray:
+        content = pa.decompress(parcel["content"], parcel["size"], "zstd")
+        return np.frombuffer(content, np.uint8).reshape(-1, parcel["rows"])
 
-def _groups(nodes: np.ndarray, task_rows: int) -> np.ndarray:
-    """Each node's group. A new group starts whenever another ``task_rows`` rows are reached."""
-    rows_before = np.cumsum(nodes["rows"]) - nodes["rows"]
-    return (rows_before // task_rows).astype(np.int32)
+    label, bins, times = np.split(np.hstack(list(map(columns, parcels))), [8, 8 + features])
+    return Block(None, label.T.copy().view(float).ravel(), bins.T.copy()), times

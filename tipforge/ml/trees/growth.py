@@ -1,18 +1,15 @@
 """How the trees of a forest grow: which rows, features and cuts each node gets to see."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tipforge.ml.trees.binning import Block, Grid
+from tipforge.ml.trees.draws import draws, times_drawn
 from tipforge.ml.trees.nodes import LEAF, LinkedTrees, node_table
-from tipforge.ml.trees.splitting import Cells, draws, split_nodes, tally
-
-# Drawing n of n rows with replacement takes each row a Poisson(1) number of times.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+from tipforge.ml.trees.splitting import Cells, split_nodes, tally
 
 # Keep a node's choice of features independent of its choice of cuts.
 _FEATURE_DRAW, _CUT_DRAW = 0, 1
@@ -30,25 +27,56 @@ class NodeRows(NamedTuple):
         return NodeRows(*(column.take(positions, axis=0) for column in self))
 
 
+class Arrivals(NamedTuple):
+    """Rows of a block by position, the node that each has reached, and how often it was drawn."""
+
+    row: np.ndarray
+    node: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def together(cls, parts: Sequence["Arrivals"]) -> "Arrivals":
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def take(self, positions: np.ndarray) -> "Arrivals":
+        return Arrivals(*(column.take(positions) for column in self))
+
+    def placed(self, block: Block) -> tuple[np.ndarray, NodeRows]:
+        """The nodes that are reached, and the rows with their node's position among those."""
+        node = self.node - self.node.min()
+        is_reached = np.bincount(node) > 0
+        rows = NodeRows(
+            (is_reached.cumsum() - 1).take(node),
+            block.label.take(self.row),
+            self.times,
+            block.bins.take(self.row, axis=0),
+        )
+        return self.node.min() + np.flatnonzero(is_reached), rows
+
+
 class GrowthRules(NamedTuple):
     """A forest's limits and random choices. They come out the same wherever they are evaluated."""
 
     grid: Grid
+    mean_steps: float
     usable_features: np.ndarray
     tried_features: int
-    max_depth: int
+    max_depth: float
     min_leaf: int
+    min_split: int
     bootstrap: bool
     random_cuts: bool
     seed: int
+    # Trees with a deadline draw an exact number of rows.
+    deadlines: Mapping[int, float]
 
     def times_drawn(self, tree: int, keys: np.ndarray) -> np.ndarray:
         if not self.bootstrap:
             return np.ones(len(keys), np.uint8)
-        return np.searchsorted(_POISSON_CDF, draws(self.seed, tree, keys)).astype(np.uint8)
+        return times_drawn(self.seed, tree, keys, self.deadlines.get(tree))
 
     def can_split(self, nodes: np.ndarray) -> np.ndarray:
-        return (nodes["rows"] >= 2 * self.min_leaf) & (nodes["depth"] < self.max_depth)
+        return (nodes["rows"] >= self.min_split) & (nodes["depth"] < self.max_depth)
 
     def tally(self, nodes: np.ndarray, rows: NodeRows) -> Cells:
         """The rows' sums in the bins of the features that each node tries."""
@@ -80,9 +108,8 @@ class GrowthRules(NamedTuple):
 
     def stored(self, nodes: np.ndarray) -> pa.Table:
         """Nodes valued at their rows' mean label; a root that drew no row has the overall mean."""
-        steps = nodes["total"] / np.maximum(nodes["weight"], 1)
-        means = self.grid.label_low + self.grid.label_step * steps
-        values = np.where(nodes["weight"] > 0, means, self.grid.label_mean)
+        means = nodes["total"] / np.maximum(nodes["weight"], 1)
+        values = self.grid.label_at(np.where(nodes["weight"] > 0, means, self.mean_steps))
         return node_table(nodes, self.grid.edges, values)
 
     def _draws(self, purpose: int, nodes: np.ndarray, feature: np.ndarray) -> np.ndarray:
@@ -109,12 +136,16 @@ class Routes(NamedTuple):
     def to(cls, targets: np.ndarray, others: Sequence[np.ndarray]) -> "Routes":
         return cls(LinkedTrees.from_growing(np.concatenate([*others, targets])), targets)
 
-    def follow(self, block: Block, rules: GrowthRules) -> Iterator[NodeRows]:
+    def reached(self, tree: int, bins: np.ndarray) -> np.ndarray:
+        """Each row's position among the targets; negative if it ends up elsewhere."""
+        return self.trees.leaves(tree, bins) - (len(self.trees.feature) - len(self.targets))
+
+    def follow(self, block: Block, rules: GrowthRules) -> Iterator[Arrivals]:
         """For each tree, the rows that it drew and that reach one of its targets."""
-        first_target = len(self.trees.feature) - len(self.targets)
         for tree in np.unique(self.targets["tree_no"]).tolist():
             times = rules.times_drawn(tree, block.key)
-            target = self.trees.leaves(tree, block.bins) - first_target
-            arriving = np.flatnonzero((target >= 0) & (times > 0))
+            drawn = np.flatnonzero(times)
+            target = self.reached(tree, block.bins.take(drawn, axis=0))
+            arriving = drawn[target >= 0]
             if len(arriving):
-                yield NodeRows(target, block.label, times, block.bins).take(arriving)
+                yield Arrivals(arriving, target[target >= 0], times[arriving])

@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tipforge.ml.trees.draws import scrambled
+
 LEAF = -1
 
 # A leaf has feature_no -1 and is its own child. Rows with a value at most threshold go left.
@@ -13,7 +15,6 @@ NODE_SCHEMA = (
     " left_id long, right_id long, n_rows double, node_value double, gain double"
 )
 
-# The root has id 1 and node i has children 2i and 2i + 1, so tasks number nodes on their own.
 # rows counts distinct rows, weight counts them as often as they were drawn, total sums labels.
 GROWING = np.dtype(
     [
@@ -28,7 +29,18 @@ GROWING = np.dtype(
         ("gain", "f8"),
     ]
 )
-DEEPEST_NODE = 61
+
+# Rows that walk through a tree together, few enough to stay in a core's own cache.
+_WALKING_ROWS = 1 << 14
+
+
+def left_child_ids(node_id: np.ndarray) -> np.ndarray:
+    """The root is 1 and node i has children 2i and 2i + 1, so tasks number nodes on their own.
+
+    Below the depth at which that would overflow, an even hash of the parent's id takes over.
+    """
+    hashed = (scrambled(node_id) >> 3 << 1).view(np.int64) | 1 << 62
+    return np.where(node_id < 1 << 61, node_id << 1, hashed)
 
 
 def new_nodes(tree_no, node_id, depth) -> np.ndarray:
@@ -60,7 +72,7 @@ def node_table(nodes: np.ndarray, edges: np.ndarray, values: np.ndarray) -> pa.T
 
 def _child_ids(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_split = nodes["feature"] != LEAF
-    left = nodes["node_id"] << is_split
+    left = np.where(is_split, left_child_ids(nodes["node_id"]), nodes["node_id"])
     return left, left + is_split
 
 
@@ -92,7 +104,12 @@ class LinkedTrees(NamedTuple):
         return cls.link(*place, nodes["feature"], nodes["bin"].astype(np.uint8), *_child_ids(nodes))
 
     def leaves(self, tree: int, matrix: np.ndarray) -> np.ndarray:
-        """The position of the leaf that each row reaches. All rows step down a level together."""
+        """The position of the leaf that each row reaches."""
+        pieces = np.array_split(matrix, len(matrix) // _WALKING_ROWS + 1)
+        return np.concatenate([self._walk(tree, piece) for piece in pieces])
+
+    def _walk(self, tree: int, matrix: np.ndarray) -> np.ndarray:
+        """All rows step down a level together."""
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         at = np.full(len(matrix), self.roots[tree])
         for _ in range(self.depths[tree]):

@@ -34,18 +34,24 @@ def shapley_values(
         share, passes, factor = tested.get(feature, (1.0, True, None))
         others = chance if factor is None else chance / factor
         goes_left = columns[feature] <= trees.threshold[node]
-        worth = effect = 0.0
+        # A leaf's worth is linear in t, so leaves are added up before t is put in.
+        level, effect, inner = 0.0, 0.0, []
         for child, goes in ((left, goes_left), (right, ~goes_left)):
             child_share, child_passes = share * covers[child] / covers[node], passes & goes
             lift = child_passes - child_share
-            child_factor = child_share + known * lift
-            onward = {**tested, feature: (child_share, child_passes, child_factor)}
-            below = values[child] if is_leaf(child) else visit(child, others * child_factor, onward)
-            worth, effect = worth + child_factor * below, effect + lift * below
+            if is_leaf(child):
+                level, effect = level + child_share * values[child], effect + lift * values[child]
+            else:
+                inner.append((child, lift, (child_share, child_passes, child_share + known * lift)))
+        worth = level + known * effect
+        for child, lift, test in inner:
+            below = visit(child, others * test[2], {**tested, feature: test})
+            worth, effect = test[2] * below + worth, lift * below + effect
         if factor is not None:
             worth /= factor
             effect = effect - (passes - share) * worth
-        contributions[feature] += weights @ (others * effect)
+        added = weights @ others * effect if effect.ndim == 1 else weights @ (others * effect)
+        contributions[feature] += added
         return worth
 
     for root in trees.roots.values():

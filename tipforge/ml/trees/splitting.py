@@ -4,12 +4,13 @@ Cells are sums, so tallies of different partitions add up to the tally of all ro
 handle any number of nodes at once.
 """
 
+import heapq
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from tipforge.ml.trees.nodes import new_nodes
+from tipforge.ml.trees.nodes import LEAF, left_child_ids, new_nodes
 
 AMOUNTS = ("rows", "weight", "total")
 
@@ -31,20 +32,6 @@ class Cells(NamedTuple):
     total: np.ndarray
 
 
-def draws(*keys) -> np.ndarray:
-    """Uniform numbers in [0, 1) that depend only on the integer keys (SplitMix64).
-
-    Every task, and every retry of it, therefore makes the same choices without being told.
-    """
-    state = np.zeros(1, np.uint64)
-    for key in keys:
-        state = state + np.asarray(key).astype(np.uint64) + 0x9E3779B97F4A7C15
-        state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-        state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-        state ^= state >> 31
-    return (state >> 11) * 2.0**-53
-
-
 def tally(
     bins: np.ndarray,
     node: np.ndarray,
@@ -100,14 +87,13 @@ def split_nodes(
     min_leaf: int,
     penalty: float = 0.0,
     cut_draws: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
-    most: int | None = None,
 ) -> np.ndarray:
     """Record in ``nodes`` the cut that lowers each one's squared error most; return the children.
 
     Children come in pairs in the order of their parents. A node without a useful cut that leaves
     ``min_leaf`` rows on both sides stays a leaf. ``cut_draws`` maps node positions and features
-    to numbers in [0, 1) and limits each feature to one random cut; ``most`` splits only the nodes
-    that gain most; ``penalty`` is added to the weight under each leaf's mean.
+    to numbers in [0, 1) and limits each feature to one random cut; ``penalty`` is added to the
+    weight under each leaf's mean.
     """
     first, lengths = _runs(cells.node, cells.feature)
     segment = np.repeat(np.arange(len(first)), lengths)
@@ -132,21 +118,44 @@ def split_nodes(
     winners = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, start), choices))
     winners = winners[_runs(cells.node[cuts[winners]])[0]]
     winners = winners[gain[winners] > 0]
-    if most is not None:
-        winners = np.sort(winners[np.argsort(-gain[winners], kind="stable")[:most]])
 
     cuts = cuts[winners]
     parents = cells.node[cuts]
     nodes["feature"][parents], nodes["gain"][parents] = cells.feature[cuts], gain[winners]
     nodes["bin"][parents] = (cells.bin[cuts] + cells.bin[cuts + 1] - 1) // 2
     twice = nodes[np.repeat(parents, 2)]
-    child_ids = 2 * twice["node_id"] + np.tile([0, 1], len(parents))
+    child_ids = left_child_ids(twice["node_id"]) + np.tile([0, 1], len(parents))
     children = new_nodes(twice["tree_no"], child_ids, twice["depth"] + 1)
     for name in AMOUNTS:
         children[name][0::2], children[name][1::2] = sides(name, cuts)
     return children
 
 
+def best_first(
+    nodes: np.ndarray, children: np.ndarray, most_leaves: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One tree with its newest ``children``, cut back to the splits that gain most.
+
+    Splits are taken as if the leaf with the highest gain were always split next. One that is left
+    out now can only fall further behind once more gains are known, so growing level by level ends
+    in the same tree. Also returns which nodes are children whose own cut could still be taken.
+    """
+    known = np.concatenate([nodes, children])
+    positions = {node_id: n for n, node_id in enumerate(known["node_id"].tolist())}
+    left_ids, gains = left_child_ids(known["node_id"]).tolist(), known["gain"].tolist()
+    kept, leaves = [positions[1]], [(-gains[positions[1]], 1)]
+    while len(leaves) < most_leaves and leaves[0][0] < 0:
+        left_id = left_ids[positions[heapq.heappop(leaves)[1]]]
+        for node_id in (left_id, left_id + 1):
+            kept.append(positions[node_id])
+            heapq.heappush(leaves, (-gains[kept[-1]], node_id))
+    unsplit = [positions[node_id] for _, node_id in leaves]
+    known["feature"][unsplit], known["gain"][unsplit] = LEAF, 0
+    is_open = np.array(kept) >= len(nodes)
+    is_open[-2:] &= len(leaves) < most_leaves
+    return known[kept], is_open
+
+
 def _gain(weights: tuple, totals: tuple, penalty: float) -> np.ndarray:
     """The drop in penalised squared error, in a form that is exactly 0 for equal means."""
     left, right = weights[0] + penalty, weights[1] + penalty
