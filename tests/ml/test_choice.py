@@ -1,11 +1,15 @@
 import dataclasses
+import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from tests.comparison import rows_of
+from tipforge.ml import search as searching
 from tipforge.ml import selection
 from tipforge.ml.elimination import eliminate_features
+from tipforge.ml.model import ConstantModel
 from tipforge.ml.regressors import Candidate
 from tipforge.ml.search import SearchSettings, search
 from tipforge.ml.search_space import Dimension, Sampler
@@ -87,7 +91,7 @@ def test_a_search_repeats_with_its_seed_and_logs_its_trials(
     spark, data, validation, tmp_path, sampler
 ):
     log = RunLog(spark, tmp_path)
-    settings = SearchSettings(n_trials=7, sampler=sampler, parallelism=3)
+    settings = SearchSettings(n_trials=7, sampler=sampler, startup_trials=4, overlap=1)
 
     def run(seed: int):
         seeded = dataclasses.replace(settings, random_state=seed)
@@ -102,6 +106,51 @@ def test_a_search_repeats_with_its_seed_and_logs_its_trials(
     assert logged == [(7, found.best.evaluation.validation["mae"])]
 
 
+@pytest.fixture
+def instant_search(data, validation, monkeypatch):
+    """A search whose errors are made up for the test: they are least for an alpha of 10,000."""
+
+    def evaluate(name, candidate, *_):
+        error = {"mae": abs(math.log10(candidate.params["alpha"]) - 4)}
+        return selection.Evaluation(name, candidate, ConstantModel([], 0.0), error, error, {})
+
+    def run(**changes) -> tuple[list[float], list]:
+        logged, only = [], {"first": CANDIDATES["first"]}
+        log = SimpleNamespace(record=logged.append)
+        found = search(only, data, validation, "mae", SearchSettings(**changes), log)
+        return [trial.evaluation.validation["mae"] for trial in found.trials], logged
+
+    monkeypatch.setattr(searching, "evaluate", evaluate)
+    return run
+
+
+def test_a_steered_search_ends_with_better_trials_than_a_random_one(instant_search):
+    steered, blind = (
+        np.mean([instant_search(sampler=kind, random_state=seed)[0][25:] for seed in range(6)])
+        for kind in ("tpe", "random")
+    )
+    assert steered < blind / 2
+
+
+def test_each_draw_learns_from_one_more_trial_whatever_the_parallelism(instant_search, monkeypatch):
+    assert instant_search(parallelism=1)[0] == instant_search(parallelism=10)[0]
+    draw, known = Sampler.draw, []
+
+    def counting_draw(sampler, parameter, *details, **options):
+        known.extend([len(sampler._outcomes)] * (parameter == ()))
+        return draw(sampler, parameter, *details, **options)
+
+    monkeypatch.setattr(Sampler, "draw", counting_draw)
+    instant_search(overlap=0)
+    assert known == [0] * 10 + list(range(10, 50))
+
+
+def test_a_trial_is_logged_as_running_before_it_is_fitted(instant_search):
+    _, (_, started, ended, _) = instant_search(n_trials=1)
+    assert [run.tags["trial_state"] for run in (started, ended)] == ["RUNNING", "COMPLETE"]
+    assert started.run_id == ended.run_id and "alpha" in started.params
+
+
 def test_a_failing_trial_is_logged_and_stops_the_search(spark, data, validation, tmp_path):
     log, impossible = RunLog(spark, tmp_path), {"flat": Candidate(params={"max_bins": 1})}
     with pytest.raises(ValueError, match="max_bins"):

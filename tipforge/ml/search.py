@@ -8,24 +8,31 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tipforge.cluster.threads import map_concurrently
+from tipforge.cluster.threads import background
 from tipforge.ml.regressors import Candidate
 from tipforge.ml.search_space import Dimension, Sampler
 from tipforge.ml.selection import Evaluation, eligible_candidates, evaluate, loss_sign
 from tipforge.ml.training_set import TrainingSet
-from tipforge.operators.runs import COMPLETE, FAILED
+from tipforge.operators.runs import COMPLETE, FAILED, RUNNING
 from tipforge.sources.run_log import Run, RunLog
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``parallelism`` trials run at a time; a steered sampler learns between those batches."""
+    """How many trials to run and how to draw them.
+
+    A steered sampler draws its first ``startup_trials`` at random. Before each later draw it learns
+    from all earlier trials but the last ``overlap``, which may still be running. At most
+    ``parallelism`` trials run at a time, which never changes what is drawn.
+    """
 
     enabled: bool = True
     n_trials: int = 50
     direction: str | None = None
     sampler: str = "tpe"
     random_state: int = 42
+    startup_trials: int = 10
+    overlap: int = 3
     parallelism: int = 10
 
 
@@ -64,13 +71,16 @@ def search(
     sampler = Sampler(settings.sampler, settings.random_state)
     space = _Space(eligible_candidates(candidates), sampler)
     runner = _TrialRunner(data, validation, metric, settings, log)
-    trials: list[Trial] = []
-    batch = settings.parallelism if sampler.is_adaptive else settings.n_trials
-    for first in range(0, settings.n_trials, batch):
-        draws = [space.draw(number) for number in range(settings.n_trials)[first : first + batch]]
-        trials += map_concurrently(data.spark, runner.run, draws, settings.parallelism)
-        for draw in draws:
-            sampler.learn(draw.positions, runner.loss(trials[draw.number]))
+    with background(data.spark, settings.parallelism) as start:
+        draws, running, learned = [], [], 0
+        for number in range(settings.n_trials):
+            is_steered = sampler.is_adaptive and number >= settings.startup_trials
+            while is_steered and learned < number - settings.overlap:
+                sampler.learn(draws[learned].positions, runner.loss(running[learned].result()))
+                learned += 1
+            draws.append(space.draw(number))
+            running.append(start(runner.run, draws[-1]))
+        trials = [trial.result() for trial in running]
     outcome = {f"best_{metric}": runner.best.evaluation.validation[metric]}
     log.record(Run(metrics=outcome, run_id=runner.parent.run_id))
     return SearchResult(runner.parent.run_id, trials, runner.best)
@@ -84,7 +94,7 @@ class _Draw(NamedTuple):
 
 
 class _TrialRunner:
-    """Logs each trial as soon as it ends, and keeps only the model of the best so far."""
+    """Logs each trial as it starts and ends, and keeps only the model of the best so far."""
 
     def __init__(
         self,
@@ -106,15 +116,17 @@ class _TrialRunner:
 
     def run(self, draw: _Draw) -> Trial:
         tags = {"parent_run_id": self.parent.run_id, "trial_number": draw.number}
+        tags |= {"stage": "trial", "model_name": draw.name, "trial_state": RUNNING}
+        run = Run(draw.candidate.params, tags=tags)
+        self.log.record(run)
         needs_median = self.metric == "median_ae"
         try:
             fit = evaluate(draw.name, draw.candidate, self.data, self.validation, needs_median)
         except Exception as error:
-            tags |= {"stage": "trial", "model_name": draw.name, "error": error}
-            self.log.record(Run(draw.candidate.params, tags=tags | {"trial_state": FAILED}))
+            self.log.record(Run(tags={"trial_state": FAILED, "error": error}, run_id=run.run_id))
             raise
-        run = fit.to_run("trial", trial_state=COMPLETE, **tags)
-        self.log.record(run)
+        outcome = fit.to_run("trial", trial_state=COMPLETE)
+        self.log.record(dataclasses.replace(outcome, run_id=run.run_id))
         trial = Trial(draw.number, run.run_id, fit)
         self._keep_if_best(trial)
         return trial
@@ -149,4 +161,5 @@ class _Space:
             params[key] = dimension.value(positions[name, key])
         if not self.dimensions[name]:
             self.exhausted.add(name)
-        return _Draw(number, name, Candidate(self.candidates[name].type, params), positions)
+        drawn = dataclasses.replace(self.candidates[name], params=params, search_space={})
+        return _Draw(number, name, drawn, positions)

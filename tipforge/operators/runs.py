@@ -10,6 +10,7 @@ from tipforge.operators.ordering import with_row_numbers
 
 RUN_TAGS = ("stage", "parent_run_id", "model_name", "trial_state")
 RUN_METRICS = ("mae", "rmse", "r2")
+RUNNING = "RUNNING"
 COMPLETE = "COMPLETE"
 FAILED = "FAIL"
 
@@ -45,11 +46,15 @@ def run_table(entries: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(runs: DataFrame, stages: Sequence[str] = ("baseline", "tuned")) -> DataFrame:
-    """The runs of the given stages with their ``place`` from 1, by ascending ``rmse``."""
+def leaderboard(
+    runs: DataFrame,
+    stages: Sequence[str] = ("baseline", "tuned"),
+    ties: Sequence[str] = ("run_id",),
+) -> DataFrame:
+    """The runs of the given stages with their ``place`` from 1, by ``rmse`` and then ``ties``."""
     entrants = runs.where(f"stage IN ({literals(stages)}) AND rmse IS NOT NULL")
     details = ("stage", "model_name", *RUN_METRICS)
-    ranked = with_row_numbers(entrants.select("run_id", *details), "rank", ["rmse", "run_id"])
+    ranked = with_row_numbers(entrants.select("run_id", *details), "rank", ["rmse", *ties])
     return ranked.selectExpr("run_id", "rank + 1 AS place", *details)
 
 
