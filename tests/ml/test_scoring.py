@@ -54,6 +54,10 @@ null
 {"FARE":"x"}
 {"f\u0061re":3}
 {"x":{"fare":"x"}}
+{"town":"\"Zone\":1e-1 \\","x":[-1e1,{"Zone":0.5e0}],"Zone":1.0e2}
+{"x":1e5,"Zone":"12.0"}
+{"x":1e5,"Zone":true}
+{"Zone":1e-9,"Zone":3}
 {"x":{"a":1,"a":2}}
 {"fare":{"a":1,"a":2}}
 {"fare":1,"fare":[{"a":1,"a":2}]}
@@ -70,6 +74,8 @@ BODIES += [None, " ", " {\n} ", '{"x":"\t"}', '{"x":"' + "long " * 9_000 + '","f
 VALUES = r"""
 null true false 0 -3 74.0 74.5 7e1 1E-2 0.00000001 [] {}
 9223372036854775807 9223372036854775808 -9223372036854775808 1e19
+9007199254740993.0 9223372036854775807.0 -9223372036854775808.0 -9223372036854775809.0
+74.00000000000000001 2e-400 0e-400 -0.0e9 7400e-2 0.74E+2 9.223372036854775807e18 1e400 12345678.0
 "12" "-12.50" "12.00" "007" "12." ".5" "+1" "1\n" "1e3" "1.0E25" "1d" "0x10" "１２"
 "true" "null" "NaN" "Infinity" "" "{}" "9223372036854775807"
 """.split()

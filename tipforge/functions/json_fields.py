@@ -1,6 +1,6 @@
 """Strict JSON parsing and typing of single values."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from tipforge.functions.sql_text import ddl, literal, literals, quoted
 
@@ -13,6 +13,11 @@ _DECIMAL_TEXT = literal(r"\A-?[0-9]+(\.[0-9]+)?\z")
 _WHOLE_TEXT = literal(r"\A-?[0-9]+(\.0+)?\z")
 _LIKE_OTHER_JSON = literal(r'\A([-0-9"{\[]|true|false)')
 
+# A double keeps any number of up to 15 digits that has no exponent. Others may have been rounded.
+_MAYBE_ROUNDED = literal(r":\s*+-?+(?:[0-9.]{17}|[0-9.]++[eE])")
+_NEXT_NUMBER = literal(r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.eE0-9]*+)')
+_NUMBER_PARTS = literal(r"\A(-?[0-9]+)\.?([0-9]*)[eE]?([-+]?[0-9]*)\z")
+
 
 def parse_sealed(document: str, seal: str, keys: Iterable[str]) -> str:
     """SQL that parses a text column as the middle of the JSON array ``[seal, document, seal]``.
@@ -39,12 +44,43 @@ def sealed_object(parsed: str, seal: str) -> str:
     return f"if({is_intact}, get({parts}, 1), NULL)"
 
 
-def typed_value(text: str, kind: str, document: str, key: str) -> str:
+def exact_wholes(document: str, keys: Sequence[str]) -> str:
+    """SQL for a map from each key to its value as a ``bigint``, judged by the digits as sent.
+
+    A value is null unless it is whole and within 64 bits. The map is null for the usual document,
+    whose numbers Spark's parser cannot have rounded. Others are parsed again with quoted numbers.
+    """
+    if not keys:
+        return "NULL"
+    in_quotes = f"regexp_replace({quoted(document)}, {_NEXT_NUMBER}, '$1\"$2\"')"
+    sent = f"from_json({in_quotes}, {literal(ddl(dict.fromkeys(keys, 'string')))})"
+    texts = ", ".join(f"{literal(key)}, sent.{quoted(key)}" for key in keys)
+    wholes = f"transform_values(map({texts}), (key, text) -> {_whole_value('text')})"
+    is_needed = f"{quoted(document)} RLIKE {_MAYBE_ROUNDED}"
+    return f"if({is_needed}, transform(array({sent}), sent -> {wholes})[0], NULL)"
+
+
+def _whole_value(text: str) -> str:
+    """A number is its digits without their trailing zeros, followed by some count of zeros."""
+    whole, fraction, exponent = (f"regexp_extract({text}, {_NUMBER_PARTS}, {n})" for n in (1, 2, 3))
+    digits = f"trim(TRAILING '0' FROM concat({whole}, {fraction}))"
+    shift = f"if({exponent} = '', 0D, try_cast({exponent} AS double))"
+    zeros = f"(length({whole}) - length({digits}) + {shift})"
+    return (
+        f"CASE WHEN {text} IN ('true', 'false') THEN bigint({text} = 'true')"
+        f" WHEN {whole} = '' THEN NULL WHEN {digits} IN ('', '-') THEN 0"
+        f" WHEN {zeros} >= 0 AND {zeros} < 19"
+        f" THEN try_cast(concat({digits}, repeat('0', int({zeros}))) AS bigint) END"
+    )
+
+
+def typed_value(text: str, kind: str, document: str, key: str, exact: str) -> str:
     """SQL for the parsed ``text`` of a key as ``string``, ``double`` or ``bigint``, else null.
 
     Numbers may also be sent as booleans or as strings of plain decimals, and a ``bigint`` must be
     whole. The text alone doesn't tell ``true`` from ``"true"``; only in such rare cases is the
-    document parsed again to see whether the value was a string.
+    document parsed again to see whether the value was a string. ``exact`` is the column that
+    holds the document's ``exact_wholes``.
     """
     as_sent = f"from_json({quoted(document)}, {literal(ddl({key: 'variant'}))}).{quoted(key)}"
     was_string = f"to_json({as_sent}) <=> to_json(CAST({text} AS variant))"
@@ -60,9 +96,14 @@ def typed_value(text: str, kind: str, document: str, key: str) -> str:
         )
     if kind == "bigint":
         is_whole = f"{number} = try_cast({number} AS bigint) AND {number} < {literal(2.0**63)}"
-        return (
-            f"CASE WHEN {text} IS NULL OR {text} RLIKE {_WHOLE_TEXT}"
-            f" THEN try_cast(substring_index({text}, '.', 1) AS bigint)"
-            f" WHEN {is_whole} AND NOT {was_string} THEN bigint({number}) END"
+        cases = {
+            f"{text} IS NULL OR {text} RLIKE {_WHOLE_TEXT}": f"substring_index({text}, '.', 1)",
+            f"NOT {was_string}": f"if({is_whole}, {number}, NULL)",
+        }
+        as_sent = f"{quoted(exact)}[{literal(key)}]"
+        branches = " ".join(
+            f"WHEN {test} THEN if({quoted(exact)} IS NULL, try_cast({value} AS bigint), {as_sent})"
+            for test, value in cases.items()
         )
+        return f"CASE {branches} END"
     raise ValueError(f"JSON values cannot be read as {kind}.")

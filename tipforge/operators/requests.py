@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tipforge.functions.json_fields import parse_sealed, sealed_object, typed_value
+from tipforge.functions.json_fields import exact_wholes, parse_sealed, sealed_object, typed_value
 from tipforge.functions.sql_text import quoted
 from tipforge.schema import REQUEST_FIELDS
 
@@ -24,17 +24,17 @@ def parse_bodies(
     kept = [quoted(name) for name in requests.columns if name != body]
     sent = {key: f"_sent.{quoted(key)}" for key in fields}
     typed = {key: quoted(key.lower()) for key in fields}
+    whole_keys = [key for key, kind in fields.items() if kind == "bigint"]
+    readings = f"{sealed_object('_parsed', '_seal')}, {exact_wholes(body, whole_keys)}"
 
     parsed = (
         requests.selectExpr("*", f"md5({quoted(body)}) AS _seal")
         .selectExpr("*", f"{parse_sealed(body, '_seal', fields)} AS _parsed")
         # Behind a generator, later filters and projections cannot copy the parser into each field.
-        .selectExpr("*", f"explode(array({sealed_object('_parsed', '_seal')})) AS _sent")
-    )
-    converted = parsed.selectExpr(
-        "*",
-        *(f"{typed_value(sent[key], fields[key], body, key)} AS {typed[key]}" for key in fields),
+        .selectExpr("*", f"inline(array(struct({readings}))) AS (_sent, _exact)")
     )
+    values = {key: typed_value(sent[key], fields[key], body, key, "_exact") for key in fields}
+    converted = parsed.selectExpr("*", *(f"{values[key]} AS {typed[key]}" for key in fields))
     misfit = " OR ".join(f"({typed[key]} IS NULL AND {sent[key]} IS NOT NULL)" for key in fields)
     return converted.selectExpr("*", f"_sent IS NOT NULL AND NOT ({misfit}) AS _ok").selectExpr(
         *kept,
