@@ -128,9 +128,13 @@ def correlations_with(frame: DataFrame, features: Sequence[str], target: str) ->
     with_target = frame.withColumn("_target", F.expr(f"nanvl(double({quoted(target)}), NULL)"))
     by_column = numbered_values(with_target, features, ["_target"]).groupBy("column_no")
     spread = "sqrt(regr_sxx(_target, value) * regr_syy(_target, value))"
+    # Merging partitions leaves rounding noise in the sums, so they cannot tell a constant side.
+    paired = [f"if(value + _target IS NULL, NULL, {side})" for side in ("value", "_target")]
+    both_vary = " AND ".join(f"min({side}) < max({side})" for side in paired)
+    correlation = f"try_divide(regr_sxy(_target, value), {spread})"
     correlations = by_column.agg(
         F.expr("regr_count(_target, value) AS pair_count"),
-        F.expr(f"try_divide(regr_sxy(_target, value), {spread}) AS correlation"),
+        F.expr(f"if({both_vary}, {correlation}, NULL) AS correlation"),
     )
     return name_columns(correlations, features).withColumnRenamed("column_name", "feature")
 
