@@ -2,12 +2,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from tests.comparison import rows_of
 from tipforge.cluster.bounded import small_frame
-from tipforge.operators import metrics, profiling
+from tipforge.operators import metrics, profiling, quantiles
+from tipforge.operators.moments import column_moments
 from tipforge.operators.quantiles import exact_quantiles
 from tipforge.schema import LABEL, PREDICTION
 
@@ -27,7 +29,9 @@ def _awkward_groups() -> dict:
     }
 
 
-def test_quantiles_are_exact_for_awkward_groups(spark):
+@pytest.mark.parametrize("ranks_at_once", [1_000, 30])
+def test_quantiles_are_exact_for_awkward_groups(spark, monkeypatch, ranks_at_once):
+    monkeypatch.setattr(quantiles, "RANKS_AT_ONCE", ranks_at_once)
     groups = _awkward_groups()
     rows = [(name, value) for name, values in groups.items() for value in values.tolist()]
     frame = small_frame(spark, [*rows, ("hot", None), ("void", math.nan)], "grp string, x double")
@@ -69,6 +73,20 @@ def test_correlations_use_the_rows_where_both_are_present(spark, gappy):
     )
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 4, 7])
+def test_a_constant_side_has_no_correlation_however_it_is_partitioned(spark, partitions):
+    frame = spark.range(196, numPartitions=partitions).selectExpr("sin(id) x", "1D one", "2.7D tip")
+    for features, target in ((["one", "tip"], "x"), (["x", "one"], "tip")):
+        found = profiling.correlations_with(frame, features, target)
+        assert rows_of(found, "pair_count", "correlation") == [(196, None)] * 2
+
+
+def test_moments_of_more_than_a_thousand_columns(spark):
+    table = pd.DataFrame(np.random.default_rng(0).normal(size=(9, 1_100))).add_prefix("c")
+    moments = column_moments(spark.createDataFrame(pa.table(table)), list(table))
+    assert_allclose(moments.correlation(), np.corrcoef(table.T), atol=1e-12)
+
+
 def test_describing_columns_without_or_with_one_value(spark):
     frame = small_frame(spark, [(None, 4.0), (math.nan, None)], "empty double, one double")
     assert rows_of(profiling.describe(frame, frame.columns).drop("zero_count")) == [

@@ -105,7 +105,8 @@ def log(spark):
     return RandomLog(spark)
 
 
-def test_every_past_state_stays_readable(store, log):
+def test_every_past_state_stays_readable(store, log, monkeypatch):
+    monkeypatch.setattr("tipforge.sources.feature_store.COMMITS_AT_ONCE", 10)
     store.apply_log(log.commit_frame, log.row_frame, LOGGED)
     assert rows_of(store.read_all()) == log.replay()[0]
     for day in ("2025-12-31", "2026-01-04", "2026-01-05", "2026-01-15", "2026-01-17", "2026-01-23"):

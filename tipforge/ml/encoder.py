@@ -17,13 +17,11 @@ from tipforge.cluster.threads import run_concurrently
 from tipforge.functions.sql_text import array_of, literal, quoted, safe_name
 from tipforge.operators.columns import numeric_columns, require_columns
 from tipforge.operators.profiling import describe
+from tipforge.schema import MAX_FEATURES
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
 
-# Every category becomes a column, so an input with more of them is a mistake, such as an id.
-MAX_CATEGORIES = 4_000
-
 
 def feature_columns(features: Sequence[str]) -> list[str]:
     """The columns that hold the named features.
@@ -184,11 +182,11 @@ class Preprocessor(Estimator):
         self.inputs = list(inputs)
 
     def _fit(self, dataset: DataFrame) -> Encoder:
-        _, categorical = input_roles(dataset, self.inputs)
+        numeric, categorical = input_roles(dataset, self.inputs)
         profiles, categories = run_concurrently(
             dataset.sparkSession,
             lambda: profile_inputs(dataset, self.inputs),
-            lambda: _categories(dataset, categorical),
+            lambda: _categories(dataset, categorical, MAX_FEATURES - len(numeric)),
         )
         return Encoder.from_profiles(profiles, categories)
 
@@ -253,12 +251,12 @@ def _categorical_profiles(train: DataFrame, inputs: Sequence[str]) -> list[Input
     ]
 
 
-def _categories(train: DataFrame, inputs: Sequence[str]) -> dict[str, list[str]]:
+def _categories(train: DataFrame, inputs: Sequence[str], most: int) -> dict[str, list[str]]:
     """Each input's distinct values in code point order."""
     if not inputs:
         return {}
     present = _category_counts(train, inputs).where("value IS NOT NULL")
-    rows = collect_bounded(present, "categories to encode", MAX_CATEGORIES)
+    rows = collect_bounded(present, "categories to encode", most)
     return {name: sorted(row.value for row in rows if row.name == name) for name in inputs}
 
 

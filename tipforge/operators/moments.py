@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from tipforge.cluster.tasks import as_matrix, reduce_batches
 from tipforge.functions.sql_text import array_of, quoted
+from tipforge.schema import MAX_FEATURES
 
-MAX_COLUMNS = 1_024
+# As many as an encoder may produce, and a label. A matrix of their products takes 134 MB.
+MAX_COLUMNS = MAX_FEATURES + 1
 
 
 class Moments(NamedTuple):
@@ -56,26 +58,31 @@ def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     def summarise(batch: pa.RecordBatch) -> Moments:
         return _batch_moments(as_matrix(batch.column(0), width))
 
-    of_no_rows = _batch_moments(np.empty((0, width)))
-    size = sum(matrix.nbytes for matrix in of_no_rows)
-    return reduce_batches(vectors.toDF("vector"), summarise, _merge, size) or of_no_rows
+    size = 8 * len(Moments._fields) * width**2
+    moments = reduce_batches(vectors.toDF("vector"), summarise, _merge, size)
+    matrices = moments or _batch_moments(np.empty((0, width)))
+    return Moments(*(np.broadcast_to(matrix, (width, width)) for matrix in matrices))
 
 
 def _batch_moments(matrix: np.ndarray) -> Moments:
+    """If no value is missing, a column is the same beside any other: only products are square."""
     present = ~np.isnan(matrix)
-    marks = present.astype(float)
+    marks = np.ones((len(matrix), 1)) if present.all() else present.astype(float)
     centre = np.nansum(matrix, axis=0) / np.maximum(marks.sum(axis=0), 1)
     centred = np.where(present, matrix - centre, 0.0)
-    count = marks.T @ marks
+    count = present.T @ marks
     sums = centred.T @ marks
     offset = sums / np.maximum(count, 1)
     products = centred.T @ centred - sums * sums.T / np.maximum(count, 1)
-    squares = np.square(centred).T @ marks - sums * offset
-    np.fill_diagonal(squares, products.diagonal())
+    if present.all():
+        squares = products.diagonal()[:, None].copy()
+    else:
+        squares = np.square(centred).T @ marks - sums * offset
+        np.fill_diagonal(squares, products.diagonal())
 
     def extreme(pick: np.ufunc, start: float) -> np.ndarray:
-        found = np.tile(pick.reduce(matrix, axis=0, initial=start)[:, None], len(count))
-        for other in np.flatnonzero(count.diagonal() < len(matrix)):
+        found = np.tile(pick.reduce(matrix, axis=0, initial=start)[:, None], count.shape[1])
+        for other in np.flatnonzero(~present.all(axis=0)):
             found[:, other] = pick.reduce(matrix[present[:, other]], axis=0, initial=start)
         return found
 

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tipforge.cluster.bounded import broadcast_if_small, collect_bounded, small_frame
+from tipforge.cluster.bounded import broadcast_if_small, collect_bounded, in_slices, small_frame
 from tipforge.functions.sql_text import literal, quoted
 from tipforge.operators.columns import join_null_safe
 
 _BUCKETS_PER_DOUBLING = 128
 _BUCKETS_PER_CLOSER_LOOK = 4096
 
+# The ranks that are searched side by side. Further ones take passes of their own.
+RANKS_AT_ONCE = 100_000
+
 
 class _Search(NamedTuple):
     """The value at ``rank`` of a group is number ``position`` of those in ``low..high``."""
@@ -45,14 +48,14 @@ def exact_quantiles(
     """
     counted = f"double({quoted(column)}) AS _value", f"{quoted(times) if times else 1} AS _times"
     values = frame.selectExpr(*map(quoted, by), *counted).where("abs(_value) < double('inf')")
-    first_look = _first_look(values, shares, by)
-    sizes = {tuple(row[: len(by)]): row["_size"] for row in first_look}
-    found, buckets = {}, first_look
-    while buckets:
-        searches = [_narrowed(bucket, by) for bucket in buckets]
-        found |= {(s.group, s.rank): s.low for s in searches if s.low == s.high}
-        unsettled = [s for s in searches if s.low < s.high]
-        buckets = _closer_look(values, unsettled, by) if unsettled else []
+    sizes, found = {}, {}
+    for buckets in in_slices(_first_look(values, shares, by), RANKS_AT_ONCE):
+        sizes |= {tuple(row[: len(by)]): row["_size"] for row in buckets}
+        while buckets:
+            searches = [_narrowed(bucket, by) for bucket in buckets]
+            found |= {(s.group, s.rank): s.low for s in searches if s.low == s.high}
+            unsettled = [s for s in searches if s.low < s.high]
+            buckets = _closer_look(values, unsettled, by) if unsettled else []
 
     def quantile(group: tuple, share: float) -> float:
         position = share * (sizes[group] - 1)
@@ -75,7 +78,7 @@ def with_quantiles(
     return join_null_safe(summary, table, by, "left")
 
 
-def _first_look(values: DataFrame, shares: Sequence[float], by: Sequence[str]) -> list[Row]:
+def _first_look(values: DataFrame, shares: Sequence[float], by: Sequence[str]) -> DataFrame:
     """Logarithmic buckets need no knowledge of the range, and outliers cannot crowd them."""
     magnitude = f"floor(log2(abs(_value)) * {_BUCKETS_PER_DOUBLING})"
     buckets = _bucket_counts(values, f"2 * {magnitude} + int(_value < 0)", by)
@@ -96,7 +99,8 @@ def _closer_look(values: DataFrame, searches: list[_Search], by: Sequence[str])
     paired = join_null_safe(values, table, by)
     part = f"floor((_value - _from) / (_to - _from) * {_BUCKETS_PER_CLOSER_LOOK})"
     inside = paired.where("_value >= _from AND _value <= _to")
-    return _holding_buckets(_bucket_counts(inside, part, [*by, "_rank", "_position"]))
+    holding = _holding_buckets(_bucket_counts(inside, part, [*by, "_rank", "_position"]))
+    return collect_bounded(holding, "quantiles to find", len(searches))
 
 
 def _bucket_counts(values: DataFrame, bucket: str, keys: Sequence[str]) -> DataFrame:
@@ -115,9 +119,8 @@ def _bucket_counts(values: DataFrame, bucket: str, keys: Sequence[str]) -> DataF
     )
 
 
-def _holding_buckets(buckets: DataFrame) -> list[Row]:
-    holding = buckets.where("_position >= _before AND _position < _before + _count")
-    return collect_bounded(holding, "quantiles to find")
+def _holding_buckets(buckets: DataFrame) -> DataFrame:
+    return buckets.where("_position >= _before AND _position < _before + _count")
 
 
 def _narrowed(bucket: Row, by: Sequence[str]) -> _Search:

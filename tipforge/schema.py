@@ -69,3 +69,7 @@ REQUEST_FIELDS = {
 }
 MODEL_INPUTS = tuple(key.lower() for key in REQUEST_FIELDS)
 NUMERIC_INPUTS = tuple(name for name in MODEL_INPUTS if name not in BOROUGHS)
+
+# The most features that an encoder produces and that any model accepts. Every category becomes a
+# feature, so an input with more of them is a mistake, such as an id.
+MAX_FEATURES = 4_096

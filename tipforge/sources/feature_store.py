@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tipforge.cluster import files
-from tipforge.cluster.bounded import collect_bounded
+from tipforge.cluster.bounded import in_slices
 from tipforge.cluster.threads import map_concurrently
 from tipforge.functions.sql_text import literal, literals, safe_name
 from tipforge.functions.timestamps import Instant, to_datetime
@@ -26,6 +26,9 @@ from tipforge.sources.workspace import Workspace
 
 MAX_PARTS = 8
 
+# The commits of a log that share one pass over its rows.
+COMMITS_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class TableDefinition:
@@ -196,8 +199,9 @@ class FeatureStore:
     def apply_log(self, commits: DataFrame, rows: DataFrame, definition: TableDefinition) -> None:
         """Apply a table of commits in order; ``rows`` name theirs by ``commit_no``."""
         listed = commits.select(*TABLE_NAME, "commit_no", "is_overwrite", "committed_at")
-        by_number = {row.commit_no: Commit(*row) for row in collect_bounded(listed, "commits")}
-        self.apply(by_number, rows.withColumn("route", F.col("commit_no")), definition)
+        routed = rows.withColumn("route", F.col("commit_no"))
+        for some in in_slices(listed.orderBy("commit_no"), COMMITS_AT_ONCE):
+            self.apply({row.commit_no: Commit(*row) for row in some}, routed, definition)
 
     def apply(
         self, commits: Mapping[int, Commit], rows: DataFrame, definition: TableDefinition

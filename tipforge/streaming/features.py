@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tipforge.cluster.bounded import broadcast_if_small, collect_bounded, small_frame
+from tipforge.cluster.scratch import materialize
 from tipforge.operators.upserts import TABLE_NAME, live_commits
 from tipforge.sources.feature_store import Commit, FeatureStore, TableDefinition
 from tipforge.streaming.endpoints import StreamFolder
@@ -21,11 +22,15 @@ def start_upserting(
     Rows from before a table's last overwrite are dropped on arrival. A batch is stored under its
     own number, so one that is repeated after a restart changes nothing.
     """
-    live = collect_bounded(live_commits(commits).select("commit_no", *TABLE_NAME), "commits")
-    routes = {name: route for route, name in enumerate(sorted({row[1:] for row in live}))}
-    lookup = small_frame(
-        store.spark, [(row[0], routes[row[1:]]) for row in live], "commit_no long, route int"
+    live = live_commits(commits).select("commit_no", *TABLE_NAME)
+    names = sorted(map(tuple, collect_bounded(live.select(*TABLE_NAME).distinct(), "tables")))
+    routes = {name: route for route, name in enumerate(names)}
+    listed = small_frame(
+        store.spark,
+        [(*name, route) for name, route in routes.items()],
+        "feature_group string, group_version int, route int",
     )
+    lookup = materialize(live.join(broadcast_if_small(listed), [*TABLE_NAME]).drop(*TABLE_NAME))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         inserts = {no: Commit(*name, batch_id, writer=folder.root) for name, no in routes.items()}
