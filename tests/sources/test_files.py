@@ -15,7 +15,7 @@ from tipforge.schema import DELIVERED_TRIP, PICKUP
 from tipforge.sources import monthly_files
 from tipforge.sources.tables import SCHEMAS
 from tipforge.sources.versions import VersionedFolder
-from tipforge.sources.workspace import SINGLE_FILE_ROWS
+from tipforge.sources.workspace import SINGLE_FILE_ROWS, Workspace
 from tipforge.sources.zone_lookup import read_zone_lines, write_zone_lines
 
 
@@ -54,6 +54,25 @@ def test_files_of_different_layouts_are_read_as_one_table(spark, raw):
     ]
 
 
+def test_the_parts_of_one_month_keep_every_value_whatever_their_layouts(spark, raw):
+    month = raw / "2025/a_2025-01.parquet"
+    _write(month / "part-0.parquet", vendorid=pa.array([1], pa.int32()))
+    _write(month / "part-1.parquet", VendorID=pa.array([2], pa.int32()), cbd_congestion_fee=[0.75])
+    _write(month / "part-2.parquet", vendorid=[3.0], cbd_congestion_fee=[1])
+    _write(month / "part-3.parquet", vendorid=pa.array([4], pa.int32()))
+    _write(month / "part-4.parquet", vendorid=pa.array([0], pa.int32()), record_no=[7])
+    rows = rows_of(_read(spark, raw, 2025), "record_no", "vendorid", "cbd_congestion_fee")
+    assert [row[1:] for row in rows] == [(0, None), (1, None), (2, 0.75), (3, 1.0), (4, None)]
+    assert rows[0][0] == 7 and len({row[0] for row in rows}) == 5
+
+
+def test_generated_record_numbers_differ_between_datasets(spark, raw):
+    for year in (2025, 2026):
+        _write(raw / f"{year}/a.parquet", vendorid=[1, 2])
+    both = _read(spark, raw, 2025).union(_read(spark, raw, 2026))
+    assert len(set(rows_of(both, "record_no"))) == 4
+
+
 def test_monthly_files_round_trip(spark, raw):
     trips = trip_frame(spark, [trip(), trip(None), trip("2025-02-01 10:00:00", vendorid=None)])
     monthly_files.write_monthly_files(trips, str(raw))
@@ -106,6 +125,25 @@ def test_a_failed_write_leaves_the_previous_output_current(spark, workspace):
     assert len(unused) == 2 and workspace.path("numbers") not in unused
 
 
+def test_a_workspace_frees_only_the_replaced_versions_that_it_wrote(spark, workspace):
+    workspace.write_json("note", "of an earlier run")
+    earlier, tidy, written = workspace.path("note"), Workspace(spark, workspace.root, 2), []
+    for number in range(4):
+        tidy.write_json("note", number)
+        written.append(tidy.path("note"))
+    assert [Path(path).exists() for path in (earlier, *written)] == [True, False, False, True, True]
+    assert workspace.read_json("note") == 3
+
+
+def test_one_pass_writes_a_table_per_value(spark, workspace):
+    rows = spark.range(10).selectExpr("id", "get(array('a/b', 'c'), int(id % 4)) AS k")
+    workspace.write_split(rows, "k", {"a/b": "first", "c": "second", "absent": "third"})
+    tables = ("first", "second", "third")
+    assert [rows_of(workspace.table(name)) for name in tables] == [[0, 4, 8], [1, 5, 9], []]
+    assert list(map(workspace.row_count, tables)) == [3, 3, 0]
+    assert sorted(path.name for path in Path(workspace.root).iterdir()) == list(tables)
+
+
 def test_versions_count_up(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     assert folder.latest() is None

@@ -31,7 +31,7 @@ def _run_on_spark(options: argparse.Namespace) -> None:
     logging.getLogger("tipforge").setLevel(logging.INFO)
     settings = _settings(options)
     spark = SparkSession.builder.appName("tipforge").getOrCreate()
-    workspace = Workspace(spark, options.workspace)
+    workspace = Workspace(spark, options.workspace, settings.keep_versions)
     match options.command:
         case "run":
             run_job(workspace, settings, options.job, options.resume, options.from_stage)

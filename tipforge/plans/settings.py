@@ -90,12 +90,16 @@ class ExplanationSettings:
 
 @dataclass(frozen=True)
 class ExperimentSettings:
-    """The baseline comparison, and the tuning whose winner is registered as ``model_name``."""
+    """The baseline comparison, and the tuning whose winner is registered as ``model_name``.
+
+    The test trips are scored with the first ``scored_runs`` of the leaderboard.
+    """
 
     baselines: Mapping[str, Candidate] = field(default_factory=BASELINES.copy)
     tuned: Candidate = field(default_factory=lambda: TUNED_FOREST)
     search: SearchSettings = SearchSettings(n_trials=8)
     model_name: str = "tip_regressor"
+    scored_runs: int = 2
 
 
 @dataclass(frozen=True)
@@ -114,14 +118,18 @@ class StreamSettings:
 class Settings:
     """All settings of all jobs.
 
-    ``quality_suite_file`` names further checks to run beside the standard ones. The run log and the
-    model registry lie in the workspace unless ``tracking_folder`` is set.
+    ``quality_suite_file`` names further checks to run beside the standard ones. ``blocking_checks``
+    lists, by expectation type, the columns whose standard checks quarantine a file in a gated load.
+    The run log and the model registry lie in the workspace unless ``tracking_folder`` is set. A
+    process that keeps replacing an output, as a stream does, keeps ``keep_versions`` of it.
     """
 
     raw_folder: str | None = None
     zone_file: str | None = None
     quality_suite_file: str | None = None
+    blocking_checks: Mapping[str, Sequence[str]] = field(default_factory=dict)
     tracking_folder: str | None = None
+    keep_versions: int | None = 10
     years: DatasetYears = field(default_factory=lambda: dict(DEFAULT_YEARS))
     label: str = LABEL
     non_inputs: Sequence[str] = NON_INPUTS

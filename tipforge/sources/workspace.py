@@ -1,5 +1,6 @@
 """The named outputs of a run: tables, reports, documents and saved models."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster import files
 from tipforge.cluster.threads import map_concurrently
+from tipforge.functions.sql_text import literals, quoted
 from tipforge.sources.versions import VersionedFolder, fresh_name, read_parquet
 
 # RFC 4180 quoting that keeps padding, line breaks and microseconds.
@@ -26,17 +28,43 @@ SINGLE_FILE_ROWS = 100_000
 
 
 class Workspace:
-    """A folder of named outputs. Writing a name again replaces it for all later readers."""
+    """A folder of named outputs. Writing a name again replaces it for all later readers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``keep_versions``, only that many of the versions of an output that this object wrote are
+    kept. What earlier runs wrote is never removed; ``unused_paths`` lists it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.keep_versions = keep_versions
+        self._written: dict[str, list[str]] = defaultdict(list)
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a frame as Parquet and return it as read back."""
+    def write_table(self, name: str, frame: DataFrame, **notes: Any) -> DataFrame:
+        """Store a frame as Parquet, with ``notes`` about it, and return it as read back."""
         with self._new_version(name) as (folder, facts):
+            facts["notes"] = notes
             return _write_parquet(frame, f"{folder}/parquet", facts)
 
+    def write_split(self, frame: DataFrame, column: str, names: Mapping[Any, str]) -> None:
+        """In one pass, store the rows with each listed value of a column as their own table."""
+        place = f"array_position(array({literals(names)}), {quoted(column)})"
+        placed = frame.withColumn(column, F.expr(place)).where(F.col(quoted(column)) > 0)
+        places, written = range(1, len(names) + 1), Observation()
+        counts = (F.count_if(F.col(quoted(column)) == n).alias(str(n)) for n in places)
+        staging = f"{self.root}/_{fresh_name()}"
+        placed.observe(written, *counts).write.parquet(staging, partitionBy=column)
+        for number, name in zip(places, names.values(), strict=True):
+            if rows := written.get[str(number)]:
+                with self._new_version(name) as (folder, facts):
+                    files.rename(self.spark, f"{staging}/{column}={number}", f"{folder}/parquet")
+                    facts.update(rows=rows, schema=frame.drop(column).schema.jsonValue())
+            else:
+                self.write_table(name, frame.drop(column).limit(0))
+        files.remove(self.spark, staging)
+
     def write_tables(self, frames: Mapping[str, DataFrame]) -> None:
         """Store several frames side by side."""
         map_concurrently(self.spark, lambda name: self.write_table(name, frames[name]), frames)
@@ -83,14 +111,23 @@ class Workspace:
         """The rows of a table, as counted while it was written."""
         return self._manifest(name)["rows"]
 
+    def notes(self, name: str) -> dict:
+        """The notes that a table was written with; none if it has not been written."""
+        return (self._versions(name).latest() or {}).get("notes", {})
+
     def read_json(self, name: str) -> Any:
         return files.read_json(self.spark, f"{self.path(name)}/document.json")
 
     @contextmanager
     def _new_version(self, name: str) -> Iterator[tuple[str, dict]]:
         manifest = {"folder": fresh_name()}
-        yield f"{self.root}/{name}/{manifest['folder']}", manifest
+        folder, written = f"{self.root}/{name}/{manifest['folder']}", self._written[name]
+        yield folder, manifest
         self._versions(name).publish(manifest)
+        if self.keep_versions is not None:
+            written.append(folder)
+            while len(written) > self.keep_versions:
+                files.remove(self.spark, written.pop(0))
 
     def _versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{name}")
