@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.comparison import rows_of
 from tests.made_up import at, trip, trip_frame, zone_frame
 from tipforge.cluster.bounded import small_frame
@@ -14,7 +16,7 @@ from tipforge.ml.scoring import TipModel
 from tipforge.operators.quality import NotNull
 from tipforge.sources.feature_store import FeatureStore, TableDefinition
 from tipforge.sources.tables import SCHEMAS
-from tipforge.streaming import features, requests, trips
+from tipforge.streaming import features, repeats, requests, trips
 from tipforge.streaming.endpoints import STATE_STORE, StreamFolder, arriving_files
 
 MODEL = TipModel(
@@ -51,6 +53,8 @@ def test_a_repeat_is_removed_after_a_restart_and_a_late_trip_is_kept(spark, fold
     assert rows_of(folder.rows(), "source_partition") == months
     assert "RocksDB" in Path(folder.root, "checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(key, None) is None for key in STATE_STORE)
+    state = spark.read.format("statestore").load(f"{folder.root}/checkpoint")
+    assert [len(digest) for digest in rows_of(state.select("key.*"))] == [32] * 3
 
 
 def test_quality_counts_cover_all_batches(spark, folder, deliver):
@@ -76,7 +80,7 @@ def request_batches(spark):
 @pytest.mark.parametrize("remember_for", [None, "1 hour"])
 def test_each_request_is_answered_once(folder, deliver, request_batches, remember_for):
     def start(stream):
-        return folder.append_rows(requests.answer_stream(stream, MODEL, remember_for))
+        return requests.start_answering(requests.new_requests(stream, remember_for), MODEL, folder)
 
     deliver(start, *request_batches)
     answers = rows_of(folder.rows().drop("received_at"))
@@ -86,8 +90,8 @@ def test_each_request_is_answered_once(folder, deliver, request_batches, remembe
 @pytest.mark.parametrize("remember_for", [None, "1 hour"])
 def test_a_late_request_counts_for_its_own_day(folder, deliver, request_batches, remember_for):
     def start(stream):
-        answers = requests.answer_stream(stream, MODEL, remember_for)
-        return requests.start_daily_summary(answers, folder)
+        arriving = requests.new_requests(stream, remember_for)
+        return requests.start_daily_summary(arriving, MODEL, folder)
 
     deliver(start, *request_batches)
     assert rows_of(folder.report()) == [
@@ -96,6 +100,46 @@ def test_a_late_request_counts_for_its_own_day(folder, deliver, request_batches,
     ]
 
 
+def _forget_last_commit(folder: StreamFolder) -> None:
+    """As if the job had stopped after storing its first batch and before recording that it had."""
+    for commit in Path(folder.root, "checkpoint/commits").glob("*0*"):
+        commit.unlink()
+
+
+def test_a_forest_of_any_size_answers_a_stream_as_it_answers_a_batch(
+    spark, folder, deliver, request_batches
+):
+    encoder = small_frame(spark, made_up.encoder_rows(), SCHEMAS["saved_encoder"])
+    forest = small_frame(spark, made_up.forest_rows(trees=2), SCHEMAS["saved_forest"])
+    model = TipModel.from_tables(encoder, forest)
+    expected = rows_of(model.answer(request_batches[1]))
+    model.regressor.broadcast_nodes = max(model.regressor.tree_sizes.values())
+
+    def start(stream):
+        return requests.start_answering(requests.new_requests(stream), model, folder)
+
+    deliver(start, request_batches[0])
+    _forget_last_commit(folder)
+    deliver(start, request_batches[1])
+    assert rows_of(folder.rows()) == expected
+
+
+def test_a_batch_that_runs_again_counts_once_in_the_summary(folder, deliver, request_batches):
+    def start(stream):
+        return requests.start_daily_summary(requests.new_requests(stream), MODEL, folder)
+
+    deliver(start, request_batches[0])
+    _forget_last_commit(folder)
+    deliver(start, request_batches[1])
+    assert rows_of(folder.report(), "request_count") == [1, 2]
+
+
+def test_a_flood_of_copies_leaves_each_task_once(spark):
+    flood = spark.range(50_000, numPartitions=2).selectExpr("if(id % 1000 = 1, id, 0) AS key")
+    is_new_here = F.arrow_udf(repeats._new_in_task, "boolean")
+    assert flood.where(is_new_here("key")).count() == 50 + 2
+
+
 def test_late_overwritten_and_repeated_feature_rows_change_nothing(
     spark, folder, deliver, tmp_path
 ):

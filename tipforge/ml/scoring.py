@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tipforge.functions.sql_text import quoted
 from tipforge.ml.encoder import Encoder
 from tipforge.ml.model import RegressionModel
 from tipforge.ml.regressors import load_model
 from tipforge.ml.trees.ensemble import TreeEnsemble
 from tipforge.operators.columns import zero_fill_columns
 from tipforge.operators.requests import OK, parse_bodies
-from tipforge.schema import PREDICTION
+from tipforge.schema import PREDICTION, REQUEST_FIELDS
 
 ANSWER_DECIMALS = 4
 
@@ -52,7 +52,10 @@ class TipModel(NamedTuple):
 
         Inputs are taken as sent: absent ones get their fill values, and nothing is derived.
         """
-        kept = [quoted(name) for name in requests.columns if name != "body"]
+        return self.answer_parsed(parse_bodies(requests))
+
+    def answer_parsed(self, parsed: DataFrame) -> DataFrame:
+        """Replace the inputs that ``parse_bodies`` found by the answer."""
         answer = f"if(status = '{OK}', bround({PREDICTION}, {ANSWER_DECIMALS}), NULL)"
-        scored = self.score(parse_bodies(requests))
-        return scored.selectExpr(*kept, "status", f"{answer} AS {PREDICTION}")
+        scored = self.score(parsed).drop(*map(str.lower, REQUEST_FIELDS))
+        return scored.withColumn(PREDICTION, F.expr(answer))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
@@ -52,11 +52,7 @@ def error_metrics(
     return metrics.drop("column_no")
 
 
-def prediction_range() -> list[Column]:
-    """Aggregates for the mean, lowest and highest prediction."""
-    return [F.expr(f"{kind}({PREDICTION}) AS prediction_{kind}") for kind in ("mean", "min", "max")]
-
-
 def summarise_predictions(scored: DataFrame) -> DataFrame:
     """One row: the size of a scored batch and the range of its predictions."""
-    return scored.agg(F.expr("count(*) AS row_count"), *prediction_range())
+    figures = (f"{kind}({PREDICTION}) AS prediction_{kind}" for kind in ("mean", "min", "max"))
+    return scored.selectExpr("count(*) AS row_count", *figures)

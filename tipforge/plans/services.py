@@ -33,13 +33,17 @@ def start_stream(
     workspace: Workspace, settings: Settings, name: str, inbox: str, catch_up: bool = False
 ) -> StreamingQuery:
     """Start or resume the named stream on the files in ``inbox``."""
-    partitions = settings.streams.state_partitions
-    folder = stream_folder(workspace, name, catch_up=catch_up, state_partitions=partitions)
+    partitions, kept = settings.streams.state_partitions, settings.keep_versions
+    folder = stream_folder(
+        workspace, name, catch_up=catch_up, state_partitions=partitions, keep_versions=kept
+    )
     match name:
         case "answers":
-            return folder.append_rows(_answers(workspace, settings, inbox))
+            arriving = _new_requests(workspace, settings, inbox)
+            return requests.start_answering(arriving, _model(workspace), folder)
         case "daily_summary":
-            return requests.start_daily_summary(_answers(workspace, settings, inbox), folder)
+            arriving = _new_requests(workspace, settings, inbox)
+            return requests.start_daily_summary(arriving, _model(workspace), folder)
         case "clean_trips":
             return folder.append_rows(_clean_trips(workspace, settings, inbox))
         case "quality":
@@ -54,10 +58,10 @@ def _model(workspace: Workspace) -> TipModel:
     return TipModel.load(workspace.spark, workspace.path(MODEL))
 
 
-def _answers(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:
+def _new_requests(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:
     chosen, schema = settings.streams, SCHEMAS["tip_requests"]
     arriving = arriving_files(workspace.spark, inbox, schema, chosen.max_batch_bytes)
-    return requests.answer_stream(arriving, _model(workspace), chosen.remember_repeats_for)
+    return requests.new_requests(arriving, chosen.remember_repeats_for)
 
 
 def _clean_trips(workspace: Workspace, settings: Settings, inbox: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Replaying stored tables through the streaming jobs, in three batches with one restart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +15,10 @@ from tipforge.schema import HOLDOUT
 from tipforge.sources.feature_store import FeatureStore
 from tipforge.sources.tables import read_table
 from tipforge.streaming import trips
+from tipforge.streaming.endpoints import StreamFolder
 from tipforge.streaming.features import start_upserting
 from tipforge.streaming.replay import replay, replay_folder
-from tipforge.streaming.requests import answer_stream, start_daily_summary
+from tipforge.streaming.requests import new_requests, start_answering, start_daily_summary
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,20 +64,17 @@ def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that a stream leaves in its output: exactly one per request."""
-    logged = read_table(spark, data_dir, "tip_requests")
-    folder = replay_folder(logged)
-    replay(logged, lambda stream: folder.append_rows(_answers(stream, data_dir)))
-    return folder.rows()
+    return _replay_requests(spark, data_dir, start_answering).rows()
 
 
 def stream_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running daily summary of requests and predictions once all requests have arrived."""
-    logged = read_table(spark, data_dir, "tip_requests")
-    folder = replay_folder(logged)
-    replay(logged, lambda stream: start_daily_summary(_answers(stream, data_dir), folder))
-    return folder.report()
+    return _replay_requests(spark, data_dir, start_daily_summary).report()
 
 
-def _answers(requests: DataFrame, data_dir: str) -> DataFrame:
+def _replay_requests(spark: SparkSession, data_dir: str, start: Callable) -> StreamFolder:
     """Each start loads the deployed model once, so a restart picks up a new one."""
-    return answer_stream(requests, deployed_model(requests.sparkSession, data_dir))
+    logged = read_table(spark, data_dir, "tip_requests")
+    folder = replay_folder(logged)
+    replay(logged, lambda rows: start(new_requests(rows), deployed_model(spark, data_dir), folder))
+    return folder

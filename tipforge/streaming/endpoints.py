@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tipforge.cluster import files
+from tipforge.cluster.scratch import temporary_tables
 from tipforge.sources.monthly_files import own_file_path
 from tipforge.sources.tables import SCHEMAS
+from tipforge.sources.versions import fresh_name
 from tipforge.sources.workspace import Workspace
 
 # Remembered keys grow with the stream, so they live on the executors' disks and not in the heap.
@@ -44,7 +47,7 @@ class StreamFolder:
 
     With ``catch_up`` the job ends by itself once it has handled the files that were waiting. Its
     state keeps the number of partitions of its first start: ``state_partitions`` if given, else
-    ``spark.sql.shuffle.partitions``.
+    ``spark.sql.shuffle.partitions``. Of the reports that it writes, ``keep_versions`` are kept.
     """
 
     def __init__(
@@ -53,19 +56,53 @@ class StreamFolder:
         root: str,
         catch_up: bool = False,
         state_partitions: int | None = None,
+        keep_versions: int | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.catch_up = catch_up
         self.state_partitions = state_partitions
-        self.outputs = Workspace(spark, f"{self.root}/outputs")
+        self.outputs = Workspace(spark, f"{self.root}/outputs", keep_versions)
 
-    def append_rows(self, stream: DataFrame) -> StreamingQuery:
-        """Add each row to ``rows()`` exactly once."""
-        return self._start(stream.writeStream.format("parquet").option("path", f"{self.root}/rows"))
+    def append_rows(
+        self, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
+        """Add each row, or each row of ``finish`` of its batch, to ``rows()`` exactly once."""
+        rows = f"{self.root}/rows"
+        if finish is None:
+            return self._start(stream.writeStream.format("parquet").option("path", rows))
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            draft, final = f"{rows}/_{fresh_name()}", f"{rows}/{batch_id}"
+            if files.exists(self.spark, final):
+                _run_for_its_state(batch)
+            else:
+                finish(batch).write.parquet(draft)
+                files.rename(self.spark, draft, final)
+
+        return self.for_each_batch(stream, append)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rows")
+        return self.spark.read.parquet(f"{self.root}/rows", recursiveFileLookup=True)
+
+    def accumulate_report(
+        self,
+        stream: DataFrame,
+        add: Callable[[DataFrame | None, DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+    ) -> StreamingQuery:
+        """``add`` each batch to the stored totals once; ``report()`` is ``finish`` of them."""
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            counted = self.outputs.notes("totals").get("batch_id")
+            if counted == batch_id:
+                _run_for_its_state(batch)
+            else:
+                totals = None if counted is None else self.outputs.table("totals")
+                self.outputs.write_table("totals", add(totals, batch), batch_id=batch_id)
+            self.outputs.write_table("report", finish(self.outputs.table("totals")))
+
+        return self.for_each_batch(stream, update)
 
     def keep_report(
         self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
@@ -86,7 +123,12 @@ class StreamFolder:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number, again if a stop interrupted it."""
-        return self._start(stream.writeStream.foreachBatch(handle))
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables(self.spark):
+                handle(batch, batch_id)
+
+        return self._start(stream.writeStream.foreachBatch(handle_and_tidy))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.catch_up:
@@ -99,6 +141,11 @@ class StreamFolder:
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
 
+def _run_for_its_state(batch: DataFrame) -> None:
+    """A batch whose output is already stored must still run, or its keys would be forgotten."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A starting stream copies the session's settings, so they need to hold only until then."""

@@ -1,35 +1,49 @@
 """Letting each row of a stream through once, across batches and restarts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.tasks import ship_package
+from tipforge.functions.sql_text import quoted
 
 
-def first_arrivals(
-    stream: DataFrame, key: Sequence[str] | None = None, remember_for: str | None = None
-) -> DataFrame:
-    """The first row of each ``key``; by default the key is the whole row.
+def first_arrivals(stream: DataFrame, key: Column, remember_for: str | None = None) -> DataFrame:
+    """The first row of each ``key``.
 
     Keys are remembered for good, unless ``remember_for``, such as ``"90 days"``, bounds the state.
     That period counts from a key's arrival and not from its event time, so no row is ever dropped
     for being late; only a copy that comes after the period passes again.
     """
-    key = list(key or stream.columns)
     ship_package(stream.sparkSession)
-    thinned = stream.mapInArrow(_drop_neighbouring_copies, stream.schema)
+    is_new_here = F.arrow_udf(_new_in_task, "boolean").asNondeterministic()
+    thinned = stream.withColumn("_key", key).where(is_new_here("_key"))
     if remember_for is None:
-        return thinned.dropDuplicates(key)
+        return thinned.dropDuplicates(["_key"]).drop("_key")
     timed = thinned.withColumn("_arrived", F.current_timestamp())
     remembered = timed.withWatermark("_arrived", remember_for)
-    return remembered.dropDuplicatesWithinWatermark(key).drop("_arrived")
+    return remembered.dropDuplicatesWithinWatermark(["_key"]).drop("_key", "_arrived")
 
 
-def _drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark would shuffle every copy to its key's task, and a flood of copies would swamp it."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
+def row_digest(frame: DataFrame) -> Column:
+    """The SHA-256 digest of a whole row: a key of 32 bytes, however wide the row is."""
+    # Adding 0 makes -0.0 the same as 0.0.
+    values = (quoted(name) + " + 0D" * (kind == "double") for name, kind in frame.dtypes)
+    texts = ", ".join(f"string({value})" for value in values)
+    return F.expr(f"unhex(sha2(to_json(array({texts})), 256))")
+
+
+def _new_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether a key is absent from the rows before it in its batch, and from the previous batch.
+
+    Spark would shuffle every copy to its key's task, and a flood of copies would swamp it. Such a
+    key is in every batch, so it leaves a task once. Only the keys cross into Python for this.
+    """
+    previous = None
+    for keys in batches:
+        is_new = pa.array(~keys.dictionary_encode().indices.to_pandas().duplicated())
+        yield is_new if previous is None else pc.and_not(is_new, pc.is_in(keys, previous))
+        previous = keys

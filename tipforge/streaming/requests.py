@@ -1,28 +1,58 @@
-"""Answering prediction requests while they arrive. A redelivered request counts once."""
+"""Answering prediction requests while they arrive. A redelivered request counts once.
+
+The stream validates requests and drops their copies. The model is applied to each micro-batch as to
+any table, so it may be too large for one pass over the rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tipforge.ml.scoring import TipModel
-from tipforge.operators.metrics import prediction_range
-from tipforge.operators.requests import INVALID
+from tipforge.operators.requests import INVALID, parse_bodies
+from tipforge.schema import PREDICTION
 from tipforge.streaming.endpoints import StreamFolder
 from tipforge.streaming.repeats import first_arrivals
 
+# A day's totals: what one answer adds to each, and how those amounts are combined.
+_TOTALS = {
+    "request_count": ("1L", "sum"),
+    "invalid_count": (f"bigint(status = '{INVALID}')", "sum"),
+    "prediction_sum": (PREDICTION, "sum"),
+    "prediction_min": (PREDICTION, "min"),
+    "prediction_max": (PREDICTION, "max"),
+}
+
 
-def answer_stream(
-    requests: DataFrame, model: TipModel, remember_for: str | None = None
-) -> DataFrame:
-    """One answer per ``request_id``, however late it comes.
+def new_requests(requests: DataFrame, remember_for: str | None = None) -> DataFrame:
+    """Each ``request_id`` once, however late it comes, with its ``status`` and typed inputs.
 
-    Copies are dropped after scoring, so that short answers are shuffled and not long bodies.
+    Copies are dropped after parsing, so that the inputs are shuffled and not the long bodies.
     """
-    return first_arrivals(model.answer(requests), ["request_id"], remember_for)
+    return first_arrivals(parse_bodies(requests), F.col("request_id"), remember_for)
+
+
+def start_answering(requests: DataFrame, model: TipModel, folder: StreamFolder) -> StreamingQuery:
+    """Add the answer to each of the ``new_requests`` to ``folder.rows()`` exactly once."""
+    return folder.append_rows(requests, model.answer_parsed)
+
+
+def start_daily_summary(
+    requests: DataFrame, model: TipModel, folder: StreamFolder
+) -> StreamingQuery:
+    """Keep ``folder.report()`` at each day's count of ``new_requests`` and range of predictions."""
+
+    def add_batch(totals: DataFrame | None, batch: DataFrame) -> DataFrame:
+        amounts = model.answer_parsed(batch).selectExpr(
+            "date(received_at) AS request_date",
+            *(f"{amount} AS {name}" for name, (amount, _) in _TOTALS.items()),
+        )
+        days = (amounts if totals is None else amounts.unionByName(totals)).groupBy("request_date")
+        return days.agg(*(F.expr(f"{how}({name}) AS {name}") for name, (_, how) in _TOTALS.items()))
 
+    def with_means(totals: DataFrame) -> DataFrame:
+        mean = F.expr("try_divide(prediction_sum, request_count - invalid_count)")
+        means = totals.withColumn("prediction_sum", mean)
+        return means.withColumnRenamed("prediction_sum", "prediction_mean")
 
-def start_daily_summary(answers: DataFrame, folder: StreamFolder) -> StreamingQuery:
-    """Keep ``folder.report()`` at each day's request counts and range of predictions."""
-    days = answers.groupBy(F.expr("date(received_at) AS request_date"))
-    counts = ("count(*) AS request_count", f"count_if(status = '{INVALID}') AS invalid_count")
-    return folder.keep_report(days.agg(*map(F.expr, counts), *prediction_range()))
+    return folder.accumulate_report(requests, add_batch, with_means)

@@ -34,7 +34,7 @@ from tipforge.operators.quality import Check, run_checks
 from tipforge.operators.quality_suites import TRIP_CHECKS
 from tipforge.schema import OPTIONAL_FEES, RECORD_NO
 from tipforge.streaming.endpoints import StreamFolder
-from tipforge.streaming.repeats import first_arrivals
+from tipforge.streaming.repeats import first_arrivals, row_digest
 
 _METHODS = ["jensen_shannon"]
 
@@ -52,9 +52,7 @@ def clean_stream(
     """
     trips = assign_datasets(add_lineage(delivered.drop(RECORD_NO, *OPTIONAL_FEES)), years)
     valid = valid_trips(trips, bounds)
-    # The state store compares bytes, in which 0.0 and -0.0 differ; adding 0 makes them the same.
-    doubles = {name: F.expr(f"{name} + 0D") for name, kind in valid.dtypes if kind == "double"}
-    distinct = first_arrivals(valid.withColumns(doubles), remember_for=remember_for)
+    distinct = first_arrivals(valid, row_digest(valid), remember_for)
     return add_boroughs(distinct, zone_lines).withColumns(trip_features())
 
 
