@@ -4,7 +4,12 @@ from tests.comparison import plan_of, rows_of
 from tests.made_up import at, trip, trip_frame
 from tipforge.cluster.bounded import small_frame
 from tipforge.operators import chunking
-from tipforge.operators.ordering import rank_features, with_row_numbers, with_running_totals
+from tipforge.operators.ordering import (
+    rank_features,
+    with_gapless_positions,
+    with_row_numbers,
+    with_running_totals,
+)
 from tipforge.operators.sampling import sample_exact
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -27,6 +32,14 @@ def test_row_numbers_match_a_window(skewed):
     assert "Window" not in plan_of(numbered)
 
 
+def test_gapless_positions_match_a_window_and_need_no_stored_copy(skewed):
+    rows = skewed.selectExpr("coalesce(grp, '') AS grp", "(id - 900) * abs(id - 900) * 9 AS place")
+    numbered = with_gapless_positions(rows, "n", "grp", "place")
+    window = "row_number() OVER (ORDER BY grp, place) - 1"
+    assert rows_of(numbered) == rows_of(rows.selectExpr("*", window))
+    assert not numbered.inputFiles()
+
+
 def test_running_totals_match_a_window(skewed):
     windows = ["sum(id) OVER (PARTITION BY grp ORDER BY value)", "sum(id) OVER (PARTITION BY grp)"]
     totals = with_running_totals(skewed, ["id"], "value", ["grp"])

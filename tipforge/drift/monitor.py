@@ -1,5 +1,6 @@
 """From two tables to a drift report: chunks, distances, limits and alerts."""
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -137,29 +138,35 @@ class Comparison:
         measures = [self._cell_series, self._cumulative_series]
         if encoder is not None and self.settings.include_data_reconstruction:
             measures.append(lambda: [self._reconstruction_series(encoder)])
-        parts = [part for found in run_concurrently(self.spark, *measures) for part in found]
+        chunks, *measured = run_concurrently(
+            self.spark, lambda: broadcast_summary(self._chunker.describe(self._current)), *measures
+        )
+        parts = [part for found in measured for part in found]
         if not parts:
             raise ValueError("No drift method applies to the monitored inputs.")
         series = materialize(union_by_name(parts))
         limits = alert_limits(series, self.settings.limit_deviations)
-        chunks = self._chunker.describe(self._current)
         current = series.where(f"period = {literal(CURRENT)}").join(chunks, "chunk")
         return with_alerts(current, limits, self.settings.min_alert_rows).select(_REPORT_COLUMNS)
 
-    def summary(self, report: DataFrame, encoder: Encoder) -> dict:
-        """Size and time range of both sides, feature counts, and alerts and chunks by method."""
+    @functools.cached_property
+    def extents(self) -> dict:
+        """The size and time range of both sides."""
         time = quoted(self.settings.timestamp_column)
         sides = self.rows.groupBy("period").agg(F.count("*"), F.min(time), F.max(time))
+        found, extents = {row[0]: row[1:] for row in collect_bounded(sides, "periods")}, {}
+        for prefix, period in (("reference", BASELINE), ("current", CURRENT)):
+            names = (f"{prefix}_rows", f"{prefix}_start", f"{prefix}_end")
+            extents.update(zip(names, found.get(period, (0, None, None)), strict=True))
+        return extents
+
+    def summary(self, report: DataFrame, encoder: Encoder) -> dict:
+        """The ``extents``, feature counts, and alerts and chunks by method."""
         methods = report.groupBy("drift_method").agg(
-            F.expr("count_if(alert) AS alerts"), F.expr("count(DISTINCT chunk_key) AS chunks")
+            F.expr("count_if(alert) AS alerts"), F.expr("max(chunk_index) + 1 AS chunks")
         )
-        extents = {row[0]: row[1:] for row in collect_bounded(sides, "periods")}
         counted = sorted(collect_bounded(methods, "drift methods"))
-        summary = {}
-        for prefix, period in (("reference", BASELINE), ("current", CURRENT)):
-            names = (f"{prefix}_rows", f"{prefix}_start", f"{prefix}_end")
-            summary.update(zip(names, extents.get(period, (0, None, None)), strict=True))
-        return summary | {
+        return self.extents | {
             "numeric_feature_count": len(self.inputs.numeric),
             "categorical_feature_count": len(self.inputs.categorical),
             "encoded_feature_count": len(encoder.restricted_to(self.inputs.names).features),

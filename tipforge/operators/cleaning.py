@@ -11,7 +11,7 @@ from tipforge.functions.sql_text import literal, quoted
 from tipforge.functions.timestamps import Instant, time_literal
 from tipforge.functions.trip_features import DURATION, trip_features
 from tipforge.operators.columns import nan_to_null, parse_text_times, union_by_name
-from tipforge.operators.ordering import with_row_numbers
+from tipforge.operators.ordering import with_gapless_positions
 from tipforge.schema import (
     BASE_FIELDS,
     DROPOFF,
@@ -124,7 +124,7 @@ def clean(trips: DataFrame, bounds: CleaningBounds = CleaningBounds()) -> DataFr
 
 def number_trips(trips: DataFrame, file_column: str = "source_partition") -> DataFrame:
     """Add ``trip_id``: 0, 1, 2, ... by file and then by position in the file."""
-    return with_row_numbers(trips, TRIP_ID, [file_column, RECORD_NO])
+    return with_gapless_positions(trips, TRIP_ID, file_column, RECORD_NO)
 
 
 def rejections(delivered: DataFrame, bounds: CleaningBounds = CleaningBounds()) -> DataFrame:

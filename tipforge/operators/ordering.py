@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster.bounded import broadcast_summary, collect_bounded, small_frame
 from tipforge.cluster.scratch import materialize
+from tipforge.functions.sql_text import quoted
 from tipforge.operators.columns import join_null_safe
 
 _MOST_RANGES = 1_000_000
+_BUCKET_BITS = 17
 
 
 def with_row_numbers(frame: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -36,6 +38,29 @@ def with_row_numbers(frame: DataFrame, name: str, order: Sequence[str]) -> DataF
     return numbered.drop("_range", "_seat", "_shift")
 
 
+def with_gapless_positions(frame: DataFrame, name: str, group: str, position: str) -> DataFrame:
+    """Like ``with_row_numbers`` by ``group`` and then ``position``, but without a stored copy.
+
+    Groups must be few and never null, and positions whole numbers that are distinct in a group.
+    Fixed ranges of positions then bound each window, so no sample is needed to find their borders.
+    """
+    bucketed = frame.withColumn("_bucket", F.shiftright(quoted(position), _BUCKET_BITS))
+    buckets = bucketed.groupBy(group, "_bucket").agg(F.expr("count(*) AS _rows"))
+    in_group = Window.partitionBy(group).orderBy("_bucket")
+    buckets = buckets.withColumn("_before", F.sum("_rows").over(in_group) - F.col("_rows"))
+    # This window sees one row per group.
+    groups = buckets.groupBy(group).agg(F.expr("sum(_rows) AS _size"))
+    in_frame = Window.partitionBy(F.isnull(group)).orderBy(group)
+    starts = groups.select(group, (F.sum("_size").over(in_frame) - F.col("_size")).alias("_start"))
+    offsets = buckets.join(starts, group).selectExpr(
+        quoted(group), "_bucket", "_start + _before - 1 AS _offset"
+    )
+    in_bucket = Window.partitionBy(group, "_bucket").orderBy(position)
+    placed = bucketed.join(offsets, [group, "_bucket"], "left")
+    number = F.col("_offset") + F.row_number().over(in_bucket)
+    return placed.select(*map(quoted, frame.columns), number.alias(name))
+
+
 def with_running_totals(
     frame: DataFrame, amounts: Sequence[str], order: str, by: Sequence[str]
 ) -> DataFrame:
@@ -66,8 +91,10 @@ def with_running_totals(
 
 
 def rank_features(scores: DataFrame, score: str, ascending: bool = False) -> DataFrame:
-    """Add ``place`` from 1: by score with null last, and ties by the name in ``feature``."""
-    sign = "" if ascending else "-"
-    keyed = scores.selectExpr("*", f"{score} IS NULL AS _unscored", f"{sign}{score} AS _merit")
-    ranked = with_row_numbers(keyed, "_rank", ["_unscored", "_merit", "feature"])
-    return ranked.selectExpr(*scores.columns, "int(_rank + 1) AS place")
+    """Add ``place`` from 1: by score with null last, and ties by the name in ``feature``.
+
+    There are no more rows than a model has features, so one task ranks them.
+    """
+    merit = F.asc_nulls_last(score) if ascending else F.desc_nulls_last(score)
+    ranked = scores.repartition(1).sortWithinPartitions(merit, "feature")
+    return ranked.withColumn("place", F.expr("int(monotonically_increasing_id() + 1)"))

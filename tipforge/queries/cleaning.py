@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipforge.functions.sql_text import literal
 from tipforge.functions.trip_features import DERIVED_FEATURES, trip_features
 from tipforge.operators import cleaning
 from tipforge.operators.columns import union_tagged
-from tipforge.operators.ingest import ingest
+from tipforge.operators.ingest import add_boroughs
 from tipforge.operators.sampling import nested_samples
 from tipforge.plans import data_stages
 from tipforge.plans.candidates import SEED
@@ -24,13 +23,8 @@ SAMPLE_SIZES = (25, 100, 50_000, 100_000)
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid card trips of both datasets, without repeats, with features and ``trip_id``."""
     workspace, datasets = new_workspace(spark), (MODELING, HOLDOUT)
-    trips = ingest(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
-    workspace.write_tables(
-        {
-            data_stages.staged(name): trips.where(f"dataset = {literal(name)}").drop("dataset")
-            for name in datasets
-        }
-    )
+    trips = add_boroughs(dataset_trips(spark, data_dir), read_table(spark, data_dir, "zones"))
+    workspace.write_split(trips, "dataset", {name: data_stages.staged(name) for name in datasets})
     data_stages.clean_trips(workspace, Settings())
     rows = union_tagged("dataset", {d: workspace.table(data_stages.cleaned(d)) for d in datasets})
     leading = f"{RECORD_NO}, dataset, {TRIP_ID}"

@@ -16,12 +16,19 @@ from tipforge.operators.chunking import (
     calendar_chunks,
     chunker_for_number,
 )
-from tipforge.operators.ingest import DEFAULT_YEARS, ingest
+from tipforge.operators.cleaning import clean
+from tipforge.operators.ingest import add_boroughs
 from tipforge.operators.requests import OK, parse_bodies
 from tipforge.operators.splits import TRAIN
 from tipforge.plans import data_stages, model_stages
 from tipforge.plans.settings import Settings
-from tipforge.queries.inputs import clean_rows, split_workspace, stored_splits
+from tipforge.queries.inputs import (
+    clean_rows,
+    dataset_trips,
+    new_workspace,
+    stored_splits,
+    write_splits,
+)
 from tipforge.schema import BOROUGHS, HOLDOUT, MODEL_INPUTS, NUMERIC_INPUTS, PICKUP
 from tipforge.sources.tables import read_table
 
@@ -146,16 +153,19 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift report of the holdout months: every input alone and all jointly, with alerts."""
-    settings = Settings(years={HOLDOUT: DEFAULT_YEARS[HOLDOUT]})
-    workspace = split_workspace(spark, data_dir, TRAIN)
+    workspace, settings = new_workspace(spark), Settings()
 
     def clean_holdout() -> None:
-        trips, zones = (read_table(spark, data_dir, name) for name in ("trips", "zones"))
-        holdout = ingest(trips, zones, settings.years).drop("dataset")
-        workspace.write_table(data_stages.staged(HOLDOUT), holdout)
-        data_stages.clean_trips(workspace, settings)
+        trips = dataset_trips(spark, data_dir, HOLDOUT).drop("dataset")
+        holdout = add_boroughs(trips, read_table(spark, data_dir, "zones"))
+        staged = workspace.write_table(data_stages.staged(HOLDOUT), holdout)
+        workspace.write_table(data_stages.cleaned(HOLDOUT), clean(staged, settings.cleaning))
+
+    def learn_encoding() -> None:
+        write_splits(workspace, data_dir, TRAIN)
+        model_stages.fit_encoder(workspace, settings)
 
-    run_concurrently(spark, clean_holdout, lambda: model_stages.fit_encoder(workspace, settings))
+    run_concurrently(spark, clean_holdout, learn_encoding)
     model_stages.detect_drift(workspace, settings)
     return workspace.table(model_stages.DRIFT_REPORT)
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tipforge.cluster.bounded import broadcast_if_small
 from tipforge.cluster.scratch import materialize, scratch_folder
 from tipforge.cluster.threads import map_concurrently
-from tipforge.functions.sql_text import literals
 from tipforge.functions.timestamps import Instant
 from tipforge.functions.trip_features import DERIVED_FEATURES
 from tipforge.operators import profiling
@@ -16,7 +15,7 @@ from tipforge.operators.upserts import TABLE_NAME, commit_effects, latest_per_ke
 from tipforge.plans import data_stages
 from tipforge.plans.settings import Settings
 from tipforge.plans.study import write_study_table
-from tipforge.queries.inputs import clean_rows, new_workspace
+from tipforge.queries.inputs import clean_rows, new_workspace, trips_of_years
 from tipforge.schema import (
     BASE_FIELDS,
     BOROUGHS,
@@ -65,8 +64,7 @@ def _workspace_with_clean_trips(spark: SparkSession, data_dir: str) -> Workspace
 def prepare_study_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The described exploration table of the modelling years, as read back from the store."""
     settings = Settings()
-    years = literals(map(str, settings.years[MODELING]))
-    trips = read_table(spark, data_dir, "trips").where(f"left(file_path, 4) IN ({years})")
+    trips = trips_of_years(spark, data_dir, {MODELING: settings.years[MODELING]})
     return write_study_table(trips, new_workspace(spark), settings).read()
 
 

@@ -14,11 +14,17 @@ from tipforge.ml.regressors import Candidate
 from tipforge.ml.scoring import TipModel
 from tipforge.ml.training_set import TrainingSet
 from tipforge.operators.cleaning import clean
-from tipforge.operators.ingest import add_boroughs, add_lineage, assign_datasets
+from tipforge.operators.ingest import (
+    DEFAULT_YEARS,
+    DatasetYears,
+    add_boroughs,
+    add_lineage,
+    assign_datasets,
+)
 from tipforge.operators.splits import TRAIN, VALIDATION, separate_label, with_split
 from tipforge.plans import model_stages
 from tipforge.plans.settings import Settings
-from tipforge.schema import LABEL, MODEL_INPUTS, PICKUP, RECORD_NO
+from tipforge.schema import HOLDOUT, LABEL, MODEL_INPUTS, MODELING, PICKUP, RECORD_NO
 from tipforge.sources.monthly_files import write_monthly_files
 from tipforge.sources.tables import read_table
 from tipforge.sources.workspace import Workspace
@@ -27,9 +33,16 @@ from tipforge.sources.zone_lookup import write_zone_lines
 MODEL_COLUMNS = (RECORD_NO, PICKUP, LABEL, *MODEL_INPUTS)
 
 
-def dataset_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned trips of the modelling and holdout years, with lineage and ``dataset``."""
-    return assign_datasets(add_lineage(read_table(spark, data_dir, "trips")))
+def trips_of_years(spark: SparkSession, data_dir: str, years: DatasetYears) -> DataFrame:
+    """The delivered trips of some years. Paths start with the year, so the scan skips the rest."""
+    prefixes = (f"file_path LIKE '{year:d}/%'" for listed in years.values() for year in listed)
+    return read_table(spark, data_dir, "trips").where(" OR ".join(prefixes))
+
+
+def dataset_trips(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+    """The uncleaned trips of the named datasets, or of both, with lineage and ``dataset``."""
+    years = {name: DEFAULT_YEARS[name] for name in datasets or DEFAULT_YEARS}
+    return assign_datasets(add_lineage(trips_of_years(spark, data_dir, years)), years)
 
 
 def clean_rows(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
@@ -38,7 +51,8 @@ def clean_rows(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     Boroughs follow from the zone ids, so they are looked up after the shuffle and not carried
     through it.
     """
-    trips = with_split(clean(dataset_trips(spark, data_dir)), *splits)
+    datasets = (HOLDOUT if split == HOLDOUT else MODELING for split in splits)
+    trips = with_split(clean(dataset_trips(spark, data_dir, *datasets)), *splits)
     return add_boroughs(trips, read_table(spark, data_dir, "zones"))
 
 
@@ -60,7 +74,7 @@ class EncodedSplits(NamedTuple):
 
     def fit(self, candidate: Candidate) -> RegressionModel:
         with TrainingSet(self.train, self.encoder.feature_names) as data:
-            return candidate.regressor().fit(data)
+            return candidate.fit(data)
 
 
 def encoded_splits(spark: SparkSession, data_dir: str) -> EncodedSplits:
@@ -78,15 +92,19 @@ def new_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, scratch_folder(spark, "workspace"))
 
 
-def split_workspace(spark: SparkSession, data_dir: str, *splits: str) -> Workspace:
-    """A workspace that holds the given splits as the split stages leave them."""
-    workspace = new_workspace(spark)
+def write_splits(workspace: Workspace, data_dir: str, *splits: str) -> None:
+    """Store the given splits as the split stages leave them."""
 
     def rows_of(split: str) -> DataFrame:
-        rows = clean_rows(spark, data_dir, split).drop("dataset", "split")
+        rows = clean_rows(workspace.spark, data_dir, split).drop("dataset", "split")
         return separate_label(rows, RECORD_NO, LABEL) if split in (TRAIN, VALIDATION) else rows
 
     workspace.write_tables({split: rows_of(split) for split in splits})
+
+
+def split_workspace(spark: SparkSession, data_dir: str, *splits: str) -> Workspace:
+    workspace = new_workspace(spark)
+    write_splits(workspace, data_dir, *splits)
     return workspace
 
 
