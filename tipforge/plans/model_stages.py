@@ -13,6 +13,7 @@ from tipforge.ml.regressors import Candidate
 from tipforge.ml.scoring import TipModel
 from tipforge.ml.search import search
 from tipforge.ml.selection import Evaluation, best_of, eligible_candidates, evaluate, evaluate_all
+from tipforge.ml.tracking import record_with_model
 from tipforge.ml.training_set import TrainingSet
 from tipforge.ml.trees.forest import RandomForest
 from tipforge.operators.columns import available_columns, require_columns
@@ -22,7 +23,7 @@ from tipforge.plans.data_stages import cleaned
 from tipforge.plans.explanations import write_explanations
 from tipforge.plans.settings import Settings
 from tipforge.schema import HOLDOUT, PICKUP, RECORD_NO
-from tipforge.sources.run_log import RunLog
+from tipforge.sources.run_log import Run, RunLog
 from tipforge.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -53,6 +54,12 @@ def run_log(workspace: Workspace, settings: Settings) -> RunLog:
     return RunLog(workspace.spark, f"{tracking_folder(workspace, settings)}/runs")
 
 
+def log_run(workspace: Workspace, settings: Settings, run: Run, model: TipModel) -> None:
+    """Log a run together with a copy of its model that no later run replaces."""
+    folder = f"{tracking_folder(workspace, settings)}/run_models"
+    record_with_model(run_log(workspace, settings), run, model, folder)
+
+
 def load_encoder(workspace: Workspace) -> Encoder:
     return Encoder.load(workspace.spark, workspace.path(ENCODER))
 
@@ -154,7 +161,8 @@ def _compare_candidates(workspace: Workspace, settings: Settings, data: Training
         log = run_log(workspace, settings)
         found = search(chosen.candidates, data, validation, chosen.metric, chosen.search, log)
         best = found.best.evaluation
-        save_model(workspace, TipModel(load_encoder(workspace), best.model), "best_trial_model")
+        model = TipModel(load_encoder(workspace), best.model)
+        log_run(workspace, settings, Run(run_id=found.best.run_id), model)
         best.model.discard()
         trials = {"search_run_id": found.run_id, "trials": found.trial_records()}
         return _choice("search", best.name, best.candidate) | trials
@@ -185,12 +193,13 @@ def train_model(workspace: Workspace, settings: Settings) -> None:
         fit = evaluate(record["name"], candidate, data, validation, median=True)
     model, explanation = fit.model, settings.explanation
     predicted = residuals(model.transform(validation), label=settings.label)
+    trained = TipModel(load_encoder(workspace), model)
     run_concurrently(
         workspace.spark,
-        lambda: save_model(workspace, TipModel(load_encoder(workspace), model)),
+        lambda: save_model(workspace, trained),
         lambda: workspace.write_json(METRICS, fit.flat_metrics() | fit.to_record()),
         lambda: workspace.write_table(VALIDATION_PREDICTIONS, predicted),
-        lambda: run_log(workspace, settings).record(fit.to_run("training", label=settings.label)),
+        lambda: log_run(workspace, settings, fit.to_run("training", label=settings.label), trained),
         lambda: write_explanations(workspace, model, data.frame, validation, explanation),
     )
     model.discard()
@@ -223,9 +232,10 @@ def detect_drift(workspace: Workspace, settings: Settings) -> None:
     inputs = Inputs(**workspace.read_json(INPUTS))
     comparison = Comparison(baseline, current, inputs, settings.drift)
     encoder = load_encoder(workspace).restricted_to(current.columns)
-    report, _ = run_concurrently(
+    report, *_ = run_concurrently(
         workspace.spark,
         lambda: comparison.report(encoder).drop("row_count"),
+        lambda: comparison.extents,
         lambda: workspace.write_table(encoded(HOLDOUT), encoder.encode(current, [RECORD_NO])),
     )
     order = ("drift_method", "chunk_index", "column_name", "method")
