@@ -13,12 +13,15 @@ from tests.made_up import at, trip, trip_frame
 from tipforge.__main__ import main
 from tipforge.cluster.bounded import small_frame
 from tipforge.ml.regressors import Candidate
-from tipforge.operators.quality import Between, GreaterThan, InSet
-from tipforge.plans import data_stages, experiments, incremental, jobs, services
+from tipforge.ml.tracking import load_run_model
+from tipforge.operators.quality import Between, GreaterThan, InSet, NotNull
+from tipforge.plans import data_stages, experiments, incremental, jobs, model_stages, services
+from tipforge.plans.inventory import stage_inventory
 from tipforge.plans.settings import Settings
 from tipforge.queries.inputs import export_raw_files
 from tipforge.schema import PREDICTION
 from tipforge.sources.monthly_files import write_monthly_files
+from tipforge.sources.run_log import Run
 from tipforge.sources.tables import SCHEMAS
 from tipforge.sources.versions import VersionedFolder
 from tipforge.sources.workspace import Workspace
@@ -150,6 +153,28 @@ def test_a_resumed_job_reuses_only_what_is_still_current(finished, settings, mon
     assert not any(jobs.run_job(finished, changed, "training", resume=True).values())
 
 
+def test_a_job_that_stops_within_a_stage_loses_and_repeats_nothing(
+    workspace, finished, settings, monkeypatch
+):
+    settings = settings.updated(feature_table={"use_for_training": False})
+    publish = VersionedFolder.publish
+
+    def stop_before_the_test_split(folder, manifest):
+        if folder.root.endswith("/test"):
+            raise InterruptedError
+        return publish(folder, manifest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedFolder, "publish", stop_before_the_test_split)
+        jobs.run_job(workspace, settings, "preparation")
+    cleaned = workspace.path("clean_modeling")
+    reused = jobs.run_job(workspace, settings, "preparation", resume=True)
+    assert [stage for stage in reused if reused[stage]] == ["ingest_trips", "clean_trips"]
+    assert workspace.path("clean_modeling") == cleaned
+    resumed, unbroken = (stage_inventory(run, settings, reused) for run in (workspace, finished))
+    assert rows_of(resumed) == rows_of(unbroken)
+
+
 @pytest.mark.parametrize(
     ("job", "changes", "error", "message"),
     [
@@ -217,6 +242,40 @@ def test_experiments_are_ranked_together_and_versions_count_up(finished, setting
     assert places == [(1, "tuned"), (2, "tuned"), (3, "baseline")]
 
 
+def test_a_logged_run_keeps_its_model_when_its_name_is_used_again(finished, settings):
+    log, run_ids = model_stages.run_log(finished, settings), {}
+    for strategy in ("mean", "median"):
+        chosen = {"baselines": {"guess": {"type": "dummy", "params": {"strategy": strategy}}}}
+        jobs.run_job(finished, settings.updated(experiments=chosen), "compare_baselines")
+        run_ids[strategy] = finished.table("baseline_comparison").first().run_id
+    tips = finished.table("encoded_train").toPandas().tip_amount
+    for strategy, run_id in run_ids.items():
+        assert load_run_model(log, run_id).regressor.value == pytest.approx(tips.agg(strategy))
+    log.record(Run(tags={"stage": "note"}, run_id="bare"))
+    for run_id, message in (("bare", "without a model"), ("unheard of", "There is no run")):
+        with pytest.raises(LookupError, match=message):
+            load_run_model(log, run_id)
+
+
+def test_only_blocking_checks_quarantine_a_file(spark, workspace, settings, tmp_path):
+    """January has nine rate codes in ten, which is just enough, and February has one in two."""
+    january = [trip(f"2024-01-1{n} 08:00:00", ratecodeid=1.0 if n else None) for n in range(10)]
+    february = [trip("2024-02-01 08:00:00", ratecodeid=None), trip("2024-02-02 08:00:00", -5)]
+    settings = settings.updated(raw_folder=str(tmp_path / "raw"), years={"modeling": [2024]})
+    write_monthly_files(trip_frame(spark, january + february), settings.raw_folder)
+
+    def load(*columns: str) -> list[tuple]:
+        gates = {NotNull.expectation_type: columns}
+        jobs.run_job(workspace, settings.updated(blocking_checks=gates), "load_through_gates")
+        return [row[1:] for row in rows_of(workspace.table("gate_report"))]
+
+    accepted = ("accepted", None, 0, 10, 10, 0)
+    assert load("ratecodeid") == [accepted, ("quarantined", "ratecodeid", 1, 2, 0, 2)]
+    assert load() == [accepted, ("accepted", None, 2, 2, 1, 0)]
+    with pytest.raises(ValueError, match="not among the standard checks"):
+        load("moon_phase")
+
+
 def test_the_study_table_describes_its_columns(finished, settings, small_dir):
     jobs.run_job(finished, settings, "publish_study_features")
     table = data_stages.feature_store(finished, settings).table("trip_features", 1)
@@ -275,3 +334,12 @@ def test_a_stopped_load_adds_no_row_twice(spark, workspace, settings, tmp_path,
     loaded = incremental.loaded_trips(workspace)
     assert rows_of(loaded, "load_no", "pickup_month") == [(1, 3), (2, 1)]
     assert first_files < set(loaded.inputFiles())
+
+
+def test_later_loads_get_record_numbers_of_their_own(spark, workspace, settings, tmp_path):
+    settings = settings.updated(raw_folder=str(tmp_path / "raw"))
+    for pickup in ("2024-05-09 08:00:00", "2024-01-09 08:00:00"):
+        unnumbered = trip_frame(spark, [trip(pickup)]).drop("record_no")
+        write_monthly_files(unnumbered, settings.raw_folder)
+        incremental.load_new_files(workspace, settings)
+    assert len(set(rows_of(incremental.loaded_trips(workspace), "record_no"))) == 2

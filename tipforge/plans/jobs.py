@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable
 
 from tipforge.cluster.scratch import temporary_tables
-from tipforge.plans import data_stages, experiments, incremental, model_stages, study
+from tipforge.plans import data_stages, experiments, gated_load, incremental, model_stages, study
 from tipforge.plans.settings import Settings
 from tipforge.sources.versions import VersionedFolder
 from tipforge.sources.workspace import Workspace
@@ -34,8 +34,10 @@ STAGES: dict[str, Stage] = {
         experiments.compare_baselines,
         experiments.tune_and_register,
         experiments.rank_runs,
+        experiments.score_with_best_runs,
         study.publish_study_features,
         incremental.load_new_files,
+        gated_load.load_through_gates,
     )
 }
 
@@ -51,6 +53,7 @@ JOBS: dict[str, tuple[str, ...]] = {
     "preparation": ("ingest_trips", "clean_trips", *_SPLIT_AND_ENCODE, "preprocess_batch"),
     "training": ("ingest_trips", *_PREPARE, *_TRAIN),
     "prediction": _PREDICT,
+    "training_and_prediction": ("ingest_trips", *_PREPARE, *_TRAIN, *_PREDICT),
     "drift_monitoring": ("ingest_trips", *_PREPARE, "detect_drift"),
     "experiments": ("compare_baselines", "tune_and_register", "rank_runs"),
 } | {name: (name,) for name in STAGES}

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipforge.cluster.scratch import materialize
 from tipforge.operators.columns import parse_text_times, union_tagged
-from tipforge.operators.quality import COUNT_COLUMNS, REPORT_COLUMNS, quality_report, run_checks
-from tipforge.operators.quality_suites import TRIP_CHECKS, run_declared_suite
+from tipforge.operators.quality import (
+    COUNT_COLUMNS,
+    REPORT_COLUMNS,
+    NotNull,
+    quality_report,
+    run_checks,
+)
+from tipforge.operators.quality_suites import COMPLETENESS_CHECKS, TRIP_CHECKS, run_declared_suite
 from tipforge.plans.data_stages import quality_of, warn_of_failures
+from tipforge.plans.gated_load import GATE_REPORT
 from tipforge.plans.jobs import run_job
 from tipforge.queries.inputs import export_raw_files, new_workspace
 from tipforge.schema import BASE_FIELDS, DROPOFF, PICKUP
@@ -27,6 +34,14 @@ def quality_checks_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("file_path", *COUNT_COLUMNS)
 
 
+def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the monthly files with the completeness checks as gates; what became of each file."""
+    gates = {NotNull.expectation_type: [check.column for check in COMPLETENESS_CHECKS]}
+    workspace, settings = new_workspace(spark), export_raw_files(spark, data_dir)
+    run_job(workspace, settings.updated(blocking_checks=gates), "load_through_gates")
+    return workspace.table(GATE_REPORT)
+
+
 def quality_with_absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the export: name the columns it lacks, and run every check that still applies."""
     export = parse_text_times(read_table(spark, data_dir, "text_trips"), (PICKUP, DROPOFF))
