@@ -58,6 +58,25 @@ def test_elimination_halves_the_features_and_keeps_the_fare(run, splits):
     assert "fare_amount" in kept and "mta_tax" not in kept
 
 
+def test_each_stage_works_from_the_choice_before_it(run, splits):
+    result = run(full_runs.select_train_and_score)
+    features = list(brute_force.encode(splits["train"], splits["train"]))
+    kept = result.kept_features[0]
+    assert list(kept) == [name for name in features if name in kept] and "fare_amount" in kept
+    assert set(result.feature_count) == {len(kept)} == {len(features) // 2}
+    assert list(result.record_no) == list(splits["test"].record_no)
+    error = brute_force.metrics(splits["test"][LABEL], result[PREDICTION])["mae"]
+    assert error < 0.7 * _dummy(splits, "test")["mae"] and result.model_name[0] != "dummy"
+
+
+def test_a_users_own_parameters_show_in_the_fitted_trees(run, splits):
+    boosting, forest = run(model_choice.fit_custom_candidates).itertuples()
+    assert (forest.tree_count, forest.root_rows) == (100, len(splits["train"]) // 2)
+    assert forest.smallest_split_rows >= 100 and 2 <= forest.most_leaves <= 32
+    assert boosting.root_rows == len(splits["train"]) and 0.45 < boosting.above_share < 0.55
+    assert max(forest.mae, boosting.mae) < 0.7 * _dummy(splits, "validation")["mae"]
+
+
 def test_the_best_eligible_candidate_is_selected(run, splits):
     result = run(model_choice.select_model, "mae").set_index("model_name")
     assert list(result.selected) == [True, False, False, False, False]

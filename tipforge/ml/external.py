@@ -53,7 +53,8 @@ def encode_with(
 ) -> DataFrame:
     """The ``keep`` columns and the listed features of any picklable object's ``transform``.
 
-    A listed feature that the object doesn't produce fails the job.
+    Features come in the listed order, with NaN as null. If the object doesn't produce some of them,
+    the job fails and names those.
     """
     shared = _share(frame.sparkSession, encoder)
     columns = feature_columns(features)
@@ -62,7 +63,10 @@ def encode_with(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fitted = cloudpickle.loads(shared.value)
         for rows in batches:
-            yield fitted.transform(rows)[list(features)].astype(float).set_axis(columns, axis=1)
+            produced = fitted.transform(rows)
+            if absent := [name for name in features if name not in produced.columns]:
+                raise ValueError(f"The encoder does not produce the features {absent}.")
+            yield produced[list(features)].astype(float).set_axis(columns, axis=1)
 
     encoded = frame.withColumn("_encoded", encode(F.struct("*")))
     return encoded.select(*map(quoted, keep), "_encoded.*")

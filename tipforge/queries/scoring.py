@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tipforge.cluster.bounded import small_frame
 from tipforge.cluster.scratch import materialize, scratch_folder
 from tipforge.ml.encoder import Preprocessor
-from tipforge.ml.external import score_with
+from tipforge.ml.external import encode_with, score_with
 from tipforge.ml.scoring import TipModel
 from tipforge.ml.training_set import TrainingSet
 from tipforge.operators.chunking import CalendarChunker
@@ -21,10 +22,11 @@ from tipforge.operators.splits import TEST, TRAIN, VALIDATION
 from tipforge.plans.model_stages import write_prediction_summary
 from tipforge.queries.fitting import RIDGE
 from tipforge.queries.inputs import clean_rows, deployed_model, new_workspace, stored_splits
-from tipforge.schema import LABEL, MODEL_INPUTS, PREDICTION, RECORD_NO
+from tipforge.schema import LABEL, MODEL_INPUTS, PICKUP, PREDICTION, RECORD_NO
 from tipforge.sources.tables import read_table
 
 RESIDUAL_BINS = 40
+PRODUCTION_FEATURES = ("log_distance", "fare_per_mile", "hour_sine", "was_stored")
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,32 @@ def score_with_callable(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with(trips, RuleOfThumb((0.1, 0.2)), columns)
 
 
+class HandMadeFeatures:
+    """An encoder that knows nothing of Spark. A missing input gives a missing feature."""
+
+    inputs = (PICKUP, "store_and_fwd_flag", "fare_amount", "trip_distance")
+
+    def transform(self, trips: pd.DataFrame) -> pd.DataFrame:
+        hour, miles = trips[PICKUP].dt.hour, trips.trip_distance.where(trips.trip_distance > 0)
+        return pd.DataFrame(
+            {
+                "pickup_hour": hour,
+                "was_stored": trips.store_and_fwd_flag == "Y",
+                "hour_sine": np.sin(2 * np.pi * hour / 24),
+                "fare_per_mile": trips.fare_amount / miles,
+                "log_distance": np.log(miles),
+            }
+        )
+
+
+def encode_with_callable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip encoded by a caller's own object and stored with the production features."""
+    encoder = HandMadeFeatures()
+    trips = read_table(spark, data_dir, "trips").select(RECORD_NO, *encoder.inputs)
+    encoded = encode_with(trips, encoder, PRODUCTION_FEATURES, keep=[RECORD_NO])
+    return new_workspace(spark).write_table("encoded_trips", encoded)
+
+
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and range of the deployed model's test predictions, also written as JSON."""
     summary = write_prediction_summary(new_workspace(spark), _scored(spark, data_dir, TEST))
