@@ -103,6 +103,16 @@ def cumulative_gaps(baseline, current) -> tuple[float, float]:
     return gaps.max(), gaps[:-1] @ np.diff(grid)
 
 
+def binned_distances(baseline: pd.Series, current: pd.Series) -> tuple[float, float]:
+    """The Jensen-Shannon and the Hellinger distance, in Doane's bins and one for all else."""
+    sides = [side.dropna().to_numpy() for side in (baseline, current)]
+    edges = np.histogram_bin_edges(sides[0], "doane")
+    counts = [np.histogram(side, edges)[0] for side in sides]
+    p, q = (np.append(c, len(s) - c.sum()) / len(s) for c, s in zip(counts, sides, strict=True))
+    divergence = sum(s[s > 0] @ np.log2(2 * s[s > 0] / (p + q)[s > 0]) for s in (p, q)) / 2
+    return math.sqrt(divergence), math.sqrt(1 - np.sqrt(p * q).sum())
+
+
 def reconstruction_errors(baseline, rows, explained: float = 0.65) -> np.ndarray:
     baseline, rows = np.asarray(baseline), np.asarray(rows)
     center = baseline.mean(axis=0)
