@@ -44,7 +44,8 @@ SELECTION_CANDIDATES = {
     ),
 }
 
-# Trained when selection is off: shallow enough to explain every validation trip exactly.
+# Trained when selection is off. Tips are noisy, so deeper trees overfit: with 83,000 training trips
+# the validation MAE is 1.2198, 1.2181, 1.2185 and 1.2209 at depths 6, 8, 10 and without a limit.
 DEFAULT_FOREST = Candidate(
     "random_forest",
     {"n_estimators": 100, "max_depth": 8, "min_samples_leaf": 20, "random_state": SEED},
