@@ -46,17 +46,18 @@ def test_retried_tasks_grow_the_same_forest(rows, flaky):
 
 
 def test_boosting_survives_losing_its_cache_before_every_pass(spark, rows, monkeypatch):
-    merge_summaries = residuals.merge_summaries
+    reduce_batches = residuals.reduce_batches
 
     def after_losing_the_cache(*arguments):
         spark.catalog.clearCache()
-        return merge_summaries(*arguments)
+        return reduce_batches(*arguments)
 
     def nodes():
         with TrainingSet(rows, ["a", "b"]) as data:
             return rows_of(boosting.GradientBoosting(5, max_leaf_nodes=3).fit(data).nodes)
 
     undisturbed = nodes()
-    monkeypatch.setattr(residuals, "merge_summaries", after_losing_the_cache)
-    monkeypatch.setattr(residuals, "_PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(residuals, "reduce_batches", after_losing_the_cache)
+    monkeypatch.setattr(residuals, "_TREES_PER_CARRY", 2)
+    monkeypatch.setattr(residuals, "_CARRIES_PER_CHECKPOINT", 2)
     assert nodes() == undisturbed

@@ -216,8 +216,9 @@ def test_size_limits_hold(data):
     assert (leaves.groupby("tree_no").n_rows.sum() == 900).all()
 
 
-def test_boosted_leaves_hold_the_exact_shrunken_residual_means(data, train_rows):
+def test_boosted_leaves_hold_the_exact_shrunken_residual_means(data, train_rows, monkeypatch):
     """Forty trees, so that the residuals pass through a checkpoint on the way."""
+    monkeypatch.setattr("tipforge.ml.trees.residuals._CARRIES_PER_CHECKPOINT", 3)
     boosting = GradientBoosting(40, 0.2, 4, l2_regularization=3.0, early_stopping=False)
     model, x = boosting.fit(data), train_rows[data.features].to_numpy()
     residual = train_rows[LABEL].to_numpy() - train_rows[LABEL].mean()

@@ -1,6 +1,7 @@
 """Running NumPy code on the Arrow batches of a frame."""
 
 import functools
+import gc
 import io
 import math
 import pickle
@@ -71,27 +72,16 @@ def reduce_batches(
 ) -> Summary | None:
     """Fold a frame into one summary of about ``summary_bytes``; None for an empty frame.
 
-    Each task merges the summaries of its own batches. The frame's number of ``partitions`` is
+    Each task merges the summaries of its own batches. While too many remain for one process, they
+    are shuffled into fewer tasks and merged again. The frame's number of ``partitions`` is
     estimated unless the caller knows it.
     """
+    partitions = partitions or _likely_partitions(frame)
+    fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
     ship_package(frame.sparkSession)
     partial = frame.mapInArrow(
         lambda batches: _merged(map(summarise, filter(len, batches)), merge), "summary binary"
     )
-    return merge_summaries(partial, merge, summary_bytes, partitions or _likely_partitions(frame))
-
-
-def merge_summaries(
-    partial: DataFrame,
-    merge: Callable[[Summary, Summary], Summary],
-    summary_bytes: int,
-    partitions: int,
-) -> Summary | None:
-    """Merge the pickled ``summary`` of each partition of a frame.
-
-    While too many remain for one process, they are shuffled into fewer tasks and merged there.
-    """
-    fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         partial = partial.repartition(partitions).mapInArrow(
@@ -106,6 +96,17 @@ def _merged(summaries: Iterator[Summary], merge: Callable) -> Iterator[pa.Record
     if first is not None:
         total = functools.reduce(merge, summaries, first)
         yield pa.record_batch({"summary": [pickle.dumps(total)]})
+        _freeze_loaded_modules()
+
+
+@functools.cache
+def _freeze_loaded_modules() -> None:
+    """Exempt what a worker has loaded from the garbage collection that follows each of its tasks.
+
+    Visiting all those objects again costs more than a short task does, and fits run thousands.
+    """
+    gc.collect()
+    gc.freeze()
 
 
 def _unpacked(batches) -> Iterator[Summary]:

@@ -1,22 +1,25 @@
 """The residuals of a boosting fit, and the passes that update and summarise them."""
 
-import pickle
+import functools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tipforge.cluster.scratch import discard, materialize
-from tipforge.cluster.tasks import merge_summaries
+from tipforge.cluster.tasks import reduce_batches
 from tipforge.ml.trees.binning import BLOCK_SCHEMA, BinnedRows, Block, blocks
 from tipforge.ml.trees.draws import draws
 
 FOLDS = 10
 
-# Each pass leaves the residuals in the cache. After this many they are also written out, so a lost
+# Taking a tree off a row costs far less than caching the row anew, so the residuals are carried
+# forward in the cache a few trees at a time. Every few carries they are also written out, so a lost
 # executor's share is never recomputed from further back.
-_PASSES_PER_CHECKPOINT = 12
+_TREES_PER_CARRY = 6
+_CARRIES_PER_CHECKPOINT = 8
 
 # To find medians, residuals are counted in buckets that are 4% wide, up to 2^40 steps.
 _BUCKETS_PER_DOUBLING = 16
@@ -35,9 +38,10 @@ class Router(NamedTuple):
 
     def reached(self, block: Block) -> np.ndarray:
         """Each row's leaf. For small trees, comparing whole columns beats following each row."""
-        at = np.zeros(len(block.key), np.uint16)
+        at = np.zeros(len(block.key), np.min_scalar_type(len(self.steps)))
         for node, feature, bin_no, left in self.tests.tolist():
-            at += (at == node) * ((block.bins[:, feature] > bin_no) + np.uint16(left - node))
+            goes_right = (block.bins[:, feature] > bin_no).view(np.uint8)
+            at += (at == node).view(np.uint8) * (goes_right + at.dtype.type(left - node))
         return at.astype(np.intp)
 
     def slots(self, reached: np.ndarray) -> np.ndarray:
@@ -103,50 +107,50 @@ class Residuals:
 
     def __init__(self, binned: BinnedRows, start: float):
         self._binned, self._frame = binned, binned.frame
-        self._explained: Router | None = Router(np.empty((0, 4)), np.array([start]), [], -1)
-        self._cached = self._checkpoint = None
-        self._passes = 0
-
-    def subtract(self, tree: Router) -> None:
-        """Take a finished tree off the residuals, in the course of the next pass."""
-        self._explained = tree
+        self._pending = [Router(np.empty((0, 4)), np.array([start]), [], -1)]
+        self._cached: list[DataFrame] = []
+        self._checkpoint: DataFrame | None = None
+        self._carries = 0
 
     def surveyed(self, survey: Survey) -> list[np.ndarray]:
-        """One pass, which caches the updated rows beside each partition's summary."""
-        widths, explained = self._binned.grid.widths, self._explained
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for block in blocks(batches, len(widths)):
-                if explained is not None:
-                    steps = explained.steps.take(explained.reached(block))
-                    block = block._replace(label=block.label - steps)
-                found = survey.of(block, widths)
-                total = found if total is None else _added(total, found)
-                yield (row := block.to_batch(summary=pa.nulls(1, pa.binary())))
-            if total is not None:
-                yield pa.RecordBatch.from_pylist([{"summary": pickle.dumps(total)}], row.schema)
-
-        if self._passes and self._passes % _PASSES_PER_CHECKPOINT == 0:
-            stored = materialize(self._frame)
-            self._release()
-            self._frame = self._checkpoint = stored
-        updated = self._frame.mapInArrow(update, f"{BLOCK_SCHEMA}, summary binary").persist()
-        previous, self._cached = self._cached, updated
-        summaries = updated.select("summary").where("summary IS NOT NULL")
-        sums = merge_summaries(summaries, _added, survey.size(widths), self._binned.partitions)
-        if previous is not None:
-            previous.unpersist()
-        self._frame, self._explained = updated.where("summary IS NULL"), None
-        self._passes += 1
+        """One pass over all rows."""
+        widths, pending = self._binned.grid.widths, tuple(self._pending)
+
+        def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
+            current = (_without(pending, block) for block in blocks([batch], len(widths)))
+            return functools.reduce(_added, (survey.of(block, widths) for block in current))
+
+        size, partitions = survey.size(widths), self._binned.partitions
+        sums = reduce_batches(self._frame, summarise, _added, size, partitions)
+        self._uncache(keep=1)
         return sums
 
+    def subtract(self, tree: Router) -> None:
+        """Take a finished tree off the residuals. A new cache is filled by the next pass."""
+        self._pending.append(tree)
+        if len(self._pending) < _TREES_PER_CARRY:
+            return
+        features, pending, self._pending = self._binned.grid.features, self._pending, []
+
+        def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_without(pending, block).to_batch() for block in blocks(batches, features))
+
+        self._frame = self._frame.mapInArrow(carry, BLOCK_SCHEMA)
+        self._carries += 1
+        if self._carries % _CARRIES_PER_CHECKPOINT == 0:
+            self._frame = materialize(self._frame)
+            self._release()
+            self._checkpoint = self._frame
+        self._cached.append(self._frame.persist())
+
+    def _uncache(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
     def _release(self) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
+        self._uncache(keep=0)
         if self._checkpoint is not None:
             discard(self._checkpoint)
-        self._cached = self._checkpoint = None
 
     def __enter__(self) -> "Residuals":
         return self
@@ -180,6 +184,11 @@ class _Histogram:
         return sums
 
 
+def _without(trees: Sequence[Router], block: Block) -> Block:
+    explained = sum(tree.steps.take(tree.reached(block)) for tree in trees)
+    return block._replace(label=block.label - explained)
+
+
 def _sums(cell: np.ndarray, amounts: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
     """Row counts stacked on sums of amounts. Cells beyond the shape are dropped."""
     cells = int(np.prod(shape))
