@@ -17,6 +17,18 @@ BLOCK_ROWS = 1024
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has a batch size, send a few blocks at a time.
+
+    Spark's own limit is 64 MB, of which the JVM and the Python worker each hold several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * BLOCK_BYTES))
+
 
 def readable(text: Column) -> Column:
     """A text that is never null and is valid UTF-8."""
@@ -39,7 +51,7 @@ def per_text(compute: Callable, result_type: str, text: Column, *others: Column)
 
     It is passed Arrow arrays, and returns one value per text as an Arrow array or a sequence.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import materialize
-from tipforge.cluster.tasks import ship_package
-from tipforge.llm.texts import blocks, elements_at, per_text, readable, sums_by_run
+from tipforge.llm.texts import blocks, elements_at, per_text, prepare_workers, readable, sums_by_run
 
 # Gives the units of each text of a block.
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -60,8 +59,9 @@ def count_units(
                         yield from held.pop().to_batches()
         if held:
             yield from _merged(held).to_batches()
+        pa.default_memory_pool().release_unused()
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(readable(text).alias("text"), marked.eqNullSafe(True).alias("marked"))
     return (
         texts.mapInArrow(count, f"unit {unit_type}, all long, some long")
