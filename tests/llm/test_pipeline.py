@@ -35,7 +35,8 @@ def _flaky(frame):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("This failure is made up for the test.")
 
-    return frame.coalesce(2).mapInArrow(fail_once, frame.schema)
+    packed = frame.selectExpr("struct(*) AS whole").coalesce(2)
+    return packed.mapInArrow(fail_once, packed.schema).select("whole.*")
 
 
 def test_each_stage_takes_effect_although_its_tasks_are_retried(spark, data_dir):
