@@ -17,7 +17,7 @@ from tipforge.ml.training_set import TrainingSet
 from tipforge.ml.trees.binning import TYPICAL_STEPS
 from tipforge.ml.trees.ensemble import TreeEnsemble
 from tipforge.ml.trees.nodes import LEAF, NODE_SCHEMA, left_child_ids, new_nodes, node_table
-from tipforge.ml.trees.residuals import FOLDS, Residuals, Router, Survey
+from tipforge.ml.trees.residuals import FOLDS, Residuals, Router, Sweep
 from tipforge.ml.trees.splitting import Cells, best_first, split_nodes
 
 LOSSES = ("squared_error", "absolute_error")
@@ -101,13 +101,13 @@ class GradientBoosting:
             if number < self.max_iter and len(growing) < self.trees_at_once:
                 growing.append(_Tree(new_nodes([number], 1, depth=0), np.zeros(1), np.arange(1)))
             complete = None if len(growing[0].open_leaves) else growing.pop(0)
-            survey = Survey(
+            sweep = Sweep(
                 complete and self._router(complete, complete.leaves),
                 [self._router(tree, tree.open_leaves) for tree in growing],
                 self.random_state,
                 gradient_size,
             )
-            leaf_sums, *histograms = residuals.surveyed(survey)
+            leaf_sums, *histograms = residuals.swept(sweep)
             growing = [
                 self._deepened(tree, histogram, widths) if len(tree.open_leaves) else tree
                 for tree, histogram in zip(growing, histograms, strict=True)

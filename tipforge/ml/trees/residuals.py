@@ -51,7 +51,7 @@ class Router(NamedTuple):
         return slots.take(reached)
 
 
-class Survey(NamedTuple):
+class Sweep(NamedTuple):
     """What one pass finds out. All its results are row counts stacked on sums.
 
     A ``complete`` tree gets its residuals by whether the row was left out, by leaf and by bucket.
@@ -112,15 +112,15 @@ class Residuals:
         self._checkpoint: DataFrame | None = None
         self._carries = 0
 
-    def surveyed(self, survey: Survey) -> list[np.ndarray]:
+    def swept(self, sweep: Sweep) -> list[np.ndarray]:
         """One pass over all rows."""
         widths, pending = self._binned.grid.widths, tuple(self._pending)
 
         def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
             current = (_without(pending, block) for block in blocks([batch], len(widths)))
-            return functools.reduce(_added, (survey.of(block, widths) for block in current))
+            return functools.reduce(_added, (sweep.of(block, widths) for block in current))
 
-        size, partitions = survey.size(widths), self._binned.partitions
+        size, partitions = sweep.size(widths), self._binned.partitions
         sums = reduce_batches(self._frame, summarise, _added, size, partitions)
         self._uncache(keep=1)
         return sums
