@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipforge.cluster.scratch import discard, materialize
-from tipforge.llm.rows import addressed, carried, column, unpacked
+from tipforge.llm.rows import carried, column, is_parquet_table, unpacked
 from tipforge.llm.texts import as_lists, offsets_of
 from tipforge.llm.units import UnitValues, count_units, sum_over_units
 
@@ -53,10 +53,14 @@ def score_texts(
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}.")
-    table, _ = addressed(documents)
-    unigrams, train_tokens = _unigram_model(table, column(text), is_training)
-    context_tree = _context_tree_model(table, column(text), is_training, depth)
-    sums = sum_over_units(table, column(text), [carried(carry)], [unigrams, context_tree])
+    table = documents.select(
+        carried(carry), column(text).alias("text"), is_training.alias("is_training")
+    )
+    if not is_parquet_table(documents):
+        table = materialize(table)
+    unigrams, train_tokens = _unigram_model(table)
+    context_tree = _context_tree_model(table, depth)
+    sums = sum_over_units(table, table.text, [table.carried], [unigrams, context_tree])
     scores = sums.withColumns(
         {
             "bits_per_byte": F.col("code_bits") / F.col("n_bytes"),
@@ -66,8 +70,8 @@ def score_texts(
     return unpacked(scores, [*context_tree.names, "bits_per_byte", *unigrams.names, "train_tokens"])
 
 
-def _unigram_model(table: DataFrame, text: Column, is_training: Column) -> tuple[UnitValues, int]:
-    counts = materialize(count_units(table, text, _tokens, "string", is_training))
+def _unigram_model(table: DataFrame) -> tuple[UnitValues, int]:
+    counts = materialize(count_units(table, table.text, _tokens, "string", table.is_training))
     seen = F.col("marked_count")
     total, distinct = counts.agg(F.coalesce(F.sum(seen), F.lit(0)), F.count_if(seen > 0)).first()
     values = counts.select(
@@ -80,16 +84,14 @@ def _unigram_model(table: DataFrame, text: Column, is_training: Column) -> tuple
     return UnitValues(_tokens, values), total
 
 
-def _context_tree_model(
-    table: DataFrame, text: Column, is_training: Column, depth: int
-) -> UnitValues:
+def _context_tree_model(table: DataFrame, depth: int) -> UnitValues:
     """The code length of every byte in every context in which the corpus has it.
 
     A ``node`` is a 1, the bits of the byte so far, and the context from its latest byte to its
     oldest. Dropping its last eight bits gives its parent, so no key has more than 256 partners.
     """
     split = partial(_byte_grams, depth=depth)
-    grams = materialize(count_units(table, text, split, "long", is_training))
+    grams = materialize(count_units(table, table.text, split, "long", table.is_training))
     context_bits = 8 * depth
     decisions = grams.select("*", F.explode(F.lit(list(range(8)))).alias("place")).selectExpr(
         "unit",

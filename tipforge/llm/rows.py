@@ -36,7 +36,7 @@ def addressed(frame: DataFrame) -> tuple[DataFrame, Column]:
     Unlike an id, an address is unique and never null, and unlike a generated number it is the same
     in every scan and retry. A frame that already is a Parquet table is not copied.
     """
-    table = frame if _is_parquet_table(frame) else materialize(frame)
+    table = frame if is_parquet_table(frame) else materialize(frame)
     place = table.metadataColumn("_metadata")
     address = F.struct(F.xxhash64(place.file_path).alias("file"), place.row_index.alias("row"))
     return table, address.alias("address")
@@ -53,7 +53,7 @@ def without_rows(table: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(addresses, "address", "left_anti").select("carried.*")
 
 
-def _is_parquet_table(frame: DataFrame) -> bool:
+def is_parquet_table(frame: DataFrame) -> bool:
     """Whether the frame is a bare scan that reads each of its Parquet files once."""
     plan = frame._jdf.queryExecution().analyzed()
     return (
