@@ -76,16 +76,22 @@ def judge_documents(
     judged by the rules alone and have no rate. Repeated rows each count for their host and get the
     same result. A value exactly on a limit passes. An empty table gives no rows.
     """
+    measured = _measured(documents, rules, host, text, carry)
     verdicts = ("failed_rules", "host_failure_rate", "host_rejected", "kept")
-    return unpacked(_judged(documents, rules, host, text, carry), [*MEASURES, *verdicts])
+    return unpacked(_judged(measured, host_verdicts(measured, rules)), [*MEASURES, *verdicts])
 
 
 def drop_low_quality(
     documents: DataFrame, rules: Rules = Rules(), host: str = "source", text: str = "text"
 ) -> DataFrame:
-    """The documents that ``judge_documents`` keeps, with all their columns."""
-    judged = _judged(documents, rules, host, text, documents.columns)
-    return judged.where("kept").select("carried.*")
+    """The documents that ``judge_documents`` keeps, with all their columns.
+
+    They are stored once beside their measures, and shuffled only if very many hosts are rejected.
+    """
+    measured = _measured(documents, rules, host, text, documents.columns)
+    # The row of the null host stays for its count, by which a shuffle spreads those documents.
+    hosts = host_verdicts(measured, rules).where("host_rejected OR host IS NULL")
+    return _judged(measured, hosts).where("kept").select("carried.*")
 
 
 def host_verdicts(outcomes: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -129,16 +135,18 @@ def text_measures(text: Column) -> Column:
     return per_text(_measure, f"struct<{fields}>", text)
 
 
-def _judged(documents: DataFrame, rules: Rules, host: str, text: str, carry) -> DataFrame:
+def _measured(documents: DataFrame, rules: Rules, host: str, text: str, carry) -> DataFrame:
     measures = text_measures(column(text)).alias("measures")
     broken = (F.when(fails, name) for name, fails in rules.failures().items())
-    measured = materialize(
+    return materialize(
         documents.select(carried(carry), column(host).alias("host"), measures)
         .select("carried", "host", "measures.*", F.monotonically_increasing_id().alias("row"))
         .withColumn("failed_rules", F.array_compact(F.array(*broken)))
         .withColumn("failed", F.size("failed_rules") > 0)
     )
-    hosts = host_verdicts(measured, rules)
+
+
+def _judged(measured: DataFrame, hosts: DataFrame) -> DataFrame:
     judged = attach(measured, hosts, "host", weight="host_documents", spread="row", how="left")
     return judged.fillna({"host_rejected": False}).withColumn(
         "kept", ~F.col("failed") & ~F.col("host_rejected")
