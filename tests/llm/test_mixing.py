@@ -35,7 +35,8 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_cousins(spark):
     assert {row.path[2]: row.budget for row in plan} == expected
 
 
-def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, nothing_is_small):
+def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("tipforge.llm.mixing._SORTED_BITS", 1)
     leaves = [("en", "hot")] * 400 + [("en", "b"), ("de", "c"), ("de", None), (None, "d")] * 50
     texts = [prose(n, 1 + n % 23) for n in range(len(leaves))]
     table = documents(spark, texts, None, *zip(*leaves, strict=True))

@@ -19,9 +19,10 @@ from tipforge.llm.joins import attach
 from tipforge.llm.rows import carried, column, unpacked
 from tipforge.llm.texts import WORD_PATTERN
 
-# The end of a leaf's prefix is narrowed down by the leading 12 bits of the documents' ranks and
-# then by all 64, so no task sorts more than a 4096th of a leaf.
-_RANK_SHIFTS = (52, 0)
+# The end of a leaf's prefix is narrowed down by this many more leading bits of the documents' ranks
+# in each pass, until about 2 ** _SORTED_BITS documents of the largest leaf are left to sort.
+_BITS_PER_PASS = 7
+_SORTED_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -157,25 +158,29 @@ def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
 def _prefix_ends(sizes: DataFrame, budgets: DataFrame, rank: Column) -> DataFrame:
     """Each funded leaf's ``last_epoch``, and the ``last_rank`` that is read in it."""
     leaf = ["path", "documents", "last_epoch"]
-    ends = budgets.where("budget > 0").selectExpr(
-        "path",
-        "documents",
-        "int((budget - 1) div supply) AS last_epoch",
-        "(budget - 1) % supply + 1 AS wanted",
+    ends = materialize(
+        budgets.where("budget > 0").selectExpr(
+            "path",
+            "documents",
+            "int((budget - 1) div supply) AS last_epoch",
+            "(budget - 1) % supply + 1 AS wanted",
+        )
     )
+    largest = ends.agg(F.max("documents")).first()[0] or 0
+    known_bits = range(0, largest.bit_length() - _SORTED_BITS, _BITS_PER_PASS)
     still_open = F.lit(True)
-    for shift in _RANK_SHIFTS:
+    for shift in [*(64 - known - _BITS_PER_PASS for known in known_bits), 0]:
         ranges = (
-            attach(sizes, materialize(ends), "path", weight="documents", spread="identity")
+            attach(sizes, ends, "path", weight="documents", spread="identity")
             .where(still_open)
             .groupBy(*leaf, "wanted", F.shiftright(rank, shift).alias("range"))
             .agg(F.sum("n_tokens").alias("tokens"))
         )
         before = F.sum("tokens").over(Window.partitionBy("path").orderBy("range")) - F.col("tokens")
-        ends = (
+        ends = materialize(
             ranges.withColumn("wanted", F.col("wanted") - before)
             .where("wanted BETWEEN 1 AND tokens")
             .select(*leaf, "wanted", F.col("range").alias("last_rank"))
         )
         still_open = F.shiftright(rank, shift) == F.col("last_rank")
-    return materialize(ends)
+    return ends
