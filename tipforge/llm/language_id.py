@@ -14,12 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipforge.cluster.bounded import collect_bounded, small_frame
 from tipforge.cluster.scratch import discard, materialize
-from tipforge.cluster.tasks import reduce_batches, spread_evenly
+from tipforge.cluster.tasks import reduce_batches
 from tipforge.llm.rows import column
 from tipforge.llm.texts import BLOCK_ROWS, blocks, per_text, readable
 from tipforge.llm.words import CHAIN_FACTOR, folded_characters
@@ -32,6 +32,7 @@ _ROW_BITS = np.uint64((BLOCK_ROWS - 1).bit_length())
 _ROW_MASK = (np.uint64(1) << _ROW_BITS) - np.uint64(1)
 
 _GRAMS_PER_PRODUCT = 4096
+_TRAINING_TEXTS_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -164,11 +165,14 @@ class LanguageClassifier:
         landmarks = Landmarks.of(texts.to_pylist(), settings.longest_gram)
 
         shared = labelled.sparkSession.sparkContext.broadcast(landmarks)
+        sample_size = sum(min(size, settings.texts_per_language) for _, size in sizes)
+        tasks = math.ceil(sample_size / _TRAINING_TEXTS_PER_TASK)
         sums = reduce_batches(
-            spread_evenly(_first_draws(drawn, settings.texts_per_language)),
+            _first_draws(drawn, settings.texts_per_language).repartition(tasks),
             lambda batch: _normal_equations(batch, shared.value, len(sizes)),
             np.add,
             summary_bytes=8 * len(texts) * (len(texts) + len(sizes)),
+            partitions=tasks,
         )
         shared.destroy()
         discard(drawn)
@@ -235,18 +239,12 @@ def _first_draws(drawn: DataFrame, count: int) -> DataFrame:
 
 
 def _landmark_texts(drawn: DataFrame, per_language: int, settings: KernelSettings) -> pa.Array:
-    candidates = drawn.select(
-        "language",
-        "draw",
-        (F.length("text") > settings.landmark_chars).alias("is_long"),
-        F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{settings.landmark_chars - 1}}}")).alias(
-            "text"
-        ),
-    )
-    place = F.row_number().over(Window.partitionBy("language").orderBy("is_long", "draw"))
-    chosen = candidates.withColumn("place", place).where(F.col("place") <= per_language).toArrow()
-    order = [("language", "ascending"), ("place", "ascending")]
-    return chosen.sort_by(order)["text"].combine_chunks()
+    """Longer texts queue behind all others, and are cut from their first letter on."""
+    is_long = F.length("text") > settings.landmark_chars
+    queued = drawn.withColumn("draw", F.col("draw") + is_long.cast("int"))
+    start = F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{settings.landmark_chars - 1}}}"))
+    texts = _first_draws(queued, per_language).select("draw", start.alias("text")).toArrow()
+    return texts.sort_by("draw")["text"].combine_chunks()
 
 
 def _normal_equations(batch: pa.RecordBatch, landmarks: Landmarks, languages: int) -> np.ndarray:
