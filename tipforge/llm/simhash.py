@@ -99,7 +99,9 @@ def close_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataF
     """
     ship_package(fingerprints.sparkSession)
     parts = settings.max_distance + 1
-    members = _split(fingerprints.withColumns({"cell": F.lit(0), "parts": _parts("-1L", parts)}))
+    masks = [sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)]
+    all_bits = F.lit(np.array(masks, np.uint64).view(np.int64))
+    members = _split(fingerprints.withColumns({"cell": F.lit(0), "parts": all_bits}))
     settled = []
     while not (crowded := _crowded_cells(members, settings.cell_rows, parts)).isEmpty():
         marked = attach(members, crowded, "cell", weight="size", spread="fingerprint", how="left")
@@ -153,12 +155,12 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(leads > 0).view("<i8")
 
 
-def _parts(bits: str, count: int) -> Column:
-    """``count`` masks among which the set bits of a long are dealt in turn."""
+def _varying_parts(count: int) -> Column:
+    """``count`` masks among which the set bits of ``varying`` are dealt in turn."""
     return F.expr(
         f"""transform(sequence(0, {count - 1}), part -> aggregate(
             filter(
-                filter(sequence(0, 63), bit -> bit_get({bits}, bit) = 1),
+                filter(sequence(0, 63), bit -> bit_get(varying, bit) = 1),
                 (bit, turn) -> turn % {count} = part),
             0L, (mask, bit) -> mask | shiftleft(1L, bit)))"""
     )
@@ -178,7 +180,7 @@ def _crowded_cells(members: DataFrame, cell_rows: int, parts: int) -> DataFrame:
         F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
     )
     crowded = cells.where(F.col("size") > cell_rows)
-    return materialize(crowded.select("cell", "size", _parts("varying", parts).alias("parts")))
+    return materialize(crowded.select("cell", "size", _varying_parts(parts).alias("parts")))
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
