@@ -31,7 +31,7 @@ _HELD_NODES = Budget(BROADCAST_NODES)
 
 _LINKS = ("tree_no", "node_id", "node_depth", "feature_no", "threshold", "left_id", "right_id")
 _LOADED = (*_LINKS, "node_value", "n_rows")
-_SHAP_ROWS = 4_096
+_SHAP_ROWS = 16_384
 
 
 class _LoadedTrees(NamedTuple):

@@ -1,62 +1,80 @@
 """Exact path-dependent Shapley values of trees (Lundberg et al. 2020), for many rows at once.
 
-If each feature is known with probability t, a path is followed with a probability that is a
-product of one linear factor per feature on it. A feature's Shapley value is the integral over t of
-what knowing it adds (Owen 1972). That integrand is a polynomial of a degree below the tree's
-depth, so a few Gauss-Legendre points integrate it exactly, in one visit to each node.
+If each feature is known with probability t, a leaf is reached with a probability that is a product
+of one linear factor per feature on its path. A feature's Shapley value is the integral over t of
+what knowing it adds (Owen 1972). That integrand is a polynomial of a degree below the number of
+those features, so a few Gauss-Legendre points integrate it exactly.
+
+Rows that give the same answers to a path's tests are of one kind, and get the same from its leaf.
+So the integrals are worked out once per kind, and a row only looks its own up.
 """
 
+import functools
+from typing import NamedTuple
+
 import numpy as np
 
 from tipforge.ml.trees.nodes import LinkedTrees
 
+# Up to this many kinds, integrating them all is cheaper than finding out which of them occur.
+_FEW_KINDS = 256
+
+
+class _Path(NamedTuple):
+    """The ``features`` that are tested on the way to a node.
+
+    Each has the share of training rows that its tests let through, and whether a kind passes them.
+    """
+
+    features: list[int]
+    shares: np.ndarray
+    passes: np.ndarray
+
+    def step(self, feature: int, share: float, parents: np.ndarray, goes: np.ndarray) -> "_Path":
+        """The path after one more test, whose kinds are parts of the ``parents`` among its own."""
+        features, shares, passes = self.features, self.shares.copy(), self.passes.take(parents, 1)
+        if feature not in features:
+            passes = np.concatenate([passes, goes[None]])
+            return _Path([*features, feature], np.append(shares, share), passes)
+        shares[features.index(feature)] *= share
+        passes[features.index(feature)] &= goes
+        return _Path(features, shares, passes)
+
+    def effects(self) -> np.ndarray:
+        """Per feature and kind, the Shapley value of a leaf of value 1 at the end of the path."""
+        known, weights = _quadrature(len(self.features))
+        if_failed = self.shares[:, None] * (1 - known)
+        if_passed = if_failed + known
+        log_lifts = np.log(if_passed / if_failed).T @ self.passes.astype(float)
+        chances = np.exp(np.log(if_failed).sum(axis=0)[:, None] + log_lifts)
+        gained = (weights * (1 - self.shares[:, None]) / if_passed) @ chances
+        return np.where(self.passes, gained, (weights / (known - 1)) @ chances)
+
 
 def shapley_values(
     trees: LinkedTrees, values: np.ndarray, covers: np.ndarray, matrix: np.ndarray
 ) -> np.ndarray:
     """Per row and feature, the contribution to the sum of the trees."""
-    points, weights = np.polynomial.legendre.leggauss(max(1, (max(trees.depths.values()) + 1) // 2))
-    known, weights = (points[:, None] + 1) / 2, weights / 2
     columns = np.ascontiguousarray(matrix.T)
     contributions = np.zeros_like(columns)
-
-    def is_leaf(node: int) -> bool:
-        return trees.children[node, 0] == node
-
-    def visit(node: int, chance: np.ndarray, tested: dict) -> np.ndarray:
-        """An inner node's worth per point and row, given the ``chance`` of getting to it.
-
-        ``tested`` holds, for each feature on the way, the share of training rows that its tests
-        let through, whether each row passes them, and the resulting factor of ``chance``.
-        """
-        left, right = trees.children[node]
-        feature = trees.feature[node]
-        share, passes, factor = tested.get(feature, (1.0, True, None))
-        others = chance if factor is None else chance / factor
-        goes_left = columns[feature] <= trees.threshold[node]
-        # A leaf's worth is linear in t, so leaves are added up before t is put in.
-        level, effect, inner = 0.0, 0.0, []
-        for child, goes in ((left, goes_left), (right, ~goes_left)):
-            child_share, child_passes = share * covers[child] / covers[node], passes & goes
-            lift = child_passes - child_share
-            if is_leaf(child):
-                level, effect = level + child_share * values[child], effect + lift * values[child]
+    is_leaf = trees.children[:, 0] == np.arange(len(values))
+    start = _Path([], np.ones(0), np.ones((0, 1), bool)), np.zeros(len(matrix), np.intp)
+    pending = [(root, *start) for root in trees.roots.values() if not is_leaf[root]]
+    while pending:
+        node, path, kinds = pending.pop()
+        feature = int(trees.feature[node])
+        goes_right = columns[feature] > trees.threshold[node]
+        kinds, parents, sides = _split_kinds(kinds, path.passes.shape[1], goes_right)
+        tables = []
+        for side, child in enumerate(trees.children[node].tolist()):
+            below = path.step(feature, covers[child] / covers[node], parents, sides == side)
+            if is_leaf[child]:
+                tables.append(values[child] * below.effects())
             else:
-                inner.append((child, lift, (child_share, child_passes, child_share + known * lift)))
-        worth = level + known * effect
-        for child, lift, test in inner:
-            below = visit(child, others * test[2], {**tested, feature: test})
-            worth, effect = test[2] * below + worth, lift * below + effect
-        if factor is not None:
-            worth /= factor
-            effect = effect - (passes - share) * worth
-        added = weights @ others * effect if effect.ndim == 1 else weights @ (others * effect)
-        contributions[feature] += added
-        return worth
-
-    for root in trees.roots.values():
-        if not is_leaf(root):
-            visit(root, np.ones((len(known), len(matrix))), {})
+                pending.append((child, below, kinds))
+        if tables:
+            for tested, effects in zip(below.features, sum(tables), strict=True):
+                contributions[tested] += effects.take(kinds, mode="clip")
     return contributions.T
 
 
@@ -69,3 +87,21 @@ def expected_value(trees: LinkedTrees, values: np.ndarray, covers: np.ndarray) -
             nodes = np.unique(trees.children[nodes])
         total += np.average(values[nodes], weights=covers[nodes])
     return float(total)
+
+
+def _split_kinds(
+    kinds: np.ndarray, count: int, goes_right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's kind after one more test, and each new kind's old kind and side."""
+    kinds, codes = 2 * kinds + goes_right, np.arange(2 * count)
+    if len(codes) > _FEW_KINDS:
+        occurs = np.bincount(kinds) > 0
+        kinds, codes = (np.cumsum(occurs) - 1).take(kinds), np.flatnonzero(occurs)
+    return kinds, codes >> 1, codes & 1
+
+
+@functools.cache
+def _quadrature(terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights that integrate a polynomial of so many terms from 0 to 1 exactly."""
+    points, weights = np.polynomial.legendre.leggauss((terms + 1) // 2)
+    return (points + 1) / 2, weights / 2
