@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tipforge.cluster import joins
 from tipforge.sources.workspace import Workspace
 
 
@@ -66,3 +67,9 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, no_automatic_broadcast, many_partitions):
+    """Lookups are shuffled and salted over many partitions, as those of large tables are."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

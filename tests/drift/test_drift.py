@@ -1,15 +1,18 @@
 import datetime
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
+from numpy.testing import assert_allclose
 
 from tests import brute_force
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.made_up import at
 from tipforge.cluster.bounded import small_frame
-from tipforge.drift.cells import Bins, fit_bins
+from tipforge.drift.cells import BASELINE, CURRENT, Bins, fit_bins
+from tipforge.drift.cumulative import cumulative_distances
 from tipforge.drift.distances import CELL_METHODS
 from tipforge.drift.monitor import CONTINUOUS_METHODS, Comparison, DriftSettings, Inputs
 from tipforge.ml.encoder import Preprocessor
@@ -71,6 +74,19 @@ def test_every_method_matches_its_definition(spark, many_partitions):
         )
 
 
+def test_a_value_that_all_chunks_share_is_spread_over_tasks(spark, nothing_is_small):
+    random = np.random.default_rng(3)
+    before = np.append(random.normal(0, 2, 20), np.zeros(10))
+    chunks = np.column_stack([np.zeros(200), random.normal(1, 1, 200)])
+    rows = [(BASELINE, 0, value) for value in before]
+    rows += [(CURRENT, n, value) for n, chunk in enumerate(chunks) for value in chunk]
+    chunked = small_frame(spark, rows, "period string, chunk long, x double")
+    found = cumulative_distances(chunked, ["x"], [CURRENT])
+    assert re.search(r"hashpartitioning\(.*point.*salt", plan_of(found))
+    expected = [(n, *brute_force.cumulative_gaps(before, chunk)) for n, chunk in enumerate(chunks)]
+    assert_allclose(rows_of(found, "chunk", "kolmogorov_smirnov", "wasserstein"), expected)
+
+
 def test_an_empty_baseline_gives_no_values_and_no_alerts(spark):
     sides = _side(spark, "2024-01-01", [], []), _side(spark, "2026-01-01", [1.0], "a")
     report = Comparison(*sides, INPUTS, DriftSettings(**ALL_METHODS)).report()

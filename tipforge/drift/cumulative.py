@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipforge.cluster.joins import attach
 from tipforge.cluster.scratch import materialize
 from tipforge.drift.cells import BASELINE, CHUNK, CURRENT
 from tipforge.functions.sql_text import literal, literals
@@ -29,7 +30,7 @@ def cumulative_distances(
     counts = materialize(value_counts(chunked, columns, CHUNK).where("value IS NOT NULL"))
     # The whole baseline has no period, and a count of 0 at values that only later chunks have.
     whole = counts.groupBy("column_name", "value").agg(
-        F.expr(f"sum(if({_IS_BASELINE}, rows, 0)) AS rows")
+        F.expr(f"sum(if({_IS_BASELINE}, rows, 0)) AS rows"), F.count("*").alias("chunks")
     )
     measured = counts.where(f"period IN ({literals(periods)})")
     running = with_running_totals(union_by_name([measured, whole]), ["rows"], "value", _GROUP)
@@ -37,17 +38,16 @@ def cumulative_distances(
         running.where("rows_total > 0").selectExpr(
             *_GROUP,
             "value",
+            "chunks",
             "(rows_so_far - rows) / rows_total AS below",
             "rows_so_far / rows_total AS up_to",
         )
     )
     baseline = shares.where("period IS NULL").selectExpr(
-        "column_name", "value", "below AS base_below", "up_to AS base_up_to"
+        "column_name", "value", "chunks", "below AS base_below", "up_to AS base_up_to"
     )
-    steps = (
-        shares.where("period IS NOT NULL")
-        .join(baseline, ["column_name", "value"])
-        .selectExpr("*", "greatest(below, least(base_up_to, up_to)) AS crossing")
+    steps = _beside_baseline(shares.where("period IS NOT NULL"), baseline).selectExpr(
+        "*", "greatest(below, least(base_up_to, up_to)) AS crossing"
     )
     gaps = steps.groupBy(_GROUP).agg(
         F.expr("max(greatest(abs(base_up_to - up_to), abs(base_below - below))) AS widest"),
@@ -58,6 +58,14 @@ def cumulative_distances(
     )
 
 
+def _beside_baseline(shares: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add the baseline's shares at each value. One that very many chunks have is spread out."""
+    point = "struct(column_name, value) AS point"
+    own = shares.selectExpr("* EXCEPT (chunks)", point)
+    usual = baseline.selectExpr(point, "chunks", "base_below", "base_up_to")
+    return attach(own, usual, "point", weight="chunks", spread="chunk").drop("point", "chunks")
+
+
 def _baseline_areas(steps: DataFrame, baseline: DataFrame) -> DataFrame:
     """The baseline's part of the area between the two quantile functions.
 
