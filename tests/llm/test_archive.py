@@ -2,6 +2,7 @@ import datetime
 import gzip
 import hashlib
 import uuid
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -89,6 +90,32 @@ def test_records_survive_a_trip_through_warc_files(spark, archive, tmp_path, com
     )
 
 
+def test_each_exported_record_can_be_unpacked_on_its_own(spark, tmp_path):
+    blocks = [bytes(range(256)), b"", b"long" * (5 << 20), b"twice", b"twice"]
+    records = [_record("resource", block) for block in blocks]
+    table = small_frame(spark, zip([None, b"", *records]), "record binary").coalesce(1)
+    write_warc_files(table, str(tmp_path / "files"))
+    (file,) = (tmp_path / "files").glob("*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert members == [*records[:3], b"", *records[3:]]
+    assert read_warc_files(spark, str(file)).count() == len(records)
+
+
+def test_an_export_of_nothing_is_readable_and_not_overwritten(spark, tmp_path):
+    nothing, path = small_frame(spark, [], "record binary"), str(tmp_path / "files")
+    write_warc_files(nothing, path)
+    assert read_warc_files(spark, path).isEmpty()
+    with pytest.raises(PySparkException, match="already exists"):
+        write_warc_files(nothing, path)
+    with pytest.raises(ValueError, match="compression must be"):
+        write_warc_files(nothing, str(tmp_path / "other"), compression="lz4")
+
+
 def test_another_writer_s_file_is_rebuilt_byte_for_byte(spark, tmp_path):
     http, image = "Content-Type: application/http;msgtype=response", bytes(range(256))
     records = [

@@ -13,10 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipforge.cluster.files import list_folder, rename
 from tipforge.cluster.tasks import ship_package
+from tipforge.llm.texts import prepare_workers
 
 RECORD_END = "\r\n\r\n"
 
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
+_GZIP_LEVEL = 6
+
 # What a reading task gathers before it hands records on.
 _BATCH_BYTES = 8 << 20
 
@@ -48,13 +53,27 @@ def write_warc_files(
 ) -> None:
     """Write the column ``record`` as WARC files in a new folder, on any file system.
 
-    Spark's text writer passes bytes through unchanged and commits each task's files only once.
-    It names them ``*.txt.gz``, and compresses each as a whole rather than record by record.
+    With ``gzip`` they are named ``*.warc.gz`` and each record is a gzip member of its own, so that
+    an index can point into a file. With ``none`` they are ``*.warc``. Null and empty values are no
+    records and are left out, repeated ones are each written, and no records give an empty file.
     """
-    unended = F.expr(f"substring(record, 1, octet_length(record) - {len(RECORD_END)})")
-    lines = records.select(unended.cast("string"))
+    if compression not in _SUFFIXES:
+        raise ValueError(f"compression must be one of {list(_SUFFIXES)}.")
+    spark = records.sparkSession
+    stored, ending = F.col("record"), RECORD_END
+    if compression == "gzip":
+        prepare_workers(spark)
+        stored, ending = F.arrow_udf(_gzip_members, "binary")(stored), "\0"
+
+    # Spark's text writer passes bytes through unchanged and commits each task's files only once.
+    # It insists on ending every row, so it is given the rows without the ending that they all have.
+    rows = records.where(F.octet_length("record") > 0).select(stored.alias("bytes"))
+    lines = rows.selectExpr(f"string(substring(bytes, 1, octet_length(bytes) - {len(ending)}))")
     writer = lines.write.option("maxRecordsPerFile", records_per_file)
-    writer.text(path, compression=compression, lineSep=RECORD_END)
+    writer.text(path, compression="none", lineSep=ending)
+    for name, _ in list_folder(spark, path):
+        stem = name.removesuffix(".txt")
+        rename(spark, f"{path}/{name}", f"{path}/{stem}{_SUFFIXES[compression]}")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +107,16 @@ def _one_line(value: Column) -> Column:
     return F.replace(text, F.lit("\n"), F.lit("%0A"))
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record compressed, ending in a zero byte.
+
+    A member ends in the highest byte of its size. From 16 MB on, an empty one has to follow it.
+    """
+    members = (gzip.compress(record.as_py(), _GZIP_LEVEL, mtime=0) for record in records)
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([member + empty if member[-1] else member for member in members], pa.binary())
+
+
 def _records(content: bytes, file: str) -> Iterator[tuple[bytes, bytes]]:
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
