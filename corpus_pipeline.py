@@ -6,8 +6,12 @@ repeats more than a part of one stage. Every stage passes all columns on, whatev
 gives no rows for no rows. The operators say what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tipforge.cluster.files import qualified
 from tipforge.cluster.scratch import scratch_folder, temporary_tables
 from tipforge.llm import recipe
 from tipforge.llm.decontamination import drop_contaminated
@@ -15,6 +19,7 @@ from tipforge.llm.quality_rules import drop_low_quality
 from tipforge.llm.sharding import shuffle_into_shards
 from tipforge.llm.simhash import SimHash, drop_near_duplicates
 from tipforge.sources.tables import read_table
+from tipforge.sources.workspace import Workspace
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +57,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's ``documents`` after all stages. Each stage's working tables are then freed."""
-    docs = read_table(spark, sf_dir, "documents")
-    folder = scratch_folder(spark, "corpus")
+    """The folder's ``documents`` after all stages, in tables that last as long as the process."""
+    return run_stages(Workspace(spark, scratch_folder(spark, "corpus")), sf_dir)
+
+
+def run_stages(workspace: Workspace, sf_dir: str, resume: bool = False) -> DataFrame:
+    """Store each stage's result under its name, free its working tables, and return the last.
+
+    With ``resume``, a stage is skipped if it was finished from the same input: the same data folder
+    for the first, and the very version that its predecessor now has for any other. Changes to the
+    files of that folder or to the recipe are not noticed.
+    """
+    spark = workspace.spark
+    docs, origin = read_table(spark, sf_dir, "documents"), qualified(spark, sf_dir)
     for name, stage in STAGES:
-        with temporary_tables(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not resume or workspace.notes(name).get("origin") != origin:
+            with temporary_tables(spark):
+                workspace.write_table(name, stage(spark, docs, sf_dir), origin=origin)
+        docs, origin = workspace.table(name), qualified(spark, workspace.path(name))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--workspace", required=True, help="folder that holds all outputs")
+    parser.add_argument("--resume", action="store_true", help="reuse the stages that finished")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    workspace = Workspace(spark, options.workspace)
+    run_stages(workspace, options.data_dir, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {workspace.row_count(name):,} rows in {workspace.path(name)}/parquet")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tipforge.cluster.bounded import small_frame
 from tipforge.cluster.scratch import materialize
+from tipforge.sources.workspace import Workspace
 
 ITEM, ORIGINAL = prose(100, 30), prose(101, 5_000)
 CLEAN = {None: prose(0, 60), 1: prose(1, 150_000), **{n: prose(n, 100) for n in range(2, 30)}}
@@ -61,6 +62,34 @@ def test_a_run_ends_in_even_shards_of_clean_documents(spark, data_dir):
     assert len(sizes) == 8 and sizes[-1] - sizes[0] <= 1
 
 
+def test_a_stopped_run_goes_on_from_its_finished_stages(spark, data_dir, tmp_path, monkeypatch):
+    def stopping(*_):
+        raise RuntimeError("This stop is made up for the test.")
+
+    def paths() -> list[str]:
+        return [workspace.path(name) for name, _ in corpus_pipeline.STAGES]
+
+    first, *_, last = corpus_pipeline.STAGES
+    workspace = Workspace(spark, tmp_path)
+    options = ["--data-dir", data_dir, "--workspace", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, last])
+    corpus_pipeline.main(options)
+    earlier = paths()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stopping)])
+    with pytest.raises(RuntimeError, match="This stop"):
+        corpus_pipeline.main(options)
+    stopped = paths()
+    assert stopped[0] != earlier[0] and stopped[1] == earlier[1]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, last])
+    corpus_pipeline.main([*options, "--resume"])
+    assert paths()[0] == stopped[0] and paths()[1] != earlier[1]
+    kept = [None, 1, 2, *range(2, 30), *COPIES, *LEAKS]
+    assert rows_of(workspace.table("sharding"), "doc_id") == kept
+    assert workspace.row_count("sharding") == len(kept)
+
+
 def test_every_stage_passes_an_empty_table_on(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, documents(spark, []), data_dir)
