@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster import files
 from tipforge.cluster.bounded import small_frame
+from tipforge.cluster.joins import attach, shuffle_partitions
 from tipforge.cluster.scratch import discard, materialize
-from tipforge.llm.joins import attach, shuffle_partitions
 from tipforge.llm.rows import addressed, carried, column, unpacked
 from tipforge.llm.warc import RECORD_END, header_field, record_head
 

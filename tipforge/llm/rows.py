@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipforge.cluster.joins import broadcast_if_measured_small
 from tipforge.cluster.scratch import materialize
 from tipforge.functions.sql_text import quoted
-from tipforge.llm.joins import broadcast_if_measured_small
 
 
 def column(name: str) -> Column:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipforge.cluster.joins import shuffle_partitions
 from tipforge.cluster.tasks import ship_package
-from tipforge.llm.joins import shuffle_partitions
 from tipforge.llm.rows import addressed, carried, unpacked
 from tipforge.llm.texts import offsets_of, owners_of
 
@@ -113,7 +113,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder per shard. Its Parquet files, by name, hold its rows in slot order."""
+    """Write the result of ``shuffle_into_shards`` as a new folder per shard.
+
+    Its Parquet files, by name, hold its rows in slot order, as long as the result is passed as it
+    was returned. Reading a stored copy back does not keep the order of its partitions.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
