@@ -136,6 +136,27 @@ def test_randomly_damaged_requests(spark):
     _assert_parsed_like_python(spark, bodies)
 
 
+def test_deep_nesting_is_ignored_under_unknown_keys_and_invalid_under_known_ones(spark):
+    # Hostile bodies, made up for the test.
+    known = '"Zone": 9007199254740993.0, "fare": 1e-9, "town": "12"'
+    refused, expected = ("invalid", None, None, None), {}
+    for depth in (900, 1_100, 200_000):
+        for nested in ("[" * depth + "]" * depth, '{"fare":' * depth + "1" + "}" * depth):
+            expected[f'{{"x": {nested}, {known}}}'] = "ok", 9007199254740993, 1e-9, "12"
+            expected[f'{{"x": {nested[:-1]}, {known}}}'] = refused
+            expected[f'{{"x": {nested}, "fare": "1e3"}}'] = refused
+            expected |= {f'{{"{key}": {nested}}}': refused for key in FIELDS}
+    requests = materialize(small_frame(spark, enumerate(expected), "n int, body string"))
+    found = {row[0]: row[1:] for row in rows_of(parse_bodies(requests, FIELDS))}
+    assert found == dict(enumerate(expected.values()))
+
+
+def test_numbers_of_thousands_of_digits_are_judged_by_their_value(spark):
+    numbers = ["74." + "0" * 3_000, "74." + "0" * 3_000 + "1", "9" * 3_000]
+    bodies = [f'{{"{key}":{number}}}' for key in [*FIELDS, "x"] for number in numbers]
+    _assert_parsed_like_python(spark, bodies)
+
+
 def test_a_filter_does_not_repeat_the_main_parse(spark):
     requests = materialize(small_frame(spark, [("{}",)], "body string"))
     plan = plan_of(parse_bodies(requests).where("status = 'ok'"))

@@ -9,6 +9,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Both are 1,000 by default. Skipping a nested value needs no call stack, so any depth is safe.
+# Reading an integer takes quadratic time, so its digits keep a limit.
+_LIMITS = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": "100000"}
 _DECIMAL_TEXT = literal(r"\A-?[0-9]+(\.[0-9]+)?\z")
 _WHOLE_TEXT = literal(r"\A-?[0-9]+(\.0+)?\z")
 _LIKE_OTHER_JSON = literal(r'\A([-0-9"{\[]|true|false)')
@@ -27,11 +30,9 @@ def parse_sealed(document: str, seal: str, keys: Iterable[str]) -> str:
     places only if it is exactly one value. The listed keys' values are kept as text.
     """
     fields = ddl(dict.fromkeys([*keys, "_seal"], "string"))
-    schema = literal(f"parts array<struct<{fields}>>, error string")
     sealed = f"""concat('{{"_seal":"', {quoted(seal)}, '"}}')"""
     text = f"""concat('{{"parts":[', {sealed}, ',', {quoted(document)}, ',', {sealed}, ']}}')"""
-    options = ", ".join(map(literals, _STRICT.items()))
-    return f"from_json({text}, {schema}, map({options}))"
+    return _from_json(text, f"parts array<struct<{fields}>>, error string", **_STRICT)
 
 
 def sealed_object(parsed: str, seal: str) -> str:
@@ -53,13 +54,18 @@ def exact_wholes(document: str, keys: Sequence[str]) -> str:
     if not keys:
         return "NULL"
     in_quotes = f"regexp_replace({quoted(document)}, {_NEXT_NUMBER}, '$1\"$2\"')"
-    sent = f"from_json({in_quotes}, {literal(ddl(dict.fromkeys(keys, 'string')))})"
+    sent = _from_json(in_quotes, ddl(dict.fromkeys(keys, "string")))
     texts = ", ".join(f"{literal(key)}, sent.{quoted(key)}" for key in keys)
     wholes = f"transform_values(map({texts}), (key, text) -> {_whole_value('text')})"
     is_needed = f"{quoted(document)} RLIKE {_MAYBE_ROUNDED}"
     return f"if({is_needed}, transform(array({sent}), sent -> {wholes})[0], NULL)"
 
 
+def _from_json(text: str, schema: str, **options: str) -> str:
+    pairs = ", ".join(map(literals, (_LIMITS | options).items()))
+    return f"from_json({text}, {literal(schema)}, map({pairs}))"
+
+
 def _whole_value(text: str) -> str:
     """A number is its digits without their trailing zeros, followed by some count of zeros."""
     whole, fraction, exponent = (f"regexp_extract({text}, {_NUMBER_PARTS}, {n})" for n in (1, 2, 3))
@@ -82,7 +88,7 @@ def typed_value(text: str, kind: str, document: str, key: str, exact: str) -> st
     document parsed again to see whether the value was a string. ``exact`` is the column that
     holds the document's ``exact_wholes``.
     """
-    as_sent = f"from_json({quoted(document)}, {literal(ddl({key: 'variant'}))}).{quoted(key)}"
+    as_sent = f"{_from_json(quoted(document), ddl({key: 'variant'}))}.{quoted(key)}"
     was_string = f"to_json({as_sent}) <=> to_json(CAST({text} AS variant))"
     if kind == "string":
         return f"if(({text} RLIKE {_LIKE_OTHER_JSON}) IS NOT TRUE OR {was_string}, {text}, NULL)"
