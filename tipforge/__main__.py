@@ -30,7 +30,7 @@ def _run_on_spark(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tipforge").setLevel(logging.INFO)
     settings = _settings(options)
-    spark = SparkSession.builder.appName("tipforge").getOrCreate()
+    spark = SparkSession.builder.appName("tipforge").config("spark.ui.enabled", False).getOrCreate()
     workspace = Workspace(spark, options.workspace, settings.keep_versions)
     match options.command:
         case "run":
