@@ -84,8 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--workspace", required=True, help="folder that holds all outputs")
     parser.add_argument("--resume", action="store_true", help="reuse the stages that finished")
     options = parser.parse_args(arguments)
-    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
-    workspace = Workspace(spark, options.workspace)
+    session = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", False)
+    workspace = Workspace(session.getOrCreate(), options.workspace)
     run_stages(workspace, options.data_dir, options.resume)
     for name, _ in STAGES:
         print(f"{name}: {workspace.row_count(name):,} rows in {workspace.path(name)}/parquet")
