@@ -101,17 +101,23 @@ def _budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     leaves = supplies.where(F.array_min("weights") > 0).withColumns(
         {"capacity": F.floor(F.col("supply") * mixture.max_epochs), "budget": F.lit(float(total))}
     )
-    # Before each step, a leaf's budget is that of its ancestor at the depth above.
+    # Before each step, a leaf's budget is what its ancestor at the depth above was offered. An offer
+    # beyond a node's capacity fills all of its children, so only the leaves need to cut it.
     for depth in range(1, len(mixture.levels) + 1):
-        leaves = leaves.withColumn("node", F.slice("path", 1, depth))
-        weight = F.col("weights")[depth - 1].alias("weight")
-        nodes = leaves.groupBy("node", weight, "budget").agg(
+        leaves = leaves.withColumns(
+            {"parent": F.slice("path", 1, depth - 1), "weight": F.col("weights")[depth - 1]}
+        )
+        nodes = leaves.groupBy("parent", F.col("path")[depth - 1], "weight", "budget").agg(
             F.sum("capacity").alias("capacity"), F.count("*").alias("leaves")
         )
-        shares = _shared_among_siblings(nodes.withColumn("parent", F.slice("node", 1, depth - 1)))
-        leaves = attach(leaves.drop("budget"), shares, "node", weight="leaves", spread="path")
-        leaves = leaves.drop("leaves")
-    return leaves.selectExpr("path", "documents", "supply", "bigint(round(budget)) AS budget")
+        leaves = (
+            attach(leaves, _fill_levels(nodes), "parent", weight="leaves", spread="path")
+            .withColumn("budget", F.col("level") * F.col("weight"))
+            .drop("level", "leaves")
+        )
+    return leaves.selectExpr(
+        "path", "documents", "supply", "bigint(round(least(capacity, budget))) AS budget"
+    )
 
 
 def _with_weights(supplies: DataFrame, mixture: Mixture) -> DataFrame:
@@ -130,28 +136,26 @@ def _with_weights(supplies: DataFrame, mixture: Mixture) -> DataFrame:
     return leaves
 
 
-def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with its part of the parent's ``budget``: min(capacity, level * weight).
+def _fill_levels(nodes: DataFrame) -> DataFrame:
+    """Each ``parent`` with the ``level`` at which a child takes min(capacity, level * weight).
 
     Siblings run dry in the order of capacity over weight. Supposing that the first few have gives
     a level for the rest, and the highest of these levels is the one that spends the whole budget.
     Siblings of equal capacity and weight are one step of that order, which keeps it short.
     """
-    steps = nodes.groupBy("parent", "budget", "capacity", "weight").count()
+    steps = nodes.groupBy("parent", "budget", "capacity", "weight").agg(
+        F.count("*").alias("count"), F.sum("leaves").alias("leaves")
+    )
     order = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "weight")
     reverse = Window.partitionBy("parent").orderBy(
         (F.col("capacity") / F.col("weight")).desc(), F.desc("weight")
     )
     capacity, weight = (F.col("count") * F.col(name) for name in ("capacity", "weight"))
     unspent = F.col("budget") - (F.sum(capacity).over(order) - capacity)
-    levels = (
+    return materialize(
         steps.withColumn("level", unspent / F.sum(weight).over(reverse))
         .groupBy("parent")
-        .agg(F.max("level").alias("level"), F.sum("count").alias("children"))
-    )
-    filled = attach(nodes, materialize(levels), "parent", weight="children", spread="node")
-    return materialize(
-        filled.selectExpr("node", "leaves", "least(capacity, level * weight) AS budget")
+        .agg(F.max("level").alias("level"), F.sum("leaves").alias("leaves"))
     )
 
 
