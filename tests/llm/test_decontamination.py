@@ -52,6 +52,30 @@ def test_an_item_that_leaked_into_most_documents_is_still_found(spark, nothing_i
     assert rows_of(found, "doc_id") == list(range(91))
 
 
+@pytest.mark.parametrize("whole_copies", [0, 40])
+@pytest.mark.parametrize("leaks", [1, 33, 1_000])
+def test_partial_leaks_are_found_however_often_they_occur(spark, leaks, whole_copies):
+    quoted = prose(103, 50)
+    passages = [" ".join(quoted.split()[20:33]), edited(ITEM, 4)] * leaks
+    passages += [quoted, ITEM] * whole_copies
+    texts = [_planted(passage, 20, seed) for seed, passage in enumerate(passages, 200)]
+    found = find_leaks(documents(spark, texts), _benchmark(spark, quoted, ITEM))
+    scores = [26, 2 * 30 - 9] * leaks + [100, 80] * whole_copies
+    assert rows_of(found, "doc_id", "item_id", "score") == [
+        (n, n % 2, score) for n, score in enumerate(scores)
+    ]
+
+
+def test_equal_passages_are_each_reported_at_their_own_place(spark, nothing_is_small):
+    """The excerpt is a sure run that has just one distinct n-gram."""
+    excerpt = " ".join(["na"] * 13)
+    texts = ["x " * 128 * (n % 4) + _planted(excerpt, 150) for n in range(60)]
+    found = find_leaks(documents(spark, texts), _benchmark(spark, f"{ITEM} {excerpt}"))
+    assert rows_of(found, "doc_id", "span_start", "span_end") == [
+        (n, text.index(excerpt), text.index(excerpt) + len(excerpt)) for n, text in enumerate(texts)
+    ]
+
+
 def test_short_items_match_only_in_full(spark):
     items = ["red fox", "Who wrote it?", "one two three four five six", *ODD_TEXTS]
     benchmark = _benchmark(spark, *items)

@@ -1,10 +1,12 @@
 """Finding copies of benchmark items in training documents, also when they were edited.
 
-Items are cut into pieces and documents into overlapping passages. A piece's seeds are those of its
-word n-grams that are rare in the corpus. Passages are joined with pieces on seeds, and each pair
-is then scored by Smith-Waterman alignment, which tolerates replaced, added and dropped words.
+Items are cut into pieces and documents into overlapping passages. Every word n-gram of a piece is a
+seed, however common it is, so what is found in a document does not depend on the other documents.
+Distinct passages are joined with pieces on seeds, and each pair is then scored by Smith-Waterman
+alignment, which tolerates replaced, added and dropped words.
 
-The corpus is scanned twice, to count and to seed, but only passages with a seed leave the scan.
+The corpus is scanned twice: to count the seeds, which tells the joins what to salt, and to find
+them. Only passages with enough seeds leave the scan.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipforge.cluster.joins import attach
+from tipforge.cluster.joins import attach, broadcast_if_measured_small
 from tipforge.cluster.scratch import materialize
 from tipforge.cluster.tasks import spread_evenly
 from tipforge.llm.alignment import MATCH, Sequences, align
@@ -36,11 +38,8 @@ _ALIGNMENT = ("score", "matched_words", "span_start", "span_end")
 @dataclass(frozen=True)
 class LeakRules:
     seed_words: int = 3
-    # An n-gram is a seed if the corpus holds it at most ``rare_count`` times, or if it is among
-    # the rarest ``seed_share`` of its piece. So an item keeps its seeds however often it leaked.
-    rare_count: int = 32
-    seed_share: float = 0.75
-    # A passage is aligned with a piece if it holds this many of its seeds, or all of them.
+    # A passage is aligned with a piece if it holds that piece's seeds in this many places, or in
+    # as many as the piece has seeds.
     min_seeds: int = 2
     # An alignment is a leak if it scores ``min_similarity`` of a whole copy of the piece. It must
     # also be worth a run of ``min_run`` copied words, and one of ``sure_run`` is always enough.
@@ -94,38 +93,48 @@ def _leaks(
     table, address = addressed(documents)
     pieces = _pieces(benchmark, rules.seed_words)
     seeds = _seeds(pieces, table, text, rules)
-    passages = _seeded_passages(column(text), _shared_filter(seeds), rules.seed_words)
+    fewest = seeds.agg(F.min("seeds_needed")).first()[0] or rules.min_seeds
+    passages = _seeded_passages(column(text), _shared_filter(seeds), rules.seed_words, fewest)
     passages = materialize(
         table.select(address, column(id).alias("id"), F.inline(passages)).withColumn(
-            "passage", F.monotonically_increasing_id()
+            "passage", F.unhex(F.sha2("text", 256))
         )
     )
 
-    hits = passages.select("passage", F.explode("grams").alias("gram"))
-    pairs = (
-        attach(hits, seeds, "gram", weight="count", spread="passage")
-        .groupBy("passage", "piece", "seeds_needed")
-        .agg(F.count("*").alias("shared"))
-        .where("shared >= seeds_needed")
-    )
-    seeded_pieces = pieces.drop("grams").join(seeds.groupBy("piece").sum("count"), "piece")
-    seeded_pieces = materialize(seeded_pieces.withColumnRenamed("sum(count)", "hits"))
-    candidates = pairs.join(passages.drop("grams"), "passage")
-    candidates = attach(candidates, seeded_pieces, "piece", weight="hits", spread="passage")
-
     fields = ", ".join(f"{name}: long" for name in _ALIGNMENT)
-    alignment = per_text(_align, f"struct<{fields}>", *map(F.col, ("text", "start", "words")))
-    aligned = spread_evenly(candidates).select(
-        "address", "id", "item_id", F.size("words").alias("length"), alignment.alias("found")
+    alignment = per_text(_align, f"struct<{fields}>", F.col("text"), F.col("words"))
+    aligned = spread_evenly(_candidates(passages, pieces, seeds)).select(
+        "passage", "copies", "item_id", F.size("words").alias("length"), alignment.alias("found")
     )
     length, copied = F.col("length"), F.col("score") / MATCH
     wanted = F.greatest(rules.min_similarity * length, F.lit(rules.min_run))
-    return (
+    good = (
         materialize(aligned)
-        .select("*", "found.*")
+        .select("passage", "copies", "item_id", "length", "found.*")
         .where(copied >= F.least(wanted, length, F.lit(rules.sure_run)))
         .withColumn("similarity", copied / length)
     )
+    places = passages.select("address", "id", "start", "passage")
+    spans = {name: F.col("start") + F.col(name) for name in ("span_start", "span_end")}
+    return attach(places, good, "passage", weight="copies", spread="address").withColumns(spans)
+
+
+def _candidates(passages: DataFrame, pieces: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each distinct passage, with its number of ``copies``, beside each piece to align it with."""
+    distinct = passages.groupBy("passage", "grams").agg(F.count("*").alias("copies"))
+    hits = distinct.select("passage", "copies", F.explode("grams").alias("gram"))
+    pairs = materialize(
+        attach(hits, seeds, "gram", weight="count", spread="passage")
+        .groupBy("passage", "copies", "piece", "seeds_needed")
+        .agg(F.count("*").alias("shared"))
+        .where("shared >= seeds_needed")
+        .select("passage", "copies", "piece")
+    )
+    paired = broadcast_if_measured_small(pairs.select("passage"))
+    texts = passages.select("passage", "text").distinct().join(paired, "passage", "left_semi")
+    paired_pieces = materialize(pieces.drop("grams").join(pairs.groupBy("piece").count(), "piece"))
+    candidates = pairs.join(texts, "passage")
+    return attach(candidates, paired_pieces, "piece", weight="count", spread="passage")
 
 
 def _pieces(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -151,7 +160,7 @@ def _pieces(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _seeds(pieces: DataFrame, documents: DataFrame, text: str, rules: LeakRules) -> DataFrame:
-    """Each ``piece`` with every rare ``gram`` of it that the corpus holds, and that ``count``."""
+    """Each ``piece`` with every ``gram`` of it that the corpus holds, and that ``count``."""
     grams = pieces.select("piece", F.size("grams").alias("grams"), F.explode("grams").alias("gram"))
     shared, seed_words = _shared_filter(grams), rules.seed_words
 
@@ -160,11 +169,8 @@ def _seeds(pieces: DataFrame, documents: DataFrame, text: str, rules: LeakRules)
         return elements_at(found, shared.value.positions_in(found.values.to_numpy()))
 
     counts = count_units(documents, column(text), likely_grams, "long", F.lit(False))
-    counted = grams.join(counts.selectExpr("unit AS gram", "count"), "gram", "left").fillna(0)
-    place = F.row_number().over(Window.partitionBy("piece").orderBy("count", "gram"))
-    is_rare = (F.col("count") <= rules.rare_count) | (place - 1 < rules.seed_share * F.col("grams"))
-    needed = F.least(F.ceil(rules.seed_share * F.col("grams")), F.lit(rules.min_seeds))
-    seeds = counted.withColumn("is_rare", is_rare).where("is_rare AND count > 0")
+    seeds = grams.join(counts.selectExpr("unit AS gram", "count"), "gram")
+    needed = F.least("grams", F.lit(rules.min_seeds))
     return materialize(seeds.select("piece", "gram", "count", needed.alias("seeds_needed")))
 
 
@@ -172,8 +178,8 @@ def _shared_filter(grams: DataFrame) -> Broadcast:
     return grams.sparkSession.sparkContext.broadcast(BloomFilter.of(grams.select("gram")))
 
 
-def _seeded_passages(text, seeds: Broadcast, seed_words: int):
-    """The passages of a text that may hold seeds: their ``start``, ``text`` and those ``grams``."""
+def _seeded_passages(text, seeds: Broadcast, seed_words: int, fewest: int):
+    """The passages that may hold ``fewest`` seeds: their ``start``, ``text`` and such ``grams``."""
     step = PASSAGE_WORDS // 2
 
     def passages(texts: pa.Array) -> list[list[tuple]]:
@@ -182,7 +188,7 @@ def _seeded_passages(text, seeds: Broadcast, seed_words: int):
         grams, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
         hits = seeds.value.positions_in(grams)
         found = [[] for _ in range(len(texts))]
-        for row in np.unique(owners_of(offsets, hits)):
+        for row in np.flatnonzero(np.bincount(owners_of(offsets, hits)) >= fewest):
             whole = texts[row].as_py()
             own_words = slice(*words.offsets[row : row + 2])
             starts, ends = words.starts[own_words], words.ends[own_words]
@@ -190,14 +196,15 @@ def _seeded_passages(text, seeds: Broadcast, seed_words: int):
             for first in step * np.unique([np.maximum(places // step - 1, 0), places // step]):
                 stop = min(first + PASSAGE_WORDS, len(starts))
                 inside = places[slice(*np.searchsorted(places, [first, stop - seed_words + 1]))]
-                passage = whole[starts[first] : ends[stop - 1]]
-                found[row].append((starts[first], passage, np.unique(grams[offsets[row] + inside])))
+                if len(inside) >= fewest:
+                    passage = whole[starts[first] : ends[stop - 1]]
+                    found[row].append((starts[first], passage, grams[offsets[row] + inside]))
         return found
 
     return per_text(passages, "array<struct<start: long, text: string, grams: array<long>>>", text)
 
 
-def _align(passages: pa.Array, origins: pa.Array, pieces: pa.ListArray) -> pa.StructArray:
+def _align(passages: pa.Array, pieces: pa.ListArray) -> pa.StructArray:
     """The band is as wide as the whole score matrix, so no alignment is ruled out."""
     words, bounds = Words.of(passages), pieces.offsets.to_numpy()
     firsts = words.offsets[:-1]
@@ -207,6 +214,6 @@ def _align(passages: pa.Array, origins: pa.Array, pieces: pa.ListArray) -> pa.St
         diagonals=np.full(len(passages), 1 - PIECE_WORDS),
         width=PIECE_WORDS + PASSAGE_WORDS - 1,
     )
-    start = origins.to_numpy() + words.starts[firsts + best.text_start]
-    end = origins.to_numpy() + words.ends[firsts + best.text_end - 1]
+    start = words.starts[firsts + best.text_start]
+    end = words.ends[firsts + best.text_end - 1]
     return pa.StructArray.from_arrays([best.score, best.matched, start, end], _ALIGNMENT)
