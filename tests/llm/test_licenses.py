@@ -39,7 +39,43 @@ def test_reflowed_and_edited_texts_report_how_much_is_there(spark):
     interrupted = " ".join([*words[:80], prose(0, 20), *words[80:]])
     texts = [commented, interrupted, edited(MIT, 10), " ".join(words[:135]), " ".join(words[:60])]
     coverages = [[round(match.coverage, 1) for match in found] for found in _scan(spark, texts)]
-    assert coverages == [[1.0], [1.0], [0.9], [0.8], []]
+    assert coverages == [[1.0], [1.0], [0.9], [0.8], [0.4]]
+
+
+def test_an_excerpt_is_reported_with_its_own_coverage(spark):
+    grant, words = MIT[: MIT.index(". THE")], MIT.split()
+    (whole,), (match,) = _scan(spark, [MIT, f"{grant} {prose(0, 50)}"])
+    assert (match.license, match.span_start, match.span_end) == ("MIT", 0, len(grant))
+    assert match.matched_words == len(grant.replace("/", " ").split())
+    assert match.coverage == match.matched_words / whole.matched_words
+    runs = _scan(spark, [" ".join(words[:15]), " ".join(words[:16])])
+    assert [[match.matched_words for match in found] for found in runs] == [[], [16]]
+
+
+@pytest.mark.parametrize("license", ["MIT", "BSD-2-Clause", "BSD-3-Clause"])
+def test_an_interrupted_text_is_one_whole_match(spark, license):
+    words = next(entry.text for entry in TEMPLATES if entry[:2] == (license, "text")).split()
+    texts = [" ".join([*words[:60], prose(0, n), *words[60:]]) for n in (54, 100, 5_000)]
+    for text, (match,) in zip(texts, _scan(spark, texts), strict=True):
+        assert (match.license, match.coverage) == (license, 1.0)
+        assert (match.span_start, match.span_end) == (0, len(text) - 1)
+
+
+def test_both_ends_count_if_the_middle_is_replaced(spark):
+    words = MIT.split()
+    ((match,),) = _scan(spark, [" ".join([*words[:20], prose(0, 112), *words[-30:]])])
+    assert (match.license, match.matched_words) == ("MIT", 50)
+
+
+def test_neither_an_excerpt_nor_an_interruption_hides_a_notice(spark):
+    words = MIT.split()
+    opening = "This program is free software: you can redistribute it and/or modify it"
+    texts = [
+        f"{opening} under the terms of the MIT License",
+        " ".join([*words[:80], prose(0, 200), "under CC BY 4.0", *words[80:]]),
+    ]
+    licenses = [[match.license for match in found] for found in _scan(spark, texts)]
+    assert licenses == [["MIT"], ["MIT", "CC-BY-4.0"]]
 
 
 def test_a_short_notice_with_one_other_word_is_not_that_license(spark):

@@ -3,11 +3,15 @@
 The templates' word n-grams are winnowed to fingerprints (Schleimer, Wilkerson and Aiken 2003) and
 put in an inverted index. Fingerprints that a text shares with a template at about the same offset
 make a candidate, and an alignment within a band around that offset measures how much is there.
+Alignments that continue one another are chained, however much other text lies between them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +38,26 @@ _MATCH_TYPE = """array<struct<license: string, template: string, coverage: doubl
 
 @dataclass(frozen=True)
 class MatchRules:
-    # The share of a template's fingerprints that make a candidate.
+    # The share of a template's fingerprints that make a candidate. Those of a sure run do so too.
     min_fingerprints: float = 0.1
-    # The share of a template's words that must be matched.
+    # An alignment counts if it matches ``min_coverage`` of its template's words, or if it is worth
+    # a run of ``sure_run`` copied words, however little of the template that is.
     min_coverage: float = 0.7
     # A template of up to this many words must be there unchanged: one word alters its meaning.
     exact_words: int = 16
+    sure_run: int = 16
+
+
+class _Part(NamedTuple):
+    """An alignment with a template. ``start`` and ``end`` count the words of a block of texts."""
+
+    start: int
+    end: int
+    row: int
+    template_start: int
+    template_end: int
+    score: int
+    matched: int
 
 
 def license_matches(
@@ -50,8 +68,10 @@ def license_matches(
     A match names its ``license`` and ``template``, and has the ``coverage`` and number of the
     template's ``matched_words``. It lies from ``span_start`` up to ``span_end``, in code points
     from 0. Case, punctuation, comment marks and line breaks are ignored. Every occurrence is
-    reported. Of overlapping matches the one that aligns best is kept, on a tie the one that covers
-    more of its template, and then the earlier template.
+    reported, an excerpt with the coverage that it has. The parts of an interrupted text make one
+    match, whose span includes what lies between them. Where matches claim the same words, one that
+    reaches ``min_coverage`` goes before an excerpt. Then the one that aligns best is kept, on a tie
+    the one that covers more of its template, and then the earlier template.
 
     A null or empty text has no matches, and equal texts have equal ones.
     """
@@ -92,21 +112,27 @@ class TemplateIndex:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words.of(texts)
-        alignments = [
-            found
+        chains = [
+            (template, chain)
             for template, rows, strips in self._candidates(words)
-            for found in self._aligned(words, template, rows, strips)
+            for chain in self._chains(self._parts(words, template, rows, strips))
         ]
-        is_taken, kept = np.zeros(len(words.hashes), bool), []
-        for _, _, template, start, end, row, matched in sorted(alignments):
-            if not is_taken[start:end].any():
-                is_taken[start:end] = True
-                kept.append((start, end, row, template, matched))
+        claims = []
+        for number, (template, chain) in enumerate(chains):
+            coverage = _matched_words(chain) / self.lengths[template]
+            is_excerpt = coverage < self.rules.min_coverage
+            score = sum(part.score for part in chain)
+            claims += [(is_excerpt, -part.score, -score, -coverage, number, part) for part in chain]
+        is_taken, kept = np.zeros(len(words.hashes), bool), defaultdict(list)
+        for *_, number, part in sorted(claims):
+            if _take(is_taken, part):
+                kept[number].append(part)
         found = [[] for _ in range(len(texts))]
-        for start, end, row, template, matched in sorted(kept):
+        for parts, template in sorted((sorted(own), chains[n][0]) for n, own in kept.items()):
+            matched = _matched_words(parts)
             coverage = matched / self.lengths[template]
-            span = words.starts[start], words.ends[end - 1]
-            found[row].append((*self.names[template], coverage, matched, *span))
+            span = words.starts[parts[0].start], words.ends[parts[-1].end - 1]
+            found[parts[0].row].append((*self.names[template], coverage, matched, *span))
         return found
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -125,27 +151,87 @@ class TemplateIndex:
 
         places, votes = np.unique([templates, rows, strips], axis=1, return_counts=True)
         needed = self.rules.min_fingerprints * self.fingerprint_counts[places[0]]
-        places = places[:, votes >= needed]
+        in_sure_run = (self.rules.sure_run - GRAM_WORDS + 1) // WINDOW
+        places = places[:, votes >= np.minimum(needed, in_sure_run)]
         for template in np.unique(places[0]).tolist():
             yield template, *places[1:, places[0] == template]
 
-    def _aligned(
+    def _parts(
         self, words: Words, template: int, rows: np.ndarray, strips: np.ndarray
-    ) -> Iterator[tuple]:
-        """The alignments that are good enough, as tuples that sort from best to worst."""
+    ) -> list[_Part]:
+        """A template's alignments that count, without overlaps and in text order.
+
+        A band only gives its best alignment, so the words that are left in it are aligned again.
+        """
         length, strip = int(self.lengths[template]), int(self.strips[template])
+        origins = words.offsets[rows] + (strips - 1) * strip
+        starts = np.maximum(origins, words.offsets[rows])
+        stops = np.minimum(origins + length + 3 * strip, words.offsets[rows + 1])
+        bands = np.array([rows, origins, starts, stops]).T.tolist()
+        is_taken, parts = np.zeros(len(words.hashes), bool), []
+        while bands:
+            found = list(self._aligned(words, template, bands))
+            found.sort(key=lambda pair: (-pair[0].score, -pair[0].matched, pair))
+            parts += [part for part, _ in found if _take(is_taken, part)]
+            bands = [
+                [row, origin, *stretch]
+                for _, (row, origin, start, stop) in found
+                for stretch in (start + _free_stretches(is_taken[start:stop])).tolist()
+            ]
+        return sorted(parts)
+
+    def _aligned(self, words: Words, template: int, bands: list) -> Iterator[tuple[_Part, list]]:
+        """The best alignment of each band, if it counts, beside that band."""
+        length = int(self.lengths[template])
+        rows, origins, starts, stops = np.array(bands).T
         bounds = (np.full(len(rows), offset) for offset in self.offsets[template : template + 2])
-        firsts = words.offsets[rows]
         best = align(
             Sequences(self.hashes, *bounds),
-            Sequences(words.hashes, firsts, words.offsets[rows + 1]),
-            diagonals=(strips - 1) * strip,
-            width=3 * strip,
+            Sequences(words.hashes, starts, stops),
+            diagonals=origins - starts,
+            width=3 * int(self.strips[template]),
         )
         if length <= self.rules.exact_words:
             is_good = best.score == MATCH * length
         else:
             is_good = best.matched >= max(1, math.ceil(self.rules.min_coverage * length))
-        fields = [best.score, best.matched, firsts + best.text_start, firsts + best.text_end, rows]
-        for score, matched, start, end, row in np.array(fields).T[is_good].tolist():
-            yield -score, -matched / length, template, start, end, row, matched
+            is_good |= best.score >= MATCH * max(1, self.rules.sure_run)
+        places = starts + best.text_start, starts + best.text_end, rows
+        fields = np.array([*places, best.pattern_start, best.pattern_end, best.score, best.matched])
+        for band in np.flatnonzero(is_good):
+            yield _Part(*fields[:, band].tolist()), bands[band]
+
+    def _chains(self, parts: list[_Part]) -> list[list[_Part]]:
+        """A part continues the one before if it goes on in the template and repeats no sure run."""
+        chains = []
+        for before, part in zip([None, *parts], parts, strict=False):
+            if (
+                before
+                and before.row == part.row
+                and before.template_start < part.template_start
+                and before.template_end < part.template_end
+                and before.template_end - part.template_start < self.rules.sure_run
+            ):
+                chains[-1].append(part)
+            else:
+                chains.append([part])
+        return chains
+
+
+def _matched_words(chain: list[_Part]) -> int:
+    """Words of the template that two neighbouring parts both reach count once."""
+    twice = sum(max(a.template_end - b.template_start, 0) for a, b in pairwise(chain))
+    return sum(part.matched for part in chain) - twice
+
+
+def _take(is_taken: np.ndarray, part: _Part) -> bool:
+    """Mark the words of a part as taken, unless one of them already is."""
+    is_free = not is_taken[part.start : part.end].any()
+    if is_free:
+        is_taken[part.start : part.end] = True
+    return is_free
+
+
+def _free_stretches(is_taken: np.ndarray) -> np.ndarray:
+    """A row with the start and the end of each run of words that are not taken."""
+    return np.flatnonzero(np.diff(is_taken, prepend=True, append=True)).reshape(-1, 2)
