@@ -87,6 +87,17 @@ def test_copies_long_texts_and_unlabelled_rows_do_not_spoil_a_fit(spark):
     assert fitted.languages == tuple(SYLLABLES)
 
 
+def test_long_landmarks_are_the_shortest_texts_and_are_used_whole(spark):
+    """The languages only differ after an opening that is longer than ``landmark_chars``."""
+    (shorter, langs), (longer, _) = _labelled(0, 8, 40), _labelled(50, 8, 400)
+    texts = ["menu " * 500 + text for text in [*shorter, *longer]]
+    table = documents(spark, texts, langs=langs * 2)
+    fitted = LanguageClassifier.fit(table, KernelSettings(landmarks=8))
+    assert np.array_equal(fitted.vocabulary, Landmarks.of(texts[:8], 4).vocabulary)
+    others, expected = _labelled(100, 20, 40)
+    assert [language for language, _ in _predictions(spark, fitted, others)] == expected
+
+
 def test_a_model_of_an_empty_table_knows_no_language(spark, model):
     blank = LanguageClassifier.fit(documents(spark, []))
     assert _predictions(spark, blank, ["some words"]) == [("und", 0.0)]

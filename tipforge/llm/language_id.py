@@ -39,7 +39,7 @@ _TRAINING_TEXTS_PER_TASK = 1000
 class KernelSettings:
     longest_gram: int = 4
     # Landmarks are shared equally among the languages. They are texts of at most
-    # ``landmark_chars``, or the start of a longer one where a language has too few of those.
+    # ``landmark_chars``, and the shortest longer ones where a language has too few. None is cut.
     landmarks: int = 256
     landmark_chars: int = 2000
     ridge: float = 0.1
@@ -134,7 +134,7 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """A fitted model. ``KernelSettings`` and the number of languages bound its size."""
+    """A fitted model, with a weight per language and distinct n-gram of its landmarks."""
 
     languages: tuple[str, ...] = ()
     longest_gram: int = 0
@@ -239,11 +239,10 @@ def _first_draws(drawn: DataFrame, count: int) -> DataFrame:
 
 
 def _landmark_texts(drawn: DataFrame, per_language: int, settings: KernelSettings) -> pa.Array:
-    """Longer texts queue behind all others, and are cut from their first letter on."""
-    is_long = F.length("text") > settings.landmark_chars
-    queued = drawn.withColumn("draw", F.col("draw") + is_long.cast("int"))
-    start = F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{settings.landmark_chars - 1}}}"))
-    texts = _first_draws(queued, per_language).select("draw", start.alias("text")).toArrow()
+    """Whole texts by their draws. Longer ones queue behind all others, the shortest first."""
+    excess = F.greatest(F.length("text") - settings.landmark_chars, F.lit(0))
+    queued = drawn.withColumn("draw", F.col("draw") + excess)
+    texts = _first_draws(queued, per_language).select("draw", "text").toArrow()
     return texts.sort_by("draw")["text"].combine_chunks()
 
 
