@@ -69,12 +69,14 @@ def reduce_batches(
     merge: Callable[[Summary, Summary], Summary],
     summary_bytes: int,
     partitions: int | None = None,
+    collected_bytes: float = math.inf,
 ) -> Summary | None:
     """Fold a frame into one summary of about ``summary_bytes``; None for an empty frame.
 
     Each task merges the summaries of its own batches. While too many remain for one process, they
     are shuffled into fewer tasks and merged again. The frame's number of ``partitions`` is
-    estimated unless the caller knows it.
+    estimated unless the caller knows it. Merging also goes on, down to a single summary if need
+    be, until those that are left take at most ``collected_bytes``.
     """
     partitions = partitions or _likely_partitions(frame)
     fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
@@ -82,7 +84,7 @@ def reduce_batches(
     partial = frame.mapInArrow(
         lambda batches: _merged(map(summarise, filter(len, batches)), merge), "summary binary"
     )
-    while partitions > fan_in:
+    while partitions > fan_in or (partitions > 1 and partitions * summary_bytes > collected_bytes):
         partitions = math.ceil(partitions / fan_in)
         partial = partial.repartition(partitions).mapInArrow(
             lambda batches: _merged(_unpacked(batches), merge), "summary binary"

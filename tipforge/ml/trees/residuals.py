@@ -22,6 +22,9 @@ FOLDS = 10
 _TREES_PER_CARRY = 6
 _CARRIES_PER_CHECKPOINT = 8
 
+# A fit makes hundreds of passes, so sums beyond this size are added up before they are collected.
+_COLLECTED_BYTES = 2 << 20
+
 # To find medians, residuals are counted in buckets that are 4% wide, up to 2^40 steps.
 _BUCKETS_PER_DOUBLING = 16
 _MIDDLE_BUCKET = 40 * _BUCKETS_PER_DOUBLING
@@ -128,7 +131,7 @@ class Residuals:
             return sweep.of(current, bundles)
 
         size, partitions = sweep.size(widths), self._binned.partitions
-        sums = reduce_batches(self._frame, summarise, _added, size, partitions)
+        sums = reduce_batches(self._frame, summarise, _added, size, partitions, _COLLECTED_BYTES)
         self._uncache(keep=1)
         return sums
 
