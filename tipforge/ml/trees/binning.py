@@ -24,7 +24,10 @@ TYPICAL_STEPS = 2**25
 
 _BLOCK_BYTES = 2 << 20
 _FEWEST_PARTITION_ROWS = 8_192
-PARTITION_BYTES = 64 << 20
+PARTITION_BYTES = 32 << 20
+
+# Rows are dealt out as soon as they make about this much for each partition.
+_DEALT_BYTES = 64 << 10
 
 
 class Grid(NamedTuple):
@@ -46,6 +49,12 @@ class Grid(NamedTuple):
     def label_at(self, steps):
         return self.label_median + self.label_step * steps
 
+    def to_bins(self, batch: pa.RecordBatch) -> "Block":
+        """The keys are copied, as a view of them would keep the whole unbinned batch in memory."""
+        by_feature = map(np.searchsorted, self.edges, as_matrix(batch["vector"], self.features).T)
+        steps = np.rint((batch["label"].to_numpy() - self.label_median) / self.label_step)
+        return Block(batch["key"].to_numpy().copy(), steps, np.array(list(by_feature), np.uint8).T)
+
 
 class BinnedRows(NamedTuple):
     frame: DataFrame
@@ -113,15 +122,11 @@ def bin_rows(
     count, grid = _fit_grid(frame, columns, label, max_bins)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(count / _FEWEST_PARTITION_ROWS))
-    partitions = max(2, busy, math.ceil(count * (16 + grid.features) / PARTITION_BYTES))
-
-    def to_bins(batch: pa.RecordBatch) -> Block:
-        by_feature = map(np.searchsorted, grid.edges, as_matrix(batch["vector"], grid.features).T)
-        steps = np.rint((batch["label"].to_numpy() - grid.label_median) / grid.label_step)
-        return Block(batch["key"].to_numpy(), steps, np.array(list(by_feature), np.uint8).T)
+    partitions = max(2, busy * math.ceil(count * (16 + grid.features) / PARTITION_BYTES / busy))
+    dealt_bytes = min(max(partitions * _DEALT_BYTES, _BLOCK_BYTES), PARTITION_BYTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in gathered(map(to_bins, filter(len, batches)), PARTITION_BYTES):
+        for block in gathered(map(grid.to_bins, filter(len, batches)), dealt_bytes):
             for target, rows in positions_by_value(block.key % partitions):
                 yield block.take(rows).to_batch(target=pa.array([target], pa.int32()))
 
