@@ -1,10 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import made_up
-from tipforge.cluster import joins
+from tipforge.cluster import files, joins
 from tipforge.sources.workspace import Workspace
 
 
@@ -73,3 +73,17 @@ def many_partitions(spark):
 def nothing_is_small(monkeypatch, no_automatic_broadcast, many_partitions):
     """Lookups are shuffled and salted over many partitions, as those of large tables are."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+
+@pytest.fixture
+def open_files(spark, monkeypatch) -> list[int]:
+    """For each partitioned write, how many files a task may keep open. With none, it sorts."""
+    allowed, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        write(writer, path, **options)
+        if any("=" in entry.name for entry in files.list_folder(spark, path)):
+            allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return allowed

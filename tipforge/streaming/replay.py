@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tipforge.cluster import files
 from tipforge.cluster.bounded import estimated_bytes
 from tipforge.cluster.scratch import scratch_folder
+from tipforge.cluster.writes import write_partitioned
 from tipforge.streaming.endpoints import StreamFolder, arriving_files
 
 _INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
@@ -36,7 +37,7 @@ def replay(
     spark, batches = rows.sparkSession, sum(batches_per_start)
     folder = scratch_folder(spark, "replay")
     dealt = rows.withColumn("batch", F.expr(f"int(rand({seed}) * {batches})"))
-    dealt.write.partitionBy("batch").parquet(f"{folder}/waiting")
+    write_partitioned(dealt, f"{folder}/waiting", "batch")
     # An empty file makes sure that the job runs a batch and leaves an output even without rows.
     rows.limit(0).write.parquet(f"{folder}/inbox")
 
