@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tipforge.cluster import files
 from tipforge.cluster.threads import map_concurrently
+from tipforge.cluster.writes import write_partitioned
 from tipforge.functions.sql_text import literals, quoted
 from tipforge.sources.versions import VersionedFolder, fresh_name, read_parquet
 
@@ -55,7 +56,7 @@ class Workspace:
         places, written = range(1, len(names) + 1), Observation()
         counts = (F.count_if(F.col(quoted(column)) == n).alias(str(n)) for n in places)
         staging = f"{self.root}/_{fresh_name()}"
-        placed.observe(written, *counts).write.parquet(staging, partitionBy=column)
+        write_partitioned(placed.observe(written, *counts), staging, column)
         for number, name in zip(places, names.values(), strict=True):
             if rows := written.get[str(number)]:
                 with self._new_version(name) as (folder, facts):
