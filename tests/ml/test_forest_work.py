@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tests.comparison import rows_of
 from tipforge.ml.training_set import TrainingSet
 from tipforge.ml.trees import forest, growth
 from tipforge.ml.trees.binning import Grid
@@ -62,3 +63,15 @@ def test_nodes_that_fit_a_task_cost_no_further_pass(spark, monkeypatch):
     with TrainingSet(spark.range(160_000).selectExpr(*columns), ["a"]) as rows:
         model = forest.RandomForest(1, bootstrap=False).fit(rows)
     assert len(passes) == 1 and model.tree_sizes == {0: 127}
+
+
+def test_more_shuffles_cost_no_further_pass(data, monkeypatch):
+    passes, split_level = [], forest._split_level
+    regressor = forest.RandomForest(6, max_depth=4)
+    expected = rows_of(regressor.fit(data).nodes)
+    rows_per_core = 1_200 // data.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(forest, "_SHUFFLED_ROWS_PER_CORE", rows_per_core)
+    monkeypatch.setattr(forest, "_split_level", lambda *a: passes.append(1) or split_level(*a))
+    model = regressor.fit(data)
+    assert len(passes) == 1 and len(model._parts) > 1
+    assert rows_of(model.nodes) == expected

@@ -44,7 +44,8 @@ _GROUPS_PER_TASK = 32
 _SMALL_NODE_BYTES = 32 << 20
 _RECEIVED_BYTES = 64 << 20
 
-# Trees grow side by side as far as these budgets for their upper levels and their shuffle allow.
+# Trees share their passes as far as the first budget allows. Their small nodes then take as many
+# shuffles as the second one needs.
 _UPPER_NODES = 1 << 20
 _SHUFFLED_ROWS_PER_CORE = 1 << 25
 
@@ -110,7 +111,7 @@ class RandomForest:
                 deadlines=self._deadlines(binned, trees.tolist()),
             )
             if self.max_leaf_nodes is None:
-                parts.append(_grow(binned, rules, trees, task_rows))
+                parts += _grow(binned, rules, trees, task_rows)
             else:
                 parts += [_grow_best_first(binned, rules, trees, task_rows, self.max_leaf_nodes)]
         return TreeEnsemble(data.features, parts, averaged=True)
@@ -132,10 +133,7 @@ class RandomForest:
         # Few nodes are still large at four times the depth that even splits would need.
         depth = min(self._depth, 4 * large_per_level.bit_length())
         upper_nodes = 1 + 2 * sum(min(2**level, large_per_level) for level in range(depth))
-        cores = binned.frame.sparkSession.sparkContext.defaultParallelism
-        rows_in_small_nodes = min(binned.count, 2**depth * task_rows)
-        shuffle_allows = cores * _SHUFFLED_ROWS_PER_CORE // rows_in_small_nodes
-        return max(1, min(_UPPER_NODES // upper_nodes, shuffle_allows))
+        return max(1, _UPPER_NODES // upper_nodes)
 
 
 @dataclass(frozen=True)
@@ -166,8 +164,10 @@ def _tried_count(max_features: int | float | str | None, features: int) -> int:
     return min(max(int(count), 1), features)
 
 
-def _grow(binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, task_rows: int) -> DataFrame:
-    """The stored node table of some trees."""
+def _grow(
+    binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, task_rows: int
+) -> list[DataFrame]:
+    """The stored node tables of some trees."""
     spark = binned.frame.sparkSession
     large = new_nodes(trees, node_id=1, depth=0)
     small = settled = np.empty(0, GROWING)
@@ -181,12 +181,24 @@ def _grow(binned: BinnedRows, rules: GrowthRules, trees: np.ndarray, task_rows:
 
     upper_levels = spark.createDataFrame(rules.stored(settled), NODE_SCHEMA).coalesce(1)
     if not len(small):
-        return materialize(upper_levels)
+        return [materialize(upper_levels)]
+    parts, most_rows = [], spark.sparkContext.defaultParallelism * _SHUFFLED_ROWS_PER_CORE
+    for routes in map(spark.sparkContext.broadcast, _shuffles(small, settled, most_rows)):
+        grown = _grow_small_nodes(binned, rules, routes, task_rows)
+        parts.append(materialize(grown if parts else upper_levels.union(grown)))
+        routes.destroy()
+    return parts
+
+
+def _shuffles(small: np.ndarray, settled: np.ndarray, most_rows: int) -> Iterator[Routes]:
+    """The routes to even runs of the small nodes, of up to about ``most_rows`` rows each."""
     small = np.sort(small, order=IN_TREE_ORDER)
-    routes = spark.sparkContext.broadcast(Routes.to(small, [settled]))
-    stored = materialize(upper_levels.union(_grow_small_nodes(binned, rules, routes, task_rows)))
-    routes.destroy()
-    return stored
+    known, rows = np.concatenate([small, settled]), small["rows"].sum()
+    for _, own in positions_by_value(_groups(small["rows"], rows / math.ceil(rows / most_rows))):
+        first, last = small["tree_no"][own[[0, -1]]]
+        is_other = (known["tree_no"] >= first) & (known["tree_no"] <= last)
+        is_other[own] = False
+        yield Routes.to(small[own], [known[is_other]])
 
 
 def _grow_best_first(
