@@ -20,6 +20,7 @@ from tipforge.cluster.tasks import as_matrix, as_vectors, ship_package, spread_e
 from tipforge.cluster.threads import Budget
 from tipforge.functions.sql_text import array_of, literal, literals, quoted
 from tipforge.ml.model import RegressionModel
+from tipforge.ml.trees.crowns import leaf_sums
 from tipforge.ml.trees.nodes import LEAF, NODE_SCHEMA, LinkedTrees
 from tipforge.ml.trees.parts import tree_parts
 from tipforge.ml.trees.shapley import expected_value, shapley_values
@@ -76,7 +77,7 @@ class _LoadedTrees(NamedTuple):
         return linked.feature, linked.threshold, linked.children, self.values, self.covers
 
     def leaf_sums(self, matrix: np.ndarray) -> np.ndarray:
-        return sum(self.values.take(self.linked.leaves(tree, matrix)) for tree in self.linked.roots)
+        return leaf_sums(self.linked, self.values, matrix)
 
 
 def _packed_tree(nodes: pa.Table) -> pa.Table:

@@ -31,9 +31,6 @@ GROWING = np.dtype(
 )
 IN_TREE_ORDER = ["tree_no", "node_id"]
 
-# Rows that walk through a tree together, few enough to stay in a core's own cache.
-_WALKING_ROWS = 1 << 14
-
 
 def left_child_ids(node_id: np.ndarray) -> np.ndarray:
     """The root is 1 and node i has children 2i and 2i + 1, so tasks number nodes on their own.
@@ -130,14 +127,12 @@ class LinkedTrees(NamedTuple):
 
     def leaves(self, tree: int, matrix: np.ndarray) -> np.ndarray:
         """The position of the leaf that each row reaches."""
-        pieces = np.array_split(matrix, len(matrix) // _WALKING_ROWS + 1)
-        return np.concatenate([self._walk(tree, piece) for piece in pieces])
-
-    def _walk(self, tree: int, matrix: np.ndarray) -> np.ndarray:
-        """All rows step down a level together."""
-        cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        at = np.full(len(matrix), self.roots[tree])
-        for _ in range(self.depths[tree]):
+        return self.walk(np.full(len(matrix), self.roots[tree]), matrix, self.depths[tree])
+
+    def walk(self, at: np.ndarray, matrix: np.ndarray, levels: int) -> np.ndarray:
+        """The positions that rows reach from those they are ``at``, all stepping down together."""
+        cells, row_starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
+        for _ in range(levels):
             goes_right = cells.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
             at = self.children.take(2 * at + goes_right).astype(np.intp)
         return at
