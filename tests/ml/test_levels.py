@@ -6,7 +6,10 @@ import pytest
 from tests.comparison import rows_of
 from tipforge.ml.training_set import TrainingSet
 from tipforge.ml.trees import levels
-from tipforge.ml.trees.forest import RandomForest
+from tipforge.ml.trees.binning import blocks
+from tipforge.ml.trees.bundles import CodedRows
+from tipforge.ml.trees.forest import ExtraTrees, RandomForest
+from tipforge.ml.trees.nodes import new_nodes
 from tipforge.ml.trees.routes import Routes, positions
 from tipforge.schema import LABEL
 
@@ -53,3 +56,12 @@ def test_a_leaf_limit_keeps_the_same_splits_with_subtracted_sums(data):
 def test_a_set_of_rows_lists_its_positions(share):
     inside = np.random.default_rng(0).random(5_003) < share
     assert np.array_equal(positions(np.packbits(inside)), np.flatnonzero(inside))
+
+
+def test_trees_that_see_all_rows_share_the_tally_of_their_roots(data, monkeypatch):
+    binned, calls, histograms = data.binned(128), [], CodedRows.histograms
+    block = next(blocks(binned.frame.toArrow().to_batches(), binned.grid.features))
+    [(trees, rules)] = ExtraTrees(9)._waves(binned, np.arange(binned.grid.features))
+    monkeypatch.setattr(CodedRows, "histograms", lambda *a: calls.append(1) or histograms(*a))
+    sent = list(levels._tallies(block, rules, Routes.to(new_nodes(trees, 1, 0), [])))
+    assert len(calls) == 1 and sum(map(len, sent)) == 9

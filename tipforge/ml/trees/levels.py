@@ -94,7 +94,13 @@ class Levels:
 def _tallies(block: Block, rules: GrowthRules, routes: Routes) -> Iterator[pa.RecordBatch]:
     bundles, codes = rules.bundles, rules.bundles.packed(block.bins)
     sets, coded, sizes = RowSets(bundles, codes), CodedRows(bundles, codes, block.label), {}
-    times = np.zeros(len(block.key), np.uint8)
+    times = np.ones(len(block.key), np.uint8)
+    if not rules.bootstrap and not routes.targets["depth"].any():
+        # Every root has all rows, so one tally serves them all.
+        histogram = coded.histograms([np.arange(len(times))], times)[0]
+        sums = np.hstack([*separate_amounts(histogram), abs(block.label).sum()])
+        yield from (_batch(_TALLY, root, [sums]) for root in routes.targets[:, None])
+        return
     for tree in routes.tree_numbers:
         members = {}
         for target, reaching in routes.reached(tree, sets, sets.all):
