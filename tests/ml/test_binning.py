@@ -1,7 +1,9 @@
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tipforge.cluster.tasks import as_vectors
+from tipforge.ml.trees import binning
 from tipforge.ml.trees.binning import Grid
 
 
@@ -14,3 +16,14 @@ def test_binned_rows_do_not_keep_their_unbinned_batch_in_memory():
     block = grid.to_bins(pa.ipc.read_record_batch(message, sent.schema))
     assert np.array_equal(block.bins, values > 99.5) and block.key.tolist() == list(range(100))
     assert not any(np.shares_memory(field, np.frombuffer(message, np.uint8)) for field in block)
+
+
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    rows, rows_per_task = 3_000 * spark.sparkContext.defaultParallelism, 1_000
+    monkeypatch.setattr(binning, "PARTITION_BYTES", 17 * rows_per_task)
+    frame = spark.range(rows, numPartitions=2).selectExpr("id", "double(id % 7) AS a", "id AS y")
+    binned = binning.bin_rows(frame, ["a"], "y", "id", 16)
+    by_task = binned.frame.groupBy(F.spark_partition_id()).agg(F.expr("sum(length(key)) / 8"))
+    sizes = [size for _, size in by_task.collect()]
+    binned.release()
+    assert sum(sizes) == rows and max(sizes) < 1.2 * rows_per_task

@@ -57,14 +57,18 @@ class Grid(NamedTuple):
 
 
 class BinnedRows(NamedTuple):
+    """A cached ``frame`` of even ``partitions``. Lost ones are rebuilt from the ``stored`` rows."""
+
     frame: DataFrame
     grid: Grid
     count: int
     mean_steps: float
     partitions: int
+    stored: DataFrame
 
     def release(self) -> None:
-        discard(self.frame.unpersist())
+        self.frame.unpersist()
+        discard(self.stored)
 
 
 class Block(NamedTuple):
@@ -138,10 +142,11 @@ def bin_rows(
         f"double({quoted(label)}) AS label",
         f"{array_of(map(quoted, columns))} AS vector",
     )
-    dealt = inputs.mapInArrow(deal, f"{BLOCK_SCHEMA}, target int")
-    binned = materialize(dealt.repartitionById(partitions, "target").mapInArrow(pack, BLOCK_SCHEMA))
+    dealt = materialize(inputs.mapInArrow(deal, f"{BLOCK_SCHEMA}, target int"))
+    # A scan fills its tasks by compressed size, so the shuffle comes after the files.
+    binned = dealt.repartitionById(partitions, "target").mapInArrow(pack, BLOCK_SCHEMA)
     total_steps = binned.persist().agg(F.sum("label_sum")).first()[0]
-    return BinnedRows(binned, grid, count, total_steps / count, partitions)
+    return BinnedRows(binned, grid, count, total_steps / count, partitions, dealt)
 
 
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
