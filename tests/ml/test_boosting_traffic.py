@@ -16,3 +16,17 @@ def test_large_sums_are_added_up_before_they_are_collected(data, monkeypatch):
     model = boosting.fit(data)
     assert data.binned(boosting.max_bins).partitions > 1 and set(map(len, summaries)) == {1}
     assert rows_of(model.nodes) == expected
+
+
+def test_the_empty_cells_of_collected_sums_take_next_to_no_room(data, monkeypatch):
+    boosting = GradientBoosting(1, max_leaf_nodes=4, loss="absolute_error")
+    sizes, to_arrow = [], type(data.binned(boosting.max_bins).frame).toArrow
+
+    def recorded(frame):
+        table = to_arrow(frame)
+        sizes.extend(map(len, table["summary"].to_pylist()))
+        return table
+
+    monkeypatch.setattr(type(data.frame), "toArrow", recorded)
+    boosting.fit(data)
+    assert max(sizes) < 16 * data.frame.count()

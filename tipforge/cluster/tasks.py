@@ -24,6 +24,8 @@ Summary = TypeVar("Summary")
 MERGED_SUMMARIES = 64
 MERGED_BYTES = 256 << 20
 
+_SUMMARY_SCHEMA = "size long, summary binary"
+
 _lock = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -82,12 +84,12 @@ def reduce_batches(
     fan_in = max(2, min(MERGED_SUMMARIES, MERGED_BYTES // max(summary_bytes, 1)))
     ship_package(frame.sparkSession)
     partial = frame.mapInArrow(
-        lambda batches: _merged(map(summarise, filter(len, batches)), merge), "summary binary"
+        lambda batches: _merged(map(summarise, filter(len, batches)), merge), _SUMMARY_SCHEMA
     )
     while partitions > fan_in or (partitions > 1 and partitions * summary_bytes > collected_bytes):
         partitions = math.ceil(partitions / fan_in)
         partial = partial.repartition(partitions).mapInArrow(
-            lambda batches: _merged(_unpacked(batches), merge), "summary binary"
+            lambda batches: _merged(_unpacked(batches), merge), _SUMMARY_SCHEMA
         )
     summaries = list(_unpacked(partial.toArrow().to_batches()))
     return functools.reduce(merge, summaries) if summaries else None
@@ -96,8 +98,9 @@ def reduce_batches(
 def _merged(summaries: Iterator[Summary], merge: Callable) -> Iterator[pa.RecordBatch]:
     first = next(summaries, None)
     if first is not None:
-        total = functools.reduce(merge, summaries, first)
-        yield pa.record_batch({"summary": [pickle.dumps(total)]})
+        total = pickle.dumps(functools.reduce(merge, summaries, first))
+        content = pa.compress(total, "zstd", asbytes=True)
+        yield pa.record_batch({"size": [len(total)], "summary": [content]})
         _freeze_loaded_modules()
 
 
@@ -112,7 +115,9 @@ def _freeze_loaded_modules() -> None:
 
 
 def _unpacked(batches) -> Iterator[Summary]:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
+    for batch in batches:
+        for size, content in zip(batch["size"].to_pylist(), batch["summary"], strict=True):
+            yield pickle.loads(pa.decompress(content.as_buffer(), size, "zstd"))
 
 
 def spread_evenly(frame: DataFrame) -> DataFrame:
