@@ -8,6 +8,7 @@ from tipforge.ml.trees.binning import Grid
 from tipforge.ml.trees.bundles import Bundles, CodedRows
 from tipforge.ml.trees.draws import _POISSON_CDF, draws, times_drawn
 from tipforge.ml.trees.nodes import new_nodes
+from tipforge.ml.trees.routes import Routes
 from tipforge.schema import LABEL
 
 WIDTHS = np.array([256, 2, 128, 1, 7, 3, 2, 2, 12, 2])
@@ -75,3 +76,39 @@ def test_more_shuffles_cost_no_further_pass(data, monkeypatch):
     model = regressor.fit(data)
     assert len(passes) == 1 and len(model._parts) > 1
     assert rows_of(model.nodes) == expected
+
+
+def _trees_per_task(data, rows: int, trees: int, drawn_share: float) -> np.ndarray:
+    """For trees of eight small nodes each, on so many training rows."""
+    nodes = new_nodes(np.arange(trees).repeat(8), np.tile(np.arange(8, 16), trees), 3)
+    nodes["rows"] = drawn_share * rows / 8
+    binned, small = data.binned(128)._replace(count=rows), Routes(None, nodes, None)
+    firsts = forest._first_nodes_of_tasks(binned, small, forest.RandomForest()._task_rows(binned))
+    return np.diff(firsts, append=len(nodes)) / 8
+
+
+@pytest.mark.parametrize("drawn_share", [1, 0.001])
+def test_many_trees_share_one_copy_of_the_rows_that_fit_a_task(data, drawn_share):
+    trees = 100 * data.spark.sparkContext.defaultParallelism
+    shared = _trees_per_task(data, 1_000_000, trees, drawn_share)
+    assert shared.mean() > 10 and (shared.max() - 1) * 1_000_000 <= 32 << 20
+
+
+def test_rows_that_fit_no_task_stay_divided(data):
+    assert _trees_per_task(data, 10_000_000, 100, 1).max() < 0.5
+
+
+def test_small_nodes_are_tallied_together_and_large_ones_in_parts():
+    bundles, bins = Bundles(WIDTHS, np.arange(len(WIDTHS))), _bins(23_000)
+    members, pieces = np.split(np.arange(len(bins)), np.arange(0, 3_001, 10)), []
+
+    def amounts_of(rows: np.ndarray) -> np.ndarray:
+        pieces.append(len(rows))
+        return rows + 1j
+
+    histograms = CodedRows(bundles, bundles.packed(bins)).histograms(members, amounts_of)
+    expected = np.zeros_like(histograms)
+    for sums, rows in zip(expected, members, strict=True):
+        np.add.at(sums, bundles.starts + bins[rows], rows[:, None] + 1j)
+    assert np.array_equal(histograms, expected)
+    assert len(pieces) == 4
