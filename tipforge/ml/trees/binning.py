@@ -99,10 +99,14 @@ def blocks(batches: Iterable[pa.RecordBatch], features: int) -> Iterator[Block]:
 
 
 def gathered(parts: Iterable[Block], size: int) -> Iterator[Block]:
-    """Blocks joined into ones of about ``size`` bytes, with each feature's bins adjacent."""
+    """Blocks joined into ones of about ``size`` bytes, with each feature's bins adjacent.
+
+    Parts are let go once they are joined, as any one of them keeps its whole batch in memory.
+    """
 
     def joined() -> Block:
         key, label, bins = zip(*held, strict=True)
+        held.clear()
         by_feature = np.ascontiguousarray(np.hstack([part.T for part in bins]))
         return Block(np.concatenate(key), np.concatenate(label), by_feature.T)
 
@@ -110,9 +114,10 @@ def gathered(parts: Iterable[Block], size: int) -> Iterator[Block]:
     for part in parts:
         held.append(part)
         held_bytes += sum(field.nbytes for field in part)
+        del part
         if held_bytes >= size:
             yield joined()
-            held, held_bytes = [], 0
+            held_bytes = 0
     if held:
         yield joined()
 

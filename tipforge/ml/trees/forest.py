@@ -6,6 +6,7 @@ Once a node has at most ``task_rows`` rows, those rows are shuffled together and
 subtree grows where they land. A row travels to a task once, however many of its trees drew it.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -274,23 +275,25 @@ def _grow_small_nodes(
 
     def parcels(block: Block) -> Iterator[pa.RecordBatch]:
         task_of = np.searchsorted(firsts, np.arange(len(routes.value.targets)), "right") - 1
-        codes = rules.bundles.packed(block.bins)
+        keys, label, codes = block.key, block.label, rules.bundles.packed(block.bins)
+        # The codes take the place of the bins, which are most of a block.
+        del block
         sets, waiting = RowSets(rules.bundles, codes), {}
 
         def parcel(task: int, rows: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-            return _parcel(task, codes.take(rows, axis=1), block.label.take(rows), times)
+            return _parcel(task, codes.take(rows, axis=1), label.take(rows), times)
 
         for tree in routes.value.tree_numbers:
             shares = {}
             for target, rows in routes.value.reached(tree, sets, sets.all):
                 shares[task_of[target]] = shares.get(task_of[target], 0) | rows
             for task, share in shares.items():
-                rows, drawn = rules.drawn(tree, block.key, share)
+                rows, drawn = rules.drawn(tree, keys, share)
                 if len(rows) and first_trees[task] == last_trees[task]:
                     yield parcel(task, rows, drawn)
                 elif len(rows):
                     if task not in waiting:
-                        shape = last_trees[task] - first_trees[task] + 1, len(block.key)
+                        shape = last_trees[task] - first_trees[task] + 1, len(keys)
                         waiting[task] = np.zeros(shape, np.uint8)
                     waiting[task][tree - first_trees[task]][rows] = drawn
             for task in [task for task in waiting if last_trees[task] == tree]:
@@ -298,8 +301,8 @@ def _grow_small_nodes(
                 yield parcel(task, rows, waiting.pop(task).take(rows, axis=1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in gathered(blocks(batches, features), PARTITION_BYTES):
-            yield from parcels(block)
+        joined = gathered(blocks(batches, features), PARTITION_BYTES)
+        return itertools.chain.from_iterable(map(parcels, joined))
 
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[Stems]:
         task, codes, label, draws = _unpacked(batches, len(rules.bundles))

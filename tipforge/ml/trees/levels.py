@@ -5,6 +5,8 @@ histograms to the task that sums them and chooses its cut. Those of large nodes
 next pass, which then tallies only the smaller child: the larger has the rest of its parent's sums.
 """
 
+import functools
+import itertools
 import math
 from collections.abc import Collection, Iterable, Iterator
 
@@ -54,8 +56,9 @@ class Levels:
         shared = context.broadcast((Routes.to(known[is_tallied], [known[~is_tallied]]), nodes))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in gathered(blocks(batches, rules.grid.features), PARTITION_BYTES):
-                yield from _tallies(block, rules, shared.value[0])
+            tallies = functools.partial(_tallies, rules=rules, routes=shared.value[0])
+            joined = gathered(blocks(batches, rules.grid.features), PARTITION_BYTES)
+            return itertools.chain.from_iterable(map(tallies, joined))
 
         def choose_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _decisions(_summed(batches), shared.value[1], rules, large_rows)
@@ -93,25 +96,28 @@ class Levels:
 
 def _tallies(block: Block, rules: GrowthRules, routes: Routes) -> Iterator[pa.RecordBatch]:
     bundles, codes = rules.bundles, rules.bundles.packed(block.bins)
+    keys, label = block.key, block.label
+    # The codes take the place of the bins, which are most of a block.
+    del block
     sets, coded, sizes = RowSets(bundles, codes), CodedRows(bundles, codes), {}
-    times = np.ones(len(block.key), np.uint8)
+    times = np.ones(len(keys), np.uint8)
 
     def amounts_of(rows: np.ndarray) -> np.ndarray:
-        return row_amounts(block.label.take(rows), times.take(rows))
+        return row_amounts(label.take(rows), times.take(rows))
 
     if not rules.bootstrap and not routes.targets["depth"].any():
         # Every root has all rows, so one tally serves them all.
         histogram = coded.histograms([np.arange(len(times))], amounts_of)[0]
-        sums = np.hstack([*separate_amounts(histogram), abs(block.label).sum()])
+        sums = np.hstack([*separate_amounts(histogram), abs(label).sum()])
         yield from (_batch(_TALLY, root, [sums]) for root in routes.targets[:, None])
         return
     for tree in routes.tree_numbers:
         members = {}
         for target, reaching in routes.reached(tree, sets, sets.all):
-            rows, drawn = rules.drawn(tree, block.key, reaching)
+            rows, drawn = rules.drawn(tree, keys, reaching)
             if len(rows):
                 members[target], times[rows] = rows, drawn
-                sizes[target] = (abs(block.label.take(rows)) * drawn).sum()
+                sizes[target] = (abs(label.take(rows)) * drawn).sum()
         reached = list(members)
         for first in range(0, len(reached), bundles.nodes_at_a_time):
             own = reached[first : first + bundles.nodes_at_a_time]

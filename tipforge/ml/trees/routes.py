@@ -13,7 +13,7 @@ import numpy as np
 from tipforge.ml.trees.bundles import Bundles
 from tipforge.ml.trees.nodes import LinkedTrees
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 16 << 20
 
 
 class RowSets:
@@ -21,7 +21,7 @@ class RowSets:
 
     def __init__(self, bundles: Bundles, codes: np.ndarray):
         self.all = np.packbits(np.ones(codes.shape[1], bool))
-        bins = functools.cache(lambda feature: bundles.bins(codes, feature))
+        bins = functools.partial(bundles.bins, codes)
         remembered = functools.lru_cache(_REMEMBERED_BYTES // len(self.all))
         self.right_of = remembered(lambda feature, cut: np.packbits(bins(feature) > cut))
 
